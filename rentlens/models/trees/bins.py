@@ -1,0 +1,98 @@
+"""Cutting features into the cells of a histogram."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from rentlens.experiment import Experiment
+from rentlens.operators.features import NO_SLOT, PREPARED
+
+# A feature is cut wherever it has gathered another such share of the training rows, and also at
+# equal steps of its range, so that rare values and thin tails keep cells of their own.
+CUTS_BY_COUNT = 64
+CUTS_BY_RANGE = 16
+
+# Values are first rounded to ticks of ln(1 + value). That bounds the number of distinct values and
+# makes the cuts exact, where sketched quantiles would depend on the order of the rows.
+_TICKS_PER_UNIT = 4096
+_TICK_BITS = 22
+
+
+@dataclass(frozen=True)
+class Bins:
+    """One fit's cells, numbered through all its ``width`` features.
+
+    Features are never negative. Cell 0 stands for a feature that is 0; every other cell covers a
+    range of one feature's positive values, from the slot and tick packed in ``starts``.
+    """
+
+    width: int
+    starts: list[int]
+
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        return np.array([NO_SLOT << _TICK_BITS, *self.starts])
+
+    @cached_property
+    def features(self) -> np.ndarray:
+        """The feature that each cell belongs to."""
+        return self._starts >> _TICK_BITS
+
+    def cells(self, slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The cell of every slot and value of a batch of sparse rows."""
+        ticks = np.ceil(np.log1p(np.nan_to_num(values).clip(0)) * _TICKS_PER_UNIT)
+        keys = (slots.astype(np.int64) << _TICK_BITS) + ticks.astype(np.int64)
+        cells = self._starts.searchsorted(keys, "right") - 1
+        return np.where(self.features[cells] == slots, cells, 0).astype(np.uint16)
+
+    def by_feature(self, cells: np.ndarray) -> np.ndarray:
+        """The same cells with one line per feature and one column per row."""
+        lines = np.zeros((self.width + 1, len(cells)), np.uint16)
+        lines[self.features[cells], np.arange(len(cells))[:, None]] = cells
+        return lines
+
+
+def learn_bins(data: Experiment) -> list[Bins]:
+    """Choose the cells of every fit from its training rows."""
+    ticks = (
+        data.prepared.where("split_name = 'train'")
+        .selectExpr("fit", f"{PREPARED.stacked} AS (slot, value)")
+        .where(f"slot != {NO_SLOT} AND value > 0")
+        .groupBy("fit", "slot", F.expr(f"ceil(log1p(value) * {_TICKS_PER_UNIT}) AS tick"))
+        .count()
+    )
+    feature = "PARTITION BY fit, slot"
+    placed = ticks.repartition("fit").selectExpr(
+        "fit",
+        "slot",
+        f"coalesce((lag(tick) OVER ({feature} ORDER BY tick) + tick + 1) div 2, 1) AS start",
+        f"""{CUTS_BY_COUNT} * (sum(count) OVER ({feature} ORDER BY tick) - count div 2 - 1)
+            div sum(if(slot = 0, count, 0)) OVER (PARTITION BY fit) AS count_cut""",
+        f"""{CUTS_BY_RANGE} * (tick - min(tick) OVER ({feature}))
+            div (max(tick) OVER ({feature}) - min(tick) OVER ({feature}) + 1) AS range_cut""",
+    )
+    cells = placed.groupBy("fit", "slot", "count_cut", "range_cut").agg(
+        F.expr(f"shiftleft(bigint(slot), {_TICK_BITS}) + min(start) AS start")
+    )
+    starts = dict(cells.groupBy("fit").agg(F.expr("sort_array(collect_list(start))")).collect())
+    return [Bins(len(v.names), starts.get(fit, [])) for fit, v in enumerate(data.vocabularies)]
+
+
+def binned_by_fit(
+    fits: pa.Array, slots: pa.Array, values: pa.Array, bins: list[Bins]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each fit in a batch of sparse rows: its number, where its rows are, and their cells."""
+    if not len(fits):
+        return
+    fit_of_row = fits.to_numpy()
+    all_slots, all_values = (
+        column.flatten().to_numpy(zero_copy_only=False).reshape(len(fits), -1)
+        for column in (slots, values)
+    )
+    for fit in np.unique(fit_of_row).tolist():
+        rows = np.flatnonzero(fit_of_row == fit)
+        yield fit, rows, bins[fit].cells(all_slots[rows], all_values[rows])
