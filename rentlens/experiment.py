@@ -59,7 +59,9 @@ class Experiment:
     def from_listings(
         cls, listings: DataFrame, seeds: Sequence[int] = SEEDS, holdouts: Sequence[int] = FULL_FIT
     ) -> "Experiment":
-        return cls(stage(cleaning.clean(listings)), seeds, holdouts)
+        """Clean the listings once, keeping the columns that models and markets read."""
+        clean = cleaning.clean(listings).selectExpr(*MODEL_INPUTS, "area_locality")
+        return cls(stage(clean), seeds, holdouts)
 
     def of_first_seed(self, holdouts: Sequence[int] = FULL_FIT) -> "Experiment":
         """An experiment on the first seed alone, which reuses the splits made here."""

@@ -51,9 +51,12 @@ class Bins:
 
     def by_feature(self, cells: np.ndarray) -> np.ndarray:
         """The same cells with one line per feature and one column per row."""
-        lines = np.zeros((self.width + 1, len(cells)), np.uint16)
-        lines[self.features[cells], np.arange(len(cells))[:, None]] = cells
-        return lines
+        rows, line_starts = np.arange(len(cells)), self.features * len(cells)
+        # Cell 0 belongs to no feature and lands on a spare last line.
+        lines = np.zeros((self.width + 1) * len(cells), np.uint16)
+        for column in cells.T:
+            lines[line_starts.take(column) + rows] = column
+        return lines.reshape(self.width + 1, len(cells))
 
 
 def learn_bins(data: Experiment) -> list[Bins]:

@@ -14,21 +14,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rentlens.experiment import Experiment
 from rentlens.models.trees.bins import Bins, binned_by_fit, learn_bins
+from rentlens.models.trees.tallies import Bundles, quantised
 from rentlens.operators.features import PREPARED
 from rentlens.session import concurrently, ship_package
 
-BLOCK_ROWS = 1 << 16
-MAX_PARTITION_ROWS = 8 * BLOCK_ROWS
+BLOCK_ROWS = 1 << 15
+MAX_PARTITION_ROWS = 16 * BLOCK_ROWS
 MIN_PARTITION_ROWS = 8192
 
+# One pass asks for about this many tallies at most; further trees wait for a later pass.
+MAX_TALLIES_PER_PASS = 4_000_000
+
 # Sums are merged on the executors until at most about this many are left to collect.
 _FAN_IN = 32
 
-# Residuals are multiples of this, so their sums are exact and no partitioning changes a tree.
-QUANTUM = 2.0**-16
+_PACKED = pa.schema(
+    {"fit": pa.int32(), "cells": pa.binary(), "residuals": pa.binary(), "tickets": pa.binary()}
+)
 
 # Arrays that add up across blocks, under any keys.
 Sums = dict[object, list[np.ndarray]]
@@ -45,6 +51,7 @@ class Block(NamedTuple):
     cells: np.ndarray
     residuals: np.ndarray
     tickets: np.ndarray
+    bundles: Bundles
 
     @classmethod
     def unpack(cls, fit: int, cells: bytes, residuals: bytes, tickets: bytes) -> Self:
@@ -53,6 +60,7 @@ class Block(NamedTuple):
             unpack_cells(cells),
             np.frombuffer(residuals, np.float64),
             np.frombuffer(tickets, np.uint32),
+            Bundles.of(unpack_cells(cells)),
         )
 
 
@@ -60,10 +68,6 @@ def unpack_cells(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, np.uint16).reshape(-1, len(PREPARED.pairs))
 
 
-def quantised(values: np.ndarray | float) -> np.ndarray:
-    return np.rint(values / QUANTUM) * QUANTUM
-
-
 class TrainingBlocks:
     """The blocks of every fit of an experiment. They stay cached inside a ``with`` statement.
 
@@ -99,10 +103,7 @@ class TrainingBlocks:
                 "log1p(rent) AS log_rent",
                 "xxhash64(seed, listing_id) AS ticket",
             )
-            .mapInArrow(
-                partial(_pack, self.bins, self.means),
-                "fit int, cells binary, residuals binary, tickets binary",
-            )
+            .mapInArrow(partial(_pack, self.bins, self.means), from_arrow_schema(_PACKED))
         )
         self._cached: list[RDD] = []
 
@@ -143,7 +144,7 @@ def _pack(
 
     def block(fit: int) -> pa.RecordBatch:
         columns = [[np.concatenate(parts).tobytes()] for parts in zip(*waiting.pop(fit))]
-        return pa.record_batch([pa.array([fit], pa.int32()), *columns], names=Block._fields)
+        return pa.record_batch([[fit], *columns], schema=_PACKED)
 
     for batch in batches:
         *sparse, log_rents, tickets = batch.columns

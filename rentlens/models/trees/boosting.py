@@ -22,16 +22,20 @@ from pyspark.sql import functions as F
 from rentlens.experiment import Experiment
 from rentlens.models.base import Regressor
 from rentlens.models.trees.bins import Bins, binned_by_fit
-from rentlens.models.trees.blocks import Block, Sums, TrainingBlocks, quantised
+from rentlens.models.trees.blocks import MAX_TALLIES_PER_PASS, Block, Sums, TrainingBlocks
 from rentlens.models.trees.growth import Outline, Sapling, Shape, advance, leaf_numbers, tally
 from rentlens.models.trees.splits import TreeSettings, tree_keys
+from rentlens.models.trees.tallies import added_up, packed, quantised, unpacked
 from rentlens.operators.features import PREPARED, FeatureVector
 from rentlens.session import ship_package
 from rentlens.sources.store import Journal
 
 # The cached residuals are brought up to date after this many passes. In between, tasks subtract
 # the newest trees as they go.
-_PASSES_PER_UPDATE = 8
+_PASSES_PER_UPDATE = 6
+
+# Leaf values are multiples of this, so that their sum is the same in any order.
+_LEAF_QUANTUM = 2.0**-32
 
 # Absolute residuals are counted in this many steps up to this size to find the Huber threshold.
 _SPREAD_STEPS, _SPREAD_LIMIT = 4096, 4.0
@@ -100,10 +104,10 @@ class _Orders(NamedTuple):
 class _Line:
     """The assembly line of one fit and candidate."""
 
-    def __init__(self, settings: Boosting, bins: Bins, seed: int, mean: float):
+    def __init__(self, settings: Boosting, bins: Bins, seed: int, mean: float, n_rows: int):
         self.settings, self.bins = settings, bins
         self.model = Ensemble(mean, [0.0] * bins.width)
-        self.unstarted = deque(tree_keys(seed, settings.trees))
+        self.unstarted = deque(tree_keys(seed, settings.trees if n_rows else 0))
         self.growing: list[Sapling] = []
         self.complete: list[Sapling] = []
         self.newest: list[Tree] = []
@@ -111,7 +115,12 @@ class _Line:
 
     @property
     def is_done(self) -> bool:
-        return len(self.model.trees) == self.settings.trees
+        return not (self.unstarted or self.growing or self.complete)
+
+    def take_newest(self) -> list[Tree]:
+        """Hand over the trees that the cached residuals still lack, if those are needed further."""
+        newest, self.newest = self.newest, []
+        return [] if self.is_done else newest
 
     def orders(self) -> _Orders:
         pace = self.settings.trees_per_pass
@@ -143,7 +152,7 @@ class _Line:
         """Give each leaf its weighted mean residual: one reweighting step on the Huber loss."""
         divisors = np.where(weights > 0, weights + self.settings.l2, 1)
         values = self.settings.learning_rate * self.settings.shrunk(pulls) / divisors
-        tree = Tree(shape, values.tolist(), counts.tolist())
+        tree = Tree(shape, quantised(values, _LEAF_QUANTUM).tolist(), counts.tolist())
         self.model.trees.append(tree)
         self.newest.append(tree)
         sides = zip(merged_upwards(shape, tree.counts), merged_upwards(shape, pulls.tolist()))
@@ -152,6 +161,17 @@ class _Line:
             self.model.gains[shape[number][1]] += apart**2 * n_left * n_right / (n_left + n_right)
 
 
+def _next_orders(per_fit: list[list[_Line]]) -> dict[tuple[int, int], _Orders]:
+    """The orders of as many unfinished candidates as one pass has room for, each for all fits."""
+    orders, room = {}, MAX_TALLIES_PER_PASS
+    for candidate, lines in enumerate(zip(*per_fit)):
+        for fit, line in enumerate(lines):
+            if room > 0 and not line.is_done:
+                orders[fit, candidate] = line.orders()
+                room -= sum(len(tree.open_leaves) for tree in line.growing) * len(line.bins.features)
+    return orders
+
+
 def _residuals(block: Block, candidate: int) -> np.ndarray:
     """Candidates share one line of residuals until the first update gives each its own."""
     return block.residuals if block.residuals.ndim == 1 else block.residuals[candidate]
@@ -163,8 +183,8 @@ def _measure(bins: list[Bins], orders: dict[tuple[int, int], _Orders], block: Bl
     for (fit, candidate), (settings, newest, threshold, growing, complete) in orders.items():
         if fit != block.fit:
             continue
-        residuals = quantised(_residuals(block, candidate) - tree_sum(lines, newest))
-        pulls = residuals.clip(-threshold, threshold)
+        residuals = _residuals(block, candidate) - tree_sum(lines, newest)
+        pulls = packed(residuals.clip(-threshold, threshold))
         weights, spread = None, np.zeros(0)
         if settings.huber_quantile:
             distances = np.abs(residuals)
@@ -173,11 +193,11 @@ def _measure(bins: list[Bins], orders: dict[tuple[int, int], _Orders], block: Bl
             spread = np.bincount(steps.clip(max=_SPREAD_STEPS - 1), None, _SPREAD_STEPS)
         found[fit, candidate] = [*tally(block, lines, pulls, growing, bins[fit], settings), spread]
         for key, shape, _ in complete:
-            rows = settings.sample(block.tickets, key)
-            per_leaf = partial(np.bincount, leaf_numbers(lines, shape)[rows], minlength=len(shape) + 1)
-            counts = per_leaf()
-            weighted = counts if weights is None else per_leaf(weights[rows])
-            found[fit, candidate].append(np.array([counts, per_leaf(pulls[rows]), weighted], float))
+            leaves, n_leaves = leaf_numbers(lines, shape).astype(np.intp), len(shape) + 1
+            copies = settings.copies(block.tickets, key)
+            counts, sums = unpacked(added_up(leaves, pulls * copies, n_leaves))
+            weighted = counts if weights is None else np.bincount(leaves, weights * copies, n_leaves)
+            found[fit, candidate].append(np.array([counts, sums, weighted]))
     return found
 
 
@@ -201,28 +221,19 @@ class BoostedRegressor(Regressor):
     def fit(cls, data: Experiment, candidates: Sequence[Boosting]) -> Self:
         with TrainingBlocks(data) as blocks:
             per_fit = [
-                [_Line(settings, bins, fit.seed, mean) for settings in candidates]
-                for fit, bins, mean in zip(data.fits, blocks.bins, blocks.means)
+                [_Line(settings, bins, fit.seed, mean, n_rows) for settings in candidates]
+                for fit, bins, mean, n_rows in zip(data.fits, blocks.bins, blocks.means, blocks.n_rows)
             ]
-            active = {
-                (fit, candidate): line
-                for fit, lines in enumerate(per_fit)
-                for candidate, line in enumerate(lines)
-                if blocks.n_rows[fit]
-            }
             passes = 0
-            while active := {job: line for job, line in active.items() if not line.is_done}:
+            while orders := _next_orders(per_fit):
+                totals = blocks.total(partial(_measure, blocks.bins, orders))
+                for (fit, candidate), sums in totals.items():
+                    per_fit[fit][candidate].absorb(*sums)
                 passes += 1
                 if passes % _PASSES_PER_UPDATE == 0:
-                    newest = [[line.newest for line in lines] for lines in per_fit]
+                    newest = [[line.take_newest() for line in lines] for lines in per_fit]
                     shared = data.spark.sparkContext.broadcast(newest)
                     blocks.update(partial(_subtract, blocks.bins, shared))
-                    for lines in per_fit:
-                        for line in lines:
-                            line.newest = []
-                orders = {job: line.orders() for job, line in active.items()}
-                for job, sums in blocks.total(partial(_measure, blocks.bins, orders)).items():
-                    active[job].absorb(*sums)
         return cls(blocks.bins, [[line.model for line in lines] for lines in per_fit])
 
     def predict(self, rows: DataFrame, vector: FeatureVector = PREPARED) -> DataFrame:
@@ -234,8 +245,11 @@ class BoostedRegressor(Regressor):
             return shared.value._log_rents(fits, slots, values)
 
         outputs = log_rents("fit", F.expr(vector.slots), F.expr(vector.values))
-        return rows.select("*", F.posexplode_outer(outputs).alias("candidate", "_out")).selectExpr(
-            "* EXCEPT (_out)", "expm1(_out) AS predicted_rent"
+        # A batch walks through all trees once for each fit in it, so fits are kept together.
+        return (
+            rows.sortWithinPartitions("fit")
+            .select("*", F.posexplode_outer(outputs).alias("candidate", "_out"))
+            .selectExpr("* EXCEPT (_out)", "expm1(_out) AS predicted_rent")
         )
 
     def _log_rents(self, fits: pa.Array, slots: pa.Array, values: pa.Array) -> pa.Array:

@@ -7,31 +7,26 @@ has the value of each leaf. A level lists all left children first and then all r
 import numpy as np
 
 from rentlens.models.trees.bins import Bins
-from rentlens.models.trees.splits import (
-    Nodes,
-    Tallies,
-    TreeSettings,
-    best_splits,
-    run_lengths,
-    run_starts,
-)
+from rentlens.models.trees.splits import Nodes, Tallies, TreeSettings, best_splits
+from rentlens.models.trees.tallies import added_up, packed_counts, unpacked
 
 
 def _descend(
     cuts: np.ndarray, nodes: np.ndarray, rows: np.ndarray, lines: np.ndarray, bins: Bins
 ) -> tuple[np.ndarray, np.ndarray]:
     """Move ``rows`` from ``nodes`` to the next level; returns the rows that go on, and where to."""
-    cells = cuts[nodes]
-    going_on = np.flatnonzero(cells)
-    rows, cells = rows[going_on], cells[going_on]
-    goes_right = lines[bins.features[cells], rows] >= cells
-    splits_so_far = (cuts > 0).cumsum()
-    return rows, splits_so_far[nodes[going_on]] - 1 + goes_right * splits_so_far[-1]
+    is_split = cuts > 0
+    going_on = is_split.take(nodes).nonzero()[0]
+    rows, nodes = rows.take(going_on), nodes.take(going_on)
+    line_starts = bins.features.take(cuts) * lines.shape[1]
+    goes_right = lines.take(line_starts.take(nodes) + rows) >= cuts.take(nodes)
+    left_child = is_split.cumsum() - 1
+    return rows, left_child.take(nodes) + goes_right * (left_child[-1] + 1)
 
 
 def grow_branch(
     cells: np.ndarray,
-    residuals: np.ndarray,
+    tallies: np.ndarray,
     tree_key: int,
     path: int,
     bins: Bins,
@@ -39,44 +34,53 @@ def grow_branch(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Grow from the node at ``path`` downwards. Returns cuts, means and the gain per feature.
 
-    The rows' cells are sorted once. Dividing them stably at each level keeps them sorted by node
-    and cell, which is all that tallying needs.
+    Deep nodes occupy few cells, so only occupied pairs of node and cell, called spots, are tallied.
+    Each spot of a level gives a left and a right spot of the next, which keeps them in order.
     """
     lines = bins.by_feature(cells)
-    order = cells.ravel().argsort(kind="stable")[np.count_nonzero(cells == 0) :]
-    entry_cells, entry_rows = cells.ravel()[order], order // cells.shape[1]
     rows, nodes = np.arange(len(cells)), np.zeros(len(cells), np.intp)
-    entry_nodes = np.zeros(len(order), np.int32)
     paths = np.array([path], np.uint64)
+    spot_cells = np.arange(len(bins.features))
+    spot_nodes = np.zeros_like(spot_cells)
+    # An entry is one cell of one row.
+    entry_rows, entry_spots = cells.nonzero()[0], cells[cells > 0].astype(np.intp)
     all_cuts, means, gains = [], [], np.zeros(bins.width)
 
     while len(paths):
-        counts, sums = np.bincount(nodes), np.bincount(nodes, residuals[rows])
-        starts = run_starts(entry_nodes, entry_cells)
-        lengths = run_lengths(starts, len(entry_rows))
+        counts, sums = unpacked(added_up(nodes, tallies.take(rows), len(paths)))
+        totals = added_up(entry_spots, tallies.take(entry_rows), len(spot_cells))
+        # A spot with all rows of its node can never split them, here or further down.
+        sizes = packed_counts(totals)
+        useful = ((sizes > 0) & (sizes < counts.take(spot_nodes))).nonzero()[0]
+        spot_nodes, spot_cells = spot_nodes.take(useful), spot_cells.take(useful)
+
         cuts = np.zeros(len(paths), np.uint16)
-        if len(starts) and int(paths[0]).bit_length() <= settings.max_depth:
-            amounts = np.add.reduceat(residuals[entry_rows], starts)
-            tallies = Tallies(entry_nodes[starts].astype(int), entry_cells[starts], lengths, amounts)
+        if int(paths[0]).bit_length() <= settings.max_depth:
+            spots = Tallies(spot_nodes, spot_cells, *unpacked(totals.take(useful)))
             level = Nodes(np.full(len(paths), tree_key, np.uint64), paths, counts, sums)
-            best = best_splits(tallies, level, bins, settings)
+            best = best_splits(spots, level, bins, settings)
             cuts[best.nodes] = best.cells
             gains += np.bincount(bins.features[best.cells], best.gains, bins.width)
+        is_split = cuts > 0
         all_cuts.append(cuts)
-        means.append((sums / counts)[cuts == 0])
+        means.append((sums / counts)[~is_split])
 
         rows, nodes = _descend(cuts, nodes, rows, lines, bins)
-        lefts = 2 * paths[cuts > 0]
+        lefts = 2 * paths[is_split]
         paths = np.concatenate([lefts, lefts + 1])
-        node_of_row = np.full(len(cells), -1, np.int32)
-        node_of_row[rows] = nodes
-        # A cell that holds all rows of its node can never split them, here or further down.
-        is_useful = (lengths < counts[entry_nodes[starts]]).repeat(lengths)
-        entry_nodes = node_of_row[entry_rows]
-        goes_right = entry_nodes >= len(lefts)
-        goes_left = (entry_nodes >= 0) & ~goes_right
-        kept = np.concatenate([np.flatnonzero(side & is_useful) for side in (goes_left, goes_right)])
-        entry_nodes, entry_cells, entry_rows = entry_nodes[kept], entry_cells[kept], entry_rows[kept]
+
+        staying = is_split.take(spot_nodes).nonzero()[0]
+        left_nodes = (is_split.cumsum() - 1).take(spot_nodes.take(staying))
+        spot_nodes = np.concatenate([left_nodes, left_nodes + len(lefts)])
+        spot_cells = np.concatenate([spot_cells.take(staying)] * 2)
+        left_spot = np.full(len(totals), -1)
+        left_spot[useful.take(staying)] = np.arange(len(staying))
+        shift = np.zeros(len(cells), np.intp)
+        shift[rows] = (nodes >= len(lefts)) * len(staying)
+        entry_spots = left_spot.take(entry_spots)
+        kept = (entry_spots >= 0).nonzero()[0]
+        entry_rows = entry_rows.take(kept)
+        entry_spots = entry_spots.take(kept) + shift.take(entry_rows)
 
     return np.concatenate(all_cuts), np.concatenate(means).astype(np.float32), gains
 

@@ -11,6 +11,8 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
@@ -25,20 +27,30 @@ from rentlens.experiment import Experiment
 from rentlens.functions.literals import constant
 from rentlens.models.base import Regressor
 from rentlens.models.trees.bins import Bins, binned_by_fit
-from rentlens.models.trees.blocks import Block, Sums, TrainingBlocks, unpack_cells
+from rentlens.models.trees.blocks import (
+    BLOCK_ROWS,
+    MAX_TALLIES_PER_PASS,
+    Block,
+    Sums,
+    TrainingBlocks,
+    unpack_cells,
+)
 from rentlens.models.trees.branches import branch_values, grow_branch
 from rentlens.models.trees.growth import Outline, Sapling, Shape, advance, rows_by_leaf, tally
 from rentlens.models.trees.splits import TreeSettings, draws, tree_keys
+from rentlens.models.trees.tallies import MAX_PACKED_ROWS, packed
 from rentlens.operators.features import PREPARED, FeatureVector
 from rentlens.operators.skew import lookup, max_group_rows, settle
 from rentlens.session import ship_package
 from rentlens.sources.scratch import stage
 from rentlens.sources.store import Journal
 
-# Bounds on what is collected in one pass, and on the trunks, which every task receives.
-_MAX_TALLY_CELLS = 4_000_000
+# Every task receives the trunks, so their size is checked.
 _MAX_TRUNK_LEAVES = 5_000_000
 
+# A row is drawn more often than this about once in a hundred million draws.
+_MAX_COPIES = 10
+
 _BRANCH_KEYS = ["fit", "candidate", "tree", "leaf"]
 
 
@@ -46,7 +58,7 @@ def _branch_schema(**columns: pa.DataType) -> pa.Schema:
     return pa.schema({**dict.fromkeys(_BRANCH_KEYS, pa.int32()), **columns})
 
 
-_PARCELS = _branch_schema(cells=pa.binary(), residuals=pa.binary())
+_PARCELS = _branch_schema(cells=pa.binary(), tallies=pa.binary())
 _BRANCHES = _branch_schema(cuts=pa.binary(), means=pa.binary(), gains=pa.list_(pa.float64()))
 _VISITS = _branch_schema(lane=pa.int32(), cells=pa.binary(), homes=pa.binary())
 _OUTPUTS = pa.schema({"_home": pa.int64(), "candidate": pa.int32(), "_out": pa.float64()})
@@ -59,13 +71,13 @@ class Forest(TreeSettings):
     max_depth: int = 30
     resample: bool = True
 
-    def sample(self, tickets: np.ndarray, tree_key: int) -> np.ndarray:
+    def copies(self, tickets: np.ndarray, tree_key: int) -> np.ndarray:
         if not self.resample:
-            return super().sample(tickets, tree_key)
+            return super().copies(tickets, tree_key)
         # Poisson counts need no knowledge of the rows in other blocks.
-        chances = [self.row_share**k / math.factorial(k) for k in range(12)]
-        limits = np.cumsum(chances) * math.exp(-self.row_share) * 2**32
-        return np.arange(len(tickets)).repeat(limits.searchsorted(draws(tickets, tree_key)))
+        chances = [self.row_share**k / math.factorial(k) for k in range(_MAX_COPIES)]
+        limits = np.cumsum(chances) * math.exp(-self.row_share) * (2**32 - 1)
+        return (draws(tickets, tree_key) > limits.astype(np.uint32)[:, None]).sum(0, np.uint8)
 
 
 @dataclass(frozen=True)
@@ -87,7 +99,7 @@ class _Nursery:
 
     def _next_wave(self) -> dict[tuple[int, int], list[Sapling]]:
         """As many of the unfinished trunks as one pass has room for."""
-        wave, room, leaves = {}, _MAX_TALLY_CELLS, 0
+        wave, room, leaves = {}, MAX_TALLIES_PER_PASS, 0
         for fit, forests in enumerate(self.saplings):
             for candidate, saplings in enumerate(forests):
                 for sapling in saplings:
@@ -105,19 +117,21 @@ class _Nursery:
     def parcels(self, block: Block) -> Iterator[pa.RecordBatch]:
         """Cut a block into the rows that it owes to each branch."""
         lines = self.bins[block.fit].by_feature(block.cells)
+        residuals = packed(block.residuals)
         for candidate, saplings in enumerate(self.saplings[block.fit]):
             for tree, sapling in enumerate(saplings):
-                sample = self.candidates[candidate].sample(block.tickets, sapling.key)
+                copies = self.candidates[candidate].copies(block.tickets, sapling.key)
                 parcels = []
-                for leaf, rows in enumerate(rows_by_leaf(lines, sample, sapling.shape)):
+                for leaf, rows in enumerate(rows_by_leaf(lines, copies.nonzero()[0], sapling.shape)):
                     if not len(rows):
                         continue
-                    residuals = block.residuals[rows]
+                    tallies = residuals.take(rows) * copies.take(rows)
                     if sapling.counts[leaf] > self.branch_rows[block.fit]:
                         # This leaf cannot be split, so one row with its mean stands for all.
-                        rows, residuals = rows[:1], [sapling.sums[leaf] / sapling.counts[leaf]]
-                    packed = block.cells[rows].tobytes(), np.float32(residuals).tobytes()
-                    parcels.append((block.fit, candidate, tree, leaf, *packed))
+                        mean = sapling.sums[leaf] / sapling.counts[leaf]
+                        rows, tallies = rows[:1], packed(np.array([mean]))
+                    content = block.cells.take(rows, 0).tobytes(), tallies.tobytes()
+                    parcels.append((block.fit, candidate, tree, leaf, *content))
                 yield _batch(parcels, _PARCELS)
 
     def branch(self, parcels: pa.Table) -> pa.Table:
@@ -125,7 +139,7 @@ class _Nursery:
         sapling = self.saplings[fit][candidate][tree]
         cuts, means, gains = grow_branch(
             unpack_cells(b"".join(parcels["cells"].to_pylist())),
-            np.frombuffer(b"".join(parcels["residuals"].to_pylist()), np.float32).astype(float),
+            np.frombuffer(b"".join(parcels["tallies"].to_pylist()), np.int64),
             sapling.key,
             sapling.paths[leaf],
             self.bins[fit],
@@ -153,8 +167,9 @@ def _tally_trunks(
     block: Block,
 ) -> Sums:
     lines = bins[block.fit].by_feature(block.cells)
+    residuals = packed(block.residuals)
     return {
-        (fit, candidate): tally(block, lines, block.residuals, trees, bins[fit], candidates[candidate])
+        (fit, candidate): tally(block, lines, residuals, trees, bins[fit], candidates[candidate])
         for (fit, candidate), trees in outlines.items()
         if fit == block.fit
     }
@@ -183,15 +198,25 @@ def _visits(
 def _outputs(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream through branches, each followed by its visits, holding one branch at a time."""
     bins, _ = shared.value
-    branch = None
-    for record in _records(batches):
-        if record["homes"] is None:
-            branch = np.frombuffer(record["cuts"], np.uint16), np.frombuffer(record["means"], "f4")
-            continue
-        homes = np.frombuffer(record["homes"], np.int64)
-        values = branch_values(*branch, unpack_cells(record["cells"]), bins[record["fit"]])
-        candidate = np.full(len(homes), record["candidate"], np.int32)
-        yield pa.record_batch([homes, candidate, values], schema=_OUTPUTS)
+    for (fit, candidate, *_), records in groupby(_records(batches), itemgetter(*_BRANCH_KEYS, "lane")):
+        branch = next(records)
+        cuts, means = np.frombuffer(branch["cuts"], np.uint16), np.frombuffer(branch["means"], "f4")
+        for homes, cells in _joined(records):
+            values = branch_values(cuts, means, cells, bins[fit])
+            yield pa.record_batch([homes, np.full(len(homes), candidate, "i4"), values], schema=_OUTPUTS)
+
+
+def _joined(visits: Iterator[dict]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The homes and cells of small visits, joined into blocks."""
+    homes, cells = bytearray(), bytearray()
+    for visit in visits:
+        homes += visit["homes"]
+        cells += visit["cells"]
+        if len(homes) >= 8 * BLOCK_ROWS:
+            yield np.frombuffer(homes, np.int64), unpack_cells(cells)
+            homes, cells = bytearray(), bytearray()
+    if homes:
+        yield np.frombuffer(homes, np.int64), unpack_cells(cells)
 
 
 @dataclass(frozen=True)
@@ -209,7 +234,7 @@ class ForestRegressor(Regressor):
     @classmethod
     def fit(cls, data: Experiment, candidates: Sequence[Forest]) -> Self:
         with TrainingBlocks(data) as blocks:
-            limit = max_group_rows(data.spark)
+            limit = min(max_group_rows(data.spark), MAX_PACKED_ROWS)
             saplings = [
                 [[Sapling(key) for key in tree_keys(fit.seed, c.trees if n else 0)] for c in candidates]
                 for fit, n in zip(data.fits, blocks.n_rows)
@@ -247,7 +272,7 @@ class ForestRegressor(Regressor):
         rows = settle(
             rows.selectExpr("*", f"{vector.slots} AS _slots", f"{vector.values} AS _values")
         )
-        distinct = rows.select(*features).distinct()
+        distinct = rows.select(*features).distinct().sortWithinPartitions("fit")
         homes = stage(distinct.withColumn("_home", F.monotonically_increasing_id()))
         lanes = 1 + homes.count() // (4 * sum(target["n_rows"] for target in self.targets))
 

@@ -12,6 +12,7 @@ import numpy as np
 from rentlens.models.trees.bins import Bins
 from rentlens.models.trees.blocks import Block
 from rentlens.models.trees.splits import Nodes, Tallies, TreeSettings, best_splits
+from rentlens.models.trees.tallies import unpacked
 
 # The shape of a tree is a list of (leaf, feature, cell). It starts as leaf 0; entry i moves those
 # rows of that leaf that reach the cell into the new leaf i + 1.
@@ -20,6 +21,8 @@ Shape = Sequence[tuple[int, int, int]]
 # What a task needs to know of a tree: its key, its shape, and the leaves to tally.
 Outline = tuple[int, Shape, Sequence[int]]
 
+_MASKED_SPLITS = 127
+
 
 @dataclass
 class Sapling:
@@ -87,10 +90,16 @@ def rows_by_leaf(lines: np.ndarray, rows: np.ndarray, shape: Shape) -> list[np.n
 
 def leaf_numbers(lines: np.ndarray, shape: Shape) -> np.ndarray:
     """The leaf of every row. For a small tree, masking whole lines beats dividing the rows."""
-    leaves = np.zeros(lines.shape[1], np.min_scalar_type(len(shape)))
+    n_rows = lines.shape[1]
+    if len(shape) > _MASKED_SPLITS:
+        leaves = np.empty(n_rows, np.intp)
+        for leaf, rows in enumerate(rows_by_leaf(lines, np.arange(n_rows), shape)):
+            leaves[rows] = leaf
+        return leaves
+    leaves = np.zeros(n_rows, np.uint8)
     for new, (leaf, feature, cell) in enumerate(shape, 1):
         moves = (leaves == leaf) & (lines[feature] >= cell)
-        leaves += moves.view(np.uint8) * leaves.dtype.type(new - leaf)
+        leaves += moves.view(np.uint8) * (new - leaf)
     return leaves
 
 
@@ -102,20 +111,13 @@ def tally(
     bins: Bins,
     settings: TreeSettings,
 ) -> list[np.ndarray]:
-    """Counts and target sums per open leaf and cell, for one block. Cell 0 gets the leaf's totals."""
-    size = (sum(len(leaves) for _, _, leaves in outlines), len(bins.features))
-    counts, sums = np.empty(size), np.empty(size)
-    node = 0
-    for key, shape, leaves in outlines:
-        members = rows_by_leaf(lines, settings.sample(block.tickets, key), shape)
-        for leaf in leaves:
-            cells = block.cells.take(members[leaf], axis=0).ravel().astype(np.intp)
-            amounts = targets.take(members[leaf])
-            counts[node] = np.bincount(cells, None, size[1])
-            sums[node] = np.bincount(cells, amounts.repeat(block.cells.shape[1]), size[1])
-            counts[node, 0], sums[node, 0] = len(amounts), amounts.sum()
-            node += 1
-    return [counts, sums]
+    """Counts and sums of the packed ``targets`` per open leaf and cell, for one block."""
+    by_code = [np.empty((0, block.bundles.n_codes), np.int64)]
+    for key, shape, open_leaves in outlines:
+        sampled = targets * settings.copies(block.tickets, key)
+        every_leaf = block.bundles.tally(leaf_numbers(lines, shape), len(shape) + 1, sampled)
+        by_code.append(every_leaf[open_leaves])
+    return [*unpacked(block.bundles.by_cell(np.concatenate(by_code), len(bins.features)))]
 
 
 def advance(

@@ -30,11 +30,9 @@ class TreeSettings:
     def least_to_split(self) -> int:
         return max(self.min_split_rows, 2 * self.min_leaf_rows)
 
-    def sample(self, tickets: np.ndarray, tree_key: int) -> np.ndarray:
-        """The rows that a tree sees. A row's draw is the same in every pass and every block."""
-        if self.row_share >= 1:
-            return np.arange(len(tickets))
-        return np.flatnonzero(draws(tickets, tree_key) < int(self.row_share * 2**32))
+    def copies(self, tickets: np.ndarray, tree_key: int) -> np.ndarray:
+        """How often each row is in a tree's sample; the same in every pass and every block."""
+        return draws(tickets, tree_key) <= min(int(self.row_share * 2**32), 2**32 - 1)
 
     def shrunk(self, sums: np.ndarray) -> np.ndarray:
         """Sums of residuals moved towards zero by the absolute penalty."""

@@ -83,6 +83,9 @@ PREPARED = FeatureVector(
 SLOT_COLUMNS = ("size_slot", *[f"{field}_slot" for field in CATEGORY_FIELDS], "locality_slot")
 FEATURE_COLUMNS = (*NUMERIC_FEATURES, *SLOT_COLUMNS, LOCALITY_FEATURE)
 
+# The pairs of PREPARED that vary together: rooms, size and city, other categories, locality.
+RELATED_PAIRS = ((0, 1, 3, 4), (2, 5, 6), (7, 8, 9, 10), (11,))
+
 
 @dataclass(frozen=True)
 class Vocabulary:

@@ -77,3 +77,27 @@ def with_likely_range(rows: DataFrame, rent: str) -> DataFrame:
         f"{rent} * _band.ratio_low AS likely_low",
         f"{rent} * _band.ratio_high AS likely_high",
     )
+
+
+def with_coverage(ranged: DataFrame) -> DataFrame:
+    """Round the likely range to six decimals, and say whether it ``covered`` the actual rent."""
+    rounded = ranged.withColumns({end: F.round(end, 6) for end in ("likely_low", "likely_high")})
+    return rounded.withColumn("covered", F.expr("actual_rent BETWEEN likely_low AND likely_high"))
+
+
+def coverage(covered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per price band: the shares of actual rents inside, below and above their likely range.
+
+    ``mean_width`` is the range's width relative to the prediction. Rows without a range are left out.
+    """
+    return (
+        covered.where("band_no IS NOT NULL")
+        .groupBy(*keys, "band_no")
+        .agg(
+            F.expr("count(*) AS n_predictions"),
+            F.expr("avg(int(covered)) AS share_covered"),
+            F.expr("avg(int(actual_rent < likely_low)) AS share_below"),
+            F.expr("avg(int(actual_rent > likely_high)) AS share_above"),
+            F.expr("avg((likely_high - likely_low) / predicted_rent) AS mean_width"),
+        )
+    )

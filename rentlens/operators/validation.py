@@ -147,6 +147,20 @@ def plain_words(fields: Fields) -> dict[str, str]:
     return words
 
 
+def problem_counts(warned: DataFrame, fields: Fields) -> DataFrame:
+    """One row per error or warning ``code`` that occurs, which shows where a form misleads people."""
+    words = constant(plain_words(fields), "map<string,string>")
+    return (
+        warned.selectExpr(
+            "explode(coalesce(warnings, errors)) AS code",
+            "if(warnings IS NULL, 'error', 'warning') AS severity",
+        )
+        .groupBy("code", "severity")
+        .agg(F.expr("count(*) AS n_requests"))
+        .withColumn("message", words[F.expr("code")])
+    )
+
+
 def with_plain_words(rows: DataFrame, fields: Fields, codes: str, name: str) -> DataFrame:
     """Spell out the array column ``codes`` as the array column ``name``."""
     words = constant(plain_words(fields), "map<string,string>")

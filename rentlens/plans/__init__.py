@@ -1,5 +1,7 @@
 """Named queries. Each takes a session and a folder of Parquet tables and returns a DataFrame.
 
+A module lists its queries in ``__all__``, which is where the command line finds them.
+
 A query that writes tables, models or reports does so in a scratch store of its own. To keep
 them, call the matching function of ``rentlens.jobs`` with a store that you name.
 """

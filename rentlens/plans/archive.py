@@ -1,7 +1,6 @@
 """Queries over the logs of many studies: predictions, run scores and submitted results."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentlens.jobs import results as result_jobs
 from rentlens.operators import metrics, ranges, results, selection
@@ -10,6 +9,23 @@ from rentlens.sources.scratch import stage
 from rentlens.sources.store import Store
 from rentlens.sources.tables import read_table
 
+__all__ = [
+    "prediction_metrics",
+    "error_breakdown",
+    "residual_histogram",
+    "error_profile",
+    "likely_ranges",
+    "range_coverage",
+    "summarize_runs",
+    "compare_candidates",
+    "compare_candidates_by_cv",
+    "upsert_results",
+    "read_results",
+    "compare_models",
+    "select_model",
+    "leaderboard",
+]
+
 _MODEL = ["study_id", "model_key"]
 
 
@@ -59,26 +75,31 @@ def error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.selectExpr(*_MODEL, "inline(profile)")
 
 
-def likely_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each validation prediction's likely range from the test errors, and whether it held."""
+def _ranged_validation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = ranges.error_profiles(settle(_predictions(spark, data_dir, "test")), _MODEL)
     profiled = lookup(_predictions(spark, data_dir, "val"), profiles, _MODEL)
-    ends = {end: F.round(end, 6) for end in ("likely_low", "likely_high")}
-    return (
-        ranges.with_likely_range(profiled, "predicted_rent")
-        .withColumns(ends)
-        .selectExpr(
-            "prediction_id",
-            "band_no",
-            "band_low",
-            "band_high",
-            "band_size",
-            *ends,
-            "actual_rent BETWEEN likely_low AND likely_high AS covered",
-        )
+    return ranges.with_coverage(ranges.with_likely_range(profiled, "predicted_rent"))
+
+
+def likely_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each validation prediction's likely range from the test errors, and whether it held."""
+    return _ranged_validation_rows(spark, data_dir).selectExpr(
+        "prediction_id",
+        "band_no",
+        "band_low",
+        "band_high",
+        "band_size",
+        "likely_low",
+        "likely_high",
+        "covered",
     )
 
 
+def range_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each model's 80% ranges hold on validation rows, and how wide they are, by band."""
+    return ranges.coverage(_ranged_validation_rows(spark, data_dir), ["model_key"])
+
+
 def summarize_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score's mean and deviation over a candidate's runs, as numbers and as a table cell."""
     return results.summarize_runs(_runs(spark, data_dir), [*_MODEL, "candidate"])
@@ -89,6 +110,11 @@ def compare_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.compare_candidates(_runs(spark, data_dir), _MODEL)
 
 
+def compare_candidates_by_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidates to keep by cross-validation alone, so that their test scores stay unbiased."""
+    return results.compare_candidates(_runs(spark, data_dir), _MODEL, judged_on="cv_rmse")
+
+
 def upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's results table in registry order, after all submissions were merged into it."""
     registry = read_table(spark, data_dir, "model_registry")

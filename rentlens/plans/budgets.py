@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.input_schema import Fields
 from rentlens.operators import budgets
-from rentlens.plans.requests import rule_estimates, staged_clean_listings, validated_requests
+from rentlens.plans.inputs import experiment, rule_estimates, validated_requests
 from rentlens.sources.tables import read_table
 
+__all__ = [
+    "budget_rents",
+    "affordability",
+    "rents_against_budget",
+    "income_split",
+    "affordable_listings",
+]
+
 
 def _rents(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = read_table(spark, data_dir, "budget_checks")
@@ -36,6 +44,6 @@ def income_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def affordable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listed homes each household could afford in its city, and the largest of them."""
     checks = read_table(spark, data_dir, "budget_checks")
-    clean = staged_clean_listings(spark, data_dir)
+    clean = experiment(spark, data_dir).clean
     requests = validated_requests(spark, data_dir, Fields.of(clean))
     return budgets.affordable_listings(checks, requests, clean)

@@ -10,6 +10,22 @@ from rentlens.sources.scratch import stage
 from rentlens.sources.store import Store
 from rentlens.sources.tables import LISTING_FIELDS, read_table
 
+__all__ = [
+    "ingest_listing_csv",
+    "merge_listing_feed",
+    "clean_listings",
+    "parse_floor_text",
+    "cleaning_audit_log",
+    "relisting_groups",
+    "implausible_rent_listings",
+    "explore_listings",
+    "table_profile",
+    "approx_table_profile",
+    "rent_histograms",
+    "rent_by_city",
+    "log_rent_correlations",
+]
+
 
 def ingest_listing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the CSV feed, typed or marked malformed, as it is loaded or quarantined."""

@@ -8,6 +8,15 @@ from rentlens.sources.scratch import stage
 from rentlens.sources.store import Store
 from rentlens.sources.tables import read_table
 
+__all__ = [
+    "locality_directory",
+    "market_medians",
+    "approx_market_medians",
+    "city_ranking",
+    "listings_against_market",
+    "publish_input_schema",
+]
+
 # The size at which the city ranking prices a home.
 RANKING_SIZE_SQFT = 850
 

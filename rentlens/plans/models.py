@@ -1,29 +1,40 @@
 """Queries that fit single models and look into them."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlens.experiment import FOLD_FITS, FULL_FIT, Experiment
+from rentlens.experiment import FOLD_FITS
 from rentlens.models import evaluation, explanation
 from rentlens.models.averaged import AveragedModel
 from rentlens.models.registry import MODELS, fit_family
+from rentlens.plans.inputs import experiment
 from rentlens.session import concurrently
 from rentlens.settings import MAIN_SEED, RULE_KEY, SEEDS
 from rentlens.sources.scratch import stage
-from rentlens.sources.tables import read_table
 
-
-def _experiment(
-    spark: SparkSession, data_dir: str, seeds: Sequence[int], holdouts: Sequence[int] = FULL_FIT
-) -> Experiment:
-    return Experiment.from_listings(read_table(spark, data_dir, "listings"), seeds, holdouts)
-
-
-def held_out_predictions(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+__all__ = [
+    "linear_predictions",
+    "ridge_predictions",
+    "lasso_predictions",
+    "elastic_net_predictions",
+    "decision_tree_predictions",
+    "random_forest_predictions",
+    "boost_depth3_predictions",
+    "boost_leafy_predictions",
+    "boost_default_predictions",
+    "locality_rate_table",
+    "rule_test_predictions",
+    "cross_validate_ridge",
+    "top_coefficients",
+    "top_tree_importances",
+    "explain_predictions",
+]
+
+
+def _held_out_predictions(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     """Fit the model ``key`` on the main seed and price its validation and test listings."""
-    data = _experiment(spark, data_dir, [MAIN_SEED])
+    data = experiment(spark, data_dir, [MAIN_SEED])
     predicted = evaluation.predictions(data, fit_family(data, [MODELS[key]]))
     return predicted.where("split_name != 'train'").select(
         "listing_id", "split_name", "actual_rent", "predicted_rent"
@@ -32,58 +43,58 @@ def held_out_predictions(spark: SparkSession, data_dir: str, key: str) -> DataFr
 
 def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out listings priced by ordinary least squares on log rent."""
-    return held_out_predictions(spark, data_dir, "linear_regression")
+    return _held_out_predictions(spark, data_dir, "linear_regression")
 
 
 def ridge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out listings priced by ridge regression on log rent."""
-    return held_out_predictions(spark, data_dir, "ridge_regression")
+    return _held_out_predictions(spark, data_dir, "ridge_regression")
 
 
 def lasso_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out listings priced by lasso regression on log rent."""
-    return held_out_predictions(spark, data_dir, "lasso_regression")
+    return _held_out_predictions(spark, data_dir, "lasso_regression")
 
 
 def elastic_net_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out listings priced by an elastic net on log rent."""
-    return held_out_predictions(spark, data_dir, "elastic_net")
+    return _held_out_predictions(spark, data_dir, "elastic_net")
 
 
 def decision_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out listings priced by one regression tree."""
-    return held_out_predictions(spark, data_dir, "decision_tree")
+    return _held_out_predictions(spark, data_dir, "decision_tree")
 
 
 def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out listings priced by a forest of a hundred fully grown trees."""
-    return held_out_predictions(spark, data_dir, "random_forest")
+    return _held_out_predictions(spark, data_dir, "random_forest")
 
 
 def boost_depth3_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out listings priced by many shallow boosted trees."""
-    return held_out_predictions(spark, data_dir, "boost_depth3")
+    return _held_out_predictions(spark, data_dir, "boost_depth3")
 
 
 def boost_leafy_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out listings priced by boosted trees that are limited in leaves and not in depth."""
-    return held_out_predictions(spark, data_dir, "boost_leafy")
+    return _held_out_predictions(spark, data_dir, "boost_leafy")
 
 
 def boost_default_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out listings priced by boosted trees with untuned settings."""
-    return held_out_predictions(spark, data_dir, "boost_default")
+    return _held_out_predictions(spark, data_dir, "boost_default")
 
 
 def locality_rate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seed's rule of thumb: the median rate by locality, by city and overall."""
-    rule = fit_family(_experiment(spark, data_dir, SEEDS), [MODELS[RULE_KEY]])
+    rule = fit_family(experiment(spark, data_dir), [MODELS[RULE_KEY]])
     return rule.rates.select("seed", "rate_level", "rate_key", "n_train", "median_rate")
 
 
 def rule_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted test rents under the rule of thumb, with limits for a plot's axes."""
-    data = _experiment(spark, data_dir, SEEDS)
+    data = experiment(spark, data_dir)
     predicted = AveragedModel.fit(data, MODELS[RULE_KEY]).test_predictions(data)
     tests = stage(
         predicted.selectExpr(
@@ -106,7 +117,7 @@ def rule_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge's error on each fold of each seed, with all preprocessing refitted inside the fold."""
-    data = _experiment(spark, data_dir, SEEDS, FOLD_FITS)
+    data = experiment(spark, data_dir, SEEDS, FOLD_FITS)
     ridge = fit_family(data, [MODELS["ridge_regression"]])
     return evaluation.fold_scores(evaluation.predictions(data, ridge)).selectExpr(
         "* EXCEPT (candidate)",
@@ -119,13 +130,13 @@ def cross_validate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen features that weigh most in the main seed's ridge model."""
-    model = AveragedModel.fit(_experiment(spark, data_dir, [MAIN_SEED]), MODELS["ridge_regression"])
+    model = AveragedModel.fit(experiment(spark, data_dir, [MAIN_SEED]), MODELS["ridge_regression"])
     return explanation.leading_coefficients(spark, model, MAIN_SEED)
 
 
 def top_tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen features that the tree, the forest and the robust booster gain most from."""
-    data = _experiment(spark, data_dir, [MAIN_SEED])
+    data = experiment(spark, data_dir, [MAIN_SEED])
     keys = ("decision_tree", "random_forest", "gradient_boosting")
     models = concurrently(spark, *[partial(AveragedModel.fit, data, MODELS[key]) for key in keys])
     return explanation.leading_splits(spark, models, MAIN_SEED)
@@ -133,5 +144,5 @@ def top_tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's Shapley contribution to the robust booster's log rent of each validation home."""
-    data = _experiment(spark, data_dir, [MAIN_SEED])
+    data = experiment(spark, data_dir, [MAIN_SEED])
     return explanation.shapley_values(AveragedModel.fit(data, MODELS["gradient_boosting"]), data)

@@ -5,31 +5,40 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.experiment import Experiment
 from rentlens.functions.literals import constant, literal_table
 from rentlens.jobs import preparation
 from rentlens.models.linear import feature_moments
 from rentlens.operators import cleaning, encoding, features, splitting
 from rentlens.operators.skew import lookup
+from rentlens.plans.inputs import experiment
 from rentlens.settings import CATEGORY_FIELDS, MAIN_SEED, SEEDS
 from rentlens.sources.scratch import stage
 from rentlens.sources.store import Store
 from rentlens.sources.tables import read_table
 
+__all__ = [
+    "rent_deciles",
+    "stratified_split",
+    "approx_stable_split",
+    "far_out_filter",
+    "approx_training_fences",
+    "cv_folds",
+    "split_overlap",
+    "numeric_features",
+    "one_hot_levels",
+    "locality_encoding",
+    "cross_fitted_encoding",
+    "feature_catalog",
+    "prepare_training_data",
+    "data_fingerprint",
+]
+
 
 def _clean_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = cleaning.clean(read_table(spark, data_dir, "listings"))
     return stage(clean.select("listing_id", "rent", "size_sqft"))
 
 
-def _all_seeds(spark: SparkSession, data_dir: str) -> Experiment:
-    return Experiment.from_listings(read_table(spark, data_dir, "listings"))
-
-
-def _main_seed(spark: SparkSession, data_dir: str) -> Experiment:
-    return Experiment.from_listings(read_table(spark, data_dir, "listings"), [MAIN_SEED])
-
-
 def rent_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decile bins of clean rents that the split is stratified on."""
     return splitting.rent_bins(_clean_rents(spark, data_dir))
@@ -49,7 +58,7 @@ def approx_stable_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def far_out_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which train listings lie within the far-out fences on rent per square foot."""
-    train = _all_seeds(spark, data_dir).splits.where("split_name = 'train'")
+    train = experiment(spark, data_dir).splits.where("split_name = 'train'")
     return train.selectExpr(
         "seed", "listing_id", "rent / size_sqft AS rate", "rate_lower", "rate_upper", "kept"
     )
@@ -63,18 +72,18 @@ def approx_training_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seed's training rows dealt into five shuffled folds of equal size."""
-    training = _all_seeds(spark, data_dir).kept.where("split_name = 'train'")
+    training = experiment(spark, data_dir).kept.where("split_name = 'train'")
     return splitting.with_folds(training).select("seed", "listing_id", "fold_no")
 
 
 def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How roles under one seed map to roles under another, which shows why members are scored apart."""
-    return splitting.overlap(_all_seeds(spark, data_dir).splits, SEEDS)
+    return splitting.overlap(experiment(spark, data_dir).splits, SEEDS)
 
 
 def numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's clipped size, logarithms and city-size feature under the main seed."""
-    data = _main_seed(spark, data_dir)
+    data = experiment(spark, data_dir, [MAIN_SEED])
     fences = features.learn_size_fences(data.training, len(data.fits))
     sized = features.with_numeric_features(data.per_fit(data.kept), fences)
     names = constant(data.vocabularies[0].names, "array<string>")
@@ -91,14 +100,14 @@ def numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature that each category level sets under the main seed, with rare levels pooled."""
-    data = _main_seed(spark, data_dir)
+    data = experiment(spark, data_dir, [MAIN_SEED])
     return features.one_hot_levels(data.kept, data.vocabularies[0])
 
 
 def locality_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each locality's shrunken mean log rent, as held-out and new listings receive it."""
     version = encoding.ALL_FOLDS
-    return _main_seed(spark, data_dir).learned.localities.selectExpr(
+    return experiment(spark, data_dir, [MAIN_SEED]).learned.localities.selectExpr(
         "locality_key",
         f"moments[{version}].n AS n_train",
         f"moments[{version}].mean AS locality_mean",
@@ -110,7 +119,7 @@ def locality_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_fitted_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training listing's locality encoding, learned from the folds other than its own."""
-    data = _main_seed(spark, data_dir)
+    data = experiment(spark, data_dir, [MAIN_SEED])
     training = data.per_fit(data.dealt).where("split_name = 'train'")
     localities = data.learned.localities.select("locality_key", "moments", "encodings")
     rows = lookup(training, localities, ["locality_key"])
@@ -124,7 +133,7 @@ def cross_fitted_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared features in order, with safe column names and the figures that scale them."""
-    data = _main_seed(spark, data_dir)
+    data = experiment(spark, data_dir, [MAIN_SEED])
     [moments] = feature_moments(data)
     names = data.vocabularies[0].names
     columns = [features.safe_column_name(name) for name in names]
@@ -161,5 +170,5 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests by which separate jobs can prove that they saw the same rows, rents and features."""
     digests = ["rows_hash", "target_hash", "names_hash", "content_hash", "reference_id"]
-    found = preparation.fingerprint(_all_seeds(spark, data_dir))
+    found = preparation.fingerprint(experiment(spark, data_dir))
     return found.select("seed", "split_name", "n_rows", "n_features", *digests)

@@ -2,13 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlens.plans.requests import serving_store
+from rentlens.plans.inputs import serving_store
 from rentlens.settings import RULE_KEY
 from rentlens.sources.store import Store
 from rentlens.sources.tables import read_table
 from rentlens.streaming import listings, monitor, requests, selection
 from rentlens.streaming.runner import replay
 
+__all__ = [
+    "stream_clean_listings",
+    "stream_estimate_requests",
+    "stream_model_selection",
+    "stream_error_monitor",
+]
+
 
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean listings with their number of postings, built batch by batch."""

@@ -2,17 +2,21 @@
 
 import io
 import zipfile
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from functools import cached_property
 from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from rentlens.sources.scratch import scratch_location
 
+_MAX_STEPS = 16
+
 _shipped_to: set[str] = set()
 _shipping = Lock()
 
@@ -45,14 +49,34 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run independent steps at once, so that their Spark jobs share the cluster.
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Callable], Future]]:
+    """Yield a function that starts a step in a thread, so that Spark jobs share the cluster.
 
-    Returns their results in order. If any fail, the first one's error is raised after all ended.
+    Steps that are still running when the block is left have their Spark jobs cancelled.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+    context, tag, started = spark.sparkContext, f"rentlens-{uuid4().hex}", []
+
+    def tagged(step: Callable) -> object:
+        context.addJobTag(tag)
+        return step()
+
+    def start(step: Callable) -> Future:
+        started.append(pool.submit(inheritable_thread_target(spark)(tagged), step))
+        return started[-1]
+
+    with ThreadPoolExecutor(_MAX_STEPS) as pool:
+        try:
+            yield start
+        finally:
+            while wait(started, timeout=0.2).not_done:
+                context.cancelJobsWithTag(tag)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once and return their results in order."""
+    with background(spark) as start:
+        return [step.result() for step in [start(step) for step in steps]]
 
 
 class shared_property(cached_property):
