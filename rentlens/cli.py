@@ -6,6 +6,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from rentlens.jobs import final_model, requests, study
 from rentlens.jobs import listings as listing_jobs
 from rentlens.jobs.results import own_results, results_table
 from rentlens.models.averaged import AveragedModel
+from rentlens.models.search import SEARCHES, SHORT_TREE_SEARCHES
+from rentlens.operators import budgets
 from rentlens.operators.estimates import score_listings
 from rentlens.session import start_session
 from rentlens.sources.feed import read_feed_files
@@ -27,6 +30,13 @@ from rentlens.streaming import requests as request_stream
 
 _SHOWN_ROWS = 50
 
+_SHARED_ARGUMENTS = {
+    "files": {"help": "CSV file, folder or glob pattern"},
+    "requests": {"help": "estimate requests in Parquet"},
+    "--store": {"required": True, "help": "folder for tables, models and reports"},
+    "--output": {"help": "new Parquet folder for the result; without it the first rows are shown"},
+}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions that the modules of ``rentlens.plans`` list in ``__all__``."""
@@ -41,6 +51,10 @@ def _parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
     return spark.read.parquet(require_path(spark, path, what))
 
 
+def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return _parquet(spark, args.requests, "the requests").dropDuplicates(["request_id"])
+
+
 def _current_study(spark: SparkSession, args: argparse.Namespace) -> Store:
     return study.current_study(Store(spark, args.store))
 
@@ -74,7 +88,8 @@ def run_study(spark: SparkSession, args: argparse.Namespace) -> None:
         listings = _parquet(spark, args.listings, "the listings")
     else:
         listings = root.table(args.table).read()
-    store = study.run_study(root, listings, args.only, args.tuning, args.choice)
+    searches = SEARCHES | SHORT_TREE_SEARCHES if args.short_searches else SEARCHES
+    store = study.run_study(root, listings, args.only, args.tuning, args.choice, searches)
     if results_table(store).exists():
         _deliver(own_results(store).orderBy("row_position"))
     print(f"The study is stored in {store.folder.path}")
@@ -83,7 +98,34 @@ def run_study(spark: SparkSession, args: argparse.Namespace) -> None:
 def estimate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate and price requests with the final model, and store the answers."""
     asked = _parquet(spark, args.requests, "the requests")
-    _deliver(requests.estimate_requests(_current_study(spark, args), asked).groupBy("status").count())
+    answers = requests.estimate_requests(_current_study(spark, args), asked)
+    _deliver(answers.groupBy("status").count())
+
+
+def what_if(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how the final model's estimate of each request moves when one detail changes."""
+    estimator = requests.Estimator(_current_study(spark, args))
+    _deliver(estimator.what_if(_requests(spark, args)), args.output)
+
+
+def compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare the final model's estimates of pairs of requests."""
+    estimator = requests.Estimator(_current_study(spark, args))
+    pairs = _parquet(spark, args.pairs, "the pairs")
+    _deliver(estimator.compare(pairs, _requests(spark, args)), args.output)
+
+
+def afford(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Weigh each session's latest estimate, or a typed-in rent, against the household's income."""
+    estimator = requests.Estimator(_current_study(spark, args))
+    checks = _parquet(spark, args.checks, "the budget checks")
+    rents = estimator.budget_rents(checks, _requests(spark, args))
+    _deliver(budgets.affordability(rents, args.guideline), args.output)
+
+
+def grid(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Price a typical home for every city, bedroom count and size with the final model."""
+    _deliver(requests.Estimator(_current_study(spark, args)).price_grid(), args.output)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,6 +158,14 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(_current_study(spark, args).read_report(args.name))
 
 
+def table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show or export a stored table of the current study, or else of the store itself."""
+    stored = _current_study(spark, args).table(args.name)
+    if not stored.exists():
+        stored = Store(spark, args.store).table(args.name)
+    _deliver(stored.read(), args.output)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
     known = named_queries()
@@ -128,52 +178,58 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rentlens", description="Rent valuation on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, with_store: bool = True) -> Callable:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(run: Callable, *shared: str, name: str | None = None) -> Callable:
+        added = commands.add_parser(name or run.__name__, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        if with_store:
-            added.add_argument("--store", required=True, help="folder for tables, models and reports")
+        for argument in shared:
+            added.add_argument(argument, **_SHARED_ARGUMENTS[argument])
         return added.add_argument
 
-    output_help = "new Parquet folder for the result; without it the first rows are shown"
+    command(ingest, "files", "--store")
 
-    option = command("ingest", ingest)
-    option("files", help="CSV file, folder or glob pattern")
-
-    option = command("merge", merge)
-    option("files", help="CSV file, folder or glob pattern")
+    option = command(merge, "files", "--store")
     option("--listings", help="raw listings in Parquet to start the clean table from, if it is new")
 
-    option = command("study", run_study)
+    option = command(run_study, "--store", name="study")
     option("--listings", help="raw listings in Parquet; without it a table of the store is read")
     stored = [listing_jobs.RAW_LISTINGS, listing_jobs.CLEAN_LISTINGS]
     option("--table", choices=stored, default=stored[0], help="the table of 'ingest' or of 'merge'")
     option("--only", nargs="+", metavar="STAGE", help="resume the current study with these stages")
     option("--tuning", action="store_true", help="also search for settings, which takes far longer")
+    option("--short-searches", action="store_true", help="tune with a few small ensembles only")
     option("--choice", metavar="MODEL_KEY", help="promote this model in place of the rule's pick")
 
-    option = command("estimate", estimate)
-    option("requests", help="estimate requests in Parquet")
+    command(estimate, "requests", "--store")
+    command(what_if, "requests", "--store", "--output", name="what-if")
+    command(grid, "--store", "--output")
+
+    option = command(compare, "requests", "--store", "--output")
+    option("pairs", help="pairs of request ids in Parquet")
 
-    option = command("score", score)
+    option = command(afford, "requests", "--store", "--output")
+    option("checks", help="budget checks in Parquet")
+    option("--guideline", type=Fraction, default=budgets.GUIDELINE, help="share for housing")
+
+    option = command(score, "--store", "--output")
     option("listings", help="listings in Parquet; they need no rent")
     option("--model", metavar="MODEL_KEY")
-    option("--output", help=output_help)
 
-    option = command("stream", stream)
+    option = command(stream, "--store")
     option("table", choices=list(runner.SCHEMAS))
     option("inbox", help="folder in which the files arrive")
     option("--every", metavar="INTERVAL", help="keep running, for example every '1 minute'")
     option("--files-per-batch", type=int)
     option("--data", help="folder with model_registry and studies, for result_submissions")
 
-    option = command("report", report)
+    option = command(report, "--store")
     option("name", help="for example results, model_comparison or final_model_errors")
 
-    option = command("query", query, with_store=False)
+    option = command(table, "--store", "--output")
+    option("name", help="for example estimates, invalid_requests or malformed_lines")
+
+    option = command(query, "--output")
     option("name")
     option("--data", required=True, help="folder of the Parquet tables")
-    option("--output", help=output_help)
 
     commands.add_parser("queries", help="List the named queries.")
     return parser

@@ -1,7 +1,7 @@
 """The data that all models of a study share: splits, folds and prepared features."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rentlens.errors import InvalidInput
 from rentlens.operators import cleaning, encoding, features, splitting
+from rentlens.operators.quantiles import QUARTILES, subset_quantiles
 from rentlens.operators.skew import lookup
 from rentlens.session import concurrently, shared_property
 from rentlens.settings import CATEGORY_FIELDS, FOLDS, NUMBER_FIELDS, SEEDS
@@ -28,11 +29,9 @@ class Fit(NamedTuple):
     holdout: int
 
 
-@dataclass(frozen=True)
-class Learned:
-    """What preprocessing learned from each fit's training rows, besides the vocabularies."""
+class Encodings(NamedTuple):
+    """The moments of log rent over each fit's training rows, and the table of its localities."""
 
-    size_fences: list[float | None]
     overall: encoding.Moments
     localities: DataFrame
 
@@ -71,8 +70,8 @@ class Experiment:
 
     @shared_property
     def splits(self) -> DataFrame:
-        """Every clean listing under every seed, with its split and the far-out filter's verdict."""
-        rows = stage(splitting.stratified_split(self.clean.selectExpr(*MODEL_INPUTS), self.seeds))
+        """Every clean listing under every seed, with its split and its far-out verdict."""
+        rows = splitting.stratified_split(self.clean.selectExpr(*MODEL_INPUTS), self.seeds)
         fences = splitting.far_out_fences(rows)
         if not fences:
             raise InvalidInput("There are too few clean listings to leave any for training.")
@@ -89,16 +88,33 @@ class Experiment:
         return self.clean.select("listing_id").join(dropped, "listing_id", "left_anti")
 
     @shared_property
-    def dealt(self) -> DataFrame:
-        """The kept rows, of which the training rows have a ``position`` and a ``fold_no``."""
-        folded = splitting.with_folds(self.kept.where("split_name = 'train'"))
-        held_out = self.kept.where("split_name != 'train'")
-        return stage(folded.unionByName(held_out, allowMissingColumns=True))
+    def folded(self) -> DataFrame:
+        """Each seed's training rows with their shuffled ``position`` and their ``fold_no``."""
+        return stage(splitting.with_folds(self.kept.where("split_name = 'train'")))
+
+    @property
+    def has_folds(self) -> bool:
+        return self.holdouts != FULL_FIT
+
+    @property
+    def training(self) -> DataFrame:
+        """Each seed's training rows, dealt into folds only if some fit holds a fold out."""
+        return self.folded if self.has_folds else self.kept.where("split_name = 'train'")
 
     @property
     def rows(self) -> DataFrame:
-        """The kept rows, dealt into folds only if some fit holds a fold out."""
-        return self.kept if self.holdouts == FULL_FIT else self.dealt
+        """All rows that some fit is trained or scored on, once per seed."""
+        return self._with_held_out(self.folded) if self.has_folds else self.kept
+
+    def _with_held_out(self, training: DataFrame) -> DataFrame:
+        if NO_HOLDOUT not in self.holdouts:
+            return training
+        held_out = self.kept.where("split_name != 'train'")
+        return training.unionByName(held_out, allowMissingColumns=True)
+
+    def _fit_number(self, turn: str) -> str:
+        """The fit of a row's seed that holds out ``holdouts[turn]``."""
+        return f"{turn} * {len(self.seeds)} + {splitting.seed_number(self.seeds)}"
 
     def per_fit(self, rows: DataFrame) -> DataFrame:
         """Repeat a seed's rows for each of its fits, adding ``fit`` and ``holdout``.
@@ -106,66 +122,82 @@ class Experiment:
         A fit's held-out fold gets the split name 'cv'. Validation and test rows go only to the
         fit that holds nothing out.
         """
-
-        def fits_of_seed(holdouts: Sequence[int]) -> str:
-            seed_no = f"int(array_position(array({', '.join(map(str, self.seeds))}), seed)) - 1"
-            listed = [
-                f"struct({turn * len(self.seeds)} + {seed_no} AS fit, {holdout} AS holdout)"
-                for turn, holdout in enumerate(self.holdouts)
-                if holdout in holdouts
-            ]
-            return f"array({', '.join(listed)})" if listed else "NULL"
-
-        fits = f"if(split_name = 'train', {fits_of_seed(self.holdouts)}, {fits_of_seed(FULL_FIT)})"
-        repeated = rows.selectExpr("*", f"inline({fits})")
-        if self.holdouts == FULL_FIT:
+        listed = ", ".join(map(str, self.holdouts))
+        repeated = (
+            rows.selectExpr("*", f"posexplode(array({listed})) AS (_turn, holdout)")
+            .where(f"holdout = {NO_HOLDOUT} OR split_name = 'train'")
+            .selectExpr("* EXCEPT (_turn)", f"{self._fit_number('_turn')} AS fit")
+        )
+        if not self.has_folds:
             return repeated
         return repeated.withColumn("split_name", F.expr("if(fold_no = holdout, 'cv', split_name)"))
 
-    @shared_property
-    def training(self) -> DataFrame:
-        """The training rows of every fit."""
-        return self.per_fit(self.rows).where("split_name = 'train'")
+    def quantiles_per_fit(
+        self, training: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[Fraction]
+    ) -> DataFrame:
+        """Exact quantiles over the training rows of each ``fit``, from one sort per seed."""
+        subsets = ["true" if fold == NO_HOLDOUT else f"fold_no != {fold}" for fold in self.holdouts]
+        found = subset_quantiles(training, ["seed", *keys], value, fractions, subsets)
+        return found.selectExpr(f"{self._fit_number('subset')} AS fit", "* EXCEPT (subset)")
 
     @shared_property
     def vocabularies(self) -> list[features.Vocabulary]:
-        return features.learn_vocabularies(self.training, len(self.fits))
+        keys = ["seed", "split_name", *(["fold_no"] if self.has_folds else [])]
+        counts = self.per_fit(features.category_counts(self.training, keys))
+        return features.learn_vocabularies(counts.where("split_name = 'train'"), len(self.fits))
 
-    def _with_inner_folds(self, dealt: DataFrame) -> DataFrame:
-        """``per_fit``, with each fit's training rows dealt again into ``inner_fold``.
-
-        The shuffled order stays when a fold is taken out, so a row's new position is its old one
-        less the held-out rows before it, and nothing has to be sorted again.
-        """
-        skipped = f"if(holdout = {NO_HOLDOUT}, 0, (position + {FOLDS - 1} - holdout) div {FOLDS})"
-        inner_fold = f"int((position - {skipped}) % {FOLDS})"
-        return self.per_fit(dealt).withColumn(
-            "inner_fold", F.expr(f"if(split_name = 'train', {inner_fold}, {encoding.ALL_FOLDS})")
-        )
+    @shared_property
+    def size_fences(self) -> list[float | None]:
+        quartiles = self.quantiles_per_fit(self.training, [], "log1p(size_sqft)", QUARTILES)
+        return features.size_fences(quartiles, len(self.fits))
 
     @shared_property
-    def learned(self) -> Learned:
-        training = self._with_inner_folds(self.dealt).where("split_name = 'train'")
-        size_fences, overall, localities, _ = concurrently(
-            self.spark,
-            lambda: features.learn_size_fences(training, len(self.fits)),
-            lambda: encoding.overall_moments(training, len(self.fits)),
-            lambda: stage(encoding.locality_moments(training)),
-            lambda: self.vocabularies,
+    def encodings(self) -> Encodings:
+        training = self.per_fit(self.folded).where("split_name = 'train'")
+        dealt_again = training.withColumn("inner_fold", F.expr(_inner_fold("holdout")))
+        sums = stage(encoding.locality_sums(dealt_again))
+        overall = encoding.overall_moments(sums, len(self.fits))
+        return Encodings(overall, encoding.shrink(sums, overall))
+
+    def _encoded(self) -> DataFrame:
+        """Each seed's rows with ``encodings``: their locality's value under each of its fits."""
+        keys = ["seed", "locality_key"]
+        versions = {f"version_{k}": f"encoding_{k}" for k in encoding.VERSIONS}
+        turns = self.encodings.localities.withColumn("fit", F.expr(f"fit div {len(self.seeds)}"))
+        table = encoding.by_fit(turns, keys, len(self.holdouts), **versions).selectExpr(
+            *keys, f"concat({', '.join(versions)}) AS encodings"
+        )
+        own = ", ".join(
+            f"encodings[{_inner_fold(holdout)} * {len(self.holdouts)} + {turn}]"
+            for turn, holdout in enumerate(self.holdouts)
         )
-        return Learned(size_fences, overall, encoding.shrink(localities, overall))
+        joined = lookup(self._with_held_out(self.folded), table, keys).drop("locality_key")
+        return stage(joined.withColumn("encodings", F.expr(f"array({own})")))
 
     @shared_property
     def prepared(self) -> DataFrame:
-        """The rows of every fit with their features; training rows have cross-fitted encodings."""
-        keys = ["seed", "locality_key"]
-        encodings = encoding.by_fit(self.learned.localities, keys, "encodings", "encodings")
-        rows = self._with_inner_folds(lookup(self.dealt, encodings, keys))
-        rows = encoding.with_overall_moments(rows, self.learned.overall).withColumn(
-            features.LOCALITY_FEATURE,
-            F.expr("coalesce(encodings[fit][inner_fold], get(overall, inner_fold).mean)"),
+        """The rows of every fit with their features; training rows have cross-fitted encodings.
+
+        Only the joined encodings are stored, once per seed. All other features are cheaper to
+        work out on reading than to write for every fit.
+        """
+        encoded, size_fences, vocabularies = concurrently(
+            self.spark, self._encoded, lambda: self.size_fences, lambda: self.vocabularies
         )
-        rows = features.with_numeric_features(rows, self.learned.size_fences)
-        rows = features.with_slots(rows, self.vocabularies)
+        own = f"encodings[fit div {len(self.seeds)}]"
+        fallback = f"get(overall, {_inner_fold('holdout')}).mean"
+        rows = encoding.with_overall_moments(self.per_fit(encoded), self.encodings.overall)
+        rows = rows.withColumn(features.LOCALITY_FEATURE, F.expr(f"coalesce({own}, {fallback})"))
+        rows = features.with_slots(features.with_numeric_features(rows, size_fences), vocabularies)
         described = ["fit", "seed", "holdout", "listing_id", "split_name", "city", "rent"]
-        return stage(rows.selectExpr(*described, *features.FEATURE_COLUMNS))
+        return rows.selectExpr(*described, *features.FEATURE_COLUMNS)
+
+
+def _inner_fold(holdout: int | str) -> str:
+    """A row's fold when the training rows are dealt again without the fold ``holdout``.
+
+    The shuffled order stays, so the new position is the old one less the held-out rows before it,
+    and nothing is sorted again. Rows that the fit is not trained on get ``ALL_FOLDS``.
+    """
+    skipped = f"if({holdout} = {NO_HOLDOUT}, 0, (position + {FOLDS - 1} - {holdout}) div {FOLDS})"
+    return f"if(fold_no != {holdout}, int((position - {skipped}) % {FOLDS}), {encoding.ALL_FOLDS})"

@@ -13,7 +13,10 @@ WHITE_SPACE = (
 
 def stripped(text: Column | str) -> Column:
     """Remove Unicode white space from both ends; ``trim`` alone removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Searching the list is slow, and needless for a text with printable ASCII at both ends.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def given(text: Column | str) -> Column:

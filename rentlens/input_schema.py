@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rentlens.errors import InvalidInput, MissingInput
-from rentlens.operators.features import level_counts
+from rentlens.operators.features import category_counts, level_counts
 from rentlens.operators.markets import locality_directory, market_medians
 from rentlens.operators.ordering import with_rank
 from rentlens.operators.quantiles import ENDS_AND_MEDIAN, quantiles
@@ -26,7 +26,7 @@ def field_profile(clean: DataFrame) -> DataFrame:
 
     A range has ``choice_rank`` 0. The median of a count of rooms is rounded down.
     """
-    levels = level_counts(clean, []).toDF("field_name", "choice", "n_listings")
+    levels = level_counts(category_counts(clean)).toDF("field_name", "choice", "n_listings")
     choices = with_rank(levels, ["field_name"], [F.desc("n_listings"), "choice"], "choice_rank")
     numbers = clean.unpivot([], list(NUMBER_FIELDS), "field_name", "amount")
     ranges = quantiles(numbers, ["field_name"], "amount", ENDS_AND_MEDIAN).selectExpr(

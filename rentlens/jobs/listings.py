@@ -1,6 +1,6 @@
 """Getting listings into a store: cleaning a table, loading a feed, merging a feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.operators import cleaning
@@ -9,7 +9,7 @@ from rentlens.operators.skew import lookup
 from rentlens.session import concurrently
 from rentlens.sources.feed import LINE_COLUMNS, LINE_ORIGIN, parse_lines
 from rentlens.sources.scratch import stage
-from rentlens.sources.store import Store
+from rentlens.sources.store import Store, Table
 from rentlens.sources.tables import LISTING_FIELDS
 
 RAW_LISTINGS = "listings"
@@ -25,20 +25,26 @@ def clean_with_audit(store: Store, listings: DataFrame) -> DataFrame:
     return clean
 
 
+def _last_listing_id(table: Table) -> Column:
+    if not table.exists():
+        return F.lit(0)
+    return table.read().selectExpr("coalesce(max(listing_id), 0)").scalar()
+
+
 def ingest_feed(store: Store, lines: DataFrame) -> DataFrame:
     """Load well-formed lines into the raw listing table and quarantine the others.
 
-    A line's id becomes its ``listing_id``. Lines that were loaded before are left out. Returns all
-    parsed lines.
+    Listing ids follow those stored so far, in the order of the line ids. Lines that were loaded
+    before are left out. Returns all parsed lines.
     """
+    table = store.table(RAW_LISTINGS)
     parsed = stage(parse_lines(lines))
-    good = parsed.where("status = 'ok'").selectExpr(
-        "line_id AS listing_id", *LISTING_FIELDS, *LINE_ORIGIN
-    )
+    listing_id = (_last_listing_id(table) + F.col("line_id")).alias("listing_id")
+    good = parsed.where("status = 'ok'").select(listing_id, *LISTING_FIELDS, *LINE_ORIGIN)
     bad = parsed.where("status != 'ok'").selectExpr(*LINE_COLUMNS, "problem")
     concurrently(
         store.spark,
-        lambda: store.table(RAW_LISTINGS).add_new(good, LINE_ORIGIN),
+        lambda: table.add_new(good, LINE_ORIGIN),
         lambda: store.table(MALFORMED_LINES).add_new(bad, LINE_ORIGIN),
     )
     return parsed
@@ -62,36 +68,15 @@ def merge_feed(store: Store, lines: DataFrame) -> DataFrame:
     """
     table = store.table(CLEAN_LISTINGS)
     stored = table.read()
-    home = F.struct(*cleaning.HOME_COLUMNS).alias("home")
-    judged = stage(
-        cleaning.with_failed_rule(cleaning.tidy_text(parse_lines(lines))).selectExpr(
-            "*",
-            """CASE WHEN status != 'ok' THEN status
-                    WHEN failed_rule = 'validity' THEN 'invalid'
-                    WHEN failed_rule IS NOT NULL THEN 'implausible' END AS reason""",
-        )
-    )
-    homes = (
-        judged.where("reason IS NULL")
-        .groupBy(home)
-        .agg(F.expr("min(line_id) AS first_line_id"))
-        .join(stored.select(home, "listing_id"), "home", "left")
-        .withColumn("first_line_id", F.expr("if(listing_id IS NULL, first_line_id, NULL)"))
-    )
-    outcomes = stage(
-        lookup(judged.where("status = 'ok'").select("*", home), homes, ["home"]).selectExpr(
-            "* EXCEPT (home)",
-            """CASE WHEN reason IS NOT NULL THEN reason
-                    WHEN listing_id IS NOT NULL THEN 'known'
-                    WHEN line_id > first_line_id THEN 'repeat'
-                    ELSE 'inserted' END AS outcome""",
-        )
-    )
+    judged = stage(_with_reason(parse_lines(lines)))
+    outcomes = stage(_with_outcome(judged.where("status = 'ok'"), stored))
 
-    last_id = stored.selectExpr("coalesce(max(listing_id), 0)").scalar()
     inserted = with_rank(outcomes.where("outcome = 'inserted'"), [], ["line_id"], "place", "bigint")
     new_rows = cleaning.with_derived_columns(inserted).withColumns(
-        {"listing_id": last_id + F.col("place"), "line_no": F.expr("bigint(line_no)")}
+        {
+            "listing_id": _last_listing_id(table) + F.col("place"),
+            "line_no": F.expr("bigint(line_no)"),
+        }
     )
     rejected = judged.where("reason IS NOT NULL").selectExpr(*LINE_COLUMNS, "reason", "problem")
     concurrently(
@@ -100,3 +85,33 @@ def merge_feed(store: Store, lines: DataFrame) -> DataFrame:
         lambda: store.table(REJECTED_LINES).add_new(rejected, LINE_ORIGIN),
     )
     return outcomes.select("line_id", "outcome", "listing_id", "first_line_id")
+
+
+def _with_reason(parsed: DataFrame) -> DataFrame:
+    """Tidy parsed lines and add the ``reason`` why one cannot be used, which is null if it can."""
+    return cleaning.with_failed_rule(cleaning.tidy_text(parsed)).selectExpr(
+        "*",
+        """CASE WHEN status != 'ok' THEN status
+                WHEN failed_rule = 'validity' THEN 'invalid'
+                WHEN failed_rule IS NOT NULL THEN 'implausible' END AS reason""",
+    )
+
+
+def _with_outcome(judged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Match each line's home against the ``stored`` listings and against the other lines."""
+    # Joined as a struct, so that null fields count as equal.
+    home = F.struct(*cleaning.HOME_COLUMNS).alias("home")
+    homes = (
+        judged.where("reason IS NULL")
+        .groupBy(home)
+        .agg(F.expr("min(line_id) AS first_line_id"))
+        .join(stored.select(home, "listing_id"), "home", "left")
+        .withColumn("first_line_id", F.expr("if(listing_id IS NULL, first_line_id, NULL)"))
+    )
+    return lookup(judged.select("*", home), homes, ["home"]).selectExpr(
+        "* EXCEPT (home)",
+        """CASE WHEN reason IS NOT NULL THEN reason
+                WHEN listing_id IS NOT NULL THEN 'known'
+                WHEN line_id > first_line_id THEN 'repeat'
+                ELSE 'inserted' END AS outcome""",
+    )

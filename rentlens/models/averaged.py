@@ -15,6 +15,7 @@ from rentlens.models.registry import FAMILIES, ModelSpec, fit_family
 from rentlens.operators import features
 from rentlens.operators.encoding import ALL_FOLDS, by_fit
 from rentlens.operators.skew import lookup
+from rentlens.operators.splitting import seed_number
 from rentlens.sources.store import Journal, Store
 
 # Small, zero and negative sizes can be priced, since they rise to the size fence.
@@ -36,16 +37,17 @@ class Preprocessor:
         members = len(data.seeds)
         return cls(
             data.vocabularies[:members],
-            data.learned.size_fences[:members],
-            [versions[ALL_FOLDS]["mean"] for versions in data.learned.overall[:members]],
-            data.learned.localities.where(f"fit < {members}").selectExpr(
-                "fit", "locality_key", f"encodings[{ALL_FOLDS}] AS encoding"
+            data.size_fences[:members],
+            [versions[ALL_FOLDS]["mean"] for versions in data.encodings.overall[:members]],
+            data.encodings.localities.where(f"fit < {members}").selectExpr(
+                "fit", "locality_key", f"encoding_{ALL_FOLDS} AS encoding"
             ),
         )
 
     def attach(self, homes: DataFrame) -> DataFrame:
         """Join on the locality's encoding under every member."""
-        encodings = by_fit(self.encodings, ["locality_key"], "encoding", "_encodings")
+        members = len(self.vocabularies)
+        encodings = by_fit(self.encodings, ["locality_key"], members, _encodings="encoding")
         return lookup(homes, encodings, ["locality_key"])
 
     def transform(self, attached: DataFrame) -> DataFrame:
@@ -146,9 +148,8 @@ class AveragedModel:
                     f"Seed {seed}: the model '{self.spec.key}' was trained on other features than "
                     "these listings give. Train it again."
                 )
-        member = " ".join(f"WHEN {seed} THEN {fit}" for fit, seed in enumerate(self.seeds))
         rows = data.kept.where(f"split_name = '{split_name}'").selectExpr(
-            "*", "rent AS actual_rent", f"CASE seed {member} END AS fit"
+            "*", "rent AS actual_rent", f"{seed_number(self.seeds)} AS fit"
         )
         return self.prepare(self.attach(rows))
 

@@ -12,7 +12,7 @@ from rentlens.functions.literals import constant
 from rentlens.models.base import Regressor
 from rentlens.operators.encoding import by_fit
 from rentlens.operators.features import PREPARED, FeatureVector
-from rentlens.operators.quantiles import medians
+from rentlens.operators.quantiles import MEDIAN
 from rentlens.operators.skew import lookup
 from rentlens.settings import MIN_LOCALITY_ROWS
 from rentlens.sources.scratch import stage
@@ -41,8 +41,10 @@ class ConstantRegressor(Regressor):
     def fit(cls, data: Experiment, candidates: Sequence[Constant]) -> Self:
         def by_fit_number(statistic: str) -> dict[int, float]:
             if statistic == "mean":
-                return dict(data.training.groupBy("fit").agg(F.avg("rent")).collect())
-            return dict(medians(data.training, ["fit"], {"median": "rent"}).drop("n").collect())
+                training = data.per_fit(data.training).where("split_name = 'train'")
+                return dict(training.groupBy("fit").agg(F.avg("rent")).collect())
+            middles = data.quantiles_per_fit(data.training, [], "rent", MEDIAN)
+            return dict(middles.selectExpr("fit", "quantiles[0]").collect())
 
         found = [by_fit_number(candidate.statistic) for candidate in candidates]
         return cls([[rents.get(fit) for rents in found] for fit in range(len(data.fits))])
@@ -67,10 +69,11 @@ class RuleRegressor(Regressor):
     """Predicts size times the median rate of the locality, else of the city, else of all homes.
 
     ``rates`` has a row per ``fit``, ``rate_level`` and ``rate_key``. It grows with the number of
-    localities, so it stays a table.
+    localities, so it stays a table; ``overall_rates`` repeats its one overall rate per fit.
     """
 
     rates: DataFrame
+    overall_rates: list[float | None]
     min_listings: list[int]
 
     uses_features = False
@@ -79,45 +82,52 @@ class RuleRegressor(Regressor):
     def fit(cls, data: Experiment, candidates: Sequence[Rule]) -> Self:
         min_listings = [candidate.min_listings for candidate in candidates]
         markets = data.training.selectExpr(
-            "fit",
-            "seed",
-            "rent / size_sqft AS rate",
+            "*",
             """stack(3, 'overall', '*', 'city', city, 'locality', locality_key)
                AS (rate_level, rate_key)""",
         ).where("rate_key IS NOT NULL")
-        rates = medians(markets, ["fit", "seed", "rate_level", "rate_key"], {"median_rate": "rate"})
-        usable = rates.where(f"rate_level != 'locality' OR n >= {min(min_listings)}")
-        return cls(stage(usable.withColumnRenamed("n", "n_train")), min_listings)
+        rates = stage(
+            data.quantiles_per_fit(markets, ["rate_level", "rate_key"], "rent / size_sqft", MEDIAN)
+            .where(f"rate_level != 'locality' OR n >= {min(min_listings)}")
+            .selectExpr("* EXCEPT (n, quantiles)", "n AS n_train", "quantiles[0] AS median_rate")
+        )
+        overall = dict(rates.where("rate_level = 'overall'").select("fit", "median_rate").collect())
+        return cls(rates, [overall.get(fit) for fit in range(len(data.fits))], min_listings)
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        def level(name: str, key: str) -> DataFrame:
-            rates = self.rates.where(f"rate_level = '{name}'").withColumnRenamed("rate_key", key)
-            return by_fit(rates, [key], "struct(n_train, median_rate)", f"_{name}_rates")
+        def joined(rows: DataFrame, level: str, key: str, **numbers: str) -> DataFrame:
+            rates = self.rates.where(f"rate_level = '{level}'").withColumnRenamed("rate_key", key)
+            return lookup(rows, by_fit(rates, [key], len(self.overall_rates), **numbers), [key])
 
-        rows = lookup(rows, level("locality", "locality_key"), ["locality_key"])
-        rows = lookup(rows, level("city", "city"), ["city"])
-        overall = self.rates.where("rate_level = 'overall'").select("fit", "median_rate").collect()
-        return rows.withColumn("_overall_rates", constant(dict(overall), "map<string,double>"))
+        rows = joined(rows, "locality", "locality_key", _sizes="n_train", _rates="median_rate")
+        rows = joined(rows, "city", "city", _city_rates="median_rate")
+        return rows.withColumn("_overall_rates", constant(self.overall_rates, "array<double>"))
 
     def predict(self, rows: DataFrame, vector: FeatureVector = PREPARED) -> DataFrame:
         """Also adds the ``rate_level`` that was used."""
         listed = ", ".join(map(str, self.min_listings))
-        return rows.selectExpr("*", f"posexplode(array({listed})) AS (candidate, _least)").selectExpr(
+        repeated = rows.selectExpr("*", f"posexplode(array({listed})) AS (candidate, _least)")
+        return repeated.selectExpr(
             "* EXCEPT (_least)",
-            """CASE WHEN _locality_rates[fit].n_train >= _least THEN 'locality'
+            """CASE WHEN _sizes[fit] >= _least THEN 'locality'
                     WHEN _city_rates[fit] IS NOT NULL THEN 'city'
                     ELSE 'overall' END AS rate_level""",
-            """size_sqft * CASE rate_level WHEN 'locality' THEN _locality_rates[fit].median_rate
-                                           WHEN 'city' THEN _city_rates[fit].median_rate
-                                           ELSE _overall_rates[string(fit)] END AS predicted_rent""",
+            """size_sqft * CASE rate_level WHEN 'locality' THEN _rates[fit]
+                                           WHEN 'city' THEN _city_rates[fit]
+                                           ELSE _overall_rates[fit] END AS predicted_rent""",
         )
 
     def select(self, candidate: int, n_fits: int) -> Self:
-        return type(self)(self.rates.where(f"fit < {n_fits}"), [self.min_listings[candidate]])
+        rates = self.rates.where(f"fit < {n_fits}")
+        return type(self)(rates, self.overall_rates[:n_fits], [self.min_listings[candidate]])
 
     def save(self, journal: Journal) -> dict:
-        return {"rates": journal.write_rows(self.rates), "min_listings": self.min_listings}
+        return {
+            "rates": journal.write_rows(self.rates),
+            "overall_rates": self.overall_rates,
+            "min_listings": self.min_listings,
+        }
 
     @classmethod
     def load(cls, journal: Journal, state: dict) -> Self:
-        return cls(journal.read_rows(state["rates"]), state["min_listings"])
+        return cls(journal.read_rows(state["rates"]), state["overall_rates"], state["min_listings"])

@@ -43,7 +43,12 @@ def fold_scores(predicted: DataFrame) -> DataFrame:
     return found.withColumnRenamed("n_predictions", "n_rows")
 
 
-def seed_scores(predicted: DataFrame) -> DataFrame:
+def stored_tests(predicted: DataFrame) -> DataFrame:
+    """The test predictions. They are the only ones that are read more than once."""
+    return stage(predicted.where("split_name = 'test'"))
+
+
+def seed_scores(predicted: DataFrame, tests: DataFrame) -> DataFrame:
     """The seven scores of a results table for each candidate and seed, with the split sizes."""
 
     def on(split_name: str, measure: str, name: str) -> str:
@@ -51,7 +56,8 @@ def seed_scores(predicted: DataFrame) -> DataFrame:
 
     keys = ["candidate", "seed"]
     measures = ["n_predictions", "rmse", "mae", "r2"]
-    splits = error_measures(predicted, [*keys, "holdout", "split_name"], measures)
+    every_split = predicted.where("split_name != 'test'").unionByName(tests)
+    splits = error_measures(every_split, [*keys, "holdout", "split_name"], measures)
     columns = [
         "max(n_predictions) FILTER (WHERE split_name = 'train') AS n_train",
         "max(n_predictions) FILTER (WHERE split_name = 'test') AS n_test",
@@ -59,7 +65,7 @@ def seed_scores(predicted: DataFrame) -> DataFrame:
         on("test", "r2", "test_r2"),
         on("test", "mae", "test_mae"),
     ]
-    middle = error_measures(predicted.where("split_name = 'test'"), keys, ["mdape"])
+    middle = error_measures(tests, keys, ["mdape"])
     return (
         splits.groupBy(*keys)
         .agg(*map(F.expr, columns))

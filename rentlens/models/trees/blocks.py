@@ -23,7 +23,7 @@ from rentlens.operators.features import PREPARED
 from rentlens.session import concurrently, ship_package
 
 BLOCK_ROWS = 1 << 15
-MAX_PARTITION_ROWS = 16 * BLOCK_ROWS
+MAX_PARTITION_ROWS = 64 * BLOCK_ROWS
 MIN_PARTITION_ROWS = 8192
 
 # One pass asks for about this many tallies at most; further trees wait for a later pass.
@@ -32,6 +32,9 @@ MAX_TALLIES_PER_PASS = 4_000_000
 # Sums are merged on the executors until at most about this many are left to collect.
 _FAN_IN = 32
 
+# Rebuilding a lost block never has to repeat more than this many updates.
+_UPDATES_PER_CHECKPOINT = 10
+
 _PACKED = pa.schema(
     {"fit": pa.int32(), "cells": pa.binary(), "residuals": pa.binary(), "tickets": pa.binary()}
 )
@@ -71,7 +74,7 @@ def unpack_cells(packed: bytes) -> np.ndarray:
 class TrainingBlocks:
     """The blocks of every fit of an experiment. They stay cached inside a ``with`` statement.
 
-    A lost block is rebuilt from the experiment's stored features.
+    A lost block is rebuilt from the last checkpoint, or from the experiment's stored rows.
     """
 
     def __init__(self, data: Experiment):
@@ -106,6 +109,7 @@ class TrainingBlocks:
             .mapInArrow(partial(_pack, self.bins, self.means), from_arrow_schema(_PACKED))
         )
         self._cached: list[RDD] = []
+        self._updates = 0
 
     def __enter__(self) -> Self:
         self._keep(self.packed.rdd.map(lambda row: Block.unpack(*row)))
@@ -121,6 +125,9 @@ class TrainingBlocks:
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block. The change is carried out by the next pass."""
         self._keep(self._cached[-1].map(change))
+        self._updates += 1
+        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+            self._cached[-1].checkpoint()
 
     def total(self, measure: Callable[[Block], Sums]) -> Sums:
         """One pass: measure every block and add up the results."""

@@ -7,7 +7,7 @@ other rows take the value from every fold. The six versions come from a single a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.literals import constant
@@ -20,60 +20,81 @@ VERSIONS = range(FOLDS + 1)
 # For each fit and version, the mean and the population variance of ln(1 + rent).
 Moments = Sequence[Sequence[dict]]
 
+# Log rents are summed as differences from this typical one, which keeps their variance precise.
+# What is left of a variance below the noise level is rounding.
+_CENTRE = 10
+_NOISE = 1e-12
+_TERMS = {"n": "1", "sum": "y", "squares": "y * y"}
 
-def _moments() -> Column:
-    def without(fold: int) -> str:
-        y = f"if(inner_fold = {fold}, NULL, log_rent)"
-        return f"struct(count({y}) AS n, avg({y}) AS mean, var_pop({y}) AS variance)"
 
-    return F.expr(f"array({', '.join(map(without, VERSIONS))}) AS moments")
+def locality_sums(training: DataFrame) -> DataFrame:
+    """Each version's count, sum and sum of squares per ``fit`` and ``locality_key``, even null."""
+    sums = [
+        F.expr(f"sum(if(inner_fold = {k}, 0, {term})) AS {name}_{k}")
+        for k in VERSIONS
+        for name, term in _TERMS.items()
+    ]
+    centred = training.selectExpr("*", f"log1p(rent) - {_CENTRE} AS y")
+    return centred.groupBy("fit", "seed", "locality_key").agg(*sums)
+
+
+def _mean(k: int) -> str:
+    return f"{_CENTRE} + try_divide(sum_{k}, n_{k})"
+
 
+def _variance(k: int) -> str:
+    return f"greatest(try_divide(squares_{k} - try_divide(sum_{k} * sum_{k}, n_{k}), n_{k}), 0)"
 
-def overall_moments(training: DataFrame, n_fits: int) -> Moments:
+
+def overall_moments(sums: DataFrame, n_fits: int) -> Moments:
     """The moments over all training rows. A version without rows falls back on all folds."""
-    logged = training.selectExpr("fit", "inner_fold", "log1p(rent) AS log_rent")
-    found = dict(logged.groupBy("fit").agg(_moments()).collect())
+    totals = sums.groupBy("fit").agg(
+        *[F.expr(f"sum({name}_{k}) AS {name}_{k}") for k in VERSIONS for name in _TERMS]
+    )
+
+    def version(k: int) -> str:
+        variance = f"if({_variance(k)} < {_NOISE}, 0, {_variance(k)})"
+        return f"if(n_{k} > 0, struct({_mean(k)} AS mean, {variance} AS variance), NULL)"
+
+    found = dict(totals.selectExpr("fit", f"array({', '.join(map(version, VERSIONS))})").collect())
     return [
-        [(part if part.n else found[fit][ALL_FOLDS]).asDict() for part in found.get(fit, [])]
+        [(moments or found[fit][ALL_FOLDS]).asDict() for moments in found.get(fit, [])]
         for fit in range(n_fits)
     ]
 
 
-def locality_moments(training: DataFrame) -> DataFrame:
-    """The same moments for each ``fit`` and non-null ``locality_key``."""
-    return (
-        training.where("locality_key IS NOT NULL")
-        .selectExpr("fit", "seed", "locality_key", "inner_fold", "log1p(rent) AS log_rent")
-        .groupBy("fit", "seed", "locality_key")
-        .agg(_moments())
-    )
-
-
 def with_overall_moments(rows: DataFrame, overall: Moments) -> DataFrame:
     """Add ``overall``, the versions of the overall moments of the row's fit."""
     per_fit = constant(overall, "array<array<struct<mean: double, variance: double>>>")
     return rows.withColumn("overall", per_fit[F.expr("fit")])
 
 
-def shrink(localities: DataFrame, overall: Moments) -> DataFrame:
-    """Add the arrays ``weights`` and ``encodings``, by version, to ``locality_moments``."""
+def shrink(sums: DataFrame, overall: Moments) -> DataFrame:
+    """Add ``mean_<k>``, ``weight_<k>`` and ``encoding_<k>`` for each version k of a locality.
+
+    A version without rows has a null mean, and the overall mean as its encoding.
+    """
 
     def weight(k: int) -> str:
-        spread = f"moments[{k}].n * overall[{k}].variance"
-        return f"coalesce(try_divide({spread}, {spread} + moments[{k}].variance), 0)"
+        spread = f"n_{k} * overall[{k}].variance"
+        return f"coalesce(try_divide({spread}, {spread} + {_variance(k)}), 0) AS weight_{k}"
 
     def encoding(k: int) -> str:
-        pull = f"weights[{k}] * (moments[{k}].mean - overall[{k}].mean)"
-        return f"overall[{k}].mean + coalesce({pull}, 0)"
+        pull = f"weight_{k} * (mean_{k} - overall[{k}].mean)"
+        return f"overall[{k}].mean + coalesce({pull}, 0) AS encoding_{k}"
 
     return (
-        with_overall_moments(localities, overall)
-        .withColumn("weights", F.expr(f"array({', '.join(map(weight, VERSIONS))})"))
-        .withColumn("encodings", F.expr(f"array({', '.join(map(encoding, VERSIONS))})"))
+        with_overall_moments(sums.where("locality_key IS NOT NULL"), overall)
+        .selectExpr("*", *[f"{_mean(k)} AS mean_{k}" for k in VERSIONS], *map(weight, VERSIONS))
+        .selectExpr("*", *map(encoding, VERSIONS))
     )
 
 
-def by_fit(table: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Gather each key's ``value`` under every fit into one map, so that one join serves all fits."""
-    gathered = F.expr(f"map_from_entries(collect_list(struct(fit, {value}))) AS {name}")
-    return table.groupBy(*keys).agg(gathered)
+def by_fit(table: DataFrame, keys: Sequence[str], n_fits: int, **numbers: str) -> DataFrame:
+    """Gather a key's ``numbers`` into arrays indexed by ``fit``, so one join serves all fits."""
+
+    def gathered(number: str) -> str:
+        return ", ".join(f"any_value({number}) FILTER (WHERE fit = {i})" for i in range(n_fits))
+
+    arrays = [F.expr(f"array({gathered(number)}) AS {name}") for name, number in numbers.items()]
+    return table.groupBy(*keys).agg(*arrays)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from rentlens.errors import ModelTooLarge
 from rentlens.functions.literals import constant
-from rentlens.operators.quantiles import QUARTILES, quantiles
 from rentlens.settings import CATEGORY_FIELDS, MIN_LEVEL_ROWS, SIZE_CLIP_WIDTH
 
 NUMERIC_FEATURES = ("bhk", "bathroom", "log_size", "log_bhk", "log_bath")
@@ -130,23 +129,29 @@ def safe_column_name(feature: str) -> str:
     return re.sub(r"\W+", "_", feature, flags=re.ASCII).strip("_")
 
 
-def level_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count as ``n`` the rows with each non-null ``level_name`` of each category ``field_name``."""
+def category_counts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` of rows with each combination of category levels."""
+    return rows.groupBy(*keys, *CATEGORY_FIELDS).count()
+
+
+def level_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add up ``category_counts`` as ``n``, per ``field_name`` and non-null ``level_name``."""
     return (
-        rows.groupBy(*keys, *CATEGORY_FIELDS)
-        .count()
-        .unpivot([*keys, "count"], list(CATEGORY_FIELDS), "field_name", "level_name")
+        counts.unpivot([*keys, "count"], list(CATEGORY_FIELDS), "field_name", "level_name")
         .where("level_name IS NOT NULL")
         .groupBy(*keys, "field_name", "level_name")
         .agg(F.expr("sum(count) AS n"))
     )
 
 
-def learn_vocabularies(training: DataFrame, n_fits: int) -> list[Vocabulary]:
-    """Each fit's vocabulary. Rare levels are pooled by Spark, so only features are collected."""
+def learn_vocabularies(counts: DataFrame, n_fits: int) -> list[Vocabulary]:
+    """Each fit's vocabulary, from the ``category_counts`` of its training rows.
+
+    Rare levels are pooled by Spark, so only features are collected.
+    """
     most = n_fits * MAX_FEATURES
     found = (
-        level_counts(training, ["fit"])
+        level_counts(counts, ["fit"])
         .selectExpr(
             "fit",
             "field_name",
@@ -175,18 +180,18 @@ def learn_vocabularies(training: DataFrame, n_fits: int) -> list[Vocabulary]:
     return vocabularies
 
 
-def learn_size_fences(training: DataFrame, n_fits: int) -> list[float | None]:
+def size_fences(log_size_quartiles: DataFrame, n_fits: int) -> list[float | None]:
     """Each fit's lower Tukey fence on log size, in square feet; smaller sizes have lost digits."""
-    fences = quantiles(training, ["fit"], "log1p(size_sqft)", QUARTILES).selectExpr(
+    fences = log_size_quartiles.selectExpr(
         "fit", f"expm1(quantiles[0] - {SIZE_CLIP_WIDTH}D * (quantiles[1] - quantiles[0]))"
     )
     found = dict(fences.collect())
     return [found.get(fit) for fit in range(n_fits)]
 
 
-def with_numeric_features(rows: DataFrame, size_fences: Sequence[float | None]) -> DataFrame:
+def with_numeric_features(rows: DataFrame, fences: Sequence[float | None]) -> DataFrame:
     """Raise small sizes to the fence of the row's fit, and add the logarithms."""
-    fenced = rows.withColumn("size_fence", constant(size_fences, "array<double>")[F.expr("fit")])
+    fenced = rows.withColumn("size_fence", constant(fences, "array<double>")[F.expr("fit")])
     clipped = "greatest(size_sqft, size_fence)"
     return fenced.withColumns(
         {
@@ -217,7 +222,7 @@ def with_slots(rows: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame
 def one_hot_levels(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every level among one fit's rows, its training and held-out counts, and its feature."""
     levels = (
-        level_counts(rows, ["split_name"])
+        level_counts(category_counts(rows, ["split_name"]), ["split_name"])
         .groupBy("field_name", "level_name")
         .agg(
             F.expr("sum(if(split_name = 'train', n, 0)) AS n_train"),

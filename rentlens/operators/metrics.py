@@ -22,6 +22,8 @@ RENT_BANDS = {
     "Rs 1L and above": 100_000,
 }
 
+IS_USABLE = f"actual_rent > 0 AND {is_positive('predicted_rent')}"
+
 _ERROR = "(actual_rent - predicted_rent)"
 _RELATIVE_ERROR = f"try_divide(abs{_ERROR}, actual_rent)"
 
@@ -37,8 +39,7 @@ _AGGREGATES = {
 
 def usable_predictions(log: DataFrame) -> DataFrame:
     """Each logged prediction once, if both its rents are finite and positive."""
-    sound = log.where(f"actual_rent > 0 AND {is_positive('predicted_rent')}")
-    return sound.dropDuplicates(["prediction_id"])
+    return log.where(IS_USABLE).dropDuplicates(["prediction_id"])
 
 
 def error_measures(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -18,6 +18,7 @@ Measures = Mapping[str, str]
 Order = Sequence[Column | str]
 
 _MAX_CHUNKS = 16**5
+_MIN_HASH_CHUNKS = 16**2
 _HASH_CHUNK_BYTES = 16 << 20
 
 
@@ -58,16 +59,21 @@ def with_shuffled_position(
 ) -> DataFrame:
     """Shuffle each group reproducibly, by the MD5 of the SQL expression ``token``.
 
-    Adds ``position``, counted from 0, and ``group_rows``. Digests spread evenly, so their leading
-    digits serve as chunks and nothing has to be sampled.
+    Adds ``position``, counted from 0. Digests spread evenly, so their leading digits serve as
+    chunks and nothing has to be sampled. The ``keys`` must not be null.
     """
-    chunks = min(max(size_in_bytes(rows) // _HASH_CHUNK_BYTES, 2), _MAX_CHUNKS)
-    digits = math.ceil(math.log(chunks, 16))
+    chunks = min(max(size_in_bytes(rows) // _HASH_CHUNK_BYTES, _MIN_HASH_CHUNKS), _MAX_CHUNKS)
+    digits = len(f"{chunks - 1:x}")
+    piece = ["_chunk", *keys]
     hashed = rows.selectExpr("*", f"md5({token}) AS _digest", f"left(_digest, {digits}) AS _chunk")
-    placed = _across_chunks(
-        hashed, keys, ["_digest", tiebreak], {"position": "1"}, {}, {"group_rows": "1"}
+    up_to_chunk = F.sum("count").over(Window.partitionBy(*keys).orderBy("_chunk"))
+    starts = hashed.groupBy(*piece).count().withColumn("_start", up_to_chunk - F.col("count"))
+    place = F.row_number().over(Window.partitionBy(*piece).orderBy("_digest", tiebreak))
+    return (
+        hashed.withColumn("_place", place)
+        .join(starts.drop("count"), piece, "left")
+        .select(*rows.columns, F.expr("_start + _place - 1 AS position"))
     )
-    return placed.withColumn("position", F.expr("position - 1")).drop("_digest")
 
 
 def as_of(

@@ -27,17 +27,43 @@ def quantiles(
     interpolated linearly. Positions are worked out in whole numbers, so a quantile that falls on
     a value is exactly that value. A group without values has no row.
     """
+    return subset_quantiles(rows, keys, value, fractions, ["true"]).drop("subset")
+
+
+def subset_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Sequence[Fraction],
+    subsets: Sequence[str],
+) -> DataFrame:
+    """``quantiles`` of the rows that meet each SQL condition in ``subsets``, numbered ``subset``.
+
+    The subsets may overlap. They share one sort, with a running count for each.
+    """
+    numbers = range(len(subsets))
     tallies = (
-        rows.selectExpr(*keys, f"double({value}) AS _value")
+        rows.withColumn("_value", F.expr(f"double({value})"))
         .where("_value IS NOT NULL")
         .groupBy(*keys, "_value")
-        .agg(F.expr("count(*) AS _copies"))
+        .agg(*[F.expr(f"count_if({subsets[i]}) AS _copies_{i}") for i in numbers])
+    )
+    ranked = running(
+        tallies,
+        keys,
+        ["_value"],
+        sums={f"_seen_{i}": f"_copies_{i}" for i in numbers},
+        totals={f"_n_{i}": f"_copies_{i}" for i in numbers},
     )
-    ranked = running(tallies, keys, ["_value"], sums={"_seen": "_copies"}, totals={"_n": "_copies"})
-    picked = ", ".join(_quantile(fraction) for fraction in fractions)
+
+    def found(i: int) -> str:
+        picked = ", ".join(_quantile(fraction, f"_seen_{i}", f"_n_{i}") for fraction in fractions)
+        return f"struct({i} AS subset, max(_n_{i}) AS n, array({picked}) AS quantiles)"
+
     return (
         ranked.groupBy(*keys)
-        .agg(F.expr("max(_n) AS n"), F.expr(f"array({picked}) AS quantiles"))
+        .agg(F.expr(f"array({', '.join(map(found, numbers))}) AS _found"))
+        .selectExpr(*keys, "inline(_found)")
         .where("n > 0")
     )
 
@@ -61,10 +87,10 @@ def medians(rows: DataFrame, keys: Sequence[str], values: Mapping[str, str]) ->
     return found.groupBy(*keys).agg(F.expr("max(n) AS n"), *columns)
 
 
-def _quantile(fraction: Fraction) -> str:
-    steps, parts = f"(_n - 1) * {fraction.numerator}", fraction.denominator
-    low = f"min(if(_seen > {steps} div {parts}, _value, NULL))"
-    high = f"min(if(_seen > ({steps} + {parts - 1}) div {parts}, _value, NULL))"
+def _quantile(fraction: Fraction, seen: str, n: str) -> str:
+    steps, parts = f"({n} - 1) * {fraction.numerator}", fraction.denominator
+    low = f"min(if({seen} > {steps} div {parts}, _value, NULL))"
+    high = f"min(if({seen} > ({steps} + {parts - 1}) div {parts}, _value, NULL))"
     beyond = f"max({steps} % {parts})"
     between = f"({low} * ({parts} - {beyond}) + {high} * {beyond}) / {parts}"
     return f"if({low} = {high}, {low}, {between})"

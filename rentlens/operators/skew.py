@@ -15,6 +15,8 @@ MAX_GROUP_ROWS = "spark.rentlens.maxGroupRows"
 # Only this many keys are salted. Any other key holds less than one part in this many of the rows
 # and goes through the same join unsalted.
 _SALTED_KEYS = 10_000
+_MAX_SALTS = 10_000
+_SAMPLED_ROWS_PER_TASK = 200
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -31,13 +33,25 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Make ``rows`` cheap to read again and to measure: stage them, unless small or a plain scan."""
+    """Make ``rows`` cheap to read again and to measure: stage them, unless small or a scan."""
     plan = rows._jdf.queryExecution().optimizedPlan()
     while plan.nodeName() in ("Project", "Filter"):
         plan = plan.child()
     return rows if plan.nodeName() == "LogicalRelation" or is_small(rows) else stage(rows)
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one task should get, and how many ``_salts`` each needs.
+
+    A sample is enough to tell: the number of salts only balances a join and never changes it.
+    """
+    limit = max_group_rows(rows.sparkSession)
+    sampled = min(_SAMPLED_ROWS_PER_TASK, limit)
+    counts = rows.select(*keys).sample(sampled / limit, seed=0).groupBy(*keys).count()
+    hottest = counts.where(f"count > {sampled}").orderBy(F.desc("count")).limit(_SALTED_KEYS)
+    return hottest.withColumn("_salts", F.expr(f"least(ceil(count / {sampled}), {_MAX_SALTS})"))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table``, which has few rows per key, onto ``rows``, which may have very many.
 
@@ -50,14 +64,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    limit = max_group_rows(rows.sparkSession)
     whole_key = F.struct(*keys).alias("_key")
-    counts = rows.groupBy(*keys).count().where(f"count > {limit}")
-    hot = stage(
-        counts.orderBy(F.desc("count"))
-        .limit(_SALTED_KEYS)
-        .select(whole_key, F.expr(f"least(ceil(count / {limit}), {_SALTED_KEYS}) AS _salts"))
-    )
+    hot = stage(_hot_keys(rows, keys).select(whole_key, "_salts"))
     if hot.isEmpty():
         return rows.join(table, keys, how)
 

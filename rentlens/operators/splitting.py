@@ -4,16 +4,19 @@ All randomness comes from digests of the seed and the listing id, so neither the
 nor the layout of the files matters.
 """
 
+import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import combinations, pairwise, product
+from itertools import accumulate, combinations, groupby, pairwise, product
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.literals import constant, literal_table
 from rentlens.functions.numbers import count_true
-from rentlens.operators.ordering import with_shuffled_position
+from rentlens.operators.ordering import with_rank, with_shuffled_position
 from rentlens.operators.quantiles import QUARTILES, quantiles
 from rentlens.operators.skew import lookup
 from rentlens.settings import (
@@ -30,13 +33,18 @@ ROLES = ("train", "val", "test", "dropped")
 
 _LOG_RATE = "ln(rent / size_sqft)"
 
+# A listing's place in the shuffled order of its bin.
+_PLACE = ("digest", "listing_id")
+_PLACE_TYPE = "struct<digest: string, listing_id: bigint>"
 
-def _per_seed(rows: DataFrame, seeds: Sequence[int]) -> DataFrame:
-    return rows.select(F.explode(constant(list(seeds), "array<int>")).alias("seed"), "*")
+
+def seed_number(seeds: Sequence[int]) -> str:
+    """A SQL expression for the place of the column ``seed`` in ``seeds``, counted from 0."""
+    return f"CASE seed {' '.join(f'WHEN {seed} THEN {i}' for i, seed in enumerate(seeds))} END"
 
 
 def rent_edges(clean: DataFrame) -> list[float]:
-    """The rising edges of the rent bins: the distinct deciles, or one rent twice if all are equal."""
+    """The edges of the rent bins: the distinct deciles, or one rent twice if all are equal."""
     fractions = [Fraction(i, RENT_BINS) for i in range(RENT_BINS + 1)]
     found = quantiles(clean, [], "rent", fractions).collect()
     edges = sorted(set(found[0].quantiles)) if found else []
@@ -60,25 +68,57 @@ def rent_bins(clean: DataFrame) -> DataFrame:
     return bins.join(counts, "rent_bin", "left").fillna({"n_listings": 0})
 
 
-def _share_of(count: str, share: Fraction) -> str:
-    """That share of a count, rounded up in whole numbers."""
-    return f"(({count}) * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
-
-
 def stratified_split(clean: DataFrame, seeds: Sequence[int]) -> DataFrame:
     """Repeat the listings once per ``seed``, each with its ``rent_bin`` and ``split_name``.
 
-    Every bin is shuffled and cut into test, validation and training rows, in that order.
+    Every bin is ordered by digest and cut into test, validation and training rows. Only the
+    listings at the two cuts are looked for. Every row then compares itself with those, so the
+    listings are neither sorted nor shuffled.
     """
-    rows = _per_seed(_with_rent_bin(clean, rent_edges(clean)), seeds)
-    shuffled = with_shuffled_position(
-        rows, ["seed", "rent_bin"], "concat(seed, '|', listing_id)", "listing_id"
+    digests = ", ".join(f"{seed}, md5(concat('{seed}|', listing_id))" for seed in seeds)
+    hashed = _with_rent_bin(clean, rent_edges(clean)).selectExpr(
+        f"stack({len(seeds)}, {digests}) AS (seed, digest)", "*"
+    )
+    cuts = constant(_cuts(hashed, seeds), f"array<array<array<{_PLACE_TYPE}>>>")
+    split_name = """CASE WHEN (digest, listing_id) > _cuts[1] THEN 'train'
+                         WHEN (digest, listing_id) > _cuts[0] THEN 'val' ELSE 'test' END"""
+    return (
+        hashed.withColumn("_cuts", cuts[F.expr(seed_number(seeds))][F.expr("rent_bin")])
+        .withColumn("split_name", F.expr(split_name))
+        .drop("digest", "_cuts")
     )
-    n_test = _share_of("group_rows", TEST_SHARE)
-    n_val = _share_of(f"group_rows - {n_test}", VAL_SHARE_OF_REST)
-    split_name = f"""CASE WHEN position < {n_test} THEN 'test'
-                          WHEN position < {n_test} + {n_val} THEN 'val' ELSE 'train' END"""
-    return shuffled.withColumn("split_name", F.expr(split_name)).drop("position", "group_rows")
+
+
+def _cuts(hashed: DataFrame, seeds: Sequence[int]) -> list[list[list[dict]]]:
+    """By seed and bin: the digest and id of the last test row and of the last held-out row.
+
+    Counting rows by the first two digits of their digest shows which of a bin's 256 chunks a cut
+    falls in. Only those chunks are ranked.
+    """
+    chunked = hashed.selectExpr("seed", "rent_bin", "left(digest, 2) AS prefix", *_PLACE)
+    counts = sorted(chunked.groupBy("seed", "rent_bin", "prefix").count().collect())
+    wanted = {}
+    for (seed, rent_bin), chunks in groupby(counts, itemgetter(0, 1)):
+        *_, prefixes, sizes = zip(*chunks)
+        before = [0, *accumulate(sizes)]
+        n_test = math.ceil(TEST_SHARE * before[-1])
+        n_val = math.ceil(VAL_SHARE_OF_REST * (before[-1] - n_test))
+        for cut_no, rank in enumerate((n_test, n_test + n_val)):
+            at = bisect_left(before, rank) - 1
+            wanted[seed, rent_bin, cut_no] = f"{seed}|{rent_bin}|{prefixes[at]}", rank - before[at]
+
+    labelled = chunked.selectExpr("concat_ws('|', seed, rent_bin, prefix) AS chunk", *_PLACE)
+    near = labelled.where(F.col("chunk").isin({chunk for chunk, _ in wanted.values()}))
+    ranked = with_rank(near, ["chunk"], _PLACE, "rank", "bigint")
+    candidates = ranked.where(F.col("rank").isin({rank for _, rank in wanted.values()})).collect()
+    found = {(row.chunk, row.rank): {name: row[name] for name in _PLACE} for row in candidates}
+    return [
+        [
+            [found.get(wanted.get((seed, rent_bin, cut_no))) for cut_no in range(2)]
+            for rent_bin in range(RENT_BINS)
+        ]
+        for seed in seeds
+    ]
 
 
 def stable_split(clean: DataFrame, seeds: Sequence[int]) -> DataFrame:
@@ -86,7 +126,8 @@ def stable_split(clean: DataFrame, seeds: Sequence[int]) -> DataFrame:
     draw = f"pmod(xxhash64(seed, listing_id), {TEST_SHARE.denominator})"
     split_name = f"""CASE WHEN {draw} < {TEST_SHARE.numerator} THEN 'test'
                           WHEN {draw} < {2 * TEST_SHARE.numerator} THEN 'val' ELSE 'train' END"""
-    return _per_seed(clean, seeds).withColumn("split_name", F.expr(split_name))
+    per_seed = clean.select(F.explode(constant(list(seeds), "array<int>")).alias("seed"), "*")
+    return per_seed.withColumn("split_name", F.expr(split_name))
 
 
 def tukey_fences(quartiles: Sequence[float], width: float) -> tuple[float, float]:
@@ -102,9 +143,8 @@ def far_out_fences(splits: DataFrame) -> dict[int, tuple[float, float]]:
 
 def with_far_out_verdict(splits: DataFrame, fences: dict[int, tuple[float, float]]) -> DataFrame:
     """Add the fences as rates, and ``kept``, which is false only for train rows beyond them."""
-    fenced = splits.withColumn(
-        "_fences", constant(fences, "map<string,array<double>>")[F.expr("string(seed)")]
-    )
+    per_seed = constant(list(fences.values()), "array<array<double>>")
+    fenced = splits.withColumn("_fences", per_seed[F.expr(seed_number(list(fences)))])
     return fenced.selectExpr(
         "*",
         "exp(_fences[0]) AS rate_lower",
@@ -143,7 +183,7 @@ def with_folds(training: DataFrame) -> DataFrame:
     shuffled = with_shuffled_position(
         training, ["seed"], "concat(seed, '|fold|', listing_id)", "listing_id"
     )
-    return shuffled.withColumn("fold_no", F.expr(f"int(position % {FOLDS})")).drop("group_rows")
+    return shuffled.withColumn("fold_no", F.expr(f"int(position % {FOLDS})"))
 
 
 def overlap(verdicts: DataFrame, seeds: Sequence[int]) -> DataFrame:

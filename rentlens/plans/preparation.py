@@ -67,7 +67,7 @@ def far_out_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_training_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate fences and the size clip of each seed, from sketched quartiles."""
     splits = splitting.stratified_split(_clean_rents(spark, data_dir), SEEDS)
-    return splitting.approx_fences(stage(splits))
+    return splitting.approx_fences(splits)
 
 
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +84,7 @@ def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's clipped size, logarithms and city-size feature under the main seed."""
     data = experiment(spark, data_dir, [MAIN_SEED])
-    fences = features.learn_size_fences(data.training, len(data.fits))
-    sized = features.with_numeric_features(data.per_fit(data.kept), fences)
+    sized = features.with_numeric_features(data.per_fit(data.kept), data.size_fences)
     names = constant(data.vocabularies[0].names, "array<string>")
     return features.with_slots(sized, data.vocabularies).select(
         "listing_id",
@@ -107,26 +106,30 @@ def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def locality_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each locality's shrunken mean log rent, as held-out and new listings receive it."""
     version = encoding.ALL_FOLDS
-    return experiment(spark, data_dir, [MAIN_SEED]).learned.localities.selectExpr(
+    return experiment(spark, data_dir, [MAIN_SEED]).encodings.localities.selectExpr(
         "locality_key",
-        f"moments[{version}].n AS n_train",
-        f"moments[{version}].mean AS locality_mean",
+        f"n_{version} AS n_train",
+        f"mean_{version} AS locality_mean",
         f"overall[{version}].mean AS overall_mean",
-        f"weights[{version}] AS weight",
-        f"encodings[{version}] AS encoding",
+        f"weight_{version} AS weight",
+        f"encoding_{version} AS encoding",
     )
 
 
 def cross_fitted_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training listing's locality encoding, learned from the folds other than its own."""
     data = experiment(spark, data_dir, [MAIN_SEED])
-    training = data.per_fit(data.dealt).where("split_name = 'train'")
-    localities = data.learned.localities.select("locality_key", "moments", "encodings")
+    training = data.per_fit(data.folded)
+    localities = data.encodings.localities.select(
+        "locality_key",
+        F.array(*[f"n_{k}" for k in encoding.VERSIONS]).alias("counts"),
+        F.array(*[f"encoding_{k}" for k in encoding.VERSIONS]).alias("encodings"),
+    )
     rows = lookup(training, localities, ["locality_key"])
-    return encoding.with_overall_moments(rows, data.learned.overall).selectExpr(
+    return encoding.with_overall_moments(rows, data.encodings.overall).selectExpr(
         "listing_id",
         "fold_no",
-        "coalesce(moments[fold_no].n, 0) AS n_other",
+        "coalesce(counts[fold_no], 0) AS n_other",
         "coalesce(encodings[fold_no], overall[fold_no].mean) AS locality_target_enc",
     )
 

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from contextvars import Context, copy_context
 from functools import cached_property
 from pathlib import Path
 from threading import Lock
@@ -27,7 +28,10 @@ def start_session(master: str | None = None, options: dict[str, str] | None = No
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A study runs the same plans again and again, and generates far more than 100 classes.
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     builder = SparkSession.builder.appName("rentlens").config(map=defaults | (options or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -43,7 +47,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        target = scratch_location(spark, "package", suffix=".zip")
+        # Executors that join later fetch the archive too, so it must outlast any scratch block.
+        target = Context().run(scratch_location, spark, "package", suffix=".zip")
         target.create(content.getvalue())
         context.addPyFile(target.path)
         _shipped_to.add(context.applicationId)
@@ -57,12 +62,12 @@ def background(spark: SparkSession) -> Iterator[Callable[[Callable], Future]]:
     """
     context, tag, started = spark.sparkContext, f"rentlens-{uuid4().hex}", []
 
-    def tagged(step: Callable) -> object:
+    def tagged(step: Callable, variables: Context) -> object:
         context.addJobTag(tag)
-        return step()
+        return variables.run(step)
 
     def start(step: Callable) -> Future:
-        started.append(pool.submit(inheritable_thread_target(spark)(tagged), step))
+        started.append(pool.submit(inheritable_thread_target(spark)(tagged), step, copy_context()))
         return started[-1]
 
     with ThreadPoolExecutor(_MAX_STEPS) as pool:

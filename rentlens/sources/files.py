@@ -1,5 +1,7 @@
 """Small files on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -54,9 +56,22 @@ class Location:
         if self.exists() or not self._system.rename(draft._handle, self._handle):
             raise FileExistsError(f"{self.path} was written by another job in the meantime.")
 
-    def temporary_subfolder(self, label: str) -> "Location":
-        """Make a folder with a new name in this one; it is removed when the application ends."""
+    def _new_subfolder(self, label: str) -> "Location":
         folder = self / f"{label}-{uuid4().hex}"
         self._system.mkdirs(folder._handle)
-        self._system.deleteOnExit(folder._handle)
         return Location(self.spark, self._system.makeQualified(folder._handle).toString())
+
+    def subfolder_until_exit(self, label: str) -> "Location":
+        """Make a folder with a new name in this one; it is removed when the application ends."""
+        folder = self._new_subfolder(label)
+        self._system.deleteOnExit(folder._handle)
+        return folder
+
+    @contextmanager
+    def temporary_subfolder(self, label: str) -> Iterator["Location"]:
+        """Make a folder with a new name in this one; it is removed when the block ends."""
+        folder = self._new_subfolder(label)
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._handle, True)

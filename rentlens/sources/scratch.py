@@ -5,6 +5,9 @@ joins with, so results that are read more than once are staged here and not cach
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,26 +16,44 @@ from rentlens.errors import MissingInput
 from rentlens.sources.files import Location
 
 _application_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder that the session names. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
+    if not folder and context.master.partition("[")[0] != "local":
         raise MissingInput("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rentlens-"))
-    return context.getCheckpointDir()
+    folder = folder or tempfile.mkdtemp(prefix="rentlens-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
 
 
-def scratch_location(spark: SparkSession, label: str, suffix: str = "") -> Location:
-    """An unused path in shared storage that lasts as long as the application."""
+def _scratch_folder(spark: SparkSession) -> Location:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         shared = Location(spark, _checkpoint_folder(spark))
-        _application_folders[application] = shared.temporary_subfolder("rentlens").path
-    return Location(spark, _application_folders[application]) / f"{label}-{uuid4().hex}{suffix}"
+        _application_folders[application] = shared.subfolder_until_exit("rentlens").path
+    return Location(spark, _block_folder.get() or _application_folders[application])
+
+
+def scratch_location(spark: SparkSession, label: str, suffix: str = "") -> Location:
+    """An unused path in shared storage. It lasts as long as the application, or the enclosing
+    ``short_lived_scratch`` block."""
+    return _scratch_folder(spark) / f"{label}-{uuid4().hex}{suffix}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged within the block when it ends, so that endless jobs fill no disk."""
+    with _scratch_folder(spark).temporary_subfolder("block") as folder:
+        outer = _block_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def stage(rows: DataFrame) -> DataFrame:

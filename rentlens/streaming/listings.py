@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.operators import cleaning
+from rentlens.session import concurrently
 from rentlens.sources.store import Store, Table
 from rentlens.streaming import runner
 
@@ -29,7 +30,10 @@ def start(listings: DataFrame, store: Store, interval: str | None = None) -> Str
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rejected = cleaning.with_failed_rule(batch).where("failed_rule IS NOT NULL")
-        store.table(REJECTED_LISTINGS).add(rejected, batch_id)
-        clean_table(store).add(cleaning.postings(batch), batch_id)
+        concurrently(
+            store.spark,
+            lambda: store.table(REJECTED_LISTINGS).add(rejected, batch_id),
+            lambda: clean_table(store).add(cleaning.postings(batch), batch_id),
+        )
 
     return runner.start(listings, store, "clean_listings", write_batch, interval)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rentlens.operators.metrics import error_measures, usable_predictions
+from rentlens.operators.metrics import IS_USABLE, error_measures
 from rentlens.sources.scratch import stage
 from rentlens.sources.store import Store, Table
 from rentlens.streaming import runner
@@ -28,8 +28,9 @@ def daily_table(store: Store) -> Table:
 
 def start(predictions: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Update the days that each batch changes. Late rows count for their own day, repeats never."""
-    held_out = usable_predictions(predictions.where("split_name IN ('val', 'test')"))
-    days = error_measures(held_out.selectExpr("*", f"{_UTC_DAY} AS scored_day"), _KEYS, _MEASURES)
+    held_out = predictions.where(f"split_name IN ('val', 'test') AND {IS_USABLE}")
+    distinct = runner.first_deliveries(held_out.drop("split_name"), "prediction_id")
+    days = error_measures(distinct.selectExpr("*", f"{_UTC_DAY} AS scored_day"), _KEYS, _MEASURES)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Spark saves its state only when the batch is read, even if the table has it already.

@@ -1,25 +1,30 @@
 """Answering estimate requests as they stream in, each exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.jobs.requests import ESTIMATES, INVALID_REQUESTS, Estimator
+from rentlens.session import concurrently
 from rentlens.sources.scratch import stage
 from rentlens.sources.store import Store
 from rentlens.streaming import runner
 
 
 def start(requests: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Append estimates and quarantine invalid requests, with the model that is final at the start."""
+    """Append estimates and quarantine invalid requests, with the model that is final now."""
     estimator = Estimator(store)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         answered = stage(estimator.answer(stage(batch)))
-        for name, rows in estimator.tables(answered).items():
-            store.table(name).add(rows, batch_id)
+        tables = estimator.tables(answered).items()
+        concurrently(
+            store.spark, *[partial(store.table(name).add, rows, batch_id) for name, rows in tables]
+        )
 
-    first_deliveries = requests.dropDuplicates(["request_id"])
-    return runner.start(first_deliveries, store, "estimate_requests", write_batch, interval)
+    distinct = runner.first_deliveries(requests, "request_id")
+    return runner.start(distinct, store, "estimate_requests", write_batch, interval)
 
 
 def answers(store: Store) -> DataFrame:

@@ -1,14 +1,16 @@
 """Reading tables as streams, and starting the queries that consume them."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.operators.skew import size_in_bytes
 from rentlens.settings import SCORES
-from rentlens.sources.scratch import scratch_location
+from rentlens.sources.scratch import scratch_location, short_lived_scratch
 from rentlens.sources.store import Store
 from rentlens.sources.tables import LISTING_FIELDS, REQUEST_LABELS, read_table, require_path
 
@@ -69,6 +71,21 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
     return read_stream(spark, table, inbox, files_per_batch)
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` once, however often and however late it is delivered again.
+
+    Spark sends all copies of a key to the one task that holds its state, so the copies within
+    each Arrow batch are dropped before the shuffle.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+
+
 def start(
     stream: DataFrame,
     store: Store,
@@ -82,10 +99,15 @@ def start(
     stopped. With an ``interval`` such as '1 minute' the query runs on; otherwise it ends once it
     has caught up.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(store.spark):
+            write_batch(batch, batch_id)
+
     conf = store.spark.conf
     unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)
     try:
         for key in unset:
             conf.set(key, _STATE_DEFAULTS[key])
