@@ -30,6 +30,14 @@ from rentlens.streaming import requests as request_stream
 
 _SHOWN_ROWS = 50
 
+# These tables are read through the function that merges their parts.
+_UPSERTED_TABLES = {
+    "results": results_table,
+    "streamed_listings": listing_stream.clean_table,
+    "daily_errors": monitor.daily_table,
+    "chosen_models": selection.choices_table,
+}
+
 _SHARED_ARGUMENTS = {
     "files": {"help": "CSV file, folder or glob pattern"},
     "requests": {"help": "estimate requests in Parquet"},
@@ -160,9 +168,10 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or export a stored table of the current study, or else of the store itself."""
-    stored = _current_study(spark, args).table(args.name)
+    opened = _UPSERTED_TABLES.get(args.name, lambda store: store.table(args.name))
+    stored = opened(_current_study(spark, args))
     if not stored.exists():
-        stored = Store(spark, args.store).table(args.name)
+        stored = opened(Store(spark, args.store))
     _deliver(stored.read(), args.output)
 
 

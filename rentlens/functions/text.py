@@ -25,7 +25,7 @@ def given(text: Column | str) -> Column:
 
 
 def normalised_locality(text: Column | str) -> Column:
-    """Lower-case ASCII words between single spaces, so that spellings of one place compare equal."""
+    """Lower-case ASCII words between single spaces, so that spellings of one place are equal."""
     return F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " "))
 
 

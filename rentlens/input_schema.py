@@ -62,7 +62,8 @@ class Fields:
 
     @property
     def ranges(self) -> dict[str, tuple[float, float]]:
-        return {r.field_name: (r.min_value, r.max_value) for r in self._leading if not r.choice_rank}
+        numbers = [row for row in self._leading if row.choice_rank == 0]
+        return {row.field_name: (row.min_value, row.max_value) for row in numbers}
 
     @property
     def rows_used(self) -> int:

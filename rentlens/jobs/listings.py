@@ -62,8 +62,8 @@ def merge_feed(store: Store, lines: DataFrame) -> DataFrame:
     """Add a feed's new, plausible homes to the stored clean listings, under new listing ids.
 
     Returns each well-formed line's ``outcome``: 'invalid', 'implausible', 'known' (with the
-    ``listing_id`` that it matches), 'repeat' of an earlier line, or 'inserted'. Lines that cannot be
-    used are quarantined with the reason. Stored rows are never rewritten, and what was inserted
+    ``listing_id`` that it matches), 'repeat' of an earlier line, or 'inserted'. Lines that cannot
+    be used are quarantined with the reason. Stored rows are never rewritten, and what was inserted
     once is 'known' the next time.
     """
     table = store.table(CLEAN_LISTINGS)

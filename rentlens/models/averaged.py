@@ -112,7 +112,8 @@ class AveragedModel:
 
     def attach(self, homes: DataFrame) -> DataFrame:
         """Do the joins that scoring needs, once for all members."""
-        return self.regressor.attach(self.preprocessor.attach(homes) if self.preprocessor else homes)
+        encoded = self.preprocessor.attach(homes) if self.preprocessor else homes
+        return self.regressor.attach(encoded)
 
     def prepare(self, attached: DataFrame) -> DataFrame:
         """Make rows ready for the member that their column ``fit`` names."""

@@ -71,6 +71,15 @@ def unpack_cells(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, np.uint16).reshape(-1, len(PREPARED.pairs))
 
 
+def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
 class TrainingBlocks:
     """The blocks of every fit of an experiment. They stay cached inside a ``with`` statement.
 
@@ -97,8 +106,9 @@ class TrainingBlocks:
         busy = min(data.spark.sparkContext.defaultParallelism, total // MIN_PARTITION_ROWS)
         self.partitions = max(busy, math.ceil(total / MAX_PARTITION_ROWS), 2)
         stretch = f"fit * {self.partitions}L + pmod(hash(listing_id), {self.partitions})"
+        partition = F.expr(f"int(({stretch}) div {len(per_fit)})")
         self.packed = (
-            training.repartitionById(self.partitions, F.expr(f"int(({stretch}) div {len(per_fit)})"))
+            training.repartitionById(self.partitions, partition)
             .selectExpr(
                 "fit",
                 f"{PREPARED.slots} AS slots",

@@ -23,7 +23,7 @@ from rentlens.experiment import Experiment
 from rentlens.models.base import Regressor
 from rentlens.models.trees.bins import Bins, binned_by_fit
 from rentlens.models.trees.blocks import MAX_TALLIES_PER_PASS, Block, Sums, TrainingBlocks
-from rentlens.models.trees.growth import Outline, Sapling, Shape, advance, leaf_numbers, tally
+from rentlens.models.trees.growth import Outline, GrowingTree, Shape, advance, leaf_numbers, tally
 from rentlens.models.trees.splits import TreeSettings, tree_keys
 from rentlens.models.trees.tallies import added_up, packed, quantised, unpacked
 from rentlens.operators.features import PREPARED, FeatureVector
@@ -82,6 +82,11 @@ def tree_sum(lines: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
     return total
 
 
+def rows_as_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def merged_upwards(shape: Shape, per_leaf: Sequence) -> Iterator[tuple[int, object, object]]:
     """From the last split to the first: its number, and ``per_leaf`` summed on either side."""
     below = list(per_leaf)
@@ -101,15 +106,15 @@ class _Orders(NamedTuple):
     complete: list[Outline]
 
 
-class _Line:
-    """The assembly line of one fit and candidate."""
+class _Booster:
+    """One fit and candidate in training: its unstarted, growing, complete and finished trees."""
 
     def __init__(self, settings: Boosting, bins: Bins, seed: int, mean: float, n_rows: int):
         self.settings, self.bins = settings, bins
         self.model = Ensemble(mean, [0.0] * bins.width)
         self.unstarted = deque(tree_keys(seed, settings.trees if n_rows else 0))
-        self.growing: list[Sapling] = []
-        self.complete: list[Sapling] = []
+        self.growing: list[GrowingTree] = []
+        self.complete: list[GrowingTree] = []
         self.newest: list[Tree] = []
         self.threshold = None if settings.huber_quantile else math.inf
 
@@ -127,13 +132,13 @@ class _Line:
         must_wait = not self.settings.step_per_pass and (self.growing or self.complete)
         if self.threshold is not None and not must_wait:
             starting = min(pace, len(self.unstarted))
-            self.growing += [Sapling(self.unstarted.popleft()) for _ in range(starting)]
+            self.growing += [GrowingTree(self.unstarted.popleft()) for _ in range(starting)]
         return _Orders(
             self.settings,
             self.newest,
             self.threshold or math.inf,
-            [sapling.outline for sapling in self.growing],
-            [sapling.outline for sapling in self.complete[:pace]],
+            [tree.outline for tree in self.growing],
+            [tree.outline for tree in self.complete[:pace]],
         )
 
     def absorb(self, counts: np.ndarray, sums: np.ndarray, spread: np.ndarray, *leaves) -> None:
@@ -142,8 +147,8 @@ class _Line:
         if self.growing:
             least = self.settings.least_to_split
             advance(self.growing, counts, sums, self.bins, self.settings, least)
-            self.complete += [sapling for sapling in self.growing if not sapling.open_leaves]
-            self.growing = [sapling for sapling in self.growing if sapling.open_leaves]
+            self.complete += [tree for tree in self.growing if not tree.open_leaves]
+            self.growing = [tree for tree in self.growing if tree.open_leaves]
         if self.settings.huber_quantile:
             step = spread.cumsum().searchsorted(self.settings.huber_quantile * spread.sum())
             self.threshold = float(step + 1) * _SPREAD_LIMIT / _SPREAD_STEPS
@@ -161,14 +166,15 @@ class _Line:
             self.model.gains[shape[number][1]] += apart**2 * n_left * n_right / (n_left + n_right)
 
 
-def _next_orders(per_fit: list[list[_Line]]) -> dict[tuple[int, int], _Orders]:
+def _next_orders(per_fit: list[list[_Booster]]) -> dict[tuple[int, int], _Orders]:
     """The orders of as many unfinished candidates as one pass has room for, each for all fits."""
     orders, room = {}, MAX_TALLIES_PER_PASS
-    for candidate, lines in enumerate(zip(*per_fit)):
-        for fit, line in enumerate(lines):
-            if room > 0 and not line.is_done:
-                orders[fit, candidate] = line.orders()
-                room -= sum(len(tree.open_leaves) for tree in line.growing) * len(line.bins.features)
+    for candidate, boosters in enumerate(zip(*per_fit)):
+        for fit, booster in enumerate(boosters):
+            if room > 0 and not booster.is_done:
+                orders[fit, candidate] = booster.orders()
+                open_leaves = sum(len(tree.open_leaves) for tree in booster.growing)
+                room -= open_leaves * len(booster.bins.features)
     return orders
 
 
@@ -196,8 +202,8 @@ def _measure(bins: list[Bins], orders: dict[tuple[int, int], _Orders], block: Bl
             leaves, n_leaves = leaf_numbers(lines, shape).astype(np.intp), len(shape) + 1
             copies = settings.copies(block.tickets, key)
             counts, sums = unpacked(added_up(leaves, pulls * copies, n_leaves))
-            weighted = counts if weights is None else np.bincount(leaves, weights * copies, n_leaves)
-            found[fit, candidate].append(np.array([counts, sums, weighted]))
+            totals = counts if weights is None else np.bincount(leaves, weights * copies, n_leaves)
+            found[fit, candidate].append(np.array([counts, sums, totals]))
     return found
 
 
@@ -220,9 +226,10 @@ class BoostedRegressor(Regressor):
     @classmethod
     def fit(cls, data: Experiment, candidates: Sequence[Boosting]) -> Self:
         with TrainingBlocks(data) as blocks:
+            fits = zip(data.fits, blocks.bins, blocks.means, blocks.n_rows)
             per_fit = [
-                [_Line(settings, bins, fit.seed, mean, n_rows) for settings in candidates]
-                for fit, bins, mean, n_rows in zip(data.fits, blocks.bins, blocks.means, blocks.n_rows)
+                [_Booster(settings, bins, fit.seed, mean, n_rows) for settings in candidates]
+                for fit, bins, mean, n_rows in fits
             ]
             passes = 0
             while orders := _next_orders(per_fit):
@@ -231,7 +238,7 @@ class BoostedRegressor(Regressor):
                     per_fit[fit][candidate].absorb(*sums)
                 passes += 1
                 if passes % _PASSES_PER_UPDATE == 0:
-                    newest = [[line.take_newest() for line in lines] for lines in per_fit]
+                    newest = [[booster.take_newest() for booster in row] for row in per_fit]
                     shared = data.spark.sparkContext.broadcast(newest)
                     blocks.update(partial(_subtract, blocks.bins, shared))
         return cls(blocks.bins, [[line.model for line in lines] for lines in per_fit])
@@ -258,8 +265,7 @@ class BoostedRegressor(Regressor):
             lines = self.bins[fit].by_feature(cells)
             for candidate, model in enumerate(self.models[fit]):
                 outputs[rows, candidate] = model.mean + tree_sum(lines, model.trees)
-        offsets = np.arange(0, outputs.size + 1, outputs.shape[1], np.int32)
-        return pa.ListArray.from_arrays(offsets, outputs.ravel())
+        return rows_as_lists(outputs)
 
     def gains(self, fit: int, candidate: int) -> list[float]:
         return self.models[fit][candidate].gains

@@ -5,11 +5,19 @@ has the value of each leaf. A level lists all left children first and then all r
 """
 
 import numpy as np
+import pyarrow as pa
 
 from rentlens.models.trees.bins import Bins
 from rentlens.models.trees.splits import Nodes, Tallies, TreeSettings, best_splits
 from rentlens.models.trees.tallies import added_up, packed_counts, unpacked
 
+BRANCH_KEYS = ["fit", "candidate", "tree", "leaf"]
+
+
+def branch_schema(**columns: pa.DataType) -> pa.Schema:
+    """The schema of a table whose rows each belong to one branch."""
+    return pa.schema({**dict.fromkeys(BRANCH_KEYS, pa.int32()), **columns})
+
 
 def _descend(
     cuts: np.ndarray, nodes: np.ndarray, rows: np.ndarray, lines: np.ndarray, bins: Bins

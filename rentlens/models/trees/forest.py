@@ -8,60 +8,34 @@ down the trunks and shuffles them to their branches.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from rentlens.errors import ModelTooLarge
 from rentlens.experiment import Experiment
 from rentlens.functions.literals import constant
 from rentlens.models.base import Regressor
-from rentlens.models.trees.bins import Bins, binned_by_fit
-from rentlens.models.trees.blocks import (
-    BLOCK_ROWS,
-    MAX_TALLIES_PER_PASS,
-    Block,
-    Sums,
-    TrainingBlocks,
-    unpack_cells,
-)
-from rentlens.models.trees.branches import branch_values, grow_branch
-from rentlens.models.trees.growth import Outline, Sapling, Shape, advance, rows_by_leaf, tally
-from rentlens.models.trees.splits import TreeSettings, draws, tree_keys
-from rentlens.models.trees.tallies import MAX_PACKED_ROWS, packed
+from rentlens.models.trees.bins import Bins
+from rentlens.models.trees.blocks import TrainingBlocks
+from rentlens.models.trees.forest_scoring import mean_outputs
+from rentlens.models.trees.forest_training import Trunks
+from rentlens.models.trees.growth import Shape
+from rentlens.models.trees.splits import TreeSettings, draws
 from rentlens.operators.features import PREPARED, FeatureVector
-from rentlens.operators.skew import lookup, max_group_rows, settle
+from rentlens.operators.skew import lookup, settle
 from rentlens.session import ship_package
 from rentlens.sources.scratch import stage
 from rentlens.sources.store import Journal
 
-# Every task receives the trunks, so their size is checked.
-_MAX_TRUNK_LEAVES = 5_000_000
-
 # A row is drawn more often than this about once in a hundred million draws.
 _MAX_COPIES = 10
 
-_BRANCH_KEYS = ["fit", "candidate", "tree", "leaf"]
-
-
-def _branch_schema(**columns: pa.DataType) -> pa.Schema:
-    return pa.schema({**dict.fromkeys(_BRANCH_KEYS, pa.int32()), **columns})
-
-
-_PARCELS = _branch_schema(cells=pa.binary(), tallies=pa.binary())
-_BRANCHES = _branch_schema(cuts=pa.binary(), means=pa.binary(), gains=pa.list_(pa.float64()))
-_VISITS = _branch_schema(lane=pa.int32(), cells=pa.binary(), homes=pa.binary())
-_OUTPUTS = pa.schema({"_home": pa.int64(), "candidate": pa.int32(), "_out": pa.float64()})
+# The branches are repeated once more for every so many homes to score per training row.
+_HOMES_PER_TRAINING_ROW = 4
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -80,145 +54,6 @@ class Forest(TreeSettings):
         return (draws(tickets, tree_key) > limits.astype(np.uint32)[:, None]).sum(0, np.uint8)
 
 
-@dataclass(frozen=True)
-class _Nursery:
-    """The trunks of every fit and candidate while they grow, and how many rows a branch may get."""
-
-    candidates: Sequence[Forest]
-    bins: list[Bins]
-    branch_rows: list[int]
-    saplings: list[list[list[Sapling]]]
-
-    def grow_trunks(self, blocks: TrainingBlocks) -> None:
-        while wave := self._next_wave():
-            outlines = {job: [sapling.outline for sapling in trees] for job, trees in wave.items()}
-            totals = blocks.total(partial(_tally_trunks, self.candidates, self.bins, outlines))
-            for (fit, candidate), saplings in wave.items():
-                settings, too_many = self.candidates[candidate], self.branch_rows[fit] + 1
-                advance(saplings, *totals[fit, candidate], self.bins[fit], settings, too_many)
-
-    def _next_wave(self) -> dict[tuple[int, int], list[Sapling]]:
-        """As many of the unfinished trunks as one pass has room for."""
-        wave, room, leaves = {}, MAX_TALLIES_PER_PASS, 0
-        for fit, forests in enumerate(self.saplings):
-            for candidate, saplings in enumerate(forests):
-                for sapling in saplings:
-                    leaves += len(sapling.paths)
-                    if sapling.open_leaves and room > 0:
-                        room -= len(sapling.open_leaves) * len(self.bins[fit].features)
-                        wave.setdefault((fit, candidate), []).append(sapling)
-        if leaves > _MAX_TRUNK_LEAVES:
-            raise ModelTooLarge(
-                f"The forests need more than {_MAX_TRUNK_LEAVES} branches. Raise "
-                "spark.rentlens.maxGroupRows, or lower the trees or their share of the rows."
-            )
-        return wave
-
-    def parcels(self, block: Block) -> Iterator[pa.RecordBatch]:
-        """Cut a block into the rows that it owes to each branch."""
-        lines = self.bins[block.fit].by_feature(block.cells)
-        residuals = packed(block.residuals)
-        for candidate, saplings in enumerate(self.saplings[block.fit]):
-            for tree, sapling in enumerate(saplings):
-                copies = self.candidates[candidate].copies(block.tickets, sapling.key)
-                parcels = []
-                for leaf, rows in enumerate(rows_by_leaf(lines, copies.nonzero()[0], sapling.shape)):
-                    if not len(rows):
-                        continue
-                    tallies = residuals.take(rows) * copies.take(rows)
-                    if sapling.counts[leaf] > self.branch_rows[block.fit]:
-                        # This leaf cannot be split, so one row with its mean stands for all.
-                        mean = sapling.sums[leaf] / sapling.counts[leaf]
-                        rows, tallies = rows[:1], packed(np.array([mean]))
-                    content = block.cells.take(rows, 0).tobytes(), tallies.tobytes()
-                    parcels.append((block.fit, candidate, tree, leaf, *content))
-                yield _batch(parcels, _PARCELS)
-
-    def branch(self, parcels: pa.Table) -> pa.Table:
-        fit, candidate, tree, leaf = (parcels[key][0].as_py() for key in _BRANCH_KEYS)
-        sapling = self.saplings[fit][candidate][tree]
-        cuts, means, gains = grow_branch(
-            unpack_cells(b"".join(parcels["cells"].to_pylist())),
-            np.frombuffer(b"".join(parcels["tallies"].to_pylist()), np.int64),
-            sapling.key,
-            sapling.paths[leaf],
-            self.bins[fit],
-            self.candidates[candidate],
-        )
-        if leaf:
-            gains[sapling.shape[leaf - 1][1]] += sapling.gains[leaf - 1]
-        row = (fit, candidate, tree, leaf, cuts.tobytes(), means.tobytes(), gains)
-        return pa.Table.from_batches([_batch([row], _BRANCHES)])
-
-
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-
-
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        yield from batch.to_pylist()
-
-
-def _tally_trunks(
-    candidates: Sequence[Forest],
-    bins: list[Bins],
-    outlines: dict[tuple[int, int], list[Outline]],
-    block: Block,
-) -> Sums:
-    lines = bins[block.fit].by_feature(block.cells)
-    residuals = packed(block.residuals)
-    return {
-        (fit, candidate): tally(block, lines, residuals, trees, bins[fit], candidates[candidate])
-        for (fit, candidate), trees in outlines.items()
-        if fit == block.fit
-    }
-
-
-def _visits(
-    shared: Broadcast, lanes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Send each batch of homes down every trunk, and address the groups that arrive."""
-    bins, trunks = shared.value
-    for batch in batches:
-        *sparse, homes = batch.columns
-        for fit, in_fit, cells in binned_by_fit(*sparse, bins):
-            ids, lines = homes.to_numpy()[in_fit], bins[fit].by_feature(cells)
-            lane = hash((int(ids[0]),)) % lanes
-            for candidate, shapes in enumerate(trunks[fit]):
-                visits = [
-                    (fit, candidate, tree, leaf, lane, cells[rows].tobytes(), ids[rows].tobytes())
-                    for tree, shape in enumerate(shapes)
-                    for leaf, rows in enumerate(rows_by_leaf(lines, np.arange(len(ids)), shape))
-                    if len(rows)
-                ]
-                yield _batch(visits, _VISITS)
-
-
-def _outputs(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream through branches, each followed by its visits, holding one branch at a time."""
-    bins, _ = shared.value
-    for (fit, candidate, *_), records in groupby(_records(batches), itemgetter(*_BRANCH_KEYS, "lane")):
-        branch = next(records)
-        cuts, means = np.frombuffer(branch["cuts"], np.uint16), np.frombuffer(branch["means"], "f4")
-        for homes, cells in _joined(records):
-            values = branch_values(cuts, means, cells, bins[fit])
-            yield pa.record_batch([homes, np.full(len(homes), candidate, "i4"), values], schema=_OUTPUTS)
-
-
-def _joined(visits: Iterator[dict]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The homes and cells of small visits, joined into blocks."""
-    homes, cells = bytearray(), bytearray()
-    for visit in visits:
-        homes += visit["homes"]
-        cells += visit["cells"]
-        if len(homes) >= 8 * BLOCK_ROWS:
-            yield np.frombuffer(homes, np.int64), unpack_cells(cells)
-            homes, cells = bytearray(), bytearray()
-    if homes:
-        yield np.frombuffer(homes, np.int64), unpack_cells(cells)
-
-
 @dataclass(frozen=True)
 class ForestRegressor(Regressor):
     """The ``trunks`` by fit, candidate and tree, and the table of their ``branches``.
@@ -234,39 +69,15 @@ class ForestRegressor(Regressor):
     @classmethod
     def fit(cls, data: Experiment, candidates: Sequence[Forest]) -> Self:
         with TrainingBlocks(data) as blocks:
-            limit = min(max_group_rows(data.spark), MAX_PACKED_ROWS)
-            saplings = [
-                [[Sapling(key) for key in tree_keys(fit.seed, c.trees if n else 0)] for c in candidates]
-                for fit, n in zip(data.fits, blocks.n_rows)
-            ]
-            branch_rows = [min(limit, math.ceil(n / 2)) for n in blocks.n_rows]
-            nursery = _Nursery(candidates, blocks.bins, branch_rows, saplings)
-            nursery.grow_trunks(blocks)
-
-        shared = data.spark.sparkContext.broadcast(nursery)
-
-        def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for record in _records(batches):
-                yield from shared.value.parcels(Block.unpack(**record))
-
-        def branch(group: pa.Table) -> pa.Table:
-            return shared.value.branch(group)
-
-        branches = (
-            blocks.packed.mapInArrow(parcels, from_arrow_schema(_PARCELS))
-            .groupBy(*_BRANCH_KEYS)
-            .applyInArrow(branch, from_arrow_schema(_BRANCHES))
-        )
+            trunks = Trunks.grow(data, blocks, candidates)
         targets = [
             {"n_rows": n, "mean": mean, "least": least, "most": most}
             for n, mean, (least, most) in zip(blocks.n_rows, blocks.means, blocks.rent_ranges)
         ]
-        trunks = [[[s.shape for s in forest] for forest in forests] for forests in saplings]
-        return cls(blocks.bins, targets, trunks, stage(branches))
+        return cls(blocks.bins, targets, trunks.shapes, stage(trunks.grow_branches(blocks.packed)))
 
     def predict(self, rows: DataFrame, vector: FeatureVector = PREPARED) -> DataFrame:
-        """Equal homes are scored once. If there are many more homes than the trees were trained
-        on, they are spread over as many lanes, each with its own copy of the branches."""
+        """Equal homes are scored once, so that copies of one home cannot crowd its branches."""
         ship_package(rows.sparkSession)
         features = ["fit", "_slots", "_values"]
         rows = settle(
@@ -274,19 +85,10 @@ class ForestRegressor(Regressor):
         )
         distinct = rows.select(*features).distinct().sortWithinPartitions("fit")
         homes = stage(distinct.withColumn("_home", F.monotonically_increasing_id()))
-        lanes = 1 + homes.count() // (4 * sum(target["n_rows"] for target in self.targets))
+        n_train = sum(target["n_rows"] for target in self.targets)
+        salts = 1 + homes.count() // (_HOMES_PER_TRAINING_ROW * n_train)
+        outputs = mean_outputs(homes, self.bins, self.trunks, self.branches, salts)
 
-        shared = rows.sparkSession.sparkContext.broadcast((self.bins, self.trunks))
-        visits = homes.mapInArrow(partial(_visits, shared, lanes), from_arrow_schema(_VISITS))
-        outputs = (
-            self.branches.selectExpr("* EXCEPT (gains)", f"explode(sequence(0, {lanes - 1})) AS lane")
-            .unionByName(visits, allowMissingColumns=True)
-            .repartition(*_BRANCH_KEYS, "lane")
-            .sortWithinPartitions(*_BRANCH_KEYS, "lane", F.isnotnull("homes"))
-            .mapInArrow(partial(_outputs, shared), from_arrow_schema(_OUTPUTS))
-            .groupBy("_home", "candidate")
-            .agg(F.expr("avg(_out) AS _out"))
-        )
         targets = constant(self.targets, "array<struct<mean: double, least: double, most: double>>")
         rent = "least(greatest(expm1(_target.mean + _out), _target.least), _target.most)"
         priced = (

@@ -25,7 +25,7 @@ _MASKED_SPLITS = 127
 
 
 @dataclass
-class Sapling:
+class GrowingTree:
     """A tree that is still growing. ``offers`` holds the best split found for unsplit leaves."""
 
     key: int
@@ -121,32 +121,33 @@ def tally(
 
 
 def advance(
-    saplings: Sequence[Sapling],
+    trees: Sequence[GrowingTree],
     counts: np.ndarray,
     sums: np.ndarray,
     bins: Bins,
     settings: TreeSettings,
     least_rows: float,
 ) -> None:
-    """Grow each sapling by one level, from the totals of ``tally`` over all blocks."""
-    opened = [(sapling, leaf) for sapling in saplings for leaf in sapling.open_leaves]
+    """Grow each tree by one level, from the totals of ``tally`` over all blocks."""
+    opened = [(tree, leaf) for tree in trees for leaf in tree.open_leaves]
     nodes = Nodes(
-        np.array([sapling.key for sapling, _ in opened], np.uint64),
-        np.array([sapling.paths[leaf] for sapling, leaf in opened], np.uint64),
+        np.array([tree.key for tree, _ in opened], np.uint64),
+        np.array([tree.paths[leaf] for tree, leaf in opened], np.uint64),
         counts[:, 0],
         sums[:, 0],
     )
-    for (sapling, leaf), count, total in zip(opened, nodes.counts.tolist(), nodes.sums.tolist()):
-        sapling.counts[leaf], sapling.sums[leaf] = count, total
+    for (tree, leaf), count, total in zip(opened, nodes.counts.tolist(), nodes.sums.tolist()):
+        tree.counts[leaf], tree.sums[leaf] = count, total
 
     is_occupied = counts > 0
     is_occupied[:, 0] = False
     occupied = np.flatnonzero(is_occupied)
-    tallies = Tallies(*np.divmod(occupied, counts.shape[1]), counts.take(occupied), sums.take(occupied))
+    node_numbers, cells = np.divmod(occupied, counts.shape[1])
+    tallies = Tallies(node_numbers, cells, counts.take(occupied), sums.take(occupied))
     best = best_splits(tallies, nodes, bins, settings)
     features = bins.features[best.cells].tolist()
     for feature, node, gain, *cut in zip(features, *(column.tolist() for column in best)):
-        sapling, leaf = opened[node]
-        sapling.offers.append((gain, leaf, feature, *cut))
-    for sapling in saplings:
-        sapling.take_offers(settings, least_rows)
+        tree, leaf = opened[node]
+        tree.offers.append((gain, leaf, feature, *cut))
+    for tree in trees:
+        tree.take_offers(settings, least_rows)

@@ -115,7 +115,8 @@ def best_splits(tallies: Tallies, nodes: Nodes, bins: Bins, settings: TreeSettin
         (nodes.tree_keys + nodes.paths, settings.split_feature_share),
     ):
         if share < 1:
-            drawn = np.flatnonzero(_drawn_features(keys, bins.width, share)[tallies.nodes, features])
+            is_drawn = _drawn_features(keys, bins.width, share)
+            drawn = np.flatnonzero(is_drawn[tallies.nodes, features])
             tallies, features = Tallies(*(column[drawn] for column in tallies)), features[drawn]
     if not len(features):
         return Splits(*[np.empty(0, int)] * len(Splits._fields))
@@ -146,7 +147,8 @@ def best_splits(tallies: Tallies, nodes: Nodes, bins: Bins, settings: TreeSettin
 
     cells = tallies.cells[best].astype(int)
     follows = (best > node_starts) & (features[best - 1] == features[best])
-    below = np.where(follows, tallies.cells[best - 1] + 1, bins.features.searchsorted(features[best]))
+    first_cells = bins.features.searchsorted(features[best])
+    below = np.where(follows, tallies.cells[best - 1] + 1, first_cells)
     found = Splits(split, gains, (below + cells) // 2, right_counts[best], right_sums[best])
     worthwhile = (gains > _MIN_GAIN) & (nodes.counts[split] >= settings.least_to_split)
     return Splits(*(column[worthwhile] for column in found))

@@ -68,7 +68,8 @@ class Bundles(NamedTuple):
             n_codes += len(examples)
         order = np.concatenate(members).argsort()
         occupied, starts = np.unique(np.concatenate(members)[order], return_index=True)
-        return cls(np.array(codes, np.int32), n_codes, occupied, starts, np.concatenate(owners)[order])
+        sources = np.concatenate(owners)[order]
+        return cls(np.array(codes, np.int32), n_codes, occupied, starts, sources)
 
     def tally(self, leaves: np.ndarray, n_leaves: int, tallies: np.ndarray) -> np.ndarray:
         """Add up the rows' packed tallies by leaf and code."""

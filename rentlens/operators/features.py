@@ -205,7 +205,8 @@ def with_numeric_features(rows: DataFrame, fences: Sequence[float | None]) -> Da
 
 def with_slots(rows: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
     """Add the ``SLOT_COLUMNS``, by the vocabulary of the row's fit."""
-    fields = ", ".join(f"{name}: struct<known: map<string,int>, other: int>" for name in SLOT_COLUMNS)
+    lookup_type = "struct<known: map<string,int>, other: int>"
+    fields = ", ".join(f"{name}: {lookup_type}" for name in SLOT_COLUMNS)
     lookups = constant([v.slot_lookups() for v in vocabularies], f"array<struct<{fields}>>")
     sources = {"size_slot": "city", **{f"{field}_slot": field for field in CATEGORY_FIELDS}}
     slots = {

@@ -88,7 +88,7 @@ def with_coverage(ranged: DataFrame) -> DataFrame:
 def coverage(covered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per price band: the shares of actual rents inside, below and above their likely range.
 
-    ``mean_width`` is the range's width relative to the prediction. Rows without a range are left out.
+    ``mean_width`` is relative to the prediction. Rows without a range are left out.
     """
     return (
         covered.where("band_no IS NOT NULL")

@@ -28,7 +28,8 @@ def _number_problem(field: str) -> str:
     if field == "size_sqft":
         by_value = f"WHEN {value} <= 0 THEN 'too_small'"
     else:
-        by_value = f"WHEN {value} != rint({value}) THEN 'not_whole' WHEN {value} < 1 THEN 'too_small'"
+        by_value = f"""WHEN {value} != rint({value}) THEN 'not_whole'
+                       WHEN {value} < 1 THEN 'too_small'"""
     return f"""CASE WHEN {field} IS NULL THEN 'required'
                     WHEN {text} NOT RLIKE r'{_NUMBER}'
                         THEN if({text} RLIKE r'{_NOT_FINITE}', 'not_finite', 'not_number')
@@ -148,7 +149,7 @@ def plain_words(fields: Fields) -> dict[str, str]:
 
 
 def problem_counts(warned: DataFrame, fields: Fields) -> DataFrame:
-    """One row per error or warning ``code`` that occurs, which shows where a form misleads people."""
+    """One row per error or warning ``code`` that occurs, to show where a form misleads people."""
     words = constant(plain_words(fields), "map<string,string>")
     return (
         warned.selectExpr(

@@ -133,7 +133,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each study's final model: lowest test RMSE, near ties settled by MAE, unless picked by hand."""
+    """Each study's final model: lowest test RMSE with near ties settled by MAE, or a hand pick."""
     return selection.choose(
         selection.contenders(_latest_results(spark, data_dir)),
         read_table(spark, data_dir, "model_registry"),

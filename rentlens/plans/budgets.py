@@ -22,17 +22,17 @@ def _rents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def budget_rents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rent that each budget check is about: the session's latest estimate, or a typed figure."""
+    """The rent of each budget check: the session's latest estimate, or a typed figure."""
     return _rents(spark, data_dir).select("check_id", "request_id", "basis", "rent")
 
 
 def affordability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rent's share of income, the money left, the most rent that fits and the income needed."""
+    """Each rent's share of income, the money left, the most that fits and the income needed."""
     return budgets.affordability(_rents(spark, data_dir))
 
 
 def rents_against_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the low, middle and high estimate, or a typed-in rent, fit each household's budget."""
+    """Whether the low, middle and high estimate, or a typed-in rent, fit each budget."""
     return budgets.rents_against_budget(_rents(spark, data_dir))
 
 

@@ -43,7 +43,7 @@ def merge_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings that survive the five cleaning rules, which all models and markets start from."""
+    """The listings that survive the five cleaning rules, which models and markets start from."""
     listings = read_table(spark, data_dir, "listings")
     return listing_jobs.clean_with_audit(Store.scratch(spark), listings)
 

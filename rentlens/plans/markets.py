@@ -54,8 +54,9 @@ def listings_against_market(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     placed = markets.with_market(homes, stage(markets.market_medians(homes)))
     rated = placed.selectExpr("*", "rent / size_sqft AS rate")
-    return markets.with_market_gap(rated, "rate", decimals=9).selectExpr(
-        "listing_id", "basis", "n_listings", "median_rate", "rate", "rent_at_median", "gap", "verdict"
+    market = ["basis", "n_listings", "median_rate"]
+    return markets.with_market_gap(rated, "rate", decimals=9).select(
+        "listing_id", *market, "rate", "rent_at_median", "gap", "verdict"
     )
 
 

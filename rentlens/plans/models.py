@@ -93,7 +93,7 @@ def locality_rate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual against predicted test rents under the rule of thumb, with limits for a plot's axes."""
+    """Actual against predicted test rents under the rule of thumb, with a plot's axis limits."""
     data = experiment(spark, data_dir)
     predicted = AveragedModel.fit(data, MODELS[RULE_KEY]).test_predictions(data)
     tests = stage(
@@ -107,12 +107,9 @@ def rule_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
             "round(actual_rent - predicted_rent, 6) AS residual",
         )
     )
-    return tests.withColumns(
-        {
-            "axis_low": tests.selectExpr("0.9D * min(least(actual_rent, predicted_rent))").scalar(),
-            "axis_high": tests.selectExpr("1.1D * max(greatest(actual_rent, predicted_rent))").scalar(),
-        }
-    )
+    least = tests.selectExpr("min(least(actual_rent, predicted_rent))").scalar()
+    most = tests.selectExpr("max(greatest(actual_rent, predicted_rent))").scalar()
+    return tests.withColumns({"axis_low": 0.9 * least, "axis_high": 1.1 * most})
 
 
 def cross_validate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +140,6 @@ def top_tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's Shapley contribution to the robust booster's log rent of each validation home."""
+    """Each feature's Shapley share in the robust booster's log rent of each validation home."""
     data = experiment(spark, data_dir, [MAIN_SEED])
     return explanation.shapley_values(AveragedModel.fit(data, MODELS["gradient_boosting"]), data)

@@ -77,7 +77,7 @@ def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How roles under one seed map to roles under another, which shows why members are scored apart."""
+    """How one seed's roles map to another's, which shows why members are scored apart."""
     return splitting.overlap(experiment(spark, data_dir).splits, SEEDS)
 
 

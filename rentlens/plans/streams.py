@@ -25,7 +25,7 @@ def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_estimate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One answer per streamed request from the saved rule of thumb, however often it is delivered."""
+    """One answer per streamed request from the saved rule of thumb, however often it comes."""
     store = serving_store(spark, data_dir, RULE_KEY)
     requests.start(replay(spark, data_dir, "estimate_requests"), store).awaitTermination()
     return requests.answers(store).selectExpr(

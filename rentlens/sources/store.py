@@ -81,7 +81,7 @@ class Table:
         return self.merge(rows) if self.merge and len(entry["parts"]) > 1 else rows
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows``, creating the table if need be. A batch that is stored already is skipped."""
+        """Add ``rows``, creating the table if need be. A batch that it has already is skipped."""
         entry = self.journal.entry() or {"parts": [], "batch_id": -1}
         if batch_id is not None and batch_id <= entry["batch_id"]:
             return

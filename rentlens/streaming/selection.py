@@ -17,7 +17,7 @@ def _latest_choices(rows: DataFrame) -> DataFrame:
     )
 
 
-def _choices_table(store: Store) -> Table:
+def choices_table(store: Store) -> Table:
     """A null ``choice`` withdraws the earlier one of a study that can no longer be judged."""
     return store.table("chosen_models", merge=_latest_choices)
 
@@ -40,11 +40,11 @@ def start(
             "study_id", "struct(* EXCEPT (study_id)) AS choice"
         )
         changes = touched.join(chosen, "study_id", "left")
-        _choices_table(store).add(changes.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+        choices_table(store).add(changes.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 
     return runner.start(submissions, store, "model_selection", write_batch, interval)
 
 
 def choices(store: Store) -> DataFrame:
     """The standing choice of every study that has one."""
-    return _choices_table(store).read().where("choice IS NOT NULL").select("study_id", "choice.*")
+    return choices_table(store).read().where("choice IS NOT NULL").select("study_id", "choice.*")

@@ -1,4 +1,4 @@
-"""Preprocessing and linear models done the slow and obvious way, one fit at a time in memory."""
+"""Preprocessing and models done the slow and obvious way, one fit at a time in memory."""
 
 import hashlib
 from functools import cache
@@ -38,6 +38,28 @@ def errors(actual, predicted) -> dict[str, float]:
     }
 
 
+def tree_outputs(
+    lines: np.ndarray, y: np.ndarray, depth: int, min_leaf: int, l1: float = 0, l2: float = 0
+) -> np.ndarray:
+    """Grow a tree by trying every cut of every feature, and give each training row's output."""
+
+    def value(rows: np.ndarray) -> float:
+        return np.sign(rows.sum()) * max(abs(rows.sum()) - l1, 0) / (len(rows) + l2)
+
+    def merit(rows: np.ndarray) -> float:
+        return value(rows) ** 2 * (len(rows) + l2)
+
+    cuts = [line >= cut for line in lines for cut in np.unique(line)] if depth else []
+    cuts = [right for right in cuts if min_leaf <= right.sum() <= len(y) - min_leaf]
+    gains = [merit(y[right]) + merit(y[~right]) - merit(y) for right in cuts]
+    outputs = np.full(len(y), value(y))
+    if max(gains, default=0) > 1e-9:
+        right = cuts[np.argmax(gains)]
+        for side in (right, ~right):
+            outputs[side] = tree_outputs(lines[:, side], y[side], depth - 1, min_leaf, l1, l2)
+    return outputs
+
+
 class Fit:
     """Everything that one set of training rows determines."""
 

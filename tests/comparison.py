@@ -1,10 +1,13 @@
-"""Running SQL on the input tables, and comparing tables regardless of row order."""
+"""Running SQL on the input tables, reading plans, and comparing tables regardless of row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -15,6 +18,12 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         # The absolute tolerance lets a value that is rounded to six decimals fall either way.
@@ -24,7 +33,7 @@ def _same(a, b) -> bool:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Rows are matched by the columns that are not floating point, which must tell them apart."""
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names, actual.column_names
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
 

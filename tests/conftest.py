@@ -18,9 +18,11 @@ from tests.brute_force import Study
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     session = start_session("local[*]", options)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -32,6 +34,7 @@ def cramped(spark: SparkSession) -> SparkSession:
     session.conf.set(SMALL_TABLE_BYTES, "0")
     session.conf.set(MAX_GROUP_ROWS, "40")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 

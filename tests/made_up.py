@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from rentlens.settings import SCORES
 from rentlens.sources.tables import LISTING_FIELDS, REQUEST_LABELS
 
 _ARROW_TYPES = {
@@ -28,6 +29,18 @@ REQUEST_SCHEMA = pa.schema(
         **dict.fromkeys(REQUEST_LABELS, pa.string()),
     }
 )
+SUBMISSION_SCHEMA = pa.schema(
+    {
+        "submission_id": pa.int64(),
+        "study_id": pa.int64(),
+        "submitted_at": pa.timestamp("us", "UTC"),
+        **dict.fromkeys(["model_name", *SCORES], pa.string()),
+    }
+)
+CSV_HEADER = (
+    "Posted On,BHK,Rent,Size,Floor,Area Type,Area Locality,City,Furnishing Status,"
+    "Tenant Preferred,Bathroom,Point of Contact"
+)
 NOON = dt.datetime(2024, 4, 1, 12, tzinfo=dt.UTC)
 
 HOME = {
@@ -64,6 +77,23 @@ def request_table(changes: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, REQUEST_SCHEMA)
 
 
+def csv_line(**changes) -> str:
+    """The plain home as a line of a feed, with the changed fields written as they are given."""
+    return ",".join(str(value) for value in (HOME | changes).values())
+
+
+def submission_table(changes: list[dict]) -> pa.Table:
+    """One results row per entry, sent ``minute`` minutes after noon."""
+    plain = {"study_id": 1, "model_name": "Ridge", **dict.fromkeys(SCORES, "1 ± 0")}
+    rows = [
+        {"submission_id": i, "submitted_at": NOON + dt.timedelta(minutes=change.get("minute", 0))}
+        | plain
+        | change
+        for i, change in enumerate(changes, 1)
+    ]
+    return pa.Table.from_pylist(rows, SUBMISSION_SCHEMA)
+
+
 def market(count: int, seed: int) -> list[dict]:
     """Homes whose rent follows city, locality, size, furnishing and contact, with some noise."""
     random = np.random.default_rng(seed)
@@ -78,7 +108,8 @@ def market(count: int, seed: int) -> list[dict]:
         city, ward, bhk = pick(CITY_RATES), int(random.zipf(1.4)) % 40, int(random.integers(1, 5))
         furnishing, contact = pick(furnishings), pick(contacts, [0.6, 0.36, 0.04])
         size = float(round(400 * bhk * random.lognormal(0, 0.25)))
-        worth = CITY_RATES[city] * (0.8 + ward % 5 / 10) * furnishings[furnishing] * contacts[contact]
+        local_rate = CITY_RATES[city] * (0.8 + ward % 5 / 10)
+        worth = local_rate * furnishings[furnishing] * contacts[contact]
         homes.append(
             {
                 "city": city,
@@ -132,10 +163,9 @@ ODD_REQUESTS = [
 def write_tables(folder: Path) -> str:
     """Write listings, unpriced listings and requests, each with odd rows among ordinary ones."""
     pq.write_table(listing_table(market(1_200, 1) + ODD_HOMES), folder / "listings.parquet")
-    unpriced = listing_table(market(40, 2) + ODD_HOMES + [{"city": "New Town"}]).drop_columns("rent")
-    pq.write_table(
-        unpriced.rename_columns({"listing_id": "home_id"}), folder / "unpriced_listings.parquet"
-    )
+    unpriced = listing_table(market(40, 2) + ODD_HOMES + [{"city": "New Town"}])
+    unpriced = unpriced.drop_columns("rent").rename_columns({"listing_id": "home_id"})
+    pq.write_table(unpriced, folder / "unpriced_listings.parquet")
     asked = [{field: str(home[field]) for field in REQUEST_LABELS} for home in market(40, 3)]
     pq.write_table(request_table(asked + ODD_REQUESTS), folder / "estimate_requests.parquet")
     payloads = {"message_id": [1], "payload": ["{}"]}
