@@ -60,7 +60,7 @@ class Experiment:
     ) -> "Experiment":
         """Clean the listings once, keeping the columns that models and markets read."""
         clean = cleaning.clean(listings).selectExpr(*MODEL_INPUTS, "area_locality")
-        return cls(stage(clean), seeds, holdouts)
+        return cls(stage(splitting.with_digest_prefixes(clean, seeds)), seeds, holdouts)
 
     def of_first_seed(self, holdouts: Sequence[int] = FULL_FIT) -> "Experiment":
         """An experiment on the first seed alone, which reuses the splits made here."""

@@ -11,7 +11,7 @@ from rentlens.functions.text import (
 )
 from rentlens.operators.ordering import with_rank
 from rentlens.operators.quantiles import medians
-from rentlens.operators.skew import lookup
+from rentlens.operators.skew import lookup, settle
 from rentlens.settings import MIN_LOCALITY_ROWS
 from rentlens.sources.scratch import stage
 
@@ -37,7 +37,8 @@ def _memberships(clean: DataFrame) -> DataFrame:
 def market_medians(clean: DataFrame) -> DataFrame:
     """The exact median rent and rate of every city, and of every locality with enough listings."""
     values = {"median_rent": "rent", "median_rate": "rate"}
-    found = medians(_memberships(clean), ["city", "area_locality"], values)
+    homes = settle(clean.select("city", "area_locality", "rent", "size_sqft"))
+    found = medians(_memberships(homes), ["city", "area_locality"], values)
     return found.withColumnRenamed("n", "n_listings").where(_HAS_ENOUGH)
 
 

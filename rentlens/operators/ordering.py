@@ -10,7 +10,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.operators.skew import is_small, max_group_rows, settle, size_in_bytes
+from rentlens.operators.skew import (
+    group_hash,
+    has_small_sources,
+    lookup,
+    max_group_rows,
+    settle,
+    size_in_bytes,
+)
 from rentlens.sources.scratch import stage
 
 # The name of each new column, with the SQL expression that it accumulates.
@@ -36,14 +43,27 @@ def running(
     ``order`` must tell the rows of a group apart. Null keys form a group like any other.
     """
     measures = (sums or {}, maxima or {}, totals or {})
-    rows = settle(rows)
-    chunks = _chunks_needed(rows, keys)
-    if chunks == 1:
-        return rows.withColumns(_accumulated(keys, order, *measures))
+    if has_small_sources(rows):
+        return _within_groups(rows, keys, order, *measures)
+
+    rows, limit = settle(rows), max_group_rows(rows.sparkSession)
+    sizes = rows.groupBy(group_hash(keys).alias("_group")).agg(F.expr("count(*) AS _rows"))
+    large = sizes.where(f"_rows > {limit}")
+    [[large_rows]] = large.agg(F.sum("_rows")).collect()
+    if not large_rows:
+        return _within_groups(rows, keys, order, *measures)
+
+    marked = lookup(rows.withColumn("_group", group_hash(keys)), stage(large), ["_group"])
+    in_small, in_large = (
+        marked.where(f"_rows IS {test}").select(*rows.columns) for test in ("NULL", "NOT NULL")
+    )
     # Range boundaries are sampled, so the chunks are written before they are read twice.
-    ranged = rows.repartitionByRange(chunks, *keys, *order)
+    chunks = min(math.ceil(large_rows / limit), _MAX_CHUNKS)
+    ranged = in_large.repartitionByRange(chunks, *keys, *order)
     chunked = stage(ranged.withColumn("_chunk", F.spark_partition_id()))
-    return _across_chunks(chunked, keys, order, *measures)
+    return _across_chunks(chunked, keys, order, *measures).unionByName(
+        _within_groups(in_small, keys, order, *measures)
+    )
 
 
 def with_rank(
@@ -107,16 +127,6 @@ def as_of(
     return merged.where(f"{probe_id} IS NOT NULL")
 
 
-def _chunks_needed(rows: DataFrame, keys: Sequence[str]) -> int:
-    """1 if every group fits a task, or else how many ranges the table should be cut into."""
-    if is_small(rows):
-        return 1
-    limit = max_group_rows(rows.sparkSession)
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    largest, total = sizes.selectExpr("max(_rows)", "sum(_rows)").collect()[0]
-    return 1 if (largest or 0) <= limit else min(math.ceil(total / limit), _MAX_CHUNKS)
-
-
 def _aggregates(function: str, measures: Measures) -> list[Column]:
     return [F.expr(f"{function}({value}) AS {name}") for name, value in measures.items()]
 
@@ -133,7 +143,8 @@ def _accumulated(
     totals: Measures,
     last_row: int = Window.currentRow,
 ) -> dict[str, Column]:
-    group = Window.partitionBy(*keys).orderBy(*order)
+    # With the hash in front, the sort tells most groups apart without reading their keys.
+    group = Window.partitionBy(group_hash(keys), *keys).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, last_row)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return {
@@ -143,6 +154,14 @@ def _accumulated(
     }
 
 
+def _within_groups(
+    rows: DataFrame, keys: Sequence[str], order: Order, *measures: Measures
+) -> DataFrame:
+    """One window per group, partitioned so that grouping by ``keys`` needs no further shuffle."""
+    grouped = rows.repartition(*keys) if keys else rows
+    return grouped.withColumns(_accumulated(keys, order, *measures))
+
+
 def _across_chunks(
     rows: DataFrame,
     keys: Sequence[str],

@@ -2,7 +2,8 @@
 
 The built-in ``percentile`` keeps all distinct values of a group in the memory of one task. Here
 equal values are counted first, and the counts are accumulated in order across as many tasks as
-the group needs.
+the group needs. Of a large group, only the values near a wanted quantile are ordered at all: a
+sample shows roughly where those lie, and all others are merely counted (Floyd and Rivest, 1975).
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,12 +12,19 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.functions.numbers import count_true
 from rentlens.operators.ordering import running
+from rentlens.operators.skew import group_hash, has_small_sources, lookup, max_group_rows, settle
+from rentlens.sources.scratch import stage
 
 MEDIAN = (Fraction(1, 2),)
 QUARTILES = (Fraction(1, 4), Fraction(3, 4))
 ENDS_AND_MEDIAN = (Fraction(0), Fraction(1, 2), Fraction(1))
 
+# How far a bracket reaches to either side of its quantile, as a share of the group, by the least
+# size of the group's sample. Each is six standard errors.
+_REACH_BY_SAMPLE_ROWS = {(3 * parts) ** 2: 1 / parts for parts in (16, 64, 256, 1024)}
+
 
 def quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[Fraction]
@@ -41,31 +49,19 @@ def subset_quantiles(
 
     The subsets may overlap. They share one sort, with a running count for each.
     """
-    numbers = range(len(subsets))
-    tallies = (
-        rows.withColumn("_value", F.expr(f"double({value})"))
-        .where("_value IS NOT NULL")
-        .groupBy(*keys, "_value")
-        .agg(*[F.expr(f"count_if({subsets[i]}) AS _copies_{i}") for i in numbers])
-    )
-    ranked = running(
-        tallies,
-        keys,
-        ["_value"],
-        sums={f"_seen_{i}": f"_copies_{i}" for i in numbers},
-        totals={f"_n_{i}": f"_copies_{i}" for i in numbers},
-    )
-
-    def found(i: int) -> str:
-        picked = ", ".join(_quantile(fraction, f"_seen_{i}", f"_n_{i}") for fraction in fractions)
-        return f"struct({i} AS subset, max(_n_{i}) AS n, array({picked}) AS quantiles)"
-
-    return (
-        ranked.groupBy(*keys)
-        .agg(F.expr(f"array({', '.join(map(found, numbers))}) AS _found"))
-        .selectExpr(*keys, "inline(_found)")
-        .where("n > 0")
-    )
+    values = rows.selectExpr(
+        *keys,
+        f"double({value}) AS _value",
+        *[f"{condition} AS _in_{i}" for i, condition in enumerate(subsets)],
+    ).where("_value IS NOT NULL")
+    if not has_small_sources(values):
+        values = settle(values)
+        bracketed = _bracketed(values, keys, fractions)
+        found = stage(_picked(bracketed, keys, ["_zone", "_value"], fractions, len(subsets)))
+        # If the sample has misled, a quantile comes out null, and all values are ordered after all.
+        if found.where("exists(quantiles, found -> found IS NULL)").isEmpty():
+            return found
+    return _picked(values, keys, ["_value"], fractions, len(subsets))
 
 
 def medians(rows: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:
@@ -87,10 +83,86 @@ def medians(rows: DataFrame, keys: Sequence[str], values: Mapping[str, str]) ->
     return found.groupBy(*keys).agg(F.expr("max(n) AS n"), *columns)
 
 
-def _quantile(fraction: Fraction, seen: str, n: str) -> str:
-    steps, parts = f"({n} - 1) * {fraction.numerator}", fraction.denominator
-    low = f"min(if({seen} > {steps} div {parts}, _value, NULL))"
-    high = f"min(if({seen} > ({steps} + {parts - 1}) div {parts}, _value, NULL))"
-    beyond = f"max({steps} % {parts})"
-    between = f"({low} * ({parts} - {beyond}) + {high} * {beyond}) / {parts}"
+def _brackets(grouped: DataFrame, fractions: Sequence[Fraction]) -> DataFrame:
+    """For each large ``_group``, ``_lows`` and ``_highs`` that should enclose its quantiles."""
+    reaches = _REACH_BY_SAMPLE_ROWS
+    wanted = {p + side * reach for p in fractions for reach in reaches.values() for side in (-1, 1)}
+    shares = sorted(share for share in wanted if 0 < share < 1)
+
+    def edge(share: float) -> str:
+        if share in shares:
+            return f"_sketched[{shares.index(share)}]"
+        return "double('Infinity')" if share >= 1 else "double('-Infinity')"
+
+    def edges(side: int) -> str:
+        cases = [
+            f"WHEN _rows >= {n} THEN array({', '.join(edge(p + side * reach) for p in fractions)})"
+            for n, reach in reversed(reaches.items())
+        ]
+        return f"CASE {' '.join(cases)} END"
+
+    return (
+        grouped.sample(min(min(reaches) / max_group_rows(grouped.sparkSession), 1.0), seed=0)
+        .groupBy("_group")
+        .agg(F.count("*").alias("_rows"), F.percentile_approx("_value", shares).alias("_sketched"))
+        .where(f"_rows >= {min(reaches)}")
+        .selectExpr("_group", f"{edges(-1)} AS _lows", f"{edges(1)} AS _highs")
+    )
+
+
+def _bracketed(values: DataFrame, keys: Sequence[str], fractions: Sequence[Fraction]) -> DataFrame:
+    """Blank each ``_value`` of a large group that lies in no bracket around a wanted quantile.
+
+    ``_zone`` counts the bracket edges that a value has passed, so the blanks keep their place.
+    """
+    grouped = values.withColumn("_group", group_hash(keys))
+    entered = count_true(f"_value >= _lows[{j}]" for j in range(len(fractions)))
+    left = count_true(f"_value > _highs[{j}]" for j in range(len(fractions)))
+    return lookup(grouped, stage(_brackets(grouped, fractions)), ["_group"]).withColumns(
+        {
+            "_zone": F.expr(f"{entered} + {left}"),
+            "_value": F.expr(f"if({entered} = {left}, NULL, _value)"),
+        }
+    )
+
+
+def _picked(
+    values: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    fractions: Sequence[Fraction],
+    n_subsets: int,
+) -> DataFrame:
+    subsets = range(n_subsets)
+    tallies = values.groupBy(*keys, *order).agg(
+        *[F.expr(f"count_if(_in_{i}) AS _copies_{i}") for i in subsets]
+    )
+    ranked = running(
+        tallies,
+        keys,
+        order,
+        sums={f"_seen_{i}": f"_copies_{i}" for i in subsets},
+        totals={f"_n_{i}": f"_copies_{i}" for i in subsets},
+    )
+
+    def found(i: int) -> str:
+        listed = ", ".join(_quantile(fraction, i) for fraction in fractions)
+        return f"struct({i} AS subset, max(_n_{i}) AS n, array({listed}) AS quantiles)"
+
+    return (
+        ranked.groupBy(*keys)
+        .agg(F.expr(f"array({', '.join(map(found, subsets))}) AS _found"))
+        .selectExpr(*keys, "inline(_found)")
+        .where("n > 0")
+    )
+
+
+def _quantile(fraction: Fraction, i: int) -> str:
+    def value_at(position: str) -> str:
+        return f"max(if(_seen_{i} - {position} BETWEEN 1 AND _copies_{i}, _value, NULL))"
+
+    steps, parts = f"(_n_{i} - 1) * {fraction.numerator}", fraction.denominator
+    low, high = value_at(f"{steps} div {parts}"), value_at(f"({steps} + {parts - 1}) div {parts}")
+    beyond = f"(max(_n_{i}) - 1) * {fraction.numerator} % {parts}"
+    between = f"({low} * ({parts} - {beyond}) + {high} * ({beyond})) / {parts}"
     return f"if({low} = {high}, {low}, {between})"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.sources.scratch import stage
@@ -23,21 +23,45 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
 
 
+def _small_table_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_TABLE_BYTES, str(16 << 20)))
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """The size that Spark derives for ``rows`` from the files beneath them. No job runs."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    return size_in_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_TABLE_BYTES, "10485760"))
+    return size_in_bytes(rows) <= _small_table_bytes(rows.sparkSession)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Make ``rows`` cheap to read again and to measure: stage them, unless small or a scan."""
+def has_small_sources(rows: DataFrame) -> bool:
+    """Whether every table that ``rows`` come from is small as a whole.
+
+    Unlike ``is_small``, this is not met by a few well-compressed columns of a long table.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())]
+    return max(sizes) <= _small_table_bytes(rows.sparkSession)
+
+
+def _is_scan(rows: DataFrame, *further_steps: str) -> bool:
     plan = rows._jdf.queryExecution().optimizedPlan()
-    while plan.nodeName() in ("Project", "Filter"):
+    while plan.nodeName() in ("Project", "Filter", *further_steps):
         plan = plan.child()
-    return rows if plan.nodeName() == "LogicalRelation" or is_small(rows) else stage(rows)
+    return plan.nodeName() == "LogicalRelation"
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Make ``rows`` cheap to read again: stage them, unless they are small or need no shuffle."""
+    is_cheap = has_small_sources(rows) or _is_scan(rows, "Generate", "Expand")
+    return rows if is_cheap else stage(rows)
+
+
+def group_hash(keys: Sequence[str]) -> Column:
+    """One number per group, also for null keys and for no keys. Groups may share a number."""
+    return F.xxhash64(F.lit(0), *keys)
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,15 +83,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     as many salts as they need, and only that key's rows of ``table`` are repeated. ``how`` is
     'left' or 'inner'. Null keys match nothing.
     """
-    keys = list(keys)
-    table = settle(table)
+    spark, keys = rows.sparkSession, list(keys)
+    if not (is_small(table) or _is_scan(table)):
+        table = stage(table)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
 
+    # If each task's share of the table is small, hashing it saves sorting the rows.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fits_tasks = size_in_bytes(table) <= partitions * _small_table_bytes(spark)
+    strategy = "shuffle_hash" if fits_tasks else "merge"
+
     whole_key = F.struct(*keys).alias("_key")
     hot = stage(_hot_keys(rows, keys).select(whole_key, "_salts"))
     if hot.isEmpty():
-        return rows.join(table, keys, how)
+        return rows.join(table.hint(strategy), keys, how)
 
     def with_salts(side: DataFrame) -> DataFrame:
         marked = side.select("*", whole_key).join(F.broadcast(hot), "_key", "left")
@@ -77,4 +107,5 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     content = [name for name, data_type in rows.dtypes if "map<" not in data_type]
     dealt = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*content), "_salts"))
     repeated = with_salts(table).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
-    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    joined = dealt.join(repeated.drop("_salts").hint(strategy), [*keys, "_salt"], how)
+    return joined.drop("_salt", "_salts")

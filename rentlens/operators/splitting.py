@@ -34,8 +34,7 @@ ROLES = ("train", "val", "test", "dropped")
 _LOG_RATE = "ln(rent / size_sqft)"
 
 # A listing's place in the shuffled order of its bin.
-_PLACE = ("digest", "listing_id")
-_PLACE_TYPE = "struct<digest: string, listing_id: bigint>"
+_CUT_TYPE = "struct<prefix: int, digest: string, listing_id: bigint>"
 
 
 def seed_number(seeds: Sequence[int]) -> str:
@@ -68,6 +67,21 @@ def rent_bins(clean: DataFrame) -> DataFrame:
     return bins.join(counts, "rent_bin", "left").fillna({"n_listings": 0})
 
 
+def _digest(seed: int | str) -> str:
+    return f"md5(concat({seed}, '|', listing_id))"
+
+
+def with_digest_prefixes(clean: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """Add the first byte of each seed's digest, unless it is there.
+
+    That byte settles the split of nearly every listing, so storing it saves most of the hashing.
+    """
+    prefixes = {f"_prefix_{seed}": f"int(conv(left({_digest(seed)}, 2), 16, 10))" for seed in seeds}
+    return clean.withColumns(
+        {name: F.expr(prefix) for name, prefix in prefixes.items() if name not in clean.columns}
+    )
+
+
 def stratified_split(clean: DataFrame, seeds: Sequence[int]) -> DataFrame:
     """Repeat the listings once per ``seed``, each with its ``rent_bin`` and ``split_name``.
 
@@ -75,28 +89,32 @@ def stratified_split(clean: DataFrame, seeds: Sequence[int]) -> DataFrame:
     listings at the two cuts are looked for. Every row then compares itself with those, so the
     listings are neither sorted nor shuffled.
     """
-    digests = ", ".join(f"{seed}, md5(concat('{seed}|', listing_id))" for seed in seeds)
-    hashed = _with_rent_bin(clean, rent_edges(clean)).selectExpr(
-        f"stack({len(seeds)}, {digests}) AS (seed, digest)", "*"
-    )
-    cuts = constant(_cuts(hashed, seeds), f"array<array<array<{_PLACE_TYPE}>>>")
-    split_name = """CASE WHEN (digest, listing_id) > _cuts[1] THEN 'train'
-                         WHEN (digest, listing_id) > _cuts[0] THEN 'val' ELSE 'test' END"""
-    return (
-        hashed.withColumn("_cuts", cuts[F.expr(seed_number(seeds))][F.expr("rent_bin")])
-        .withColumn("split_name", F.expr(split_name))
-        .drop("digest", "_cuts")
+    binned = _with_rent_bin(with_digest_prefixes(clean, seeds), rent_edges(clean))
+    columns = [f"`{name}`" for name in binned.columns if not name.startswith("_prefix_")]
+    prefixes = ", ".join(f"{seed}, `_prefix_{seed}`" for seed in seeds)
+    rows = binned.selectExpr(f"stack({len(seeds)}, {prefixes}) AS (seed, prefix)", *columns)
+    cuts = constant(_cuts(rows, seeds), f"array<array<array<{_CUT_TYPE}>>>")
+
+    def is_past(cut: str) -> str:
+        return f"""if(prefix != {cut}.prefix, prefix > {cut}.prefix,
+                      ({_digest("seed")}, listing_id) > ({cut}.digest, {cut}.listing_id))"""
+
+    with_cuts = rows.withColumn("_cuts", cuts[F.expr(seed_number(seeds))][F.expr("rent_bin")])
+    return with_cuts.selectExpr(
+        "seed",
+        *columns,
+        f"""CASE WHEN {is_past("_cuts[1]")} THEN 'train'
+                 WHEN {is_past("_cuts[0]")} THEN 'val' ELSE 'test' END AS split_name""",
     )
 
 
-def _cuts(hashed: DataFrame, seeds: Sequence[int]) -> list[list[list[dict]]]:
-    """By seed and bin: the digest and id of the last test row and of the last held-out row.
+def _cuts(rows: DataFrame, seeds: Sequence[int]) -> list[list[list[dict]]]:
+    """By seed and bin: the last test row and the last held-out row, as a ``_CUT_TYPE``.
 
-    Counting rows by the first two digits of their digest shows which of a bin's 256 chunks a cut
-    falls in. Only those chunks are ranked.
+    Counting rows by ``prefix`` shows which of a bin's 256 chunks a cut falls in. Only those chunks
+    are ranked.
     """
-    chunked = hashed.selectExpr("seed", "rent_bin", "left(digest, 2) AS prefix", *_PLACE)
-    counts = sorted(chunked.groupBy("seed", "rent_bin", "prefix").count().collect())
+    counts = sorted(rows.groupBy("seed", "rent_bin", "prefix").count().collect())
     wanted = {}
     for (seed, rent_bin), chunks in groupby(counts, itemgetter(0, 1)):
         *_, prefixes, sizes = zip(*chunks)
@@ -105,13 +123,18 @@ def _cuts(hashed: DataFrame, seeds: Sequence[int]) -> list[list[list[dict]]]:
         n_val = math.ceil(VAL_SHARE_OF_REST * (before[-1] - n_test))
         for cut_no, rank in enumerate((n_test, n_test + n_val)):
             at = bisect_left(before, rank) - 1
-            wanted[seed, rent_bin, cut_no] = f"{seed}|{rent_bin}|{prefixes[at]}", rank - before[at]
-
-    labelled = chunked.selectExpr("concat_ws('|', seed, rent_bin, prefix) AS chunk", *_PLACE)
-    near = labelled.where(F.col("chunk").isin({chunk for chunk, _ in wanted.values()}))
-    ranked = with_rank(near, ["chunk"], _PLACE, "rank", "bigint")
+            chunk = (seeds.index(seed) * RENT_BINS + rent_bin) * 256 + prefixes[at]
+            wanted[seed, rent_bin, cut_no] = chunk, rank - before[at]
+
+    near = rows.selectExpr(
+        f"({seed_number(seeds)} * {RENT_BINS} + rent_bin) * 256 + prefix AS chunk",
+        "prefix",
+        f"{_digest('seed')} AS digest",
+        "listing_id",
+    ).where(F.col("chunk").isin({chunk for chunk, _ in wanted.values()}))
+    ranked = with_rank(near, ["chunk"], ["digest", "listing_id"], "rank", "bigint")
     candidates = ranked.where(F.col("rank").isin({rank for _, rank in wanted.values()})).collect()
-    found = {(row.chunk, row.rank): {name: row[name] for name in _PLACE} for row in candidates}
+    found = {(row.chunk, row.rank): row.asDict() for row in candidates}
     return [
         [
             [found.get(wanted.get((seed, rent_bin, cut_no))) for cut_no in range(2)]

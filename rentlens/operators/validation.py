@@ -80,7 +80,8 @@ def validate(requests: DataFrame, fields: Fields) -> DataFrame:
     checked = (
         rows.selectExpr("*", *[f"replace({f}, ',') AS _{f}_digits" for f in NUMBER_FIELDS])
         .selectExpr("*", *[f"try_cast(_{f}_digits AS double) AS _{f}" for f in NUMBER_FIELDS])
-        .selectExpr("*", "area_locality AS _area_locality", f"{errors} AS errors")
+        # The one-row generator divides code that would be too long for the JVM to compile.
+        .selectExpr("*", "area_locality AS _area_locality", f"stack(1, {errors}) AS errors")
     )
     values = [f"if(size(errors) = 0, _{field}, NULL) AS {field}" for field in REQUEST_LABELS]
     return checked.selectExpr(*others, "errors", *values, "typed").withColumn(

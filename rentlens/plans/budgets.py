@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.input_schema import Fields
 from rentlens.operators import budgets
-from rentlens.plans.inputs import experiment, rule_estimates, validated_requests
+from rentlens.plans.inputs import clean_homes, rule_estimates, validated_requests
 from rentlens.sources.tables import read_table
 
 __all__ = [
@@ -44,6 +44,6 @@ def income_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def affordable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listed homes each household could afford in its city, and the largest of them."""
     checks = read_table(spark, data_dir, "budget_checks")
-    clean = experiment(spark, data_dir).clean
+    clean = clean_homes(spark, data_dir, "listing_id", "rent")
     requests = validated_requests(spark, data_dir, Fields.of(clean))
     return budgets.affordable_listings(checks, requests, clean)

@@ -10,9 +10,9 @@ from rentlens.jobs import final_model
 from rentlens.models.averaged import AveragedModel
 from rentlens.models.evaluation import fit_with_profile
 from rentlens.models.registry import MODELS
-from rentlens.operators import estimates, validation
+from rentlens.operators import cleaning, estimates, validation
 from rentlens.session import concurrently
-from rentlens.settings import RULE_KEY, SEEDS
+from rentlens.settings import CATEGORY_FIELDS, NUMBER_FIELDS, RULE_KEY, SEEDS
 from rentlens.sources.scratch import stage
 from rentlens.sources.store import Store
 from rentlens.sources.tables import read_table
@@ -27,6 +27,12 @@ def experiment(
     return Experiment.from_listings(read_table(spark, data_dir, "listings"), seeds, holdouts)
 
 
+def clean_homes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The clean listings' number and category fields, and any further ``columns``."""
+    clean = cleaning.clean(read_table(spark, data_dir, "listings"))
+    return stage(clean.select(*NUMBER_FIELDS, *CATEGORY_FIELDS, *columns))
+
+
 def validated_requests(spark: SparkSession, data_dir: str, fields: Fields) -> DataFrame:
     """Each distinct request, validated against ``fields``."""
     requests = read_table(spark, data_dir, "estimate_requests").dropDuplicates(["request_id"])

@@ -36,12 +36,14 @@ __all__ = [
 
 def _clean_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = cleaning.clean(read_table(spark, data_dir, "listings"))
-    return stage(clean.select("listing_id", "rent", "size_sqft"))
+    rents = clean.select("listing_id", "rent", "size_sqft")
+    return stage(splitting.with_digest_prefixes(rents, SEEDS))
 
 
 def rent_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decile bins of clean rents that the split is stratified on."""
-    return splitting.rent_bins(_clean_rents(spark, data_dir))
+    clean = cleaning.clean(read_table(spark, data_dir, "listings"))
+    return splitting.rent_bins(stage(clean.select("rent")))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

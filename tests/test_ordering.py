@@ -78,6 +78,24 @@ def test_overlapping_subsets_each_get_their_own_quantiles(rows, skewed):
     assert {(row.key, row.subset): row.quantiles[0] for row in found} == approx(wanted)
 
 
+@pytest.mark.parametrize("subsets", [["id >= 0", "id % 5 != 0"], ["amount > 9000"]])
+def test_brackets_change_no_quantile_even_if_the_sample_misleads(cramped, subsets):
+    # Many rows share one amount, and the last subset lies far from where the sample points.
+    rows = cramped.range(50_000).selectExpr(
+        "id",
+        "CASE WHEN id < 40000 THEN 'hot' WHEN id > 45000 THEN string(id % 3) END AS key",
+        "if(id % 7 < 2, 5000, id * 7919 % 10007 + id / 50000) AS amount",
+    )
+    fractions = [Fraction(0), Fraction(1, 4), Fraction(1, 2), Fraction(99, 100), Fraction(1)]
+    found = subset_quantiles(rows, ["key"], "amount", fractions, subsets).collect()
+    frame = rows.toArrow().to_pandas()
+    assert len(found) == 5 * len(subsets)
+    for row in found:
+        amounts = groups_of(frame.query(subsets[row.subset]))[row.key].amount
+        assert row.n == len(amounts)
+        assert row.quantiles == approx(np.quantile(amounts, [*map(float, fractions)]), rel=1e-12)
+
+
 def test_medians_skip_nulls_and_an_empty_table_has_none(spark):
     rows = literal_table(spark, [(1, None), (2, 10), (4, None), (10, 20)], "a int, b int")
     assert medians(rows, [], {"a": "a", "b": "b"}).collect() == [(4, 3.0, 15.0)]
