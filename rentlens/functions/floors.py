@@ -1,6 +1,6 @@
 """Reading floor descriptions such as '3 out of 5'."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.literals import constant
@@ -14,18 +14,20 @@ def _number(text: Column) -> Column:
     return F.when(text.rlike(r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"), text.try_cast("double"))
 
 
-def floor_columns(floor_text: Column | str) -> dict[str, Column]:
-    """The floor, the building's height, and whether the height had to be raised to the floor.
+def with_floors(rows: DataFrame) -> DataFrame:
+    """Read ``floor_text`` into ``current_floor``, ``total_floors`` and ``total_raised``.
 
-    A side that is neither a number nor a named floor is null.
+    A side that is neither a number nor a named floor is null. A building that is lower than the
+    floor is raised to it.
     """
-    sides = F.split(stripped(floor_text), " out of ", 2)
-    left, right = F.get(sides, 0), F.get(sides, 1)
-    floor = F.coalesce(constant(NAMED_FLOORS, "map<string,double>")[left], _number(left))
-    height = _number(right)
-    raised = F.coalesce(floor > height, F.lit(False))
-    return {
-        "current_floor": floor,
-        "total_floors": F.when(raised, floor).otherwise(height),
-        "total_raised": raised,
-    }
+    left, right = F.get("_sides", 0), F.get("_sides", 1)
+    named = constant(NAMED_FLOORS, "map<string,double>")[left]
+    return (
+        rows.withColumn("_sides", F.split(stripped("floor_text"), " out of ", 2))
+        .withColumns({"current_floor": F.coalesce(named, _number(left)), "_height": _number(right)})
+        .selectExpr(
+            "* EXCEPT (_sides, _height)",
+            "if(current_floor > _height, current_floor, _height) AS total_floors",
+            "(current_floor > _height) IS TRUE AS total_raised",
+        )
+    )

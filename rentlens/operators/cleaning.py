@@ -7,7 +7,7 @@ each home, and parse the floor. None of them learns anything from the data.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.functions.floors import floor_columns
+from rentlens.functions.floors import with_floors
 from rentlens.functions.numbers import is_positive
 from rentlens.functions.text import locality_key, normalised_locality, stripped
 from rentlens.settings import MAX_RATE
@@ -66,7 +66,7 @@ def first_postings(rows: DataFrame) -> DataFrame:
 
 def with_derived_columns(tidied: DataFrame) -> DataFrame:
     """Add ``current_floor``, ``total_floors`` and ``locality_key``."""
-    return with_locality_key(tidied.withColumns(floor_columns("floor_text")).drop("total_raised"))
+    return with_locality_key(with_floors(tidied).drop("total_raised"))
 
 
 def clean(listings: DataFrame) -> DataFrame:

@@ -54,9 +54,15 @@ class FeatureVector:
         cases = " ".join(f"WHEN {slot} THEN {value}" for slot, value in self.pairs)
         return f"CASE {wanted} {cases} ELSE 0D END"
 
-    def dense(self, width: int) -> str:
-        """All features as an array."""
-        return f"transform(sequence(0, {width - 1}), slot -> {self.at('slot')})"
+    @property
+    def dense(self) -> str:
+        """All features as an array, for pairs whose slots rise and end at the last feature."""
+        pieces, earlier = [], [str(NO_SLOT)] * 2
+        for slot, value in self.pairs:
+            zeros = f"array_repeat(0D, {slot} - greatest({', '.join(earlier)}) - 1)"
+            pieces.append(f"{zeros}, array_repeat({value}, int({slot} != {NO_SLOT}))")
+            earlier.append(slot)
+        return f"concat({', '.join(pieces)})"
 
     def dot(self, weights: str) -> str:
         """The sum of the features times the array ``weights``."""

@@ -14,6 +14,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentlens.functions.barriers import once
 from rentlens.functions.literals import constant, literal_table
 from rentlens.functions.numbers import count_true
 from rentlens.operators.ordering import with_rank, with_shuffled_position
@@ -100,12 +101,9 @@ def stratified_split(clean: DataFrame, seeds: Sequence[int]) -> DataFrame:
                       ({_digest("seed")}, listing_id) > ({cut}.digest, {cut}.listing_id))"""
 
     with_cuts = rows.withColumn("_cuts", cuts[F.expr(seed_number(seeds))][F.expr("rent_bin")])
-    return with_cuts.selectExpr(
-        "seed",
-        *columns,
-        f"""CASE WHEN {is_past("_cuts[1]")} THEN 'train'
-                 WHEN {is_past("_cuts[0]")} THEN 'val' ELSE 'test' END AS split_name""",
-    )
+    split_name = f"""CASE WHEN {is_past("_cuts[1]")} THEN 'train'
+                          WHEN {is_past("_cuts[0]")} THEN 'val' ELSE 'test' END"""
+    return with_cuts.selectExpr("seed", *columns, f"{once(split_name)} AS split_name")
 
 
 def _cuts(rows: DataFrame, seeds: Sequence[int]) -> list[list[list[dict]]]:

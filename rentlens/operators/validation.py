@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.functions.barriers import once
 from rentlens.functions.literals import constant
 from rentlens.functions.numbers import is_finite
 from rentlens.functions.text import given, locality_key, normalised_locality
@@ -58,7 +59,7 @@ def validate(requests: DataFrame, fields: Fields) -> DataFrame:
     """
     require_columns(requests, REQUEST_LABELS, "requests")
     others = [name for name in requests.columns if name not in REQUEST_LABELS]
-    rows = requests.selectExpr("*", f"struct({', '.join(REQUEST_LABELS)}) AS typed")
+    rows = requests.withColumn("typed", F.expr(once(f"struct({', '.join(REQUEST_LABELS)})")))
     rows = rows.withColumns({field: given(field) for field in REQUEST_LABELS})
 
     for field in CATEGORY_FIELDS:
@@ -80,8 +81,7 @@ def validate(requests: DataFrame, fields: Fields) -> DataFrame:
     checked = (
         rows.selectExpr("*", *[f"replace({f}, ',') AS _{f}_digits" for f in NUMBER_FIELDS])
         .selectExpr("*", *[f"try_cast(_{f}_digits AS double) AS _{f}" for f in NUMBER_FIELDS])
-        # The one-row generator divides code that would be too long for the JVM to compile.
-        .selectExpr("*", "area_locality AS _area_locality", f"stack(1, {errors}) AS errors")
+        .selectExpr("*", "area_locality AS _area_locality", f"{once(errors)} AS errors")
     )
     values = [f"if(size(errors) = 0, _{field}, NULL) AS {field}" for field in REQUEST_LABELS]
     return checked.selectExpr(*others, "errors", *values, "typed").withColumn(
@@ -119,7 +119,8 @@ def with_warnings(validated: DataFrame, fields: Fields, localities: DataFrame) -
     return (
         lookup(validated, known, ["locality_key"])
         .withColumn("_stated", stated)
-        .selectExpr(*validated.columns, f"if(size(errors) = 0, {warnings}, NULL) AS warnings")
+        .withColumn("warnings", F.expr(once(f"if(size(errors) = 0, {warnings}, NULL)")))
+        .select(*validated.columns, "warnings")
     )
 
 

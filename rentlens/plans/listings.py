@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlens.functions.floors import floor_columns
+from rentlens.functions.floors import with_floors
 from rentlens.jobs import exploration as exploration_job
 from rentlens.jobs import listings as listing_jobs
 from rentlens.operators import cleaning, exploration
@@ -50,8 +50,8 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_floor_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw listing's floor and building height, read from its floor text."""
-    floors = floor_columns("floor_text")
-    return read_table(spark, data_dir, "listings").withColumns(floors).select("listing_id", *floors)
+    floors = with_floors(read_table(spark, data_dir, "listings"))
+    return floors.select("listing_id", "current_floor", "total_floors", "total_raised")
 
 
 def cleaning_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:

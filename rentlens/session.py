@@ -32,6 +32,8 @@ def start_session(master: str | None = None, options: dict[str, str] | None = No
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A study runs the same plans again and again, and generates far more than 100 classes.
         "spark.sql.codegen.cache.maxEntries": "5000",
+        # The JVM never compiles longer methods, so such stages are better run operator by operator.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     builder = SparkSession.builder.appName("rentlens").config(map=defaults | (options or {}))
     return (builder.master(master) if master else builder).getOrCreate()

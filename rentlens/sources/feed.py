@@ -7,6 +7,7 @@ line number.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlens.functions.barriers import once
 from rentlens.functions.numbers import finite_or_null
 from rentlens.functions.text import given
 from rentlens.operators.ordering import with_rank
@@ -75,8 +76,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         lines.withColumn("record", F.regexp_replace("raw_line", r"\A\x{FEFF}|\r\z", ""))
         .where(given("record").isNotNull() & ~F.col("record").rlike(_HEADER))
         .withColumn("fields", F.from_csv("record", text_schema, {"escape": '"'}))
-        .selectExpr("*", f"struct({typed}) AS typed")
-        .selectExpr("*", f"CASE {misshapen} {unreadable} END AS problem")
+        .selectExpr("*", once(f"struct({typed})") + " AS typed")
+        .selectExpr("*", once(f"CASE {misshapen} {unreadable} END") + " AS problem")
         .selectExpr(
             *LINE_COLUMNS,
             "problem",

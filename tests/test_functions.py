@@ -7,7 +7,7 @@ import regex
 from pyspark.sql import functions as F
 
 from rentlens.functions import cells, text
-from rentlens.functions.floors import floor_columns
+from rentlens.functions.floors import with_floors
 from rentlens.functions.literals import literal_table
 
 
@@ -58,7 +58,7 @@ def test_only_names_without_capitals_get_them(applied):
     assert applied(text.capitalised_if_lower(F.col("text")), names) == wanted
 
 
-def test_floor_text(applied):
+def test_floor_text(spark):
     wanted = {
         "3 out of 5": (3, 5, False),
         "\tGround out of 2 ": (0, 2, False),
@@ -72,7 +72,8 @@ def test_floor_text(applied):
         "": (None, None, False),
         None: (None, None, False),
     }
-    assert applied(F.struct(*floor_columns("text").values()), wanted) == wanted
+    floors = with_floors(literal_table(spark, zip(wanted), "floor_text string")).collect()
+    assert {row.floor_text: row[1:] for row in floors} == wanted
 
 
 def test_cells_round_half_even_and_have_no_negative_zero(applied):

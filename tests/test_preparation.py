@@ -73,8 +73,7 @@ def test_too_few_listings_are_refused(spark):
 
 
 def test_every_fit_matches_preparing_it_alone(experiment, expected):
-    width = max(len(vocabulary.names) for vocabulary in experiment.vocabularies)
-    dense = experiment.prepared.selectExpr("*", f"{PREPARED.dense(width)} AS features")
+    dense = experiment.prepared.selectExpr("*", f"{PREPARED.dense} AS features")
     prepared = dense.toArrow().to_pandas().sort_values("listing_id")
     for number, (seed, holdout) in enumerate(experiment.fits):
         fit, train = expected.fit(seed, holdout), expected.rows(seed, "train")
@@ -84,7 +83,7 @@ def test_every_fit_matches_preparing_it_alone(experiment, expected):
         names = experiment.vocabularies[number].names
         assert names == fit.x.columns.tolist()
         own = prepared[prepared.fit == number]
-        matrix = pd.DataFrame(own.features.tolist()).to_numpy()[:, : len(names)]
+        matrix = pd.DataFrame(own.features.tolist()).to_numpy()
         assert abs(matrix[own.split_name == "train"] - fit.x).max(axis=None) < 1e-9
         assert abs(matrix[own.split_name != "train"] - fit.features(held_out)).max(axis=None) < 1e-9
 
@@ -181,7 +180,7 @@ def test_stored_training_data_serves_new_listings_and_mllib(store, made_up_dir,
 
     homes = one_fit.kept.where("split_name = 'test'").withColumn("fit", F.lit(0))
     again = preprocessor.transform(preprocessor.attach(homes)).orderBy("listing_id")
-    dense = again.selectExpr(PREPARED.dense(len(names)))
+    dense = again.selectExpr(PREPARED.dense)
     assert dense.collect() == tests.select("features").collect()
 
     as_vectors = {"features": array_to_vector("features"), "label": F.log1p("rent")}
