@@ -16,6 +16,7 @@ from rentlens.errors import InvalidInput, RentLensError
 from rentlens.jobs import final_model, requests, study
 from rentlens.jobs import listings as listing_jobs
 from rentlens.jobs.results import own_results, results_table
+from rentlens.models import explanation
 from rentlens.models.averaged import AveragedModel
 from rentlens.models.search import SEARCHES, SHORT_TREE_SEARCHES
 from rentlens.operators import budgets
@@ -42,6 +43,7 @@ _SHARED_ARGUMENTS = {
     "files": {"help": "CSV file, folder or glob pattern"},
     "requests": {"help": "estimate requests in Parquet"},
     "--store": {"required": True, "help": "folder for tables, models and reports"},
+    "--model": {"metavar": "MODEL_KEY", "help": "a saved model other than the final one"},
     "--output": {"help": "new Parquet folder for the result; without it the first rows are shown"},
 }
 
@@ -67,6 +69,11 @@ def _current_study(spark: SparkSession, args: argparse.Namespace) -> Store:
     return study.current_study(Store(spark, args.store))
 
 
+def _saved_model(spark: SparkSession, args: argparse.Namespace) -> AveragedModel:
+    store = _current_study(spark, args)
+    return AveragedModel.load(store, args.model) if args.model else final_model.load_final(store)
+
+
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
@@ -138,11 +145,15 @@ def grid(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Price a table of raw listings with the final model, or with another saved one."""
-    store = _current_study(spark, args)
-    model = AveragedModel.load(store, args.model) if args.model else final_model.load_final(store)
+    model = _saved_model(spark, args)
     _deliver(score_listings(_parquet(spark, args.listings, "the listings"), model), args.output)
 
 
+def features(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the features that weigh most in the final model, or in another saved one."""
+    _deliver(explanation.leading_features(spark, _saved_model(spark, args)))
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Consume the Parquet files that arrive in a folder, continuing where the last run stopped."""
     rows = runner.read_stream(spark, args.table, args.inbox, args.files_per_batch)
@@ -211,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     command(estimate, "requests", "--store")
     command(what_if, "requests", "--store", "--output", name="what-if")
     command(grid, "--store", "--output")
+    command(features, "--store", "--model")
 
     option = command(compare, "requests", "--store", "--output")
     option("pairs", help="pairs of request ids in Parquet")
@@ -219,9 +231,8 @@ def _parser() -> argparse.ArgumentParser:
     option("checks", help="budget checks in Parquet")
     option("--guideline", type=Fraction, default=budgets.GUIDELINE, help="share for housing")
 
-    option = command(score, "--store", "--output")
+    option = command(score, "--store", "--model", "--output")
     option("listings", help="listings in Parquet; they need no rent")
-    option("--model", metavar="MODEL_KEY")
 
     option = command(stream, "--store")
     option("table", choices=list(runner.SCHEMAS))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rentlens.errors import InvalidInput
 from rentlens.operators import cleaning, encoding, features, splitting
+from rentlens.operators.bins import Bins, learn_bins
 from rentlens.operators.quantiles import QUARTILES, subset_quantiles
 from rentlens.operators.skew import lookup
 from rentlens.session import concurrently, shared_property
@@ -192,6 +193,10 @@ class Experiment:
         described = ["fit", "seed", "holdout", "listing_id", "split_name", "city", "rent"]
         return rows.selectExpr(*described, *features.FEATURE_COLUMNS)
 
+    @shared_property
+    def bins(self) -> list[Bins]:
+        return learn_bins(self.prepared.where("split_name = 'train'"), self.vocabularies)
+
 
 def _inner_fold(holdout: int | str) -> str:
     """A row's fold when the training rows are dealt again without the fold ``holdout``.

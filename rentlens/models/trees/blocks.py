@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rentlens.experiment import Experiment
-from rentlens.models.trees.bins import Bins, binned_by_fit, learn_bins
 from rentlens.models.trees.tallies import Bundles, quantised
+from rentlens.operators.bins import Bins, binned_by_fit
 from rentlens.operators.features import PREPARED
 from rentlens.session import concurrently, ship_package
 
@@ -93,7 +93,7 @@ class TrainingBlocks:
             F.expr("struct(count(*), avg(log1p(rent)), min(rent), max(rent))")
         )
         self.bins, found = concurrently(
-            data.spark, lambda: learn_bins(data), lambda: dict(summaries.collect())
+            data.spark, lambda: data.bins, lambda: dict(summaries.collect())
         )
         per_fit = [found.get(fit, (0, 0.0, 0, 0)) for fit in range(len(data.fits))]
         self.n_rows = [count for count, *_ in per_fit]

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from rentlens.experiment import Experiment
 from rentlens.models.base import Regressor
-from rentlens.models.trees.bins import Bins, binned_by_fit
 from rentlens.models.trees.blocks import MAX_TALLIES_PER_PASS, Block, Sums, TrainingBlocks
 from rentlens.models.trees.growth import Outline, GrowingTree, Shape, advance, leaf_numbers, tally
 from rentlens.models.trees.splits import TreeSettings, tree_keys
 from rentlens.models.trees.tallies import added_up, packed, quantised, unpacked
+from rentlens.operators.bins import Bins, binned_by_fit
 from rentlens.operators.features import PREPARED, FeatureVector
 from rentlens.session import ship_package
 from rentlens.sources.store import Journal

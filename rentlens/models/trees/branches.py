@@ -7,9 +7,9 @@ has the value of each leaf. A level lists all left children first and then all r
 import numpy as np
 import pyarrow as pa
 
-from rentlens.models.trees.bins import Bins
 from rentlens.models.trees.splits import Nodes, Tallies, TreeSettings, best_splits
 from rentlens.models.trees.tallies import added_up, packed_counts, unpacked
+from rentlens.operators.bins import Bins
 
 BRANCH_KEYS = ["fit", "candidate", "tree", "leaf"]
 

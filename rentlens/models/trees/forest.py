@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from rentlens.experiment import Experiment
 from rentlens.functions.literals import constant
 from rentlens.models.base import Regressor
-from rentlens.models.trees.bins import Bins
 from rentlens.models.trees.blocks import TrainingBlocks
 from rentlens.models.trees.forest_scoring import mean_outputs
 from rentlens.models.trees.forest_training import Trunks
 from rentlens.models.trees.growth import Shape
 from rentlens.models.trees.splits import TreeSettings, draws
+from rentlens.operators.bins import Bins
 from rentlens.operators.features import PREPARED, FeatureVector
 from rentlens.operators.skew import lookup, settle
 from rentlens.session import ship_package

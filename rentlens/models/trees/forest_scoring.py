@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rentlens.models.trees.bins import Bins, binned_by_fit
 from rentlens.models.trees.blocks import BLOCK_ROWS, batch_of, records, unpack_cells
 from rentlens.models.trees.branches import BRANCH_KEYS, branch_schema, branch_values
 from rentlens.models.trees.growth import Shape, rows_by_leaf
+from rentlens.operators.bins import Bins, binned_by_fit
 
 _ADDRESS = [*BRANCH_KEYS, "salt"]
 _VISITS = branch_schema(salt=pa.int32(), cells=pa.binary(), homes=pa.binary())

@@ -13,7 +13,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rentlens.errors import ModelTooLarge
 from rentlens.experiment import Experiment
-from rentlens.models.trees.bins import Bins
 from rentlens.models.trees.blocks import (
     MAX_TALLIES_PER_PASS,
     Block,
@@ -27,10 +26,11 @@ from rentlens.models.trees.branches import BRANCH_KEYS, branch_schema, grow_bran
 from rentlens.models.trees.growth import GrowingTree, Outline, Shape, advance, rows_by_leaf, tally
 from rentlens.models.trees.splits import TreeSettings, tree_keys
 from rentlens.models.trees.tallies import MAX_PACKED_ROWS, packed
+from rentlens.operators.bins import Bins
 from rentlens.operators.skew import max_group_rows
 
 # Every task receives the trunks, so their size is checked.
-_MAX_TRUNK_LEAVES = 5_000_000
+_MAX_TRUNK_LEAVES = 2_000_000
 
 _PARCELS = branch_schema(cells=pa.binary(), tallies=pa.binary())
 _BRANCHES = branch_schema(cuts=pa.binary(), means=pa.binary(), gains=pa.list_(pa.float64()))

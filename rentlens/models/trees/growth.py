@@ -9,10 +9,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-from rentlens.models.trees.bins import Bins
 from rentlens.models.trees.blocks import Block
 from rentlens.models.trees.splits import Nodes, Tallies, TreeSettings, best_splits
 from rentlens.models.trees.tallies import unpacked
+from rentlens.operators.bins import Bins
 
 # The shape of a tree is a list of (leaf, feature, cell). It starts as leaf 0; entry i moves those
 # rows of that leaf that reach the cell into the new leaf i + 1.

@@ -5,8 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.models.trees.bins import binned_by_fit
 from rentlens.models.trees.boosting import BoostedRegressor, Tree, merged_upwards, rows_as_lists
+from rentlens.operators.bins import binned_by_fit
 from rentlens.operators.features import PREPARED
 from rentlens.session import ship_package
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rentlens.models.trees.bins import Bins
+from rentlens.operators.bins import Bins
 
 # A split must lower the squared error by more than rounding could.
 _MIN_GAIN = 1e-9

@@ -1,15 +1,15 @@
-"""Cutting features into the cells of a histogram."""
+"""Cutting features into the cells of a histogram, from which trees choose their splits."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.experiment import Experiment
-from rentlens.operators.features import NO_SLOT, PREPARED
+from rentlens.operators.features import NO_SLOT, PREPARED, Vocabulary
 
 # A feature is cut wherever it has gathered another such share of the training rows, and also at
 # equal steps of its range, so that rare values and thin tails keep cells of their own.
@@ -59,11 +59,10 @@ class Bins:
         return lines.reshape(self.width + 1, len(cells))
 
 
-def learn_bins(data: Experiment) -> list[Bins]:
+def learn_bins(training: DataFrame, vocabularies: Sequence[Vocabulary]) -> list[Bins]:
     """Choose the cells of every fit from its training rows."""
     ticks = (
-        data.prepared.where("split_name = 'train'")
-        .selectExpr("fit", f"{PREPARED.stacked} AS (slot, value)")
+        training.selectExpr("fit", f"{PREPARED.stacked} AS (slot, value)")
         .where(f"slot != {NO_SLOT} AND value > 0")
         .groupBy("fit", "slot", F.expr(f"ceil(log1p(value) * {_TICKS_PER_UNIT}) AS tick"))
         .count()
@@ -82,7 +81,7 @@ def learn_bins(data: Experiment) -> list[Bins]:
         F.expr(f"shiftleft(bigint(slot), {_TICK_BITS}) + min(start) AS start")
     )
     starts = dict(cells.groupBy("fit").agg(F.expr("sort_array(collect_list(start))")).collect())
-    return [Bins(len(v.names), starts.get(fit, [])) for fit, v in enumerate(data.vocabularies)]
+    return [Bins(len(v.names), starts.get(fit, [])) for fit, v in enumerate(vocabularies)]
 
 
 def binned_by_fit(

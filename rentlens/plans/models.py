@@ -140,6 +140,10 @@ def top_tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's Shapley share in the robust booster's log rent of each validation home."""
+    """Each feature's Shapley share in the robust booster's log rent of each validation home.
+
+    One row per listing and feature. A listing's ``contribution`` values add up to its
+    ``predicted_log_rent`` less the ``base_value``, the model's average over its training rows.
+    """
     data = experiment(spark, data_dir, [MAIN_SEED])
     return explanation.shapley_values(AveragedModel.fit(data, MODELS["gradient_boosting"]), data)

@@ -20,8 +20,9 @@ from rentlens.sources.scratch import scratch_location
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# A table that has collected this many parts is merged into one by its next upsert.
-MAX_PARTS = 32
+# So many parts of a table are rewritten as one, and so many of those again, and so on. A table
+# thus keeps few parts, although each row is rewritten only a few times.
+PARTS_PER_REWRITE = 16
 
 
 @dataclass(frozen=True)
@@ -85,10 +86,12 @@ class Table:
         entry = self.journal.entry() or {"parts": [], "batch_id": -1}
         if batch_id is not None and batch_id <= entry["batch_id"]:
             return
-        kept = entry["parts"]
-        if self.merge and len(kept) >= MAX_PARTS:
-            rows, kept = self.journal.read_rows(entry).unionByName(rows), []
-        written = self.journal.write_rows(self.merge(rows) if self.merge else rows)
+        merge = self.merge or (lambda same: same)
+        rows, kept = merge(rows), entry["parts"]
+        if due := _parts_due(self.journal.version() + 1):
+            newest = self.journal.read_rows({**entry, "parts": kept[-due:]})
+            rows, kept = merge(newest.unionByName(rows)), kept[:-due]
+        written = self.journal.write_rows(rows)
         last_batch = entry["batch_id"] if batch_id is None else batch_id
         self.journal.record({**written, "parts": kept + written["parts"], "batch_id": last_batch})
 
@@ -100,6 +103,13 @@ class Table:
         self.add(rows)
 
 
+def _parts_due(version: int) -> int:
+    """How many of a table's newest parts are rewritten together with the rows of ``version``."""
+    if version % PARTS_PER_REWRITE:
+        return 0
+    return PARTS_PER_REWRITE - 1 + _parts_due(version // PARTS_PER_REWRITE)
+
+
 class Store:
     """A folder of named tables, journals and CSV reports."""
 

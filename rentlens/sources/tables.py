@@ -51,7 +51,11 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
         raise InvalidInput(f"The {what} lack these columns: {', '.join(absent)}.")
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies. It can be one file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which can be one file or a folder of them."""
-    path = require_path(spark, f"{data_dir}/{name}.parquet", f"the table '{name}'")
+    path = require_path(spark, table_path(data_dir, name), f"the table '{name}'")
     return spark.read.parquet(path)

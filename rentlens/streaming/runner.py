@@ -12,7 +12,13 @@ from rentlens.operators.skew import size_in_bytes
 from rentlens.settings import SCORES
 from rentlens.sources.scratch import scratch_location, short_lived_scratch
 from rentlens.sources.store import Store
-from rentlens.sources.tables import LISTING_FIELDS, REQUEST_LABELS, read_table, require_path
+from rentlens.sources.tables import (
+    LISTING_FIELDS,
+    REQUEST_LABELS,
+    read_table,
+    require_path,
+    table_path,
+)
 
 # The declared columns of each table that can be streamed.
 SCHEMAS = {
@@ -63,8 +69,13 @@ def read_stream(
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches in no particular order, for a backfill."""
+    """A stored table as a stream of several batches in no particular order, for a backfill.
+
+    A batch is made of whole files, so a table with too few of them is first copied into more.
+    """
     rows = read_table(spark, data_dir, table)
+    if (files := len(rows.inputFiles())) >= batches:
+        return read_stream(spark, table, table_path(data_dir, table), math.ceil(files / batches))
     files_per_batch = max(math.ceil(size_in_bytes(rows) / batches / _REPLAY_FILE_BYTES), 2)
     inbox = scratch_location(spark, "inbox").path
     rows.repartition(batches * files_per_batch).write.parquet(inbox)

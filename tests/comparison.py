@@ -7,7 +7,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from rentlens.operators.skew import MAX_GROUP_ROWS, SMALL_TABLE_BYTES
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -18,6 +20,16 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def session_with_limits(spark: SparkSession, small_table_bytes: int) -> SparkSession:
+    """A session that plans for small tables as if they were large; forty rows make a group hot."""
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_BYTES, small_table_bytes)
+    session.conf.set(MAX_GROUP_ROWS, 40)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

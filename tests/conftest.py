@@ -9,12 +9,12 @@ from pyspark.sql import SparkSession
 
 from rentlens.cli import named_queries
 from rentlens.experiment import FULL_AND_FOLD_FITS, Experiment
-from rentlens.operators.skew import MAX_GROUP_ROWS, SMALL_TABLE_BYTES
 from rentlens.session import start_session
 from rentlens.sources.store import Store
 from rentlens.sources.tables import read_table
 from tests import made_up
 from tests.brute_force import Study
+from tests.comparison import session_with_limits
 
 
 @pytest.fixture(scope="session")
@@ -30,12 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def cramped(spark: SparkSession) -> SparkSession:
     """A session in which no table counts as small and forty rows make a group hot."""
-    session = spark.newSession()
-    session.conf.set(SMALL_TABLE_BYTES, "0")
-    session.conf.set(MAX_GROUP_ROWS, "40")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
+    return session_with_limits(spark, 0)
 
 
 @pytest.fixture(params=["spark", "cramped"])

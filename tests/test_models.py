@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from rentlens import cli
 from rentlens.errors import DataMismatch, InvalidInput, MissingInput
 from rentlens.experiment import Experiment
 from rentlens.functions.literals import literal_table
@@ -95,6 +96,17 @@ def test_overlapping_trees_are_about_as_accurate_as_waiting_ones(one_fit, expect
     assert overlapping < 1.1 * waiting
 
 
+def test_huber_loss_resists_wild_training_rents(one_fit, expected):
+    # The wild rents are made up for the test.
+    wild = F.expr("if(split_name = 'train' AND listing_id % 20 = 0, 1000 * rent, rent)")
+    damaged = Experiment(one_fit.clean, one_fit.seeds)
+    damaged.splits = one_fit.splits.withColumn("rent", wild)
+    candidates = [SHORT_ROBUST, replace(SHORT_ROBUST, huber_quantile=None)]
+    predicted = rents(BoostedRegressor.fit(damaged, candidates), damaged, "test")
+    huber, squared = (errors(expected.rows(42, "test").rent, line)["mdape"] for line in predicted)
+    assert huber < 0.7 * squared
+
+
 def test_boosted_trees_keep_their_limits(one_fit):
     settings = replace(MODELS["boost_leafy"].settings, trees=30, min_leaf_rows=15)
     [[model]] = BoostedRegressor.fit(one_fit, [settings]).models
@@ -185,6 +197,8 @@ def test_a_saved_model_prices_homes_as_before_in_another_session(key, one_fit, s
 
     assert loaded.spec == model.spec
     assert prices(loaded, other) == prices(model, store)
+    exit_code = cli.main(["features", "--store", store.folder.path, "--model", key])
+    assert exit_code == (0 if model.preprocessor else 1)
 
 
 def test_a_model_refuses_what_it_cannot_answer(one_fit, store):

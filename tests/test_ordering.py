@@ -1,6 +1,7 @@
 """Ranks, quantiles and joins against brute force, on data in which one key holds most rows."""
 
 import hashlib
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -14,7 +15,7 @@ from rentlens.functions.literals import literal_table
 from rentlens.operators.ordering import as_of, running, with_rank, with_shuffled_position
 from rentlens.operators.quantiles import medians, quantiles, subset_quantiles
 from rentlens.operators.skew import lookup
-from tests.comparison import plan_of
+from tests.comparison import plan_of, session_with_limits
 
 
 @pytest.fixture(scope="module")
@@ -123,9 +124,15 @@ def test_lookup_equals_a_plain_join(rows, how):
     assert sorted(got.collect(), key=repr) == sorted(wanted.collect(), key=repr)
 
 
-def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(cramped, skewed):
-    rows = cramped.createDataFrame(pa.table(skewed))
-    table = literal_table(cramped, [("hot", "a")], "key string, label string")
+@pytest.mark.parametrize(
+    ("small_bytes", "strategy"),
+    [(0, "SortMergeJoin"), (2_000, "ShuffledHashJoin"), (100_000, "BroadcastHashJoin")],
+)
+def test_lookup_picks_its_join_by_size_and_spreads_a_hot_key(spark, small_bytes, strategy):
+    session = session_with_limits(spark, small_bytes)
+    rows = session.range(0, 900, 1, 8).selectExpr("id", "if(id < 800, 0, id) AS key")
+    table = session.range(1_000).toDF("key")
     joined = lookup(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
-    assert "SortMergeJoin" in plan_of(joined)
-    assert joined.toPandas().query("key == 'hot'").task.value_counts(normalize=True).max() < 0.5
+    assert re.search(r"\w+Join", plan_of(joined))[0] == strategy
+    tasks = joined.toPandas().query("key == 0").task
+    assert len(tasks) == 800 and tasks.value_counts().max() < 400

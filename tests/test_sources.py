@@ -119,13 +119,19 @@ def test_merge_inserts_each_new_home_once(either, tmp_path):
     assert sorted(rejected.collect()) == [(2, "invalid"), (3, "implausible"), (4, "malformed")]
 
 
-def test_upserts_survive_replayed_batches_and_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
-    table = store.table("totals", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
-    for batch_id in (0, 1, 1, 2, 3, 2):
-        table.add(spark.range(batch_id + 1).selectExpr("id", "1L AS n"), batch_id)
-    assert dict(table.read().collect()) == {0: 4, 1: 3, 2: 2, 3: 1}
-    assert len(table.journal.entry()["parts"]) == 2
+def test_tables_survive_replayed_batches_and_rewrites(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTS_PER_REWRITE", 2)
+
+    def added_up(rows):
+        return rows.groupBy("id").agg(F.expr("sum(n) AS n"), F.expr("sum(n) > 3 AS is_frequent"))
+
+    totals, log = store.table("totals", added_up), store.table("log")
+    for batch_id in (0, 1, 1, 2, 3, 2, 4):
+        for table in (totals, log):
+            table.add(spark.range(batch_id + 1).selectExpr("id", "1L AS n"), batch_id)
+    assert sorted(totals.read().collect()) == [(i, 5 - i, i < 2) for i in range(5)]
+    assert log.read().count() == 15
+    assert len(totals.journal.entry()["parts"]) == len(log.journal.entry()["parts"]) == 2
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):

@@ -48,6 +48,16 @@ def deliver(spark, tmp_path, monkeypatch):
     return run
 
 
+def test_a_table_of_several_files_is_replayed_where_it_lies(spark, store, tmp_path):
+    homes = made_up.listings(spark, *[{}] * 12)
+    homes.repartition(6).write.parquet(str(tmp_path / "listings.parquet"))
+    query = listings.start(runner.replay(spark, str(tmp_path), "listings"), store)
+    query.awaitTermination()
+    assert len(query.recentProgress) == 3
+    assert str(tmp_path) in query.lastProgress.sources[0].description
+    assert listings.clean_table(store).read().select("n_postings").collect() == [(12,)]
+
+
 def test_a_lower_id_that_comes_late_takes_over_its_home(deliver, store):
     first = made_up.listing_table([{"listing_id": 5}, {"listing_id": 6, "rent": 0}])
     second = made_up.listing_table(
