@@ -163,13 +163,13 @@ class Experiment:
     def _encoded(self) -> DataFrame:
         """Each seed's rows with ``encodings``: their locality's value under each of its fits."""
         keys = ["seed", "locality_key"]
-        versions = {f"version_{k}": f"encoding_{k}" for k in encoding.VERSIONS}
-        turns = self.encodings.localities.withColumn("fit", F.expr(f"fit div {len(self.seeds)}"))
-        table = encoding.by_fit(turns, keys, len(self.holdouts), **versions).selectExpr(
-            *keys, f"concat({', '.join(versions)}) AS encodings"
+        versions = ", ".join(f"encoding_{k}" for k in encoding.VERSIONS)
+        entry = f"struct(fit div {len(self.seeds)}, array({versions}))"
+        table = self.encodings.localities.groupBy(*keys).agg(
+            F.expr(f"map_from_entries(collect_list({entry})) AS encodings")
         )
         own = ", ".join(
-            f"encodings[{_inner_fold(holdout)} * {len(self.holdouts)} + {turn}]"
+            f"encodings[{turn}][{_inner_fold(holdout)}]"
             for turn, holdout in enumerate(self.holdouts)
         )
         joined = lookup(self._with_held_out(self.folded), table, keys).drop("locality_key")

@@ -32,30 +32,32 @@ def size_in_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    return size_in_bytes(rows) <= _small_table_bytes(rows.sparkSession)
-
-
 def has_small_sources(rows: DataFrame) -> bool:
     """Whether every table that ``rows`` come from is small as a whole.
 
-    Unlike ``is_small``, this is not met by a few well-compressed columns of a long table.
+    Spark's estimate is not enough: it is far too low for arrays and well-compressed columns.
     """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = [int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())]
     return max(sizes) <= _small_table_bytes(rows.sparkSession)
 
 
-def _is_scan(rows: DataFrame, *further_steps: str) -> bool:
+def _can_broadcast(table: DataFrame) -> bool:
+    limit = _small_table_bytes(table.sparkSession)
+    return has_small_sources(table) and size_in_bytes(table) <= limit
+
+
+def _is_scan(rows: DataFrame, *steps: str) -> bool:
+    """Whether ``rows`` come from files through nothing but the named kinds of steps."""
     plan = rows._jdf.queryExecution().optimizedPlan()
-    while plan.nodeName() in ("Project", "Filter", *further_steps):
+    while plan.nodeName() in steps:
         plan = plan.child()
     return plan.nodeName() == "LogicalRelation"
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Make ``rows`` cheap to read again: stage them, unless they are small or need no shuffle."""
-    is_cheap = has_small_sources(rows) or _is_scan(rows, "Generate", "Expand")
+    is_cheap = has_small_sources(rows) or _is_scan(rows, "Project", "Filter", "Generate", "Expand")
     return rows if is_cheap else stage(rows)
 
 
@@ -84,9 +86,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     'left' or 'inner'. Null keys match nothing.
     """
     spark, keys = rows.sparkSession, list(keys)
-    if not (is_small(table) or _is_scan(table)):
+    if not (_can_broadcast(table) or _is_scan(table, "Project")):
         table = stage(table)
-    if is_small(table):
+    if _can_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
     # If each task's share of the table is small, hashing it saves sorting the rows.
