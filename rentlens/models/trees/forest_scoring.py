@@ -1,6 +1,6 @@
 """Scoring with forests: homes go down the broadcast trunks and are shuffled to their branches."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -19,7 +19,10 @@ from rentlens.operators.bins import Bins, binned_by_fit
 
 _ADDRESS = [*BRANCH_KEYS, "salt"]
 _VISITS = branch_schema(salt=pa.int32(), cells=pa.binary(), homes=pa.binary())
-_OUTPUTS = pa.schema({"_home": pa.int64(), "candidate": pa.int32(), "_out": pa.float64()})
+_SUMS = "_home bigint, candidate int, out_sum double, out_count bigint"
+
+# A task adds up this many outputs of single trees before it hands them on.
+_OUTPUTS_PER_SUM = 1 << 20
 
 
 def mean_outputs(
@@ -41,9 +44,9 @@ def mean_outputs(
         .unionByName(visits, allowMissingColumns=True)
         .repartition(*_ADDRESS)
         .sortWithinPartitions(*_ADDRESS, F.isnotnull("homes"))
-        .mapInArrow(partial(_outputs, shared), from_arrow_schema(_OUTPUTS))
+        .mapInArrow(partial(_summed_outputs, shared), _SUMS)
         .groupBy("_home", "candidate")
-        .agg(F.expr("avg(_out) AS _out"))
+        .agg(F.expr("sum(out_sum) / sum(out_count) AS _out"))
     )
 
 
@@ -67,6 +70,14 @@ def _visits(
                 yield batch_of(visits, _VISITS)
 
 
+def _summed_outputs(
+    shared: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for outputs in _gathered(_outputs(shared, batches), len, _OUTPUTS_PER_SUM):
+        homes = pa.Table.from_batches(outputs).group_by(["_home", "candidate"], use_threads=False)
+        yield from homes.aggregate([("out", "sum"), ("out", "count")]).to_batches()
+
+
 def _outputs(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream through branches, each followed by its visits, holding one branch at a time."""
     bins, _ = shared.value
@@ -74,20 +85,26 @@ def _outputs(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         branch = next(addressed)
         cuts = np.frombuffer(branch["cuts"], np.uint16)
         means = np.frombuffer(branch["means"], np.float32)
-        for homes, cells in _joined(addressed):
+        for visits in _gathered(addressed, lambda visit: len(_home_ids(visit)), BLOCK_ROWS):
+            homes = np.concatenate([_home_ids(visit) for visit in visits])
+            cells = unpack_cells(b"".join(visit["cells"] for visit in visits))
             candidates = np.full(len(homes), candidate, np.int32)
             values = branch_values(cuts, means, cells, bins[fit])
-            yield pa.record_batch([homes, candidates, values], schema=_OUTPUTS)
-
-
-def _joined(visits: Iterator[dict]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The homes and cells of small visits, joined into blocks."""
-    homes, cells = bytearray(), bytearray()
-    for visit in visits:
-        homes += visit["homes"]
-        cells += visit["cells"]
-        if len(homes) >= BLOCK_ROWS * np.int64().itemsize:
-            yield np.frombuffer(homes, np.int64), unpack_cells(cells)
-            homes, cells = bytearray(), bytearray()
-    if homes:
-        yield np.frombuffer(homes, np.int64), unpack_cells(cells)
+            yield pa.record_batch({"_home": homes, "candidate": candidates, "out": values})
+
+
+def _home_ids(visit: dict) -> np.ndarray:
+    return np.frombuffer(visit["homes"], np.int64)
+
+
+def _gathered(items: Iterator, size: Callable[..., int], limit: int) -> Iterator[list]:
+    """Consecutive items in lists, each closed once its sizes add up to ``limit``."""
+    waiting, total = [], 0
+    for item in items:
+        waiting.append(item)
+        total += size(item)
+        if total >= limit:
+            yield waiting
+            waiting, total = [], 0
+    if waiting:
+        yield waiting
