@@ -34,6 +34,10 @@ from rentlens.sources.store import Journal
 # the newest trees as they go.
 _PASSES_PER_UPDATE = 6
 
+# Trees that grow together choose similar splits, so an ensemble's trees are spread over about this
+# many passes or more. Fewer passes cost a short ensemble several percent in accuracy.
+_LEAST_PASSES = 70
+
 # Leaf values are multiples of this, so that their sum is the same in any order.
 _LEAF_QUANTUM = 2.0**-32
 
@@ -55,7 +59,8 @@ class Boosting(TreeSettings):
 
     @property
     def trees_per_pass(self) -> int:
-        return max(math.floor(self.step_per_pass / self.learning_rate), 1)
+        within_step = math.floor(self.step_per_pass / self.learning_rate)
+        return max(min(within_step, round(self.trees / _LEAST_PASSES)), 1)
 
 
 class Tree(NamedTuple):

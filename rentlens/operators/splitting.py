@@ -34,7 +34,8 @@ ROLES = ("train", "val", "test", "dropped")
 
 _LOG_RATE = "ln(rent / size_sqft)"
 
-# A listing's place in the shuffled order of its bin.
+# A listing's place in the shuffled order of its bin. The prefix is the digest's first byte.
+_PREFIXES = 256
 _CUT_TYPE = "struct<prefix: int, digest: string, listing_id: bigint>"
 
 
@@ -121,11 +122,11 @@ def _cuts(rows: DataFrame, seeds: Sequence[int]) -> list[list[list[dict]]]:
         n_val = math.ceil(VAL_SHARE_OF_REST * (before[-1] - n_test))
         for cut_no, rank in enumerate((n_test, n_test + n_val)):
             at = bisect_left(before, rank) - 1
-            chunk = (seeds.index(seed) * RENT_BINS + rent_bin) * 256 + prefixes[at]
+            chunk = (seeds.index(seed) * RENT_BINS + rent_bin) * _PREFIXES + prefixes[at]
             wanted[seed, rent_bin, cut_no] = chunk, rank - before[at]
 
     near = rows.selectExpr(
-        f"({seed_number(seeds)} * {RENT_BINS} + rent_bin) * 256 + prefix AS chunk",
+        f"({seed_number(seeds)} * {RENT_BINS} + rent_bin) * {_PREFIXES} + prefix AS chunk",
         "prefix",
         f"{_digest('seed')} AS digest",
         "listing_id",
