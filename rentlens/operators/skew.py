@@ -12,11 +12,11 @@ from rentlens.sources.scratch import stage
 SMALL_TABLE_BYTES = "spark.rentlens.smallTableBytes"
 MAX_GROUP_ROWS = "spark.rentlens.maxGroupRows"
 
-# Only this many keys are salted. Any other key holds less than one part in this many of the rows
-# and goes through the same join unsalted.
-_SALTED_KEYS = 10_000
-_MAX_SALTS = 10_000
+# Hot keys are hashed into this many slots, which bounds the table that tells tasks about them.
+_SLOTS = 1 << 20
 _SAMPLED_ROWS_PER_TASK = 200
+# With this many salts for each shuffle partition, a key is already spread over all tasks.
+_SALTS_PER_PARTITION = 8
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -66,24 +66,33 @@ def group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should get, and how many ``_salts`` each needs.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark ``table`` for broadcast if it measures small; otherwise leave the join to Spark."""
+    return F.broadcast(table) if _can_broadcast(table) else table
+
+
+def _slot(keys: Sequence[str]) -> Column:
+    return F.pmod(group_hash(keys), F.lit(_SLOTS)).alias("_slot")
+
+
+def _hot_slots(rows: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """The slot of every key with more rows than one task should get, and the ``_salts`` it needs.
 
     A sample is enough to tell: the number of salts only balances a join and never changes it.
     """
     limit = max_group_rows(rows.sparkSession)
     sampled = min(_SAMPLED_ROWS_PER_TASK, limit)
     counts = rows.select(*keys).sample(sampled / limit, seed=0).groupBy(*keys).count()
-    hottest = counts.where(f"count > {sampled}").orderBy(F.desc("count")).limit(_SALTED_KEYS)
-    return hottest.withColumn("_salts", F.expr(f"least(ceil(count / {sampled}), {_MAX_SALTS})"))
+    salts = F.least(F.ceil(F.max("count") / sampled), F.lit(_SALTS_PER_PARTITION * partitions))
+    return counts.where(f"count > {sampled}").groupBy(_slot(keys)).agg(salts.alias("_salts"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table``, which has few rows per key, onto ``rows``, which may have very many.
 
     A table that measures small is broadcast. Otherwise the rows of each hot key are dealt over
-    as many salts as they need, and only that key's rows of ``table`` are repeated. ``how`` is
-    'left' or 'inner'. Null keys match nothing.
+    as many salts as they need, and only the rows of ``table`` in that key's slot are repeated.
+    ``how`` is 'left' or 'inner'. Null keys match nothing.
     """
     spark, keys = rows.sparkSession, list(keys)
     if not (_can_broadcast(table) or _is_scan(table, "Project")):
@@ -96,18 +105,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     fits_tasks = size_in_bytes(table) <= partitions * _small_table_bytes(spark)
     strategy = "shuffle_hash" if fits_tasks else "merge"
 
-    whole_key = F.struct(*keys).alias("_key")
-    hot = stage(_hot_keys(rows, keys).select(whole_key, "_salts"))
+    rows = settle(rows)
+    hot = stage(_hot_slots(rows, keys, partitions))
     if hot.isEmpty():
         return rows.join(table.hint(strategy), keys, how)
 
     def with_salts(side: DataFrame) -> DataFrame:
-        marked = side.select("*", whole_key).join(F.broadcast(hot), "_key", "left")
-        return marked.fillna({"_salts": 1}).drop("_key")
+        marked = side.select("*", _slot(keys)).join(F.broadcast(hot), "_slot", "left")
+        return marked.fillna({"_salts": 1}).drop("_slot")
 
-    # The salt comes from the row's content, so that a retried task deals its rows the same way.
+    # Content and partition fix the salt, so a retried task deals its rows the same way, while
+    # identical rows from different partitions still part.
     content = [name for name, data_type in rows.dtypes if "map<" not in data_type]
-    dealt = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*content), "_salts"))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), "_salts")
+    dealt = with_salts(rows).withColumn("_salt", salt)
     repeated = with_salts(table).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
     joined = dealt.join(repeated.drop("_salts").hint(strategy), [*keys, "_salt"], how)
     return joined.drop("_salt", "_salts")

@@ -56,10 +56,17 @@ class Location:
         if self.exists() or not self._system.rename(draft._handle, self._handle):
             raise FileExistsError(f"{self.path} was written by another job in the meantime.")
 
+    def make_folder(self) -> "Location":
+        """Make this folder if it is missing, and return it under its full address."""
+        self._system.mkdirs(self._handle)
+        return self.qualified()
+
+    def qualified(self) -> "Location":
+        """The same place with its scheme and host spelt out, so that any machine can find it."""
+        return Location(self.spark, self._system.makeQualified(self._handle).toString())
+
     def _new_subfolder(self, label: str) -> "Location":
-        folder = self / f"{label}-{uuid4().hex}"
-        self._system.mkdirs(folder._handle)
-        return Location(self.spark, self._system.makeQualified(folder._handle).toString())
+        return (self / f"{label}-{uuid4().hex}").make_folder()
 
     def subfolder_until_exit(self, label: str) -> "Location":
         """Make a folder with a new name in this one; it is removed when the application ends."""
