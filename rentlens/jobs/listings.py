@@ -7,7 +7,7 @@ from rentlens.operators import cleaning
 from rentlens.operators.ordering import with_rank
 from rentlens.operators.skew import lookup
 from rentlens.session import concurrently
-from rentlens.sources.feed import LINE_COLUMNS, LINE_ORIGIN, parse_lines
+from rentlens.sources.feed import LINE_COLUMNS, LINE_DIGEST, LINE_IDENTITY, parse_lines
 from rentlens.sources.scratch import stage
 from rentlens.sources.store import Store, Table
 from rentlens.sources.tables import LISTING_FIELDS
@@ -40,12 +40,13 @@ def ingest_feed(store: Store, lines: DataFrame) -> DataFrame:
     table = store.table(RAW_LISTINGS)
     parsed = stage(parse_lines(lines))
     listing_id = (_last_listing_id(table) + F.col("line_id")).alias("listing_id")
-    good = parsed.where("status = 'ok'").select(listing_id, *LISTING_FIELDS, *LINE_ORIGIN)
-    bad = parsed.where("status != 'ok'").selectExpr(*LINE_COLUMNS, "problem")
+    digested = parsed.selectExpr("*", LINE_DIGEST)
+    good = digested.where("status = 'ok'").select(listing_id, *LISTING_FIELDS, *LINE_IDENTITY)
+    bad = digested.where("status != 'ok'").selectExpr(*LINE_COLUMNS, "line_digest", "problem")
     concurrently(
         store.spark,
-        lambda: table.add_new(good, LINE_ORIGIN),
-        lambda: store.table(MALFORMED_LINES).add_new(bad, LINE_ORIGIN),
+        lambda: table.add_new(good, LINE_IDENTITY),
+        lambda: store.table(MALFORMED_LINES).add_new(bad, LINE_IDENTITY),
     )
     return parsed
 
@@ -78,11 +79,12 @@ def merge_feed(store: Store, lines: DataFrame) -> DataFrame:
             "line_no": F.expr("bigint(line_no)"),
         }
     )
-    rejected = judged.where("reason IS NOT NULL").selectExpr(*LINE_COLUMNS, "reason", "problem")
+    unusable = judged.where("reason IS NOT NULL")
+    rejected = unusable.selectExpr(*LINE_COLUMNS, LINE_DIGEST, "reason", "problem")
     concurrently(
         store.spark,
         lambda: table.add(new_rows.selectExpr(*stored.columns)),
-        lambda: store.table(REJECTED_LINES).add_new(rejected, LINE_ORIGIN),
+        lambda: store.table(REJECTED_LINES).add_new(rejected, LINE_IDENTITY),
     )
     return outcomes.select("line_id", "outcome", "listing_id", "first_line_id")
 

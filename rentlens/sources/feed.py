@@ -16,9 +16,13 @@ from rentlens.sources.tables import LISTING_FIELDS, require_columns, require_pat
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "raw_line")
 
-# Together these say where a line came from, and so whether it has been loaded before.
 LINE_ORIGIN = ["file_name", "line_no"]
 
+# A line has been loaded before if the same text came from the same place. The place alone does not
+# tell, because a sender may use a file name again.
+LINE_IDENTITY = [*LINE_ORIGIN, "line_digest"]
+LINE_DIGEST = "xxhash64(raw_line) AS line_digest"
+
 _HEADER = r'\A(Posted On|"Posted On")(,|\z)'
 
 # Spark's CSV parser forgives open quotes and missing fields, so the shape is checked beside it.

@@ -11,7 +11,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentlens.errors import MissingInput
@@ -24,6 +25,11 @@ BYTE_ORDER_MARK = "\ufeff"
 # thus keeps few parts, although each row is rewritten only a few times.
 PARTS_PER_REWRITE = 16
 
+BUCKETS = 16
+
+# The last version seen of each journal. It only says where to start looking.
+_seen_versions: dict[str, int] = {}
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -31,32 +37,43 @@ class Journal:
 
     folder: Location
 
-    def _entries(self) -> list[str]:
-        return [name for name in (self.folder / "log").names() if re.fullmatch(r"\d+\.json", name)]
+    def _file(self, version: int) -> Location:
+        return self.folder / f"log/{version:010d}.json"
 
     def version(self) -> int:
-        """The number of the current entry, or 0 if there is none."""
-        entries = self._entries()
-        return int(entries[-1].removesuffix(".json")) if entries else 0
+        """The number of the current entry, or 0 if there is none. The log is listed only once."""
+        version = _seen_versions.get(self.folder.path, 0)
+        if version and self._file(version).exists():
+            while self._file(version + 1).exists():
+                version += 1
+        else:
+            names = filter(re.compile(r"\d+\.json").fullmatch, (self.folder / "log").names())
+            version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        _seen_versions[self.folder.path] = version
+        return version
 
     def entry(self, version: int | None = None) -> dict | None:
         """The entry with that number, by default the current one; None for an empty journal."""
         version = version or self.version()
-        return json.loads((self.folder / f"log/{version:010d}.json").read()) if version else None
+        return json.loads(self._file(version).read()) if version else None
 
     def record(self, entry: dict) -> None:
-        target = self.folder / f"log/{self.version() + 1:010d}.json"
-        target.create(json.dumps(entry, ensure_ascii=False).encode())
-
-    def write_rows(self, rows: DataFrame) -> dict:
-        """Write ``rows`` to a new folder and return a pointer to put in an entry."""
-        part = f"data/{uuid4().hex}"
-        rows.write.parquet((self.folder / part).path)
+        self._file(self.version() + 1).create(json.dumps(entry, ensure_ascii=False).encode())
+
+    def write_rows(self, rows: DataFrame, bucket: Column | None = None) -> dict:
+        """Write ``rows`` to a new folder, with a subfolder per ``bucket`` if there is one, and
+        return a pointer to put in an entry."""
+        part, writer = f"data/{uuid4().hex}", rows.write
+        if bucket is not None:
+            placed = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+            writer = placed.write.partitionBy("bucket")
+        writer.parquet((self.folder / part).path)
         return {"parts": [part], "schema": rows.schema.jsonValue()}
 
     def read_rows(self, pointer: dict) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType.fromJson(pointer["schema"]))
-        return reader.parquet(*[(self.folder / part).path for part in pointer["parts"]])
+        paths = [(self.folder / part).path for part in pointer["parts"]]
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -64,23 +81,39 @@ class Table:
     """A stored Parquet table that grows by parts.
 
     With a ``merge`` function, which reduces rows to one per key, adding rows is an upsert: the
-    parts are merged when read, so a write costs as much as its own rows and not the table's.
+    parts are merged when read, so a write costs as much as its own rows and not the table's. With
+    a ``bucket_key``, a whole number, the rows of a few keys can be read without the rest.
     """
 
     name: str
     journal: Journal
     merge: Callable[[DataFrame], DataFrame] | None = None
+    bucket_key: str | None = None
+
+    def _bucket(self) -> Column | None:
+        return self.bucket_key and F.expr(f"pmod(hash(bigint({self.bucket_key})), {BUCKETS})")
 
     def exists(self) -> bool:
         return self.journal.version() > 0
 
-    def read(self) -> DataFrame:
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """All rows or, from their buckets alone, those whose bucket key is among ``keys``."""
         entry = self.journal.entry()
         if entry is None:
             raise MissingInput(f"No table '{self.name}' is stored at {self.journal.folder.path}.")
-        rows = self.journal.read_rows(entry)
+        rows = self.journal.read_rows(entry) if keys is None else self._read_keys(entry, keys)
         return self.merge(rows) if self.merge and len(entry["parts"]) > 1 else rows
 
+    def _read_keys(self, entry: dict, keys: DataFrame) -> DataFrame:
+        wanted = {f"bucket={bucket}" for bucket in keys.agg(F.collect_set(self._bucket())).first()[0]}
+        folders = [
+            f"{part}/{name}"
+            for part in entry["parts"]
+            for name in wanted.intersection((self.journal.folder / part).names())
+        ]
+        rows = self.journal.read_rows({**entry, "parts": folders})
+        return rows.join(keys, self.bucket_key, "left_semi")
+
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``, creating the table if need be. A batch that it has already is skipped."""
         entry = self.journal.entry() or {"parts": [], "batch_id": -1}
@@ -91,7 +124,7 @@ class Table:
         if due := _parts_due(self.journal.version() + 1):
             newest = self.journal.read_rows({**entry, "parts": kept[-due:]})
             rows, kept = merge(newest.unionByName(rows)), kept[:-due]
-        written = self.journal.write_rows(rows)
+        written = self.journal.write_rows(rows, self._bucket())
         last_batch = entry["batch_id"] if batch_id is None else batch_id
         self.journal.record({**written, "parts": kept + written["parts"], "batch_id": last_batch})
 
@@ -125,8 +158,13 @@ class Store:
     def journal(self, name: str) -> Journal:
         return Journal(self.folder / name)
 
-    def table(self, name: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> Table:
-        return Table(name, self.journal(f"tables/{name}"), merge)
+    def table(
+        self,
+        name: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        bucket_key: str | None = None,
+    ) -> Table:
+        return Table(name, self.journal(f"tables/{name}"), merge, bucket_key)
 
     def write_report(self, name: str, rows: DataFrame) -> None:
         """Write UTF-8 CSV files, each with a header and the byte-order mark spreadsheets need."""

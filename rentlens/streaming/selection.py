@@ -35,7 +35,7 @@ def start(
         results = results_table(store)
         results.add(batch, batch_id)
         touched = stage(batch.select("study_id").distinct())
-        current = stage(results.read().join(touched, "study_id", "left_semi"))
+        current = stage(results.read(touched))
         chosen = selection.choose(selection.contenders(current), registry, studies).selectExpr(
             "study_id", "struct(* EXCEPT (study_id)) AS choice"
         )

@@ -83,10 +83,30 @@ def test_ingest_adds_no_line_twice_and_no_id_twice(spark, store):
     stored = store.table(listing_jobs.RAW_LISTINGS).read().orderBy("listing_id").collect()
     assert [(row.listing_id, row.rent) for row in stored] == [(2, 20_000), (3, 1), (4, 2)]
     assert {name: stored[0][name] for name in LISTING_FIELDS} == made_up.HOME
-    quarantined = store.table(listing_jobs.MALFORMED_LINES).read()
+    quarantined = store.table(listing_jobs.MALFORMED_LINES).read().drop("line_digest")
     assert quarantined.collect() == [(3, "a.csv", 3, "cut,short", "not 12 CSV fields")]
 
 
+def test_new_content_under_an_old_file_name_is_loaded(spark, store):
+    first = feed(spark, "cut", csv_line(rent=1000), csv_line(rent=2000))
+    second = feed(spark, "cut,too", *[csv_line(rent=rent) for rent in (3000, 4000, 5000)])
+    for lines in (first, second, second):
+        listing_jobs.ingest_feed(store, lines)
+    stored = store.table(listing_jobs.RAW_LISTINGS).read().orderBy("listing_id").collect()
+    assert [row.rent for row in stored] == [1000, 2000, 3000, 4000, 5000]
+    assert store.table(listing_jobs.MALFORMED_LINES).read().count() == 2
+
+
+def test_the_rows_of_a_key_are_read_from_its_bucket_alone(spark, store):
+    table = store.table("numbers", bucket_key="id")
+    for _ in range(2):
+        table.add(spark.range(200))
+    found = table.read(spark.range(7, 8))
+    assert found.collect() == [(7,), (7,)] and table.read().count() == 400
+    assert len(found.inputFiles()) * store_module.BUCKETS == len(table.read().inputFiles())
+    assert table.read(spark.range(0)).isEmpty()
+
+
 def test_merge_inserts_each_new_home_once(either, tmp_path):
     store = store_module.Store(either, tmp_path)
     listing_jobs.start_clean_table(store, made_up.listings(either, {"city": None}, {}))
