@@ -16,24 +16,29 @@ _MEASURES = ["n_predictions", "mae", "rmse", "within_20_pct"]
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(scored_at) / 86400)))"
 
 
-def _latest(days: DataFrame) -> DataFrame:
-    """A day's count only grows, so its latest version is the one with the highest count."""
-    newest = days.groupBy(*_KEYS).agg(F.expr(f"max(struct({', '.join(_MEASURES)})) AS measures"))
-    return newest.select(*_KEYS, "measures.*")
+def _combined(days: DataFrame) -> DataFrame:
+    """A day's measures from those of its rows in each batch."""
+
+    def mean(value: str) -> str:
+        return f"sum(n_predictions * {value}) / sum(n_predictions)"
+
+    rmse = f"sqrt({mean('rmse * rmse')})"
+    measures = ["sum(n_predictions)", mean("mae"), rmse, mean("within_20_pct")]
+    return days.groupBy(*_KEYS).agg(*map(F.expr, measures)).toDF(*_KEYS, *_MEASURES)
 
 
 def daily_table(store: Store) -> Table:
-    return store.table("daily_errors", merge=_latest)
+    return store.table("daily_errors", merge=_combined)
 
 
 def start(predictions: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Update the days that each batch changes. Late rows count for their own day, repeats never."""
     held_out = predictions.where(f"split_name IN ('val', 'test') AND {IS_USABLE}")
     distinct = runner.first_deliveries(held_out.drop("split_name"), "prediction_id")
-    days = error_measures(distinct.selectExpr("*", f"{_UTC_DAY} AS scored_day"), _KEYS, _MEASURES)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        days = error_measures(batch.selectExpr("*", f"{_UTC_DAY} AS scored_day"), _KEYS, _MEASURES)
         # Spark saves its state only when the batch is read, even if the table has it already.
-        daily_table(store).add(stage(batch), batch_id)
+        daily_table(store).add(stage(days), batch_id)
 
-    return runner.start(days, store, "error_monitor", write_batch, interval)
+    return runner.start(distinct, store, "error_monitor", write_batch, interval)

@@ -1,11 +1,10 @@
 """Reading tables as streams, and starting the queries that consume them."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.operators.skew import size_in_bytes
@@ -85,16 +84,14 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Each ``key`` once, however often and however late it is delivered again.
 
-    Spark sends all copies of a key to the one task that holds its state, so the copies within
-    each Arrow batch are dropped before the shuffle.
+    Unlike ``dropDuplicates``, an aggregation thins the copies of a hot key before the shuffle. Its
+    state keeps the time of the batch in which a key first came, and only that batch passes it on.
+    A batch that is run again after a failure has the same time.
     """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+    arrival = F.struct(F.current_timestamp().alias("batch_time"), F.struct("*").alias("row"))
+    arrivals = stream.select(key, arrival.alias("arrival"))
+    firsts = arrivals.groupBy(key).agg(F.min("arrival").alias("first"))
+    return firsts.where(F.col("first.batch_time") == F.current_timestamp()).select("first.row.*")
 
 
 def start(
