@@ -17,7 +17,7 @@ from rentlens.sources.store import Store
 
 FORMAT_VERSION = 1
 
-# An error message names at most this many of a field's choices.
+# An error message names this many of a field's choices, and says how many more there are.
 NAMED_CHOICES = 20
 
 
@@ -60,6 +60,17 @@ class Fields:
         """The field's most common choices. The first is its default."""
         return [row.choice for row in self._leading if row.field_name == field]
 
+    def default_choice(self, field: str) -> str | None:
+        return next(iter(self.common_choices(field)), None)
+
+    @cached_property
+    def _choice_counts(self) -> dict[str, int]:
+        return dict(self.table.groupBy("field_name").max("choice_rank").collect())
+
+    def choice_count(self, field: str) -> int:
+        named = len(self.common_choices(field))
+        return named if named < NAMED_CHOICES else self._choice_counts[field]
+
     @property
     def ranges(self) -> dict[str, tuple[float, float]]:
         numbers = [row for row in self._leading if row.choice_rank == 0]

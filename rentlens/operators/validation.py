@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.barriers import once
-from rentlens.functions.literals import constant
 from rentlens.functions.numbers import is_finite
 from rentlens.functions.text import given, locality_key, normalised_locality
 from rentlens.input_schema import Fields
@@ -68,7 +67,7 @@ def validate(requests: DataFrame, fields: Fields) -> DataFrame:
             .groupBy(F.expr("lower(choice) AS _lower"))
             .agg(F.expr("min_by(choice, choice_rank) AS _match"))
         )
-        default = F.lit(next(iter(fields.common_choices(field)), None))
+        default = F.lit(fields.default_choice(field))
         rows = lookup(rows.withColumn("_lower", F.lower(field)), spellings, ["_lower"])
         value = F.when(F.isnull(field), default).otherwise(F.expr("_match"))
         rows = rows.withColumn(f"_{field}", value).drop("_lower", "_match")
@@ -122,49 +121,3 @@ def with_warnings(validated: DataFrame, fields: Fields, localities: DataFrame) -
         .withColumn("warnings", F.expr(once(f"if(size(errors) = 0, {warnings}, NULL)")))
         .select(*validated.columns, "warnings")
     )
-
-
-def plain_words(fields: Fields) -> dict[str, str]:
-    """A sentence for every error and warning code."""
-    average = "so an average locality is assumed."
-    words = {
-        NOT_AN_OBJECT: "The payload is not one JSON object.",
-        "size_sqft:cramped": "The home is unusually small for its bedrooms.",
-        "bathroom:many": "The home has unusually many bathrooms for its bedrooms.",
-        "area_locality:missing": f"No locality was given, {average}",
-        "area_locality:unknown": f"The city has no listings in this locality, {average}",
-    }
-    for field, label in REQUEST_LABELS.items():
-        reasons = {"required": "is required"}
-        if field in NUMBER_FIELDS:
-            reasons["not_number"] = "must be a number"
-            reasons["not_finite"] = "must be a finite number"
-            reasons["not_whole"] = "must be a whole number"
-            least = "greater than 0" if field == "size_sqft" else "at least 1"
-            reasons["too_small"] = f"must be {least}"
-            reasons["out_of_range"] = "lies outside the listings, so the estimate is less reliable"
-        elif field in CATEGORY_FIELDS:
-            reasons["unknown"] = f"must be one of: {', '.join(fields.common_choices(field))}"
-            reasons["defaulted"] = "was not given, so the most common choice is assumed"
-        words |= {f"{field}:{reason}": f"{label} {text}." for reason, text in reasons.items()}
-    return words
-
-
-def problem_counts(warned: DataFrame, fields: Fields) -> DataFrame:
-    """One row per error or warning ``code`` that occurs, to show where a form misleads people."""
-    words = constant(plain_words(fields), "map<string,string>")
-    return (
-        warned.selectExpr(
-            "explode(coalesce(warnings, errors)) AS code",
-            "if(warnings IS NULL, 'error', 'warning') AS severity",
-        )
-        .groupBy("code", "severity")
-        .agg(F.expr("count(*) AS n_requests"))
-        .withColumn("message", words[F.expr("code")])
-    )
-
-
-def with_plain_words(rows: DataFrame, fields: Fields, codes: str, name: str) -> DataFrame:
-    """Spell out the array column ``codes`` as the array column ``name``."""
-    words = constant(plain_words(fields), "map<string,string>")
-    return rows.withColumn(name, F.transform(codes, lambda code: words[code]))

@@ -3,18 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.settings import NUMBER_FIELDS
 from rentlens.sources.tables import REQUEST_LABELS, require_columns
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[^"{}\[\],:]++|.'
+# The parser spells numbers and nested values its own way. Their text starts like this.
+_MAY_BE_RESPELT = r'\A[-0-9"{\[]'
+
+# The object's members with control characters between and within them, which JSON cannot hold.
+_MEMBERS = rf"""split(aggregate(
+    regexp_extract_all(payload, r'{_TOKEN}', 0),
+    struct(0 AS depth, '' AS text),
+    (so_far, token) -> struct(
+        so_far.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')) AS depth,
+        so_far.text || CASE WHEN so_far.depth > 1 THEN token
+                            WHEN so_far.depth = 0 OR token = '}}' THEN ''
+                            WHEN token = ',' THEN char(1)
+                            WHEN token = ':' THEN char(2)
+                            ELSE token END AS text),
+    whole -> whole.text), char(1))"""
+
+
+def _raw_value(label: str) -> str:
+    """The last value under that key as it was written, or null if it is a string."""
+    key = "get_json_object(substring_index(member, char(2), 1), '$')"
+    member = f"try_element_at(filter({_MEMBERS}, member -> {key} = '{label}'), -1)"
+    return rf"""nullif(regexp_extract({member}, r'(?s)\x02\s*+([^"](.*\S)?)', 1), '')"""
+
 
 def _field(name: str, label: str) -> str:
+    """The payload is searched again only for values that the parser may have changed."""
     text = f"get(_parsed, 0).`{label}`"
-    if name in NUMBER_FIELDS:
-        # The parser renders a number that overflows as "Infinity", quotes included.
-        text = rf"""regexp_replace({text}, r'\A"(-?Infinity)"\z', '$1')"""
-    return f"if(is_object, {text}, NULL) AS {name}"
+    is_plain = rf"{text} RLIKE r'\A[1-9][0-9]*\z'"
+    raw = f"if({text} RLIKE r'{_MAY_BE_RESPELT}' AND NOT {is_plain}, {_raw_value(label)}, NULL)"
+    return f"if(is_object, coalesce({raw}, {text}), NULL) AS {name}"
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
