@@ -6,12 +6,14 @@ whose predictions they are.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.numbers import is_positive
 from rentlens.operators.ordering import with_rank
 from rentlens.operators.quantiles import medians
+from rentlens.operators.skew import lookup, settle
+from rentlens.sources.scratch import stage
 
 # The bands of actual rent in an error breakdown, each with the rent at which it starts.
 RENT_BANDS = {
@@ -109,3 +111,28 @@ def residual_histogram(
             f"bin_start IN ({-limit}, {last}) AS open_ended",
         )
     )
+
+
+def actual_vs_predicted(rows: DataFrame, keys: Sequence[str], run_key: str) -> DataFrame:
+    """Add the ``residual``, positive where the guess was too low, and a plot's axis limits.
+
+    ``axis_low`` and ``axis_high`` leave a tenth of room around all rents of the row's group, and
+    ``run_axis_low`` and ``run_axis_high`` around those of its own run. No key may be null.
+    """
+    rows = settle(rows)
+    runs = rows.groupBy(*keys, run_key).agg(
+        F.expr("0.9D * min(least(actual_rent, predicted_rent)) AS run_axis_low"),
+        F.expr("1.1D * max(greatest(actual_rent, predicted_rent)) AS run_axis_high"),
+    )
+    all_runs = Window.partitionBy(*keys)
+    limits = runs.withColumns(
+        {
+            "axis_low": F.min("run_axis_low").over(all_runs),
+            "axis_high": F.max("run_axis_high").over(all_runs),
+        }
+    )
+    return lookup(rows, stage(limits), [*keys, run_key]).selectExpr(
+        *rows.columns,
+        f"{_ERROR} AS residual",
+        *[f"{scope}axis_{end}" for scope in ("", "run_") for end in ("low", "high")],
+    )

@@ -11,6 +11,7 @@ from rentlens.sources.tables import read_table
 
 __all__ = [
     "prediction_metrics",
+    "actual_vs_predicted",
     "error_breakdown",
     "residual_histogram",
     "error_profile",
@@ -58,6 +59,13 @@ def prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model's test predictions with their residuals, and the axis limits to plot them in."""
+    log = read_table(spark, data_dir, "archived_predictions").where("split_name = 'test'")
+    tests = log.select("prediction_id", *_MODEL, "run_no", "city", "actual_rent", "predicted_rent")
+    return metrics.actual_vs_predicted(metrics.usable_predictions(tests), _MODEL, "run_no")
+
+
 def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's test error overall, by city and by rent band, with its two worst cities."""
     tests = settle(_predictions(spark, data_dir, "test"))
