@@ -21,10 +21,6 @@ class IntegrityFailure(RentLensError):
     """Prepared training data failed its checks."""
 
 
-class ModelTooLarge(RentLensError):
-    """The part of a model that every task holds would outgrow its bound."""
-
-
 class StageFailed(RentLensError):
     """A stage of a study raised an error, which is chained as the cause."""
 

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from fractions import Fraction
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.errors import InvalidInput
+from rentlens.functions.targets import LOG_RENT, PLAIN_RENT, TargetTransform, to_target
 from rentlens.operators import cleaning, encoding, features, splitting
 from rentlens.operators.bins import Bins, learn_bins
 from rentlens.operators.quantiles import QUARTILES, subset_quantiles
@@ -54,6 +56,9 @@ class Experiment:
         self.seeds = tuple(seeds)
         self.holdouts = tuple(sorted(holdouts))
         self.fits = [Fit(seed, holdout) for holdout in self.holdouts for seed in self.seeds]
+        self.target_transform: TargetTransform = LOG_RENT
+        self._bins: dict[int, list[Bins]] = {}
+        self._binning = Lock()
 
     @classmethod
     def from_listings(
@@ -69,6 +74,23 @@ class Experiment:
         narrowed.splits = self.splits.where(f"seed = {self.seeds[0]}")
         return narrowed
 
+    def for_target(self, transform: TargetTransform) -> "Experiment":
+        """This experiment as models with that target see it.
+
+        Full fits always encode localities by log rent. A fit that holds out a fold refits the
+        encoding on the target of its own model.
+        """
+        is_alike = transform == self.target_transform or not self.has_folds
+        return self if is_alike else self._for_plain_rent
+
+    @shared_property
+    def _for_plain_rent(self) -> "Experiment":
+        plain = Experiment(self.clean, self.seeds, self.holdouts)
+        plain.target_transform = PLAIN_RENT
+        plain.splits, plain.folded = self.splits, self.folded
+        plain.size_fences, plain.vocabularies = self.size_fences, self.vocabularies
+        return plain
+
     @shared_property
     def splits(self) -> DataFrame:
         """Every clean listing under every seed, with its split and its far-out verdict."""
@@ -142,10 +164,15 @@ class Experiment:
         return found.selectExpr(f"{self._fit_number('subset')} AS fit", "* EXCEPT (subset)")
 
     @shared_property
-    def vocabularies(self) -> list[features.Vocabulary]:
+    def levels(self) -> DataFrame:
+        """The table of each fit's features for cities and category levels."""
         keys = ["seed", "split_name", *(["fold_no"] if self.has_folds else [])]
         counts = self.per_fit(features.category_counts(self.training, keys))
-        return features.learn_vocabularies(counts.where("split_name = 'train'"), len(self.fits))
+        return stage(features.level_features(counts.where("split_name = 'train'")))
+
+    @shared_property
+    def vocabularies(self) -> list[features.Vocabulary]:
+        return features.collect_vocabularies(self.levels, len(self.fits))
 
     @shared_property
     def size_fences(self) -> list[float | None]:
@@ -156,7 +183,9 @@ class Experiment:
     def encodings(self) -> Encodings:
         training = self.per_fit(self.folded).where("split_name = 'train'")
         dealt_again = training.withColumn("inner_fold", F.expr(_inner_fold("holdout")))
-        sums = stage(encoding.locality_sums(dealt_again))
+        own, log_rent = (to_target(name, "rent") for name in (self.target_transform, LOG_RENT))
+        target = f"if(holdout = {NO_HOLDOUT}, {log_rent}, {own})"
+        sums = stage(encoding.locality_sums(dealt_again, target))
         overall = encoding.overall_moments(sums, len(self.fits))
         return Encodings(overall, encoding.shrink(sums, overall))
 
@@ -193,9 +222,13 @@ class Experiment:
         described = ["fit", "seed", "holdout", "listing_id", "split_name", "city", "rent"]
         return rows.selectExpr(*described, *features.FEATURE_COLUMNS)
 
-    @shared_property
-    def bins(self) -> list[Bins]:
-        return learn_bins(self.prepared.where("split_name = 'train'"), self.vocabularies)
+    def bins(self, cuts: int) -> list[Bins]:
+        """The histogram cells of each fit, at most ``cuts`` for each feature."""
+        with self._binning:
+            if cuts not in self._bins:
+                training = self.prepared.where("split_name = 'train'")
+                self._bins[cuts] = learn_bins(training, self.vocabularies, cuts)
+        return self._bins[cuts]
 
 
 def _inner_fold(holdout: int | str) -> str:

@@ -122,15 +122,14 @@ class AveragedModel:
     def price(self, homes: DataFrame) -> DataFrame:
         """Add each member's ``rent_<seed>``, their mean ``predicted_rent``, and their extremes
         ``seed_low`` and ``seed_high`` to tidied homes. All are null for an unscorable home."""
-        rows = self.attach(homes)
-        for fit, column in enumerate(self.rent_columns):
-            priced = self.regressor.predict(self.prepare(rows.selectExpr("*", f"{fit} AS fit")))
-            rent = f"if({IS_SCORABLE}, predicted_rent, NULL) AS {column}"
-            rows = priced.selectExpr(*[f"`{name}`" for name in rows.columns], rent)
+        attached = self.attach(homes)
+        return self.price_attached(attached).drop(*set(attached.columns) - set(homes.columns))
+
+    def price_attached(self, attached: DataFrame) -> DataFrame:
+        """``price`` for homes that have been through ``attach`` already."""
         rents = self.rent_columns
-        return rows.selectExpr(
-            *[f"`{name}`" for name in homes.columns],
-            *rents,
+        return self.regressor.price_members(attached, self.prepare, rents, IS_SCORABLE).selectExpr(
+            "*",
             f"({' + '.join(rents)}) / {len(rents)} AS predicted_rent",
             f"array_min(array({', '.join(rents)})) AS seed_low",
             f"array_max(array({', '.join(rents)})) AS seed_high",

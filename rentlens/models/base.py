@@ -1,22 +1,38 @@
 """What every family of models offers."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
 
+from rentlens.errors import InvalidInput
 from rentlens.experiment import Experiment
+from rentlens.functions.targets import LOG_RENT, TargetTransform
 from rentlens.operators.features import PREPARED, FeatureVector
 from rentlens.sources.store import Journal
 
 
+def shared_setting(candidates: Sequence, name: str):
+    """A setting that shapes the training rows, and so is the same for models trained together."""
+    values = {getattr(settings, name) for settings in candidates}
+    if len(values) != 1:
+        raise InvalidInput(f"Models that are trained together need one and the same {name}.")
+    return values.pop()
+
+
+def quoted(columns: Sequence[str]) -> list[str]:
+    return [f"`{name}`" for name in columns]
+
+
 class Regressor(ABC):
     """The models of one family: one for each fit of an experiment and each candidate setting."""
 
     # Whether the models read prepared features, or else the tidied listing itself.
     uses_features: ClassVar[bool] = True
 
+    target_transform: TargetTransform = LOG_RENT
+
     @classmethod
     @abstractmethod
     def fit(cls, data: Experiment, candidates: Sequence) -> Self:
@@ -30,6 +46,20 @@ class Regressor(ABC):
     def predict(self, rows: DataFrame, vector: FeatureVector = PREPARED) -> DataFrame:
         """Repeat each row per ``candidate``, with the ``predicted_rent`` of its ``fit``'s model."""
 
+    def price_members(
+        self,
+        rows: DataFrame,
+        prepare: Callable[[DataFrame], DataFrame],
+        columns: Sequence[str],
+        wanted: str,
+    ) -> DataFrame:
+        """Add the rent of each fit's one model as ``columns``; null unless ``wanted`` holds."""
+        for fit, column in enumerate(columns):
+            priced = self.predict(prepare(rows.selectExpr("*", f"{fit} AS fit")))
+            rent = f"if({wanted}, predicted_rent, NULL) AS {column}"
+            rows = priced.selectExpr(*quoted(rows.columns), rent)
+        return rows
+
     @abstractmethod
     def select(self, candidate: int, n_fits: int) -> Self:
         """One candidate's models for the first ``n_fits`` fits."""

@@ -16,13 +16,16 @@ from rentlens.operators.ranges import error_profiles
 from rentlens.sources.scratch import stage
 
 
-def predictions(data: Experiment, regressor: Regressor) -> DataFrame:
+def predictions(data: Experiment, regressor: Regressor, held_out_only: bool = False) -> DataFrame:
     """Every candidate's rents for each seed's three splits, and for each held-out fold ('cv').
 
-    Training rows are priced with their cross-fitted locality encodings, as they were trained on.
+    Training rows are priced with their cross-fitted locality encodings, as they were trained on,
+    or not at all if ``held_out_only``.
     """
+    data = data.for_target(regressor.target_transform)
     rows = data.prepared if regressor.uses_features else data.per_fit(regressor.attach(data.rows))
-    wanted = rows.where(f"holdout = {NO_HOLDOUT} OR split_name = 'cv'")
+    with_training = "false" if held_out_only else f"holdout = {NO_HOLDOUT}"
+    wanted = rows.where(f"split_name != 'train' OR {with_training}")
     return regressor.predict(wanted).selectExpr(
         "candidate",
         "seed",

@@ -1,12 +1,12 @@
-"""Least squares, ridge, lasso and elastic net on ln(1 + rent).
+"""Least squares, ridge, lasso and elastic net.
 
 All four depend on the data only through the means and covariances of features and target. One
 aggregation gives those for every fit; each penalty is then a problem the size of the feature list,
 so a search over any number of penalties reads the training rows once.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import Literal, Self
 
 import numpy as np
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from rentlens.experiment import Experiment
 from rentlens.functions.literals import constant
-from rentlens.models.base import Regressor
+from rentlens.functions.targets import LOG_RENT, TargetTransform, to_rent, to_target
+from rentlens.models.base import Regressor, shared_setting
 from rentlens.operators.features import NO_SLOT, PREPARED, SLOT_COLUMNS, FeatureVector
 from rentlens.sources.store import Journal
 
@@ -25,6 +26,9 @@ _TARGET, _ONE = -3, -2
 # A variance below this share of its scale is rounding noise.
 _NOISE = 1e-10
 
+# Up to this many features a matrix is inverted; beyond, the same system is solved by iteration.
+_INVERTED_FEATURES = 512
+
 
 @dataclass(frozen=True)
 class Linear:
@@ -37,6 +41,7 @@ class Linear:
     penalty: Literal["none", "ridge", "lasso", "elastic_net"]
     alpha: float = 1.0
     l1_ratio: float | None = None
+    target_transform: TargetTransform = LOG_RENT
 
     def strengths(self, n_rows: float) -> tuple[float, float]:
         """The absolute and the squared penalty, both relative to half the mean squared residual."""
@@ -50,50 +55,81 @@ class Linear:
 
 @dataclass(frozen=True)
 class FeatureMoments:
-    """One fit's training rows in summary, on the scale of standardised features."""
+    """One fit's training rows in summary, on the scale of standardised features.
+
+    Most features never occur together, so ``products`` holds the mean product of only those
+    ``pairs`` that do. ``scales`` is one over the deviation, or 0 for a constant feature.
+    """
 
     n_rows: float
     means: np.ndarray
     deviations: np.ndarray
-    correlations: np.ndarray
+    scales: np.ndarray
+    pairs: np.ndarray
+    products: np.ndarray
     target_mean: float
     target_covariances: np.ndarray
 
     @classmethod
-    def from_sums(cls, sums: np.ndarray) -> Self:
-        """From the sums of all pairwise products. A constant feature gets deviation 1."""
-        n_rows = max(sums[_ONE, _ONE], 1.0)
-        means = sums[_ONE] / n_rows
-        covariances = sums / n_rows - np.outer(means, means)
-        variances = covariances.diagonal()[:_TARGET]
-        varies = variances > _NOISE * means[:_TARGET] ** 2
+    def from_sums(cls, width: int, pairs: np.ndarray, sums: np.ndarray) -> Self:
+        """From the summed products of each pair of slots. A constant feature gets deviation 1."""
+        is_mixed = pairs[0] != pairs[1]
+        pairs, sums = np.hstack([pairs, pairs[::-1, is_mixed]]), np.append(sums, sums[is_mixed])
+
+        def by_slot(chosen: np.ndarray) -> np.ndarray:
+            line = np.zeros(width - _TARGET)
+            line[pairs[1, chosen]] = sums[chosen]
+            return line
+
+        n_rows = max(by_slot(pairs[0] == _ONE)[_ONE], 1.0)
+        means = by_slot(pairs[0] == _ONE) / n_rows
+        with_target = by_slot(pairs[0] == _TARGET) / n_rows - means * means[_TARGET]
+        variances = (by_slot(pairs[0] == pairs[1]) / n_rows - means**2)[:width]
+        varies = variances > _NOISE * means[:width] ** 2
         deviations = np.sqrt(np.where(varies, variances, 1.0))
-        scale = varies / deviations
+        scales, of_features = varies / deviations, pairs.min(axis=0) >= 0
         return cls(
             n_rows,
-            means[:_TARGET],
+            means[:width],
             deviations,
-            covariances[:_TARGET, :_TARGET] * np.outer(scale, scale),
+            scales,
+            pairs[:, of_features],
+            sums[of_features] / n_rows,
             means[_TARGET],
-            covariances[_TARGET, :_TARGET] * scale,
+            with_target[:width] * scales,
         )
 
+    def correlations(self, chosen: np.ndarray) -> np.ndarray:
+        """The correlation matrix of the features that ``chosen`` marks."""
+        places, is_among = chosen.cumsum() - 1, chosen[self.pairs].all(axis=0)
+        means, scales = self.means[chosen], self.scales[chosen]
+        covariances = -np.outer(means, means)
+        covariances[*places[self.pairs[:, is_among]]] += self.products[is_among]
+        return covariances * np.outer(scales, scales)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The whole correlation matrix times ``weights``, without forming it."""
+        raw, (rows, columns) = self.scales * weights, self.pairs
+        products = np.bincount(rows, self.products * raw[columns], len(raw))
+        return self.scales * (products - self.means * (self.means @ raw))
 
-def feature_moments(data: Experiment) -> list[FeatureMoments]:
+
+def feature_moments(data: Experiment, target: TargetTransform = LOG_RENT) -> list[FeatureMoments]:
     """Summarise the training rows of every fit in one scan.
 
     Rows that set the same slots are summed first, so the products are spread over the matrix once
     per combination of categories and not once per row.
     """
-    vector = FeatureVector((*PREPARED.pairs, (str(_TARGET), "log_rent"), (str(_ONE), "1D")))
+    vector = FeatureVector((*PREPARED.pairs, (str(_TARGET), "target"), (str(_ONE), "1D")))
     values = list(dict.fromkeys(value for _, value in vector.pairs))
     products = [f"sum({min(a, b)} * {max(a, b)})" for a in values for b in values]
     entries = ", ".join(
         f"struct({slot} AS slot, {values.index(value)} AS value_no)" for slot, value in vector.pairs
     )
     cells = (
-        data.prepared.where("split_name = 'train'")
-        .selectExpr("*", "log1p(rent) AS log_rent")
+        data.for_target(target)
+        .prepared.where("split_name = 'train'")
+        .selectExpr("*", f"{to_target(target, 'rent')} AS target")
         .groupBy("fit", *SLOT_COLUMNS)
         .agg(F.expr(f"array({', '.join(products)}) AS sums"))
         .selectExpr("*", f"inline(array({entries})) AS (i, a)")
@@ -102,10 +138,38 @@ def feature_moments(data: Experiment) -> list[FeatureMoments]:
         .groupBy("fit", "i", "j")
         .agg(F.expr(f"sum(sums[a * {len(values)} + b]) AS total"))
     )
-    sums = [np.zeros([len(vocabulary.names) - _TARGET] * 2) for vocabulary in data.vocabularies]
-    for fit, i, j, total in cells.collect():
-        sums[fit][i, j] = sums[fit][j, i] = total
-    return [FeatureMoments.from_sums(matrix) for matrix in sums]
+    fits, *slots, sums = (column.to_numpy() for column in cells.toArrow().columns)
+    pairs = np.array(slots)
+    return [
+        FeatureMoments.from_sums(len(vocabulary.names), pairs[:, fits == fit], sums[fits == fit])
+        for fit, vocabulary in enumerate(data.vocabularies)
+    ]
+
+
+def _conjugate_gradients(times: Callable, pull: np.ndarray) -> np.ndarray:
+    """Solve ``times(weights) = pull``. Starting from zero gives the least of several solutions."""
+    weights, left = np.zeros(len(pull)), pull
+    direction, size = left, left @ left
+    for _ in range(10 * len(pull)):
+        if size <= _NOISE**2 * (pull @ pull):
+            break
+        change = times(direction)
+        step = size / (direction @ change)
+        weights, left = weights + step * direction, left - step * change
+        direction, size = left + (left @ left) / size * direction, left @ left
+    return weights
+
+
+def _smooth_fit(
+    moments: FeatureMoments, active: np.ndarray, l2: float, pull: np.ndarray
+) -> np.ndarray:
+    """The least weights on the ``active`` features that minimise w'(C + l2)w / 2 - p'w."""
+    if active.sum() > _INVERTED_FEATURES:
+        return _conjugate_gradients(lambda w: active * (moments.times(w) + l2 * w), active * pull)
+    weights, curvature = np.zeros(len(pull)), moments.correlations(active)
+    curvature += l2 * np.eye(len(curvature))
+    weights[active] = np.linalg.pinv(curvature, _NOISE, hermitian=True) @ pull[active]
+    return weights
 
 
 def solve(moments: FeatureMoments, settings: Linear) -> np.ndarray:
@@ -114,33 +178,29 @@ def solve(moments: FeatureMoments, settings: Linear) -> np.ndarray:
     The 0/1 features of a field can add up to one, so there often are several best fits.
     """
     l1, l2 = settings.strengths(moments.n_rows)
-    curvature = moments.correlations + l2 * np.eye(len(moments.means))
     pull = moments.target_covariances
     if l1 == 0:
-        return np.linalg.pinv(curvature, _NOISE, hermitian=True) @ pull
+        return _smooth_fit(moments, np.ones(len(pull), bool), l2, pull)
 
     # A trace of ridge makes the answer unique while the non-zero weights are sought.
-    weights = _active_set(curvature + _NOISE * np.eye(len(pull)), pull, l1)
-    active = weights != 0
-    signs = np.sign(weights[active])
-    inverse = np.linalg.pinv(curvature[np.ix_(active, active)], _NOISE, hermitian=True)
-    exact = inverse @ (pull[active] - l1 * signs)
-    if np.array_equal(np.sign(exact), signs):
-        weights[active] = exact
-    return weights
+    weights = _active_set(moments, l1, l2 + _NOISE)
+    signs = np.sign(weights)
+    exact = _smooth_fit(moments, signs != 0, l2, pull - l1 * signs)
+    return exact if np.array_equal(np.sign(exact), signs) else weights
 
 
-def _active_set(curvature: np.ndarray, pull: np.ndarray, l1: float) -> np.ndarray:
-    """Minimise w'Cw / 2 - p'w + l1 |w| by feature-sign search (Lee et al., NIPS 2006).
+def _active_set(moments: FeatureMoments, l1: float, l2: float) -> np.ndarray:
+    """Minimise w'(C + l2)w / 2 - p'w + l1 |w| by feature-sign search (Lee et al., NIPS 2006).
 
     It ends after finitely many steps. Coordinate descent would crawl here, as a city's 0/1 feature
     and its size feature are nearly collinear.
     """
+    pull = moments.target_covariances
     weights = np.zeros(len(pull))
     visited = set()
     while (signs := np.sign(weights)).tobytes() not in visited:
         visited.add(signs.tobytes())
-        slopes = np.where(signs == 0, pull - curvature @ weights, 0)
+        slopes = np.where(signs == 0, pull - moments.times(weights), 0)
         entering = np.abs(slopes).argmax()
         if abs(slopes[entering]) <= l1:
             break
@@ -148,9 +208,8 @@ def _active_set(curvature: np.ndarray, pull: np.ndarray, l1: float) -> np.ndarra
         while True:
             active = signs != 0
             goal = np.zeros(len(pull))
-            goal[active] = np.linalg.solve(
-                curvature[np.ix_(active, active)], (pull - l1 * signs)[active]
-            )
+            curvature = moments.correlations(active) + l2 * np.eye(active.sum())
+            goal[active] = np.linalg.solve(curvature, (pull - l1 * signs)[active])
             crossing = np.flatnonzero(goal * signs < 0)
             if not len(crossing):
                 break
@@ -168,6 +227,7 @@ class LinearRegressor(Regressor):
     same weights as ``coefficients`` per standard deviation."""
 
     models: list[list[dict]]
+    target_transform: TargetTransform
 
     @classmethod
     def fit(cls, data: Experiment, candidates: Sequence[Linear]) -> Self:
@@ -180,24 +240,25 @@ class LinearRegressor(Regressor):
                 "coefficients": coefficients.tolist(),
             }
 
-        return cls([[model(moments, c) for c in candidates] for moments in feature_moments(data)])
+        target = shared_setting(candidates, "target_transform")
+        per_fit = feature_moments(data, target)
+        return cls([[model(moments, c) for c in candidates] for moments in per_fit], target)
 
     def predict(self, rows: DataFrame, vector: FeatureVector = PREPARED) -> DataFrame:
         models = constant(
             self.models, "array<array<struct<intercept: double, weights: array<double>>>>"
         )
         per_candidate = F.posexplode(models[F.expr("fit")]).alias("candidate", "_model")
-        return rows.select("*", per_candidate).selectExpr(
-            "* EXCEPT (_model)",
-            f"expm1(_model.intercept + {vector.dot('_model.weights')}) AS predicted_rent",
-        )
+        rent = to_rent(self.target_transform, f"_model.intercept + {vector.dot('_model.weights')}")
+        repeated = rows.select("*", per_candidate)
+        return repeated.selectExpr("* EXCEPT (_model)", f"{rent} AS predicted_rent")
 
     def select(self, candidate: int, n_fits: int) -> Self:
-        return type(self)([[models[candidate]] for models in self.models[:n_fits]])
+        return replace(self, models=[[models[candidate]] for models in self.models[:n_fits]])
 
     def save(self, journal: Journal) -> dict:
-        return {"models": self.models}
+        return dict(vars(self))
 
     @classmethod
     def load(cls, journal: Journal, state: dict) -> Self:
-        return cls(state["models"])
+        return cls(**state)

@@ -1,17 +1,19 @@
 """The thirteen models of a study, in report order, with their settled parameters."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.errors import InvalidInput
 from rentlens.experiment import Experiment
 from rentlens.functions.literals import literal_table
+from rentlens.functions.targets import TargetTransform
 from rentlens.models.base import Regressor
 from rentlens.models.baselines import Constant, ConstantRegressor, Rule, RuleRegressor
 from rentlens.models.linear import Linear, LinearRegressor
-from rentlens.models.trees.boosting import BoostedRegressor, Boosting
+from rentlens.models.trees.boosting import BoostedRegressor
+from rentlens.models.trees.boosting_training import Boosting
 from rentlens.models.trees.forest import Forest, ForestRegressor
 from rentlens.settings import RULE_KEY
 
@@ -39,6 +41,12 @@ class ModelSpec:
     def family(self) -> str:
         return next(name for name, (kind, _) in FAMILIES.items() if type(self.settings) is kind)
 
+    def fitted_to(self, target_transform: TargetTransform) -> "ModelSpec":
+        """The same model with another target. Baselines work in rupees and stay as they are."""
+        if not hasattr(self.settings, "target_transform"):
+            return self
+        return replace(self, settings=replace(self.settings, target_transform=target_transform))
+
 
 _SPECS = (
     ModelSpec("baseline_mean", "Mean rent", Constant("mean")),
@@ -122,9 +130,10 @@ def model_spec(key: str) -> ModelSpec:
 
 def by_family(specs: Iterable[ModelSpec]) -> list[list[ModelSpec]]:
     """Group the models that can be trained in shared passes, keeping their order."""
-    groups: dict[str, list[ModelSpec]] = {}
+    groups: dict[tuple, list[ModelSpec]] = {}
     for spec in specs:
-        groups.setdefault(spec.family, []).append(spec)
+        shaping = [getattr(spec.settings, name, None) for name in ("target_transform", "cuts")]
+        groups.setdefault((spec.family, *shaping), []).append(spec)
     return list(groups.values())
 
 

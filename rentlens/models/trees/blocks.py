@@ -1,25 +1,31 @@
-"""Binned training rows, held by the executors as arrays for the many passes that trees need.
+"""Binned training rows as arrays, for the many passes that trees need.
 
 The passes run on an RDD of blocks: each is a few milliseconds of array work per block, and planning
-a query for every one would cost more than the work.
+a query for every one would cost more than the work. A fit that is small enough needs no passes: it
+is handed to tasks whole.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rentlens.experiment import Experiment
-from rentlens.models.trees.tallies import Bundles, quantised
-from rentlens.operators.bins import Bins, binned_by_fit
+from rentlens.functions.targets import to_target
+from rentlens.models.base import shared_setting
+from rentlens.models.trees.splits import TreeSettings
+from rentlens.models.trees.tallies import MAX_PACKED_ROWS, Bundles, quantised
+from rentlens.operators.bins import CELL, binned_by_fit
 from rentlens.operators.features import PREPARED
+from rentlens.operators.skew import max_group_rows
 from rentlens.session import concurrently, ship_package
 
 BLOCK_ROWS = 1 << 15
@@ -42,11 +48,32 @@ _PACKED = pa.schema(
 # Arrays that add up across blocks, under any keys.
 Sums = dict[object, list[np.ndarray]]
 
+_WIDEST_RANGE = 32
+
+
+class Target(NamedTuple):
+    """A fit's training rows: their number, their mean target, and their least and most rent.
+
+    Trees count residuals in ``unit``, a power of two that brings the targets' range within
+    ``_WIDEST_RANGE`` so that tallies cannot overflow. For log rents it is 1.
+    """
+
+    n_rows: int = 0
+    mean: float = 0.0
+    unit: float = 1.0
+    least: int = 0
+    most: int = 0
+
+    @classmethod
+    def of(cls, n_rows: int, mean: float, spread: float, least: int, most: int) -> Self:
+        unit = 2.0 ** math.ceil(math.log2(max(spread / _WIDEST_RANGE, 1)))
+        return cls(n_rows, float(quantised(mean / unit)) * unit, unit, least, most)
+
 
 class Block(NamedTuple):
     """Some training rows of one fit.
 
-    ``residuals`` is ln(1 + rent) less what the model predicts so far, at first the fit's mean. A
+    ``residuals`` is the target less what the model predicts so far, at first the fit's mean. A
     ticket is a digest of seed and listing, from which every tree draws its sample.
     """
 
@@ -68,7 +95,7 @@ class Block(NamedTuple):
 
 
 def unpack_cells(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint16).reshape(-1, len(PREPARED.pairs))
+    return np.frombuffer(packed, CELL).reshape(-1, len(PREPARED.pairs))
 
 
 def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -86,41 +113,66 @@ class TrainingBlocks:
     A lost block is rebuilt from the last checkpoint, or from the experiment's stored rows.
     """
 
-    def __init__(self, data: Experiment):
+    def __init__(self, data: Experiment, candidates: Sequence[TreeSettings]):
         ship_package(data.spark)
+        self.context, self.seeds = data.spark.sparkContext, [fit.seed for fit in data.fits]
+        self.target_transform = shared_setting(candidates, "target_transform")
+        data = data.for_target(self.target_transform)
         training = data.prepared.where("split_name = 'train'")
+        training = training.withColumn("target", F.expr(to_target(self.target_transform, "rent")))
         summaries = training.groupBy("fit").agg(
-            F.expr("struct(count(*), avg(log1p(rent)), min(rent), max(rent))")
+            F.expr("struct(count(*), avg(target), max(target) - min(target), min(rent), max(rent))")
         )
         self.bins, found = concurrently(
-            data.spark, lambda: data.bins, lambda: dict(summaries.collect())
+            data.spark,
+            lambda: data.bins(shared_setting(candidates, "cuts")),
+            lambda: {fit: Target.of(*summary) for fit, summary in summaries.collect()},
         )
-        per_fit = [found.get(fit, (0, 0.0, 0, 0)) for fit in range(len(data.fits))]
-        self.n_rows = [count for count, *_ in per_fit]
-        self.means = [float(quantised(mean)) for _, mean, *_ in per_fit]
-        self.rent_ranges = [ends for _, _, *ends in per_fit]
+        self.shared_bins = self.context.broadcast(self.bins)
+        self.targets = [found.get(fit, Target()) for fit in range(len(data.fits))]
+        self.task_rows = min(max_group_rows(data.spark), MAX_PACKED_ROWS)
+        self.fit_one_task = all(target.n_rows <= self.task_rows for target in self.targets)
 
         # Each partition takes an equal stretch of the fits laid end to end, so it sends
         # histograms for one or two fits and not for all.
-        total = sum(self.n_rows)
-        busy = min(data.spark.sparkContext.defaultParallelism, total // MIN_PARTITION_ROWS)
+        total = sum(target.n_rows for target in self.targets)
+        busy = min(self.context.defaultParallelism, total // MIN_PARTITION_ROWS)
         self.partitions = max(busy, math.ceil(total / MAX_PARTITION_ROWS), 2)
         stretch = f"fit * {self.partitions}L + pmod(hash(listing_id), {self.partitions})"
-        partition = F.expr(f"int(({stretch}) div {len(per_fit)})")
+        partition = F.expr(f"int(({stretch}) div {len(data.fits)})")
         self.packed = (
             training.repartitionById(self.partitions, partition)
             .selectExpr(
                 "fit",
                 f"{PREPARED.slots} AS slots",
                 f"{PREPARED.values} AS amounts",
-                "log1p(rent) AS log_rent",
+                "target",
                 "xxhash64(seed, listing_id) AS ticket",
             )
-            .mapInArrow(partial(_pack, self.bins, self.means), from_arrow_schema(_PACKED))
+            .mapInArrow(partial(_pack, self.shared_bins, self.targets), from_arrow_schema(_PACKED))
         )
         self._cached: list[RDD] = []
         self._updates = 0
 
+    def in_tasks(
+        self, jobs: int, work: Callable[[int, Block], Iterable[tuple]], schema: pa.Schema
+    ) -> DataFrame:
+        """The rows that ``work`` gives for each job and fit, in one task each with the whole fit as
+        one block. Only for fits that ``fit_one_task``."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if parts := list(records(batches)):
+                whole = (b"".join(part[name] for part in parts) for name in _PACKED.names[1:])
+                for row in work(parts[0]["job"], Block.unpack(parts[0]["fit"], *whole)):
+                    yield batch_of([row], schema)
+
+        n_fits = len(self.targets)
+        return (
+            self.packed.selectExpr("*", f"explode(sequence(0, {jobs - 1})) AS job")
+            .repartitionById(jobs * n_fits, F.expr(f"job * {n_fits} + fit"))
+            .mapInArrow(run, from_arrow_schema(schema))
+        )
+
     def __enter__(self) -> Self:
         self._keep(self.packed.rdd.map(lambda row: Block.unpack(*row)))
         return self
@@ -155,7 +207,7 @@ def _add(sums: Sums, more: Sums) -> Sums:
 
 
 def _pack(
-    bins: list[Bins], means: list[float], batches: Iterator[pa.RecordBatch]
+    bins: Broadcast, targets: list[Target], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     waiting = defaultdict(list)
 
@@ -164,9 +216,9 @@ def _pack(
         return pa.record_batch([[fit], *columns], schema=_PACKED)
 
     for batch in batches:
-        *sparse, log_rents, tickets = batch.columns
-        for fit, rows, cells in binned_by_fit(*sparse, bins):
-            residuals = quantised(log_rents.to_numpy()[rows] - means[fit])
+        *sparse, values, tickets = batch.columns
+        for fit, rows, cells in binned_by_fit(*sparse, bins.value):
+            residuals = quantised((values.to_numpy()[rows] - targets[fit].mean) / targets[fit].unit)
             waiting[fit].append((cells, residuals, tickets.to_numpy()[rows].astype(np.uint32)))
             if sum(len(part[0]) for part in waiting[fit]) >= BLOCK_ROWS:
                 yield block(fit)

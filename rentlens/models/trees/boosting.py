@@ -1,224 +1,33 @@
-"""Gradient-boosted trees on ln(1 + rent), with Huber loss, leaf limits and leaf penalties.
+"""Gradient-boosted trees with Huber loss, leaf limits and leaf penalties.
 
 MLlib's booster has none of those three, and it runs a Spark job for each level of each tree of
-each fit. Here one pass over the data serves every fit and candidate, and trees overlap as on an
-assembly line: in each pass a few trees start, all that have started grow by a level, and those that
-are complete get their leaf values. Every step uses the residuals of all trees finished so far.
+each fit and candidate.
 """
 
-import math
-from collections import deque
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import partial
-from typing import NamedTuple, Self
+import base64
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.experiment import Experiment
-from rentlens.models.base import Regressor
-from rentlens.models.trees.blocks import MAX_TALLIES_PER_PASS, Block, Sums, TrainingBlocks
-from rentlens.models.trees.growth import Outline, GrowingTree, Shape, advance, leaf_numbers, tally
-from rentlens.models.trees.splits import TreeSettings, tree_keys
-from rentlens.models.trees.tallies import added_up, packed, quantised, unpacked
-from rentlens.operators.bins import Bins, binned_by_fit
+from rentlens.functions.targets import TargetTransform, to_rent
+from rentlens.models.base import Regressor, quoted
+from rentlens.models.trees.blocks import TrainingBlocks
+from rentlens.models.trees.boosting_training import Boosting, boost
+from rentlens.models.trees.ensemble import Ensemble, tree_sum
+from rentlens.operators.bins import Bins, Lines, binned_by_fit
 from rentlens.operators.features import PREPARED, FeatureVector
 from rentlens.session import ship_package
 from rentlens.sources.store import Journal
 
-# The cached residuals are brought up to date after this many passes. In between, tasks subtract
-# the newest trees as they go.
-_PASSES_PER_UPDATE = 6
 
-# Trees that grow together choose similar splits, so an ensemble's trees are spread over about this
-# many passes or more. Fewer passes cost a short ensemble several percent in accuracy.
-_LEAST_PASSES = 70
-
-# Leaf values are multiples of this, so that their sum is the same in any order.
-_LEAF_QUANTUM = 2.0**-32
-
-# Absolute residuals are counted in this many steps up to this size to find the Huber threshold.
-_SPREAD_STEPS, _SPREAD_LIMIT = 4096, 4.0
-
-
-@dataclass(frozen=True, kw_only=True)
-class Boosting(TreeSettings):
-    """With a ``huber_quantile``, residuals beyond that quantile pull no harder than those at it.
-
-    The learning rates of the trees that finish in one pass add up to ``step_per_pass`` at most,
-    which keeps them from overshooting together. At 0, each tree waits for the one before it.
-    """
-
-    learning_rate: float
-    huber_quantile: float | None = None
-    step_per_pass: float = 0.5
-
-    @property
-    def trees_per_pass(self) -> int:
-        within_step = math.floor(self.step_per_pass / self.learning_rate)
-        return max(min(within_step, round(self.trees / _LEAST_PASSES)), 1)
-
-
-class Tree(NamedTuple):
-    """A finished tree, with each leaf's value and the number of training rows that it saw."""
-
-    shape: Shape
-    values: list[float]
-    counts: list[float]
-
-
-@dataclass
-class Ensemble:
-    """A boosted model. ``gains`` is the fall in squared error from splits on each feature."""
-
-    mean: float
-    gains: list[float]
-    trees: list[Tree] = field(default_factory=list)
-
-
-def tree_sum(lines: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
-    total = np.zeros(lines.shape[1])
-    for shape, values, _ in trees:
-        total += np.take(values, leaf_numbers(lines, shape))
-    return total
-
-
-def rows_as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], np.int32)
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def merged_upwards(shape: Shape, per_leaf: Sequence) -> Iterator[tuple[int, object, object]]:
-    """From the last split to the first: its number, and ``per_leaf`` summed on either side."""
-    below = list(per_leaf)
-    for number in reversed(range(len(shape))):
-        leaf = shape[number][0]
-        yield number, below[leaf], below[number + 1]
-        below[leaf] = below[leaf] + below[number + 1]
-
-
-class _Orders(NamedTuple):
-    """What one model needs from a pass."""
-
-    settings: Boosting
-    newest: list[Tree]
-    threshold: float
-    growing: list[Outline]
-    complete: list[Outline]
-
-
-class _Booster:
-    """One fit and candidate in training: its unstarted, growing, complete and finished trees."""
-
-    def __init__(self, settings: Boosting, bins: Bins, seed: int, mean: float, n_rows: int):
-        self.settings, self.bins = settings, bins
-        self.model = Ensemble(mean, [0.0] * bins.width)
-        self.unstarted = deque(tree_keys(seed, settings.trees if n_rows else 0))
-        self.growing: list[GrowingTree] = []
-        self.complete: list[GrowingTree] = []
-        self.newest: list[Tree] = []
-        self.threshold = None if settings.huber_quantile else math.inf
-
-    @property
-    def is_done(self) -> bool:
-        return not (self.unstarted or self.growing or self.complete)
-
-    def take_newest(self) -> list[Tree]:
-        """Hand over the trees that the cached residuals still lack, if those are needed further."""
-        newest, self.newest = self.newest, []
-        return [] if self.is_done else newest
-
-    def orders(self) -> _Orders:
-        pace = self.settings.trees_per_pass
-        must_wait = not self.settings.step_per_pass and (self.growing or self.complete)
-        if self.threshold is not None and not must_wait:
-            starting = min(pace, len(self.unstarted))
-            self.growing += [GrowingTree(self.unstarted.popleft()) for _ in range(starting)]
-        return _Orders(
-            self.settings,
-            self.newest,
-            self.threshold or math.inf,
-            [tree.outline for tree in self.growing],
-            [tree.outline for tree in self.complete[:pace]],
-        )
-
-    def absorb(self, counts: np.ndarray, sums: np.ndarray, spread: np.ndarray, *leaves) -> None:
-        for totals in leaves:
-            self._finish(self.complete.pop(0).shape, *totals)
-        if self.growing:
-            least = self.settings.least_to_split
-            advance(self.growing, counts, sums, self.bins, self.settings, least)
-            self.complete += [tree for tree in self.growing if not tree.open_leaves]
-            self.growing = [tree for tree in self.growing if tree.open_leaves]
-        if self.settings.huber_quantile:
-            step = spread.cumsum().searchsorted(self.settings.huber_quantile * spread.sum())
-            self.threshold = float(step + 1) * _SPREAD_LIMIT / _SPREAD_STEPS
-
-    def _finish(self, shape: Shape, counts: np.ndarray, pulls: np.ndarray, weights: np.ndarray):
-        """Give each leaf its weighted mean residual: one reweighting step on the Huber loss."""
-        divisors = np.where(weights > 0, weights + self.settings.l2, 1)
-        values = self.settings.learning_rate * self.settings.shrunk(pulls) / divisors
-        tree = Tree(shape, quantised(values, _LEAF_QUANTUM).tolist(), counts.tolist())
-        self.model.trees.append(tree)
-        self.newest.append(tree)
-        sides = zip(merged_upwards(shape, tree.counts), merged_upwards(shape, pulls.tolist()))
-        for (number, n_left, n_right), (_, left, right) in sides:
-            apart = left / n_left - right / n_right
-            self.model.gains[shape[number][1]] += apart**2 * n_left * n_right / (n_left + n_right)
-
-
-def _next_orders(per_fit: list[list[_Booster]]) -> dict[tuple[int, int], _Orders]:
-    """The orders of as many unfinished candidates as one pass has room for, each for all fits."""
-    orders, room = {}, MAX_TALLIES_PER_PASS
-    for candidate, boosters in enumerate(zip(*per_fit)):
-        for fit, booster in enumerate(boosters):
-            if room > 0 and not booster.is_done:
-                orders[fit, candidate] = booster.orders()
-                open_leaves = sum(len(tree.open_leaves) for tree in booster.growing)
-                room -= open_leaves * len(booster.bins.features)
-    return orders
-
-
-def _residuals(block: Block, candidate: int) -> np.ndarray:
-    """Candidates share one line of residuals until the first update gives each its own."""
-    return block.residuals if block.residuals.ndim == 1 else block.residuals[candidate]
-
-
-def _measure(bins: list[Bins], orders: dict[tuple[int, int], _Orders], block: Block) -> Sums:
-    lines = bins[block.fit].by_feature(block.cells)
-    found = {}
-    for (fit, candidate), (settings, newest, threshold, growing, complete) in orders.items():
-        if fit != block.fit:
-            continue
-        residuals = _residuals(block, candidate) - tree_sum(lines, newest)
-        pulls = packed(residuals.clip(-threshold, threshold))
-        weights, spread = None, np.zeros(0)
-        if settings.huber_quantile:
-            distances = np.abs(residuals)
-            weights = quantised(1 / np.maximum(distances / threshold, 1))
-            steps = (distances * (_SPREAD_STEPS / _SPREAD_LIMIT)).astype(np.intp)
-            spread = np.bincount(steps.clip(max=_SPREAD_STEPS - 1), None, _SPREAD_STEPS)
-        found[fit, candidate] = [*tally(block, lines, pulls, growing, bins[fit], settings), spread]
-        for key, shape, _ in complete:
-            leaves, n_leaves = leaf_numbers(lines, shape).astype(np.intp), len(shape) + 1
-            copies = settings.copies(block.tickets, key)
-            counts, sums = unpacked(added_up(leaves, pulls * copies, n_leaves))
-            totals = counts if weights is None else np.bincount(leaves, weights * copies, n_leaves)
-            found[fit, candidate].append(np.array([counts, sums, totals]))
-    return found
-
-
-def _subtract(bins: list[Bins], newest: Broadcast, block: Block) -> Block:
-    lines = bins[block.fit].by_feature(block.cells)
-    residuals = [
-        _residuals(block, candidate) - tree_sum(lines, trees)
-        for candidate, trees in enumerate(newest.value[block.fit])
-    ]
-    return block._replace(residuals=np.array(residuals))
+def _request(vector: FeatureVector) -> str:
+    return f"struct(fit, {vector.slots} AS slots, {vector.values} AS amounts)"
 
 
 @dataclass(frozen=True)
@@ -227,67 +36,93 @@ class BoostedRegressor(Regressor):
 
     bins: list[Bins]
     models: list[list[Ensemble]]
+    target_transform: TargetTransform
 
     @classmethod
     def fit(cls, data: Experiment, candidates: Sequence[Boosting]) -> Self:
-        with TrainingBlocks(data) as blocks:
-            fits = zip(data.fits, blocks.bins, blocks.means, blocks.n_rows)
-            per_fit = [
-                [_Booster(settings, bins, fit.seed, mean, n_rows) for settings in candidates]
-                for fit, bins, mean, n_rows in fits
-            ]
-            passes = 0
-            while orders := _next_orders(per_fit):
-                totals = blocks.total(partial(_measure, blocks.bins, orders))
-                for (fit, candidate), sums in totals.items():
-                    per_fit[fit][candidate].absorb(*sums)
-                passes += 1
-                if passes % _PASSES_PER_UPDATE == 0:
-                    newest = [[booster.take_newest() for booster in row] for row in per_fit]
-                    shared = data.spark.sparkContext.broadcast(newest)
-                    blocks.update(partial(_subtract, blocks.bins, shared))
-        return cls(blocks.bins, [[line.model for line in lines] for lines in per_fit])
-
-    def predict(self, rows: DataFrame, vector: FeatureVector = PREPARED) -> DataFrame:
-        ship_package(rows.sparkSession)
-        shared = rows.sparkSession.sparkContext.broadcast(self)
+        """Candidates that differ only in their number of trees are cut from one run."""
+        by_length = sorted(candidates, key=lambda settings: settings.trees)
+        longest = {replace(settings, trees=0): settings for settings in by_length}
+        runs = [list(longest).index(replace(settings, trees=0)) for settings in candidates]
+        blocks = TrainingBlocks(data, candidates)
+        models = [
+            [trained[run].first(settings.trees) for run, settings in zip(runs, candidates)]
+            for trained in boost(blocks, list(longest.values()))
+        ]
+        return cls(blocks.bins, models, blocks.target_transform)
+
+    def _outputs(self, spark: SparkSession, requests: str) -> Column:
+        """For an array of requests, each a fit and its features, every candidate's output for
+        each. A null array costs nothing."""
+        ship_package(spark)
+        shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("array<double>")
-        def log_rents(fits: pa.Array, slots: pa.Array, values: pa.Array) -> pa.Array:
-            return shared.value._log_rents(fits, slots, values)
+        def outputs(lists: pa.Array) -> pa.Array:
+            bins, models, asked = shared.value.bins, shared.value.models, lists.flatten()
+            found = np.empty((len(asked), len(models[0])))
+            for fit, rows, cells in binned_by_fit(*asked.flatten(), bins):
+                lines = Lines(bins[fit], cells)
+                for candidate, model in enumerate(models[fit]):
+                    found[rows, candidate] = model.mean + tree_sum(lines, model.trees)
+            ends = lists.value_lengths().fill_null(0).to_numpy().cumsum() * found.shape[1]
+            return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), found.ravel())
+
+        # Unmarked, the call would be copied into every expression that reads its result.
+        return outputs.asNondeterministic()(F.expr(requests))
 
-        outputs = log_rents("fit", F.expr(vector.slots), F.expr(vector.values))
+    def predict(self, rows: DataFrame, vector: FeatureVector = PREPARED) -> DataFrame:
+        outputs = self._outputs(rows.sparkSession, f"array({_request(vector)})")
+        rent = to_rent(self.target_transform, "_out")
         # A batch walks through all trees once for each fit in it, so fits are kept together.
         return (
             rows.sortWithinPartitions("fit")
-            .select("*", F.posexplode_outer(outputs).alias("candidate", "_out"))
-            .selectExpr("* EXCEPT (_out)", "expm1(_out) AS predicted_rent")
+            .withColumn("_outputs", outputs)
+            .selectExpr("*", "posexplode_outer(_outputs) AS (candidate, _out)")
+            .selectExpr("* EXCEPT (_outputs, _out)", f"{rent} AS predicted_rent")
         )
 
-    def _log_rents(self, fits: pa.Array, slots: pa.Array, values: pa.Array) -> pa.Array:
-        outputs = np.empty((len(fits), len(self.models[0])))
-        for fit, rows, cells in binned_by_fit(fits, slots, values, self.bins):
-            lines = self.bins[fit].by_feature(cells)
-            for candidate, model in enumerate(self.models[fit]):
-                outputs[rows, candidate] = model.mean + tree_sum(lines, model.trees)
-        return rows_as_lists(outputs)
+    def price_members(
+        self,
+        rows: DataFrame,
+        prepare: Callable[[DataFrame], DataFrame],
+        columns: Sequence[str],
+        wanted: str,
+    ) -> DataFrame:
+        """All members are scored in one call, and only on the wanted rows."""
+        own, requests = quoted(rows.columns), [f"_request_{fit}" for fit in range(len(columns))]
+        for fit, request in enumerate(requests):
+            prepared = prepare(rows.selectExpr("*", f"{fit} AS fit"))
+            rows = prepared.selectExpr(*quoted(rows.columns), f"{_request(PREPARED)} AS {request}")
+        asked = f"if({wanted}, array({', '.join(requests)}), NULL)"
+        rents = [
+            f"{to_rent(self.target_transform, f'get(_outputs, {fit})')} AS {column}"
+            for fit, column in enumerate(columns)
+        ]
+        scored = rows.withColumn("_outputs", self._outputs(rows.sparkSession, asked))
+        return scored.selectExpr(*own, *rents)
 
     def gains(self, fit: int, candidate: int) -> list[float]:
-        return self.models[fit][candidate].gains
+        return self.models[fit][candidate].gains(self.bins[fit].width)
 
     def select(self, candidate: int, n_fits: int) -> Self:
-        return type(self)(self.bins[:n_fits], [[row[candidate]] for row in self.models[:n_fits]])
+        members = [[row[candidate]] for row in self.models[:n_fits]]
+        return replace(self, bins=self.bins[:n_fits], models=members)
 
     def save(self, journal: Journal) -> dict:
         return {
-            "bins": [[bins.width, bins.starts] for bins in self.bins],
-            "models": [[vars(model) for model in row] for row in self.models],
+            "bins": [astuple(bins) for bins in self.bins],
+            "models": [
+                [(mean, base64.b64encode(leaves).decode()) for mean, leaves in row]
+                for row in self.models
+            ],
+            "target_transform": self.target_transform,
         }
 
     @classmethod
     def load(cls, journal: Journal, state: dict) -> Self:
-        def ensemble(saved: dict) -> Ensemble:
-            return Ensemble(saved["mean"], saved["gains"], [Tree(*tree) for tree in saved["trees"]])
-
-        models = [[ensemble(saved) for saved in row] for row in state["models"]]
-        return cls([Bins(*bins) for bins in state["bins"]], models)
+        models = [
+            [Ensemble(mean, base64.b64decode(leaves)) for mean, leaves in row]
+            for row in state["models"]
+        ]
+        return cls([Bins(*bins) for bins in state["bins"]], models, state["target_transform"])

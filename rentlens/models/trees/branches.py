@@ -1,58 +1,68 @@
-"""One branch of a deep tree: the part below a leaf of the trunk, whose rows fit a task.
+"""One branch of a deep tree: the part below a node whose rows fit a task.
 
 A branch is stored level by level. ``cuts`` has each node's cell, or 0 for a leaf, and ``means``
 has the value of each leaf. A level lists all left children first and then all right children.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
 from rentlens.models.trees.splits import Nodes, Tallies, TreeSettings, best_splits
 from rentlens.models.trees.tallies import added_up, packed_counts, unpacked
-from rentlens.operators.bins import Bins
+from rentlens.operators.bins import CELL, Bins
+
+BRANCH_KEYS = ["fit", "candidate", "tree", "path"]
+ROOT = 1
+
+
+class Level(NamedTuple):
+    """For each node at one depth: its cut or 0, its mean, and the gain of its cut."""
 
-BRANCH_KEYS = ["fit", "candidate", "tree", "leaf"]
+    cuts: np.ndarray
+    means: np.ndarray
+    gains: np.ndarray
 
 
 def branch_schema(**columns: pa.DataType) -> pa.Schema:
     """The schema of a table whose rows each belong to one branch."""
-    return pa.schema({**dict.fromkeys(BRANCH_KEYS, pa.int32()), **columns})
+    return pa.schema({**dict.fromkeys(BRANCH_KEYS, pa.int32()), "path": pa.int64(), **columns})
 
 
 def _descend(
-    cuts: np.ndarray, nodes: np.ndarray, rows: np.ndarray, lines: np.ndarray, bins: Bins
+    cuts: np.ndarray, nodes: np.ndarray, rows: np.ndarray, cells: np.ndarray, bins: Bins
 ) -> tuple[np.ndarray, np.ndarray]:
     """Move ``rows`` from ``nodes`` to the next level; returns the rows that go on, and where to."""
     is_split = cuts > 0
     going_on = is_split.take(nodes).nonzero()[0]
     rows, nodes = rows.take(going_on), nodes.take(going_on)
-    line_starts = bins.features.take(cuts) * lines.shape[1]
-    goes_right = lines.take(line_starts.take(nodes) + rows) >= cuts.take(nodes)
+    goes_right = bins.reach(cells, rows, cuts.take(nodes))
     left_child = is_split.cumsum() - 1
     return rows, left_child.take(nodes) + goes_right * (left_child[-1] + 1)
 
 
-def grow_branch(
+def grow_levels(
     cells: np.ndarray,
     tallies: np.ndarray,
     tree_key: int,
     path: int,
     bins: Bins,
     settings: TreeSettings,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Grow from the node at ``path`` downwards. Returns cuts, means and the gain per feature.
+) -> list[Level]:
+    """Grow from the node at ``path`` downwards.
 
     Deep nodes occupy few cells, so only occupied pairs of node and cell, called spots, are tallied.
     Each spot of a level gives a left and a right spot of the next, which keeps them in order.
     """
-    lines = bins.by_feature(cells)
     rows, nodes = np.arange(len(cells)), np.zeros(len(cells), np.intp)
     paths = np.array([path], np.uint64)
     spot_cells = np.arange(len(bins.features))
     spot_nodes = np.zeros_like(spot_cells)
     # An entry is one cell of one row.
     entry_rows, entry_spots = cells.nonzero()[0], cells[cells > 0].astype(np.intp)
-    all_cuts, means, gains = [], [], np.zeros(bins.width)
+    levels = []
 
     while len(paths):
         counts, sums = unpacked(added_up(nodes, tallies.take(rows), len(paths)))
@@ -62,18 +72,16 @@ def grow_branch(
         useful = ((sizes > 0) & (sizes < counts.take(spot_nodes))).nonzero()[0]
         spot_nodes, spot_cells = spot_nodes.take(useful), spot_cells.take(useful)
 
-        cuts = np.zeros(len(paths), np.uint16)
+        cuts, gains = np.zeros(len(paths), CELL), np.zeros(len(paths))
         if int(paths[0]).bit_length() <= settings.max_depth:
             spots = Tallies(spot_nodes, spot_cells, *unpacked(totals.take(useful)))
             level = Nodes(np.full(len(paths), tree_key, np.uint64), paths, counts, sums)
             best = best_splits(spots, level, bins, settings)
-            cuts[best.nodes] = best.cells
-            gains += np.bincount(bins.features[best.cells], best.gains, bins.width)
+            cuts[best.nodes], gains[best.nodes] = best.cells, best.gains
         is_split = cuts > 0
-        all_cuts.append(cuts)
-        means.append((sums / counts)[~is_split])
+        levels.append(Level(cuts, sums / counts, gains))
 
-        rows, nodes = _descend(cuts, nodes, rows, lines, bins)
+        rows, nodes = _descend(cuts, nodes, rows, cells, bins)
         lefts = 2 * paths[is_split]
         paths = np.concatenate([lefts, lefts + 1])
 
@@ -90,18 +98,27 @@ def grow_branch(
         entry_rows = entry_rows.take(kept)
         entry_spots = entry_spots.take(kept) + shift.take(entry_rows)
 
-    return np.concatenate(all_cuts), np.concatenate(means).astype(np.float32), gains
+    return levels
+
+
+def stored(levels: Sequence[Level], bins: Bins) -> tuple[bytes, bytes, dict[int, float]]:
+    """The cuts, leaf means and gains by feature of a branch whose last level is all leaves."""
+    cuts, means, gains = map(np.concatenate, zip(*levels))
+    cuts[-len(levels[-1].cuts) :] = 0
+    is_split = cuts > 0
+    by_feature = np.bincount(bins.features[cuts[is_split]], gains[is_split]).tolist()
+    used = {feature: gain for feature, gain in enumerate(by_feature) if gain}
+    return cuts.tobytes(), means[~is_split].astype(np.float32).tobytes(), used
 
 
 def branch_values(cuts: np.ndarray, means: np.ndarray, cells: np.ndarray, bins: Bins) -> np.ndarray:
     """The value of the leaf that each row reaches."""
-    lines = bins.by_feature(cells)
     rows, nodes = np.arange(len(cells)), np.zeros(len(cells), np.intp)
     reached = np.zeros(len(cells), np.intp)
     start, width = 0, 1
     while len(rows):
         reached[rows] = start + nodes
         level = cuts[start : start + width]
-        rows, nodes = _descend(level, nodes, rows, lines, bins)
+        rows, nodes = _descend(level, nodes, rows, cells, bins)
         start, width = start + width, 2 * np.count_nonzero(level)
     return means[(cuts == 0).cumsum()[reached] - 1].astype(float)

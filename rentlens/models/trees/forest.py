@@ -1,15 +1,15 @@
-"""Deep regression trees and random forests on ln(1 + rent).
+"""Deep regression trees and random forests.
 
 A fully grown tree has about as many nodes as it has training rows, so unlike in MLlib it is never
-gathered in one place. Following PLANET (Panda et al., VLDB 2009), only its *trunk* is grown from
-summed histograms, until the rows under each leaf fit one task. The rows are then shuffled by tree
-and leaf, each task grows one *branch*, and the branches are kept as a table. Scoring sends homes
-down the trunks and shuffles them to their branches.
+gathered in one place. Following PLANET (Panda et al., VLDB 2009), nodes are split from summed
+histograms only until the rows under each fit one task. The rows are then shuffled by tree and
+node, and each task grows one *branch*. All but the top few levels are kept as a table. Scoring
+sends homes down to their branches in the same way.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from rentlens.experiment import Experiment
 from rentlens.functions.literals import constant
+from rentlens.functions.targets import TargetTransform, to_rent
 from rentlens.models.base import Regressor
 from rentlens.models.trees.blocks import TrainingBlocks
 from rentlens.models.trees.forest_scoring import mean_outputs
-from rentlens.models.trees.forest_training import Trunks
+from rentlens.models.trees.forest_training import grow_forests
 from rentlens.models.trees.growth import Shape
 from rentlens.models.trees.splits import TreeSettings, draws
 from rentlens.operators.bins import Bins
@@ -56,25 +57,31 @@ class Forest(TreeSettings):
 
 @dataclass(frozen=True)
 class ForestRegressor(Regressor):
-    """The ``trunks`` by fit, candidate and tree, and the table of their ``branches``.
+    """The ``trunks`` by fit, candidate and tree, and the table of the ``nodes`` below them.
 
-    ``targets`` has each fit's ``n_rows``, ``mean`` log rent, and ``least`` and ``most`` rent.
+    ``targets`` has the fields of each fit's ``blocks.Target``.
     """
 
     bins: list[Bins]
     targets: list[dict]
     trunks: list[list[list[Shape]]]
-    branches: DataFrame
+    nodes: DataFrame
+    fork_levels: int
+    target_transform: TargetTransform
 
     @classmethod
     def fit(cls, data: Experiment, candidates: Sequence[Forest]) -> Self:
-        with TrainingBlocks(data) as blocks:
-            trunks = Trunks.grow(data, blocks, candidates)
-        targets = [
-            {"n_rows": n, "mean": mean, "least": least, "most": most}
-            for n, mean, (least, most) in zip(blocks.n_rows, blocks.means, blocks.rent_ranges)
+        blocks = TrainingBlocks(data, candidates)
+        shapes, nodes, fork_levels = grow_forests(blocks, candidates)
+        trunks = [
+            [
+                [shapes.get((fit, candidate, number), []) for number in range(settings.trees)]
+                for candidate, settings in enumerate(candidates)
+            ]
+            for fit in range(len(data.fits))
         ]
-        return cls(blocks.bins, targets, trunks.shapes, stage(trunks.grow_branches(blocks.packed)))
+        targets = [target._asdict() for target in blocks.targets]
+        return cls(blocks.bins, targets, trunks, nodes, fork_levels, blocks.target_transform)
 
     def predict(self, rows: DataFrame, vector: FeatureVector = PREPARED) -> DataFrame:
         """Equal homes are scored once, so that copies of one home cannot crowd its branches."""
@@ -87,10 +94,12 @@ class ForestRegressor(Regressor):
         homes = stage(distinct.withColumn("_home", F.monotonically_increasing_id()))
         n_train = sum(target["n_rows"] for target in self.targets)
         salts = 1 + homes.count() // (_HOMES_PER_TRAINING_ROW * n_train)
-        outputs = mean_outputs(homes, self.bins, self.trunks, self.branches, salts)
+        outputs = mean_outputs(homes, self.bins, self.trunks, self.nodes, self.fork_levels, salts)
 
-        targets = constant(self.targets, "array<struct<mean: double, least: double, most: double>>")
-        rent = "least(greatest(expm1(_target.mean + _out), _target.least), _target.most)"
+        fields = "mean: double, unit: double, least: double, most: double"
+        targets = constant(self.targets, f"array<struct<{fields}>>")
+        unbounded = to_rent(self.target_transform, "_target.mean + _target.unit * _out")
+        rent = f"least(greatest({unbounded}, _target.least), _target.most)"
         priced = (
             homes.join(outputs, "_home")
             .withColumn("_target", targets[F.expr("fit")])
@@ -100,32 +109,25 @@ class ForestRegressor(Regressor):
 
     def gains(self, fit: int, candidate: int) -> list[float]:
         """The fall in squared error from splits on each feature."""
-        found = (
-            self.branches.where(f"fit = {fit} AND candidate = {candidate}")
-            .selectExpr("posexplode(gains) AS (slot, gain)")
-            .groupBy("slot")
-            .agg(F.sum("gain"))
-        )
-        return [gain for _, gain in sorted(found.collect())]
+        own = self.nodes.where(f"fit = {fit} AND candidate = {candidate}")
+        found = dict(own.select(F.explode("gains")).groupBy("key").sum("value").collect())
+        return [found.get(slot, 0.0) for slot in range(self.bins[fit].width)]
 
     def select(self, candidate: int, n_fits: int) -> Self:
-        branches = self.branches.where(f"candidate = {candidate} AND fit < {n_fits}")
-        return type(self)(
-            self.bins[:n_fits],
-            self.targets[:n_fits],
-            [[forests[candidate]] for forests in self.trunks[:n_fits]],
-            branches.withColumn("candidate", F.lit(0)),
+        nodes = self.nodes.where(f"candidate = {candidate} AND fit < {n_fits}")
+        return replace(
+            self,
+            bins=self.bins[:n_fits],
+            targets=self.targets[:n_fits],
+            trunks=[[forests[candidate]] for forests in self.trunks[:n_fits]],
+            nodes=nodes.withColumn("candidate", F.lit(0)),
         )
 
     def save(self, journal: Journal) -> dict:
-        return {
-            "bins": [[bins.width, bins.starts] for bins in self.bins],
-            "targets": self.targets,
-            "trunks": self.trunks,
-            "branches": journal.write_rows(self.branches),
-        }
+        bins = [astuple(bins) for bins in self.bins]
+        return vars(self) | {"bins": bins, "nodes": journal.write_rows(self.nodes)}
 
     @classmethod
     def load(cls, journal: Journal, state: dict) -> Self:
         bins = [Bins(*saved) for saved in state["bins"]]
-        return cls(bins, state["targets"], state["trunks"], journal.read_rows(state["branches"]))
+        return cls(**state | {"bins": bins, "nodes": journal.read_rows(state["nodes"])})

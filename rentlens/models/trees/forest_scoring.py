@@ -1,4 +1,4 @@
-"""Scoring with forests: homes go down the broadcast trunks and are shuffled to their branches."""
+"""Scoring with forests: homes go down the trunks and forks and are shuffled to their branches."""
 
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rentlens.models.trees.blocks import BLOCK_ROWS, batch_of, records, unpack_cells
-from rentlens.models.trees.branches import BRANCH_KEYS, branch_schema, branch_values
+from rentlens.models.trees.blocks import BLOCK_ROWS, batch_of, records
+from rentlens.models.trees.branches import BRANCH_KEYS, ROOT, branch_schema, branch_values
 from rentlens.models.trees.growth import Shape, rows_by_leaf
-from rentlens.operators.bins import Bins, binned_by_fit
+from rentlens.operators.bins import CELL, Bins, Lines, binned_by_fit
+from rentlens.operators.skew import lookup
+from rentlens.sources.scratch import stage
 
 _ADDRESS = [*BRANCH_KEYS, "salt"]
 _VISITS = branch_schema(salt=pa.int32(), cells=pa.binary(), homes=pa.binary())
@@ -29,7 +31,8 @@ def mean_outputs(
     homes: DataFrame,
     bins: list[Bins],
     trunks: list[list[list[Shape]]],
-    branches: DataFrame,
+    nodes: DataFrame,
+    fork_levels: int,
     salts: int,
 ) -> DataFrame:
     """The mean ``_out`` of each candidate's trees for every ``_home``.
@@ -39,8 +42,13 @@ def mean_outputs(
     """
     shared = homes.sparkSession.sparkContext.broadcast((bins, trunks))
     visits = homes.mapInArrow(partial(_visits, shared, salts), from_arrow_schema(_VISITS))
+    forks = nodes.where("fork IS NOT NULL").select(*BRANCH_KEYS, "fork")
+    for _ in range(fork_levels):
+        at_forks = lookup(stage(visits), forks, BRANCH_KEYS)
+        visits = at_forks.mapInArrow(partial(_past_forks, shared), from_arrow_schema(_VISITS))
+    branches = nodes.where("cuts IS NOT NULL").select(*BRANCH_KEYS, "cuts", "means")
     return (
-        branches.selectExpr("* EXCEPT (gains)", f"explode(sequence(0, {salts - 1})) AS salt")
+        branches.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
         .unionByName(visits, allowMissingColumns=True)
         .repartition(*_ADDRESS)
         .sortWithinPartitions(*_ADDRESS, F.isnotnull("homes"))
@@ -58,18 +66,47 @@ def _visits(
     for batch in batches:
         *sparse, homes = batch.columns
         for fit, in_fit, cells in binned_by_fit(*sparse, bins):
-            ids, lines = homes.to_numpy()[in_fit], bins[fit].by_feature(cells)
-            salt = hash((int(ids[0]),)) % salts
+            ids, lines = homes.to_numpy()[in_fit], Lines(bins[fit], cells)
+            salt, everyone = hash((int(ids[0]),)) % salts, [np.arange(len(ids))]
             for candidate, shapes in enumerate(trunks[fit]):
                 visits = [
-                    (fit, candidate, tree, leaf, salt, cells[rows].tobytes(), ids[rows].tobytes())
+                    (fit, candidate, tree, path, salt, cells[rows].tobytes(), ids[rows].tobytes())
                     for tree, shape in enumerate(shapes)
-                    for leaf, rows in enumerate(rows_by_leaf(lines, np.arange(len(ids)), shape))
+                    for path, rows in zip(_paths(shape), rows_by_leaf(lines, everyone, shape))
                     if len(rows)
                 ]
                 yield batch_of(visits, _VISITS)
 
 
+def _paths(shape: Shape) -> list[int]:
+    paths = [ROOT]
+    for leaf, _, _ in shape:
+        paths[leaf] *= 2
+        paths.append(paths[leaf] + 1)
+    return paths
+
+
+def _past_forks(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Divide each visit that has come to a fork between its two sides."""
+    bins, _ = shared.value
+
+    def sides(visit: dict) -> list[dict]:
+        if visit["fork"] is None:
+            return [visit]
+        homes = _home_ids(visit)
+        cells = np.frombuffer(visit["cells"], CELL).reshape(len(homes), -1)
+        right = bins[visit["fit"]].reach(cells, np.arange(len(homes)), visit["fork"])
+        return [
+            visit | {"path": path, "cells": cells[rows].tobytes(), "homes": homes[rows].tobytes()}
+            for path, rows in enumerate((~right, right), 2 * visit["path"])
+            if rows.any()
+        ]
+
+    for batch in batches:
+        divided = [side for visit in batch.to_pylist() for side in sides(visit)]
+        yield pa.RecordBatch.from_pylist(divided, _VISITS)
+
+
 def _summed_outputs(
     shared: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -83,11 +120,12 @@ def _outputs(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     bins, _ = shared.value
     for (fit, candidate, *_), addressed in groupby(records(batches), itemgetter(*_ADDRESS)):
         branch = next(addressed)
-        cuts = np.frombuffer(branch["cuts"], np.uint16)
+        cuts = np.frombuffer(branch["cuts"], CELL)
         means = np.frombuffer(branch["means"], np.float32)
         for visits in _gathered(addressed, lambda visit: len(_home_ids(visit)), BLOCK_ROWS):
             homes = np.concatenate([_home_ids(visit) for visit in visits])
-            cells = unpack_cells(b"".join(visit["cells"] for visit in visits))
+            packed = b"".join(visit["cells"] for visit in visits)
+            cells = np.frombuffer(packed, CELL).reshape(len(homes), -1)
             candidates = np.full(len(homes), candidate, np.int32)
             values = branch_values(cuts, means, cells, bins[fit])
             yield pa.record_batch({"_home": homes, "candidate": candidates, "out": values})

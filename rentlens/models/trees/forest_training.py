@@ -1,18 +1,24 @@
-"""Growing forests: trunks from summed histograms, then one task for each branch."""
+"""Growing forests in three parts: a trunk of fixed depth, forks, and branches that fit a task.
+
+Only the trunks are broadcast, and their size does not depend on the number of rows. A node below
+them that is still too large for a task becomes a fork: it is split from summed histograms like the
+trunk, but its split is a row of the same table as the branches.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
-from typing import Self
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rentlens.errors import ModelTooLarge
-from rentlens.experiment import Experiment
 from rentlens.models.trees.blocks import (
     MAX_TALLIES_PER_PASS,
     Block,
@@ -22,139 +28,248 @@ from rentlens.models.trees.blocks import (
     records,
     unpack_cells,
 )
-from rentlens.models.trees.branches import BRANCH_KEYS, branch_schema, grow_branch
+from rentlens.models.trees.branches import BRANCH_KEYS, ROOT, branch_schema, grow_levels, stored
 from rentlens.models.trees.growth import GrowingTree, Outline, Shape, advance, rows_by_leaf, tally
 from rentlens.models.trees.splits import TreeSettings, tree_keys
-from rentlens.models.trees.tallies import MAX_PACKED_ROWS, packed
-from rentlens.operators.bins import Bins
-from rentlens.operators.skew import max_group_rows
+from rentlens.models.trees.tallies import added_up, packed, unpacked
+from rentlens.operators.bins import CELL, Lines
+from rentlens.operators.skew import lookup
+from rentlens.sources.scratch import stage
+
+TRUNK_DEPTH = 10
+
+# Trees are grown in waves that each send a shuffle partition about this many rows at most.
+_ROWS_PER_PARTITION = 1 << 24
+_WHOLE_TREES_PER_TASK = 25
+
+_PARCELS = branch_schema(n_rows=pa.int64(), cells=pa.binary(), tallies=pa.binary())
+_HISTOGRAM = pa.list_(pa.struct({"cell": pa.int64(), "count": pa.float64(), "sum": pa.float64()}))
+_CHUNKS = _PARCELS.append(pa.field("histogram", _HISTOGRAM))
+_NODES = branch_schema(
+    cuts=pa.binary(),
+    means=pa.binary(),
+    gains=pa.map_(pa.int32(), pa.float64()),
+    fork=pa.int64(),
+    right_rows=pa.int64(),
+)
+
+# A fit, a candidate, and the number of a tree.
+TreeId = tuple[int, int, int]
+
+
+class Grown(NamedTuple):
+    """The trunks that have splits, the table of forks and branches, and how deep the forks go."""
+
+    trunks: dict[TreeId, Shape]
+    nodes: DataFrame
+    fork_levels: int
 
-# Every task receives the trunks, so their size is checked.
-_MAX_TRUNK_LEAVES = 2_000_000
 
-_PARCELS = branch_schema(cells=pa.binary(), tallies=pa.binary())
-_BRANCHES = branch_schema(cuts=pa.binary(), means=pa.binary(), gains=pa.list_(pa.float64()))
+def _table(row: tuple, schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_batches([batch_of([row], schema)])
+
+
+def _address(group: pa.Table) -> list[int]:
+    return [group[key][0].as_py() for key in BRANCH_KEYS]
+
+
+def _contents(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    cells, tallies = (b"".join(parcels[name].to_pylist()) for name in ("cells", "tallies"))
+    return unpack_cells(cells), np.frombuffer(tallies, np.int64)
 
 
 @dataclass(frozen=True)
-class Trunks:
-    """The ``trees`` of every fit and candidate, down to leaves of at most ``branch_rows`` rows."""
+class _Grower:
+    """The steps that tasks run. ``keys`` has the key of each fit's trees."""
 
     candidates: Sequence[TreeSettings]
-    bins: list[Bins]
-    branch_rows: list[int]
-    trees: list[list[list[GrowingTree]]]
-
-    @classmethod
-    def grow(
-        cls, data: Experiment, blocks: TrainingBlocks, candidates: Sequence[TreeSettings]
-    ) -> Self:
-        """Take passes over the blocks until the rows under every leaf fit one task."""
-
-        def roots(seed: int, count: int) -> list[GrowingTree]:
-            return [GrowingTree(key) for key in tree_keys(seed, count)]
-
-        trees = [
-            [roots(fit.seed, settings.trees if n_rows else 0) for settings in candidates]
-            for fit, n_rows in zip(data.fits, blocks.n_rows)
-        ]
-        limit = min(max_group_rows(data.spark), MAX_PACKED_ROWS)
-        branch_rows = [min(limit, math.ceil(n_rows / 2)) for n_rows in blocks.n_rows]
-        trunks = cls(candidates, blocks.bins, branch_rows, trees)
-        while wave := trunks._next_wave():
-            outlines = {model: [tree.outline for tree in trees] for model, trees in wave.items()}
-            totals = blocks.total(partial(_tally_trunks, candidates, blocks.bins, outlines))
-            for (fit, candidate), trees in wave.items():
-                settings, too_many = candidates[candidate], branch_rows[fit] + 1
-                advance(trees, *totals[fit, candidate], blocks.bins[fit], settings, too_many)
-        return trunks
-
-    @property
-    def shapes(self) -> list[list[list[Shape]]]:
-        return [[[tree.shape for tree in forest] for forest in forests] for forests in self.trees]
-
-    def _next_wave(self) -> dict[tuple[int, int], list[GrowingTree]]:
-        """As many of the unfinished trunks as one pass has room for."""
-        wave, room, leaves = {}, MAX_TALLIES_PER_PASS, 0
-        for fit, forests in enumerate(self.trees):
-            for candidate, forest in enumerate(forests):
-                for tree in forest:
-                    leaves += len(tree.paths)
-                    if tree.open_leaves and room > 0:
-                        room -= len(tree.open_leaves) * len(self.bins[fit].features)
-                        wave.setdefault((fit, candidate), []).append(tree)
-        if leaves > _MAX_TRUNK_LEAVES:
-            raise ModelTooLarge(
-                f"The forests need more than {_MAX_TRUNK_LEAVES} branches. Lower the number of "
-                "trees, their depth or their share of the rows."
-            )
-        return wave
-
-    def grow_branches(self, packed_blocks: DataFrame) -> DataFrame:
-        """Shuffle each tree's rows by trunk leaf, and grow the branch under every leaf."""
-        shared = packed_blocks.sparkSession.sparkContext.broadcast(self)
-
-        def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for record in records(batches):
-                yield from shared.value._parcels(Block.unpack(**record))
-
-        def branch(group: pa.Table) -> pa.Table:
-            return shared.value._branch(group)
-
-        return (
-            packed_blocks.mapInArrow(parcels, from_arrow_schema(_PARCELS))
-            .groupBy(*BRANCH_KEYS)
-            .applyInArrow(branch, from_arrow_schema(_BRANCHES))
-        )
-
-    def _parcels(self, block: Block) -> Iterator[pa.RecordBatch]:
-        """Cut a block into the rows that it owes to each branch."""
-        lines = self.bins[block.fit].by_feature(block.cells)
-        residuals = packed(block.residuals)
-        for candidate, forest in enumerate(self.trees[block.fit]):
-            for number, tree in enumerate(forest):
-                copies = self.candidates[candidate].copies(block.tickets, tree.key)
-                parcels = []
-                for leaf, rows in enumerate(rows_by_leaf(lines, copies.nonzero()[0], tree.shape)):
-                    if not len(rows):
-                        continue
-                    tallies = residuals.take(rows) * copies.take(rows)
-                    if tree.counts[leaf] > self.branch_rows[block.fit]:
-                        # This leaf cannot be split, so one row with its mean stands for all.
-                        mean = tree.sums[leaf] / tree.counts[leaf]
-                        rows, tallies = rows[:1], packed(np.array([mean]))
-                    content = block.cells.take(rows, 0).tobytes(), tallies.tobytes()
-                    parcels.append((block.fit, candidate, number, leaf, *content))
-                yield batch_of(parcels, _PARCELS)
-
-    def _branch(self, parcels: pa.Table) -> pa.Table:
-        fit, candidate, number, leaf = (parcels[key][0].as_py() for key in BRANCH_KEYS)
-        tree = self.trees[fit][candidate][number]
-        cuts, means, gains = grow_branch(
-            unpack_cells(b"".join(parcels["cells"].to_pylist())),
-            np.frombuffer(b"".join(parcels["tallies"].to_pylist()), np.int64),
-            tree.key,
-            tree.paths[leaf],
-            self.bins[fit],
-            self.candidates[candidate],
-        )
-        if leaf:
-            # Each split of the trunk is credited to the leaf that it made.
-            gains[tree.shape[leaf - 1][1]] += tree.gains[leaf - 1]
-        row = (fit, candidate, number, leaf, cuts.tobytes(), means.tobytes(), gains)
-        return pa.Table.from_batches([batch_of([row], _BRANCHES)])
-
-
-def _tally_trunks(
-    candidates: Sequence[TreeSettings],
-    bins: list[Bins],
-    outlines: dict[tuple[int, int], list[Outline]],
-    block: Block,
-) -> Sums:
-    lines = bins[block.fit].by_feature(block.cells)
-    residuals = packed(block.residuals)
-    return {
-        (fit, candidate): tally(block, lines, residuals, trees, bins[fit], candidates[candidate])
-        for (fit, candidate), trees in outlines.items()
-        if fit == block.fit
-    }
+    bins: Broadcast
+    keys: list[list[int]]
+
+    def whole_trees(self, jobs: Sequence[Sequence[tuple]], job: int, block: Block) -> Iterator[tuple]:
+        """Grow each tree once, and cut it to the depth of each candidate that shares it."""
+        residuals, bins = packed(block.residuals), self.bins.value[block.fit]
+        for number, sharing in jobs[job]:
+            deepest = max((self.candidates[c] for c in sharing), key=lambda c: c.max_depth)
+            key = self.keys[block.fit][number]
+            copies = deepest.copies(block.tickets, key)
+            if len(rows := np.flatnonzero(copies)):
+                tallies = residuals.take(rows) * copies.take(rows)
+                levels = grow_levels(block.cells.take(rows, 0), tallies, key, ROOT, bins, deepest)
+                for candidate in sharing:
+                    branch = stored(levels[: self.candidates[candidate].max_depth + 1], bins)
+                    yield block.fit, candidate, number, ROOT, *branch
+
+    def _members(self, block: Block, lines: Lines, tree: TreeId, shape: Shape) -> tuple:
+        """The packed tallies of a tree's sample of a block, and its rows by leaf."""
+        fit, candidate, number = tree
+        copies = self.candidates[candidate].copies(block.tickets, self.keys[fit][number])
+        members = rows_by_leaf(lines, [np.flatnonzero(copies)], shape)
+        return packed(block.residuals) * copies, members
+
+    def tally_trunks(self, outlines: dict[TreeId, Outline], block: Block) -> Sums:
+        lines, sums = Lines(self.bins.value[block.fit], block.cells), {}
+        for tree, (shape, leaves) in outlines.items():
+            if tree[0] == block.fit:
+                tallies, members = self._members(block, lines, tree, shape)
+                sums[tree] = tally(block, [members[leaf] for leaf in leaves], tallies, lines.bins)
+        return sums
+
+    def parcels(self, trunks: Broadcast, batches: Iterator) -> Iterator[pa.RecordBatch]:
+        """Cut each block into the rows that it owes to each leaf of each trunk."""
+        for block in (Block.unpack(**record) for record in records(batches)):
+            lines = Lines(self.bins.value[block.fit], block.cells)
+            for tree, trunk in trunks.value.items():
+                if tree[0] == block.fit:
+                    tallies, members = self._members(block, lines, tree, trunk.shape)
+                    parcels = [
+                        (*tree, path, int(n), block.cells[rows].tobytes(), tallies[rows].tobytes())
+                        for path, n, rows in zip(trunk.paths, trunk.counts, members)
+                        if len(rows)
+                    ]
+                    yield batch_of(parcels, _PARCELS)
+
+    def branch(self, parcels: pa.Table) -> pa.Table:
+        fit, candidate, number, path = address = _address(parcels)
+        bins, key = self.bins.value[fit], self.keys[fit][number]
+        levels = grow_levels(*_contents(parcels), key, path, bins, self.candidates[candidate])
+        return _table((*address, *stored(levels, bins)), _NODES)
+
+    def chunk(self, parcels: pa.Table) -> pa.Table:
+        """Merge some parcels of a large node, and tally them. Cell 0 gets the total."""
+        address, (cells, tallies) = _address(parcels), _contents(parcels)
+        totals = added_up(cells.ravel(), tallies.repeat(cells.shape[1]), int(cells.max()) + 1)
+        totals[0] = tallies.sum()
+        occupied = np.flatnonzero(totals)
+        histogram = list(zip(occupied, *unpacked(totals[occupied])))
+        n_rows = parcels["n_rows"][0].as_py()
+        return _table((*address, n_rows, cells.tobytes(), tallies.tobytes(), histogram), _CHUNKS)
+
+    def fork(self, histogram: pa.Table) -> pa.Table:
+        """The best split of a large node or, if it has none, a branch of one leaf."""
+        fit, candidate, number, path = address = _address(histogram)
+        bins, settings = self.bins.value[fit], self.candidates[candidate]
+        counts, sums = np.zeros((2, 1, len(bins.features)))
+        occupied = histogram["cell"].to_numpy()
+        counts[0, occupied], sums[0, occupied] = histogram["count"], histogram["sum"]
+        node = GrowingTree(self.keys[fit][number], paths=[path])
+        if path.bit_length() <= settings.max_depth:
+            advance([node], counts, sums, bins, settings, math.inf)
+        if not node.shape:
+            leaf = CELL(0).tobytes(), np.float32(sums[0, 0] / counts[0, 0]).tobytes(), {}
+            return _table((*address, *leaf), _NODES)
+        [(_, feature, cell)], [gain] = node.shape, node.gains
+        return _table((*address, None, None, {feature: gain}, cell, int(node.counts[1])), _NODES)
+
+    def divide(self, batches: Iterator) -> Iterator[pa.RecordBatch]:
+        """Send the rows of each chunk to the two sides of its fork."""
+        for chunk in records(batches):
+            *tree, path = (chunk[key] for key in BRANCH_KEYS)
+            cells, tallies = unpack_cells(chunk["cells"]), np.frombuffer(chunk["tallies"], np.int64)
+            right = self.bins.value[tree[0]].reach(cells, np.arange(len(cells)), chunk["fork"])
+            sizes = chunk["n_rows"] - chunk["right_rows"], chunk["right_rows"]
+            sides = [
+                (*tree, 2 * path + side, sizes[side], cells[rows].tobytes(), tallies[rows].tobytes())
+                for side, rows in enumerate((~right, right))
+                if rows.any()
+            ]
+            yield batch_of(sides, _PARCELS)
+
+
+def _grow_whole(blocks: TrainingBlocks, grower: _Grower) -> Grown:
+    """For fits that each fit one task: every tree is a single branch."""
+    sharing: dict[tuple, list[int]] = {}
+    for candidate, settings in enumerate(grower.candidates):
+        growth = replace(settings, trees=0, max_depth=0)
+        for number in range(settings.trees):
+            sharing.setdefault((growth, number), []).append(candidate)
+    trees = [(number, candidates) for (_, number), candidates in sharing.items()]
+    per_core = math.ceil(len(trees) * len(blocks.targets) / blocks.context.defaultParallelism)
+    jobs = list(batched(trees, min(per_core, _WHOLE_TREES_PER_TASK)))
+    nodes = blocks.in_tasks(len(jobs), partial(grower.whole_trees, jobs), _NODES)
+    return Grown({}, stage(nodes), 0)
+
+
+def _grow_trunks(
+    blocks: TrainingBlocks, grower: _Grower, wave: Sequence[TreeId]
+) -> dict[TreeId, GrowingTree]:
+    trunks = {tree: GrowingTree(grower.keys[tree[0]][tree[2]]) for tree in wave}
+    shallow = [replace(c, max_depth=min(c.max_depth, TRUNK_DEPTH)) for c in grower.candidates]
+    while True:
+        outlines, room = {}, MAX_TALLIES_PER_PASS
+        for tree, trunk in trunks.items():
+            if trunk.open_leaves and room > 0:
+                outlines[tree] = trunk.shape, trunk.open_leaves
+                room -= len(trunk.open_leaves) * len(blocks.bins[tree[0]].features)
+        if not outlines:
+            return trunks
+        for tree, totals in blocks.total(partial(grower.tally_trunks, outlines)).items():
+            bins, settings = blocks.bins[tree[0]], shallow[tree[1]]
+            advance([trunks[tree]], *totals, bins, settings, blocks.task_rows + 1)
+
+
+def _trunk_gains(blocks: TrainingBlocks, trunks: dict[TreeId, GrowingTree]) -> DataFrame:
+    """One row per trunk that holds nothing but its gains."""
+    rows = []
+    for tree, trunk in trunks.items():
+        gains: dict[int, float] = {}
+        for (_, feature, _), gain in zip(trunk.shape, trunk.gains):
+            gains[feature] = gains.get(feature, 0) + gain
+        rows.append((*tree, ROOT, None, None, gains))
+    table = pa.Table.from_batches([batch_of(rows, _NODES)])
+    return blocks.packed.sparkSession.createDataFrame(table)
+
+
+def _grow_wave(blocks: TrainingBlocks, grower: _Grower, wave: Sequence[TreeId]) -> Grown:
+    def per_node(rows: DataFrame, step, schema: pa.Schema, *more_keys: str) -> DataFrame:
+        grouped = rows.groupBy(*BRANCH_KEYS, *more_keys)
+        return grouped.applyInArrow(lambda group: step(group), from_arrow_schema(schema))
+
+    trunks = _grow_trunks(blocks, grower, wave)
+    cut = partial(grower.parcels, blocks.context.broadcast(trunks))
+    parcels = blocks.packed.mapInArrow(cut, from_arrow_schema(_PARCELS))
+    is_large = F.col("n_rows") > blocks.task_rows
+    nodes, levels = [_trunk_gains(blocks, trunks)], 0
+    largest = max(max(trunk.counts) for trunk in trunks.values())
+    while largest > blocks.task_rows:
+        parcels = stage(parcels.withColumn("parcel", F.monotonically_increasing_id()))
+        nodes.append(per_node(parcels.where(~is_large), grower.branch, _NODES))
+        part = F.pmod(F.xxhash64("parcel"), F.ceil(F.col("n_rows") / blocks.task_rows))
+        large = parcels.where(is_large).withColumn("part", part)
+        chunks = stage(per_node(large, grower.chunk, _CHUNKS, "part"))
+        cells = chunks.select(*BRANCH_KEYS, F.inline("histogram")).groupBy(*BRANCH_KEYS, "cell")
+        totals = cells.agg(F.sum("count").alias("count"), F.sum("sum").alias("sum"))
+        nodes.append(stage(per_node(totals, grower.fork, _NODES)))
+        forks = nodes[-1].where("fork IS NOT NULL").select(*BRANCH_KEYS, "fork", "right_rows")
+        forked = lookup(chunks.drop("histogram"), forks, BRANCH_KEYS, "inner")
+        parcels = forked.mapInArrow(grower.divide, from_arrow_schema(_PARCELS))
+        largest = forked.selectExpr("max(greatest(right_rows, n_rows - right_rows))").first()[0] or 0
+        levels += 1
+    nodes.append(per_node(parcels, grower.branch, _NODES))
+    shapes = {tree: trunk.shape for tree, trunk in trunks.items()}
+    return Grown(shapes, stage(reduce(DataFrame.union, nodes)), levels)
+
+
+def grow_forests(blocks: TrainingBlocks, candidates: Sequence[TreeSettings]) -> Grown:
+    """Every tree of every candidate, for each fit that has rows."""
+    most = max(settings.trees for settings in candidates)
+    grower = _Grower(candidates, blocks.shared_bins, [tree_keys(s, most) for s in blocks.seeds])
+    if blocks.fit_one_task:
+        return _grow_whole(blocks, grower)
+
+    fits = [fit for fit, target in enumerate(blocks.targets) if target.n_rows]
+    trees = [
+        (fit, candidate, number)
+        for candidate, settings in enumerate(candidates)
+        for number in range(settings.trees)
+        for fit in fits
+    ]
+    partitions = int(blocks.packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = partitions * _ROWS_PER_PARTITION // sum(target.n_rows for target in blocks.targets)
+    with blocks:
+        grown = [_grow_wave(blocks, grower, w) for w in batched(trees, max(copies, 1) * len(fits))]
+    return Grown(
+        {tree: shape for wave in grown for tree, shape in wave.trunks.items()},
+        reduce(DataFrame.union, [wave.nodes for wave in grown]),
+        max(wave.fork_levels for wave in grown),
+    )

@@ -1,4 +1,4 @@
-"""Growing many trees together, one level per pass over the blocks.
+"""Growing trees from histograms, one step per pass over the blocks.
 
 Tasks tally the open leaves of every tree on their own rows; the tallies are added up, and the
 splits are chosen from the totals. Only histograms leave the executors, never rows.
@@ -12,14 +12,14 @@ import numpy as np
 from rentlens.models.trees.blocks import Block
 from rentlens.models.trees.splits import Nodes, Tallies, TreeSettings, best_splits
 from rentlens.models.trees.tallies import unpacked
-from rentlens.operators.bins import Bins
+from rentlens.operators.bins import Bins, Lines
 
 # The shape of a tree is a list of (leaf, feature, cell). It starts as leaf 0; entry i moves those
 # rows of that leaf that reach the cell into the new leaf i + 1.
 Shape = Sequence[tuple[int, int, int]]
 
-# What a task needs to know of a tree: its key, its shape, and the leaves to tally.
-Outline = tuple[int, Shape, Sequence[int]]
+# What a task needs to know of a growing tree: its shape, and the leaves to tally.
+Outline = tuple[Shape, Sequence[int]]
 
 _MASKED_SPLITS = 127
 
@@ -37,32 +37,24 @@ class GrowingTree:
     open_leaves: list[int] = field(default_factory=lambda: [0])
     offers: list[tuple] = field(default_factory=list)
 
-    @property
-    def outline(self) -> Outline:
-        return self.key, self.shape, self.open_leaves
-
     def take_offers(self, settings: TreeSettings, least_rows: float) -> None:
-        """Split leaves, and open those new ones that have at least ``least_rows``.
+        """Split leaves, best first, and open those new ones that have at least ``least_rows``.
 
-        Under a limit on leaves, only the better half is split in a pass, so that the rest must
-        compete with their children.
+        Under a limit on leaves, the other offers wait until the new leaves have made theirs.
         """
-        self.offers.sort(reverse=True)
+        self.offers.sort()
         self.open_leaves = []
         limit = settings.max_leaves or np.inf
-        while self.offers and not self.open_leaves and len(self.paths) < limit:
-            wanted = (len(self.paths) + 1) // 2 if settings.max_leaves else len(self.offers)
-            taken = min(wanted, limit - len(self.paths))
-            for offer in self.offers[:taken]:
-                self.open_leaves += [
-                    leaf
-                    for leaf in self._split(*offer)
-                    if self.counts[leaf] >= least_rows
-                    and self.paths[leaf].bit_length() <= settings.max_depth
-                ]
-            del self.offers[:taken]
-        if len(self.paths) >= limit:
-            self.open_leaves = []
+        while self.offers and len(self.paths) < limit:
+            self.open_leaves += [
+                leaf
+                for leaf in self._split(*self.offers.pop())
+                if self.counts[leaf] >= least_rows
+                and self.paths[leaf].bit_length() <= settings.max_depth
+                and len(self.paths) < limit
+            ]
+            if settings.max_leaves and self.open_leaves:
+                return
 
     def _split(
         self, gain: float, leaf: int, feature: int, cell: int, count: float, total: float
@@ -78,22 +70,22 @@ class GrowingTree:
         return leaf, len(self.shape)
 
 
-def rows_by_leaf(lines: np.ndarray, rows: np.ndarray, shape: Shape) -> list[np.ndarray]:
-    """Divide ``rows`` among the leaves of a tree; ``lines`` comes from ``Bins.by_feature``."""
-    members = [rows]
-    for leaf, feature, cell in shape:
+def rows_by_leaf(lines: Lines, members: Sequence[np.ndarray], shape: Shape) -> list[np.ndarray]:
+    """Divide rows among the leaves of a tree, given the ``members`` of its first leaves so far."""
+    members = list(members)
+    for leaf, feature, cell in shape[len(members) - 1 :]:
         goes_right = lines[feature].take(members[leaf]) >= cell
         members.append(members[leaf].compress(goes_right))
         members[leaf] = members[leaf].compress(~goes_right)
     return members
 
 
-def leaf_numbers(lines: np.ndarray, shape: Shape) -> np.ndarray:
+def leaf_numbers(lines: Lines, shape: Shape) -> np.ndarray:
     """The leaf of every row. For a small tree, masking whole lines beats dividing the rows."""
-    n_rows = lines.shape[1]
+    n_rows = len(lines.cells)
     if len(shape) > _MASKED_SPLITS:
         leaves = np.empty(n_rows, np.intp)
-        for leaf, rows in enumerate(rows_by_leaf(lines, np.arange(n_rows), shape)):
+        for leaf, rows in enumerate(rows_by_leaf(lines, [np.arange(n_rows)], shape)):
             leaves[rows] = leaf
         return leaves
     leaves = np.zeros(n_rows, np.uint8)
@@ -104,20 +96,11 @@ def leaf_numbers(lines: np.ndarray, shape: Shape) -> np.ndarray:
 
 
 def tally(
-    block: Block,
-    lines: np.ndarray,
-    targets: np.ndarray,
-    outlines: Sequence[Outline],
-    bins: Bins,
-    settings: TreeSettings,
+    block: Block, members: Sequence[np.ndarray], targets: np.ndarray, bins: Bins
 ) -> list[np.ndarray]:
-    """Counts and sums of the packed ``targets`` per open leaf and cell, for one block."""
-    by_code = [np.empty((0, block.bundles.n_codes), np.int64)]
-    for key, shape, open_leaves in outlines:
-        sampled = targets * settings.copies(block.tickets, key)
-        every_leaf = block.bundles.tally(leaf_numbers(lines, shape), len(shape) + 1, sampled)
-        by_code.append(every_leaf[open_leaves])
-    return [*unpacked(block.bundles.by_cell(np.concatenate(by_code), len(bins.features)))]
+    """Counts and sums of the packed ``targets`` per cell, for each list of rows in ``members``."""
+    by_code = block.bundles.tally(members, targets)
+    return [*unpacked(block.bundles.by_cell(by_code, len(bins.features)))]
 
 
 def advance(
@@ -128,7 +111,7 @@ def advance(
     settings: TreeSettings,
     least_rows: float,
 ) -> None:
-    """Grow each tree by one level, from the totals of ``tally`` over all blocks."""
+    """Grow each tree by one step, from the totals of ``tally`` over all blocks."""
     opened = [(tree, leaf) for tree in trees for leaf in tree.open_leaves]
     nodes = Nodes(
         np.array([tree.key for tree, _ in opened], np.uint64),

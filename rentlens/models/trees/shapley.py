@@ -1,12 +1,16 @@
 """Exact path-dependent Shapley values of boosted trees (Lundberg et al., 2018)."""
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.models.trees.boosting import BoostedRegressor, Tree, merged_upwards, rows_as_lists
-from rentlens.operators.bins import binned_by_fit
+from rentlens.models.trees.boosting import BoostedRegressor
+from rentlens.models.trees.ensemble import Tree
+from rentlens.models.trees.growth import Shape
+from rentlens.operators.bins import Lines, binned_by_fit
 from rentlens.operators.features import PREPARED
 from rentlens.session import ship_package
 
@@ -24,24 +28,34 @@ def boosted_shares(
     def shares(fits: pa.Array, slots: pa.Array, values: pa.Array) -> pa.Array:
         totals = np.zeros((bins[member].width, len(fits)))
         for _, _, cells in binned_by_fit(fits, slots, values, bins):
-            lines = bins[member].by_feature(cells)
+            lines = Lines(bins[member], cells)
             for tree in shared.value:
                 add_tree_shares(totals, lines, tree)
-        return rows_as_lists(totals.T)
+        offsets = np.arange(0, totals.size + 1, len(totals), np.int32)
+        return pa.ListArray.from_arrays(offsets, totals.T.ravel())
 
     average = sum(np.average(tree.values, weights=tree.counts) for tree in trees)
     column = shares("fit", F.expr(PREPARED.slots), F.expr(PREPARED.values))
     return ensemble.mean + float(average), column
 
 
-def add_tree_shares(totals: np.ndarray, lines: np.ndarray, tree: Tree) -> None:
+def _merged_upwards(shape: Shape, per_leaf: Sequence[float]) -> Iterator[tuple[int, float, float]]:
+    """From the last split to the first: its number, and ``per_leaf`` summed on either side."""
+    below = list(per_leaf)
+    for number in reversed(range(len(shape))):
+        leaf = shape[number][0]
+        yield number, below[leaf], below[number + 1]
+        below[leaf] = below[leaf] + below[number + 1]
+
+
+def add_tree_shares(totals: np.ndarray, lines: Lines, tree: Tree) -> None:
     """Add one tree's Shapley values to ``totals``, which has a line per feature.
 
     A leaf is reached with the product of one factor per feature on its path: whether the row
     passes, if the feature is known, and otherwise the share of training rows that do. The Shapley
     value of such a product is the integral of a polynomial, which Gauss quadrature gives exactly.
     """
-    sides = {number: counts for number, *counts in merged_upwards(tree.shape, tree.counts)}
+    sides = {number: counts for number, *counts in _merged_upwards(tree.shape, tree.counts)}
     paths: list[dict] = [{}]
     for number, (leaf, feature, cell) in enumerate(tree.shape):
         passes, share = paths[leaf].get(feature, (True, 1.0))

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from rentlens.functions.targets import LOG_RENT, TargetTransform
 from rentlens.operators.bins import Bins
 
 # A split must lower the squared error by more than rounding could.
@@ -13,7 +14,11 @@ _MIN_GAIN = 1e-9
 
 @dataclass(frozen=True, kw_only=True)
 class TreeSettings:
-    """How the trees of a model grow. ``l1`` and ``l2`` penalise the values of leaves."""
+    """How the trees of a model grow.
+
+    ``l1`` and ``l2`` penalise the values of leaves, and ``cuts`` is the most places at which one
+    feature can be split.
+    """
 
     trees: int
     max_depth: int
@@ -25,6 +30,8 @@ class TreeSettings:
     split_feature_share: float = 1.0
     l1: float = 0.0
     l2: float = 0.0
+    cuts: int = 256
+    target_transform: TargetTransform = LOG_RENT
 
     @property
     def least_to_split(self) -> int:

@@ -5,6 +5,7 @@ order nor the partitioning of the rows can change a tree, and a count and a sum
 64-bit integer and be added up together.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -13,7 +14,7 @@ from rentlens.operators.features import RELATED_PAIRS
 
 QUANTUM = 2.0**-16
 
-# The low bits of a packed tally hold the sum. They suffice for this many rows of any log rent.
+# The low bits of a packed tally hold the sum. They suffice for this many rows of any target.
 _SUM_BITS = 42
 MAX_PACKED_ROWS = 1 << 19
 
@@ -60,8 +61,10 @@ class Bundles(NamedTuple):
     def of(cls, cells: np.ndarray) -> Self:
         codes, members, owners, n_codes = [], [], [], 0
         for columns in RELATED_PAIRS:
-            joined = sum(cells[:, c].astype(np.uint64) << 16 * i for i, c in enumerate(columns))
-            _, examples, code = np.unique(joined, return_index=True, return_inverse=True)
+            code = np.zeros(len(cells), np.int64)
+            for column in columns:
+                joined = code << 32 | cells[:, column]
+                _, examples, code = np.unique(joined, return_index=True, return_inverse=True)
             codes.append(n_codes + code)
             members.append(cells[np.ix_(examples, columns)].ravel())
             owners.append(n_codes + np.arange(len(examples)).repeat(len(columns)))
@@ -69,15 +72,16 @@ class Bundles(NamedTuple):
         order = np.concatenate(members).argsort()
         occupied, starts = np.unique(np.concatenate(members)[order], return_index=True)
         sources = np.concatenate(owners)[order]
-        return cls(np.array(codes, np.int32), n_codes, occupied, starts, sources)
-
-    def tally(self, leaves: np.ndarray, n_leaves: int, tallies: np.ndarray) -> np.ndarray:
-        """Add up the rows' packed tallies by leaf and code."""
-        totals = np.zeros(n_leaves * self.n_codes, np.int64)
-        offsets = np.multiply(leaves, self.n_codes, dtype=np.intp)
-        for codes in self.codes:
-            np.add.at(totals, offsets + codes, tallies)
-        return totals.reshape(n_leaves, self.n_codes)
+        return cls(np.array(codes), n_codes, occupied, starts, sources)
+
+    def tally(self, members: Sequence[np.ndarray], tallies: np.ndarray) -> np.ndarray:
+        """Add up the packed tallies by code, for each list of rows in ``members``."""
+        totals = np.zeros((len(members), self.n_codes), np.int64)
+        for own, rows in zip(totals, members):
+            amounts = tallies.take(rows)
+            for codes in self.codes:
+                np.add.at(own, codes.take(rows), amounts)
+        return totals
 
     def by_cell(self, by_code: np.ndarray, n_cells: int) -> np.ndarray:
         """Turn tallies by code into tallies by cell. Cell 0 gets the total of all rows."""

@@ -1,7 +1,7 @@
 """Cutting features into the cells of a histogram, from which trees choose their splits."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -11,77 +11,122 @@ from pyspark.sql import functions as F
 
 from rentlens.operators.features import NO_SLOT, PREPARED, Vocabulary
 
-# A feature is cut wherever it has gathered another such share of the training rows, and also at
-# equal steps of its range, so that rare values and thin tails keep cells of their own.
-CUTS_BY_COUNT = 64
-CUTS_BY_RANGE = 16
+CELL = np.uint32
+
+# One in this many of a feature's cuts lies at an equal step of its range, so that thin tails keep
+# cells of their own. The others divide the rows that have the feature into equal shares.
+_CUTS_PER_RANGE_CUT = 8
 
 # Values are first rounded to ticks of ln(1 + value). That bounds the number of distinct values and
 # makes the cuts exact, where sketched quantiles would depend on the order of the rows.
 _TICKS_PER_UNIT = 4096
 _TICK_BITS = 22
 
+_KEPT_LINES = 64
+
 
 @dataclass(frozen=True)
 class Bins:
     """One fit's cells, numbered through all its ``width`` features.
 
     Features are never negative. Cell 0 stands for a feature that is 0; every other cell covers a
-    range of one feature's positive values, from the slot and tick packed in ``starts``.
+    range of one feature's positive values, from the slot and tick packed in ``starts``. ``columns``
+    says where in a sparse row each of those cells can stand.
     """
 
     width: int
     starts: list[int]
+    columns: list[int]
 
     @cached_property
     def _starts(self) -> np.ndarray:
         return np.array([NO_SLOT << _TICK_BITS, *self.starts])
 
+    @cached_property
+    def _columns(self) -> np.ndarray:
+        return np.array([0, *self.columns])
+
     @cached_property
     def features(self) -> np.ndarray:
         """The feature that each cell belongs to."""
         return self._starts >> _TICK_BITS
 
+    @cached_property
+    def _cells_from(self) -> np.ndarray:
+        """For each cell, how many cells its feature has from there on."""
+        ends = self.features.searchsorted(self.features, "right")
+        return (ends - np.arange(len(ends))).astype(CELL)
+
     def cells(self, slots: np.ndarray, values: np.ndarray) -> np.ndarray:
         """The cell of every slot and value of a batch of sparse rows."""
         ticks = np.ceil(np.log1p(np.nan_to_num(values).clip(0)) * _TICKS_PER_UNIT)
         keys = (slots.astype(np.int64) << _TICK_BITS) + ticks.astype(np.int64)
         cells = self._starts.searchsorted(keys, "right") - 1
-        return np.where(self.features[cells] == slots, cells, 0).astype(np.uint16)
+        return np.where(self.features[cells] == slots, cells, 0).astype(CELL)
+
+    def places(self, cells: np.ndarray, wanted: np.ndarray | int) -> list:
+        """The columns of ``cells`` that can hold the ``wanted`` cells. A row in which one feature
+        was replaced has that feature in a further column."""
+        return [self._columns.take(wanted), *range(len(PREPARED.pairs), cells.shape[1])]
+
+    def reach(self, cells: np.ndarray, rows: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Whether each of the ``rows`` has the feature of its own cut at that cell or above."""
+        starts, spans = rows * cells.shape[1], self._cells_from.take(cuts)
+        found = [cells.take(starts + column) - cuts < spans for column in self.places(cells, cuts)]
+        return found[0] if len(found) == 1 else np.any(found, axis=0)
+
+
+@dataclass
+class Lines:
+    """Sparse rows seen by feature: ``lines[feature]`` has every row's cell of that feature.
+
+    Only the lines in use are held, so the number of features costs no memory.
+    """
+
+    bins: Bins
+    cells: np.ndarray
+    _kept: dict[int, np.ndarray] = field(default_factory=dict)
 
-    def by_feature(self, cells: np.ndarray) -> np.ndarray:
-        """The same cells with one line per feature and one column per row."""
-        rows, line_starts = np.arange(len(cells)), self.features * len(cells)
-        # Cell 0 belongs to no feature and lands on a spare last line.
-        lines = np.zeros((self.width + 1) * len(cells), np.uint16)
-        for column in cells.T:
-            lines[line_starts.take(column) + rows] = column
-        return lines.reshape(self.width + 1, len(cells))
+    def __getitem__(self, feature: int) -> np.ndarray:
+        if feature not in self._kept:
+            if len(self._kept) == _KEPT_LINES:
+                self._kept.clear()
+            first, end = self.bins.features.searchsorted([feature, feature + 1])
+            held = self.cells[:, self.bins.places(self.cells, end - 1)]
+            self._kept[feature] = np.where((held >= first) & (held < end), held, 0).max(axis=1)
+        return self._kept[feature]
 
 
-def learn_bins(training: DataFrame, vocabularies: Sequence[Vocabulary]) -> list[Bins]:
-    """Choose the cells of every fit from its training rows."""
+def learn_bins(training: DataFrame, vocabularies: Sequence[Vocabulary], cuts: int) -> list[Bins]:
+    """Give each feature of every fit at most ``cuts`` cells, chosen from its training rows."""
+    pairs = ", ".join(f"{n}, {slot}, {value}" for n, (slot, value) in enumerate(PREPARED.pairs))
     ticks = (
-        training.selectExpr("fit", f"{PREPARED.stacked} AS (slot, value)")
+        training.selectExpr("fit", f"stack({len(PREPARED.pairs)}, {pairs}) AS (pair, slot, value)")
         .where(f"slot != {NO_SLOT} AND value > 0")
-        .groupBy("fit", "slot", F.expr(f"ceil(log1p(value) * {_TICKS_PER_UNIT}) AS tick"))
+        .groupBy("fit", "pair", "slot", F.expr(f"ceil(log1p(value) * {_TICKS_PER_UNIT}) AS tick"))
         .count()
     )
-    feature = "PARTITION BY fit, slot"
-    placed = ticks.repartition("fit").selectExpr(
+    feature, by_range = "PARTITION BY fit, slot", cuts // _CUTS_PER_RANGE_CUT
+    placed = ticks.selectExpr(
         "fit",
+        "pair",
         "slot",
         f"coalesce((lag(tick) OVER ({feature} ORDER BY tick) + tick + 1) div 2, 1) AS start",
-        f"""{CUTS_BY_COUNT} * (sum(count) OVER ({feature} ORDER BY tick) - count div 2 - 1)
-            div sum(if(slot = 0, count, 0)) OVER (PARTITION BY fit) AS count_cut""",
-        f"""{CUTS_BY_RANGE} * (tick - min(tick) OVER ({feature}))
+        f"""if(count(*) OVER ({feature}) <= {cuts}, tick,
+               {cuts - by_range} * (sum(count) OVER ({feature} ORDER BY tick) - count div 2 - 1)
+               div sum(count) OVER ({feature})) AS count_cut""",
+        f"""{by_range} * (tick - min(tick) OVER ({feature}))
             div (max(tick) OVER ({feature}) - min(tick) OVER ({feature}) + 1) AS range_cut""",
     )
-    cells = placed.groupBy("fit", "slot", "count_cut", "range_cut").agg(
+    cells = placed.groupBy("fit", "pair", "slot", "count_cut", "range_cut").agg(
         F.expr(f"shiftleft(bigint(slot), {_TICK_BITS}) + min(start) AS start")
     )
-    starts = dict(cells.groupBy("fit").agg(F.expr("sort_array(collect_list(start))")).collect())
-    return [Bins(len(v.names), starts.get(fit, [])) for fit, v in enumerate(vocabularies)]
+    bins = [Bins(len(vocabulary.names), [], []) for vocabulary in vocabularies]
+    found = cells.select("fit", "start", "pair").toArrow().sort_by("start")
+    for fit, start, column in zip(*found.to_pydict().values()):
+        bins[fit].starts.append(start)
+        bins[fit].columns.append(column)
+    return bins
 
 
 def binned_by_fit(

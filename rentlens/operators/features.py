@@ -9,18 +9,20 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.errors import ModelTooLarge
 from rentlens.functions.literals import constant
+from rentlens.operators.skew import lookup
 from rentlens.settings import CATEGORY_FIELDS, MIN_LEVEL_ROWS, SIZE_CLIP_WIDTH
+from rentlens.sources.scratch import stage
 
 NUMERIC_FEATURES = ("bhk", "bathroom", "log_size", "log_bhk", "log_bath")
 LOCALITY_FEATURE = "locality_target_enc"
 
-# Feature names and model weights travel with every task, so their number is checked.
-MAX_FEATURES = 1024
+# A field with up to this many levels is looked up in a literal. One with more is joined.
+_LITERAL_LEVELS = 64
 
 NO_SLOT = -1
 
@@ -115,7 +117,7 @@ class Vocabulary:
         return [*names, LOCALITY_FEATURE]
 
     def slot_lookups(self) -> dict[str, dict]:
-        """For each slot column, the slots of the known values and the slot of all others."""
+        """For each field's slot column, the slots of the known values and the slot of all others."""
         slot = {name: number for number, name in enumerate(self.names)}
         lookups = {
             f"{field}_slot": {
@@ -126,7 +128,6 @@ class Vocabulary:
         }
         sizes = {city: slot[f"logsize_x_{city}"] for city in self.cities}
         lookups["size_slot"] = {"known": sizes, "other": NO_SLOT}
-        lookups["locality_slot"] = {"known": {}, "other": slot[LOCALITY_FEATURE]}
         return lookups
 
 
@@ -150,13 +151,13 @@ def level_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def learn_vocabularies(counts: DataFrame, n_fits: int) -> list[Vocabulary]:
-    """Each fit's vocabulary, from the ``category_counts`` of its training rows.
+def level_features(counts: DataFrame) -> DataFrame:
+    """What gets a feature in each ``fit``, from the ``category_counts`` of its training rows.
 
-    Rare levels are pooled by Spark, so only features are collected.
+    That is every city, every other ``level`` that ``is_common``, and a field's rare levels as one
+    row with an empty level.
     """
-    most = n_fits * MAX_FEATURES
-    found = (
+    return (
         level_counts(counts, ["fit"])
         .selectExpr(
             "fit",
@@ -165,12 +166,25 @@ def learn_vocabularies(counts: DataFrame, n_fits: int) -> list[Vocabulary]:
             "if(is_common OR field_name = 'city', level_name, '') AS level",
         )
         .distinct()
-        .orderBy("level")
-        .limit(most + 1)
-        .collect()
     )
+
+
+def feature_names(levels: DataFrame, n_fits: int) -> DataFrame:
+    """Each ``fit`` and ``feature`` that ``level_features`` stand for. The names fix their order."""
+    of_levels = levels.selectExpr(
+        "fit",
+        """stack(2, if(field_name = 'city', 'logsize_x_' || level, NULL),
+                    field_name || if(is_common, '=' || level, '_infrequent')) AS feature""",
+    )
+    always = constant([*NUMERIC_FEATURES, LOCALITY_FEATURE], "array<string>")
+    fixed = levels.sparkSession.range(0, n_fits, 1, 1).select(F.expr("int(id)"), F.explode(always))
+    return of_levels.where(f"feature IS NOT NULL AND fit < {n_fits}").distinct().union(fixed)
+
+
+def collect_vocabularies(levels: DataFrame, n_fits: int) -> list[Vocabulary]:
+    """The ``level_features`` of each fit as a model keeps them, beside its weights."""
     vocabularies = [Vocabulary([], {f: [] for f in CATEGORY_FIELDS}, []) for _ in range(n_fits)]
-    for fit, field, is_common, level in found:
+    for fit, field, is_common, level in sorted(levels.collect(), key=lambda row: row.level):
         vocabulary = vocabularies[fit]
         if field == "city":
             vocabulary.cities.append(level)
@@ -178,11 +192,6 @@ def learn_vocabularies(counts: DataFrame, n_fits: int) -> list[Vocabulary]:
             vocabulary.levels[field].append(level)
         elif field not in vocabulary.pooled:
             vocabulary.pooled.append(field)
-    if any(len(vocabulary.names) > MAX_FEATURES for vocabulary in vocabularies):
-        raise ModelTooLarge(
-            f"The cities and category levels would give more than {MAX_FEATURES} features. "
-            "Check whether free text has got into a category column."
-        )
     return vocabularies
 
 
@@ -209,26 +218,32 @@ def with_numeric_features(rows: DataFrame, fences: Sequence[float | None]) -> Da
     )
 
 
+def _with_slot(rows: DataFrame, name: str, field: str, lookups: Sequence[dict]) -> DataFrame:
+    fit, known = F.col("fit"), [entry["known"] for entry in lookups]
+    other = constant([entry["other"] for entry in lookups], "array<int>")[fit]
+    if max(map(len, known)) <= _LITERAL_LEVELS:
+        slot = constant(known, "array<map<string,int>>")[fit][F.col(field)]
+        return rows.withColumn(name, F.coalesce(slot, other))
+    levels = sorted(set().union(*known))
+    slots = [[own.get(level) for own in known] for level in levels]
+    table = pa.table({field: levels, "_slots": pa.array(slots, pa.list_(pa.int32()))})
+    joined = lookup(rows, stage(rows.sparkSession.createDataFrame(table)), [field])
+    return joined.withColumn(name, F.coalesce(F.col("_slots")[fit], other)).drop("_slots")
+
+
 def with_slots(rows: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
     """Add the ``SLOT_COLUMNS``, by the vocabulary of the row's fit."""
-    lookup_type = "struct<known: map<string,int>, other: int>"
-    fields = ", ".join(f"{name}: {lookup_type}" for name in SLOT_COLUMNS)
-    lookups = constant([v.slot_lookups() for v in vocabularies], f"array<struct<{fields}>>")
+    lookups = [vocabulary.slot_lookups() for vocabulary in vocabularies]
     sources = {"size_slot": "city", **{f"{field}_slot": field for field in CATEGORY_FIELDS}}
-    slots = {
-        name: F.expr(f"coalesce(_lookups.{name}.known[{source}], _lookups.{name}.other)")
-        for name, source in sources.items()
-    }
-    return (
-        rows.withColumn("_lookups", lookups[F.expr("fit")])
-        .withColumns({**slots, "locality_slot": F.expr("_lookups.locality_slot.other")})
-        .drop("_lookups")
-    )
+    for name, field in sources.items():
+        rows = _with_slot(rows, name, field, [own[name] for own in lookups])
+    last_slots = constant([len(vocabulary.names) - 1 for vocabulary in vocabularies], "array<int>")
+    return rows.withColumn("locality_slot", last_slots[F.col("fit")])
 
 
-def one_hot_levels(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def one_hot_levels(rows: DataFrame) -> DataFrame:
     """Every level among one fit's rows, its training and held-out counts, and its feature."""
-    levels = (
+    levels = stage(
         level_counts(category_counts(rows, ["split_name"]), ["split_name"])
         .groupBy("field_name", "level_name")
         .agg(
@@ -237,5 +252,6 @@ def one_hot_levels(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         )
     )
     own = F.when(F.expr(f"n_train >= {MIN_LEVEL_ROWS}"), F.expr("field_name || '=' || level_name"))
-    is_pooled = F.col("field_name").isin(vocabulary.pooled)
+    rare = levels.where(f"n_train BETWEEN 1 AND {MIN_LEVEL_ROWS - 1}")
+    is_pooled = F.array_contains(rare.agg(F.collect_set("field_name")).scalar(), F.col("field_name"))
     return levels.withColumn("feature", own.when(is_pooled, F.expr("field_name || '_infrequent'")))

@@ -8,6 +8,7 @@ from rentlens.experiment import FOLD_FITS
 from rentlens.models import evaluation, explanation
 from rentlens.models.averaged import AveragedModel
 from rentlens.models.registry import MODELS, fit_family
+from rentlens.operators import metrics
 from rentlens.plans.inputs import experiment
 from rentlens.session import concurrently
 from rentlens.settings import MAIN_SEED, RULE_KEY, SEEDS
@@ -35,10 +36,8 @@ __all__ = [
 def _held_out_predictions(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     """Fit the model ``key`` on the main seed and price its validation and test listings."""
     data = experiment(spark, data_dir, [MAIN_SEED])
-    predicted = evaluation.predictions(data, fit_family(data, [MODELS[key]]))
-    return predicted.where("split_name != 'train'").select(
-        "listing_id", "split_name", "actual_rent", "predicted_rent"
-    )
+    predicted = evaluation.predictions(data, fit_family(data, [MODELS[key]]), held_out_only=True)
+    return predicted.select("listing_id", "split_name", "actual_rent", "predicted_rent")
 
 
 def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,20 +95,10 @@ def rule_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted test rents under the rule of thumb, with a plot's axis limits."""
     data = experiment(spark, data_dir)
     predicted = AveragedModel.fit(data, MODELS[RULE_KEY]).test_predictions(data)
-    tests = stage(
-        predicted.selectExpr(
-            "seed",
-            "listing_id",
-            "city",
-            "rate_level",
-            "actual_rent",
-            "predicted_rent",
-            "round(actual_rent - predicted_rent, 6) AS residual",
-        )
+    columns = ["seed", "listing_id", "city", "rate_level", "actual_rent", "predicted_rent"]
+    return metrics.actual_vs_predicted(stage(predicted.select(columns)), [], "seed").selectExpr(
+        *columns, "round(residual, 6) AS residual", "axis_low", "axis_high"
     )
-    least = tests.selectExpr("min(least(actual_rent, predicted_rent))").scalar()
-    most = tests.selectExpr("max(greatest(actual_rent, predicted_rent))").scalar()
-    return tests.withColumns({"axis_low": 0.9 * least, "axis_high": 1.1 * most})
 
 
 def cross_validate_ridge(spark: SparkSession, data_dir: str) -> DataFrame:

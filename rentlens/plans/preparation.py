@@ -101,8 +101,7 @@ def numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature that each category level sets under the main seed, with rare levels pooled."""
-    data = experiment(spark, data_dir, [MAIN_SEED])
-    return features.one_hot_levels(data.kept, data.vocabularies[0])
+    return features.one_hot_levels(experiment(spark, data_dir, [MAIN_SEED]).kept)
 
 
 def locality_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 
 from rentlens.models.linear import Linear
+from rentlens.models.trees.boosting_training import Boosting
 from rentlens.plans import sql
 from rentlens.settings import CATEGORY_FIELDS
 from tests.comparison import run_sql
@@ -17,8 +18,8 @@ def folds_of(rows: pd.DataFrame, seed: int) -> np.ndarray:
     return np.argsort(np.argsort(digests)) % 5
 
 
-def encoded(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
-    y = np.log1p(train.rent)
+def encoded(train: pd.DataFrame, rows: pd.DataFrame, target=np.log1p) -> np.ndarray:
+    y = target(train.rent)
     values = {}
     for key, own in y.groupby(train.locality_key):
         own = own.to_numpy()
@@ -60,17 +61,43 @@ def tree_outputs(
     return outputs
 
 
+def best_first_leaves(lines: np.ndarray, y: np.ndarray, settings: Boosting) -> list[np.ndarray]:
+    """Grow a tree by always making the best split of any leaf, and give each leaf's rows."""
+
+    def merit(rows: np.ndarray) -> float:
+        return y[rows].sum() ** 2 / rows.sum()
+
+    cuts = [line >= cut for line in lines for cut in np.unique(line)]
+    leaves = [(np.ones(len(y), bool), 0)]
+    while len(leaves) < (settings.max_leaves or np.inf):
+        offers = [
+            (merit(rows & right) + merit(rows & ~right) - merit(rows), place, right)
+            for place, (rows, depth) in enumerate(leaves)
+            if depth < settings.max_depth
+            for right in cuts
+            if min((rows & side).sum() for side in (right, ~right)) >= settings.min_leaf_rows
+        ]
+        if not offers:
+            break
+        _, place, right = max(offers, key=lambda offer: offer[0])
+        rows, depth = leaves.pop(place)
+        leaves += [(rows & right, depth + 1), (rows & ~right, depth + 1)]
+    return [rows for rows, _ in leaves]
+
+
 class Fit:
     """Everything that one set of training rows determines."""
 
-    def __init__(self, train: pd.DataFrame, seed: int):
-        self.train = train
+    def __init__(self, train: pd.DataFrame, seed: int, encoded_target=np.log1p):
+        self.train, self.encoded_target = train, encoded_target
         self.y = np.log1p(train.rent.to_numpy(float))
+        self.targets = {"log1p": self.y, "none": train.rent.to_numpy(float)}
         self.x = self.features(train)
         folds = folds_of(train, seed)
         for fold in range(5):
             inside = folds == fold
-            self.x.loc[inside, "locality_target_enc"] = encoded(train[~inside], train[inside])
+            values = encoded(train[~inside], train[inside], encoded_target)
+            self.x.loc[inside, "locality_target_enc"] = values
         self.mean = self.x.mean()
         self.deviation = self.x.std(ddof=0).where(self.x.nunique() > 1, 1.0)
 
@@ -87,12 +114,13 @@ class Fit:
             columns |= {f"{field}={level}": rows[field] == level for level in common}
             if len(common) < len(counts):
                 columns[f"{field}_infrequent"] = ~rows[field].isin(common)
-        columns["locality_target_enc"] = encoded(self.train, rows)
+        columns["locality_target_enc"] = encoded(self.train, rows, self.encoded_target)
         return pd.DataFrame(columns).astype(float)
 
     @cache
     def weights(self, settings: Linear) -> np.ndarray:
-        z, y = ((self.x - self.mean) / self.deviation).to_numpy(), self.y - self.y.mean()
+        target = self.targets[settings.target_transform]
+        z, y = ((self.x - self.mean) / self.deviation).to_numpy(), target - target.mean()
         identity = np.eye(z.shape[1])
         if settings.penalty == "none":
             return np.linalg.lstsq(z, y, rcond=1e-8)[0]
@@ -115,7 +143,8 @@ class Fit:
         """The rents of ``rows``, or else of the training rows with their cross-fitted values."""
         x = self.x if rows is None else self.features(rows)
         z = ((x - self.mean) / self.deviation).to_numpy()
-        return np.expm1(self.y.mean() + z @ self.weights(settings))
+        outputs = self.targets[settings.target_transform].mean() + z @ self.weights(settings)
+        return np.expm1(outputs) if settings.target_transform == "log1p" else outputs
 
 
 class Study:
@@ -133,15 +162,16 @@ class Study:
         return every[(every.seed == seed) & every.role.isin(roles)].reset_index(drop=True)
 
     @cache
-    def fit(self, seed: int, holdout: int | None = None) -> Fit:
+    def fit(self, seed: int, holdout: int | None = None, encoded_target=np.log1p) -> Fit:
         train = self.rows(seed, "train")
-        return Fit(train[folds_of(train, seed) != holdout], seed)
+        return Fit(train[folds_of(train, seed) != holdout], seed, encoded_target)
 
     def fold_errors(self, settings: Linear, seed: int) -> pd.DataFrame:
         train, found = self.rows(seed, "train"), []
+        target = np.log1p if settings.target_transform == "log1p" else np.positive
         for fold in range(5):
             held = train[folds_of(train, seed) == fold]
-            rents = self.fit(seed, fold).rents(settings, held)
+            rents = self.fit(seed, fold, target).rents(settings, held)
             found.append({"n_rows": len(held), **errors(held.rent, rents)})
         return pd.DataFrame(found)
 

@@ -18,16 +18,21 @@ from rentlens.models.averaged import AveragedModel
 from rentlens.models.baselines import Rule, RuleRegressor
 from rentlens.models.registry import MODELS
 from rentlens.models.search import SEARCHES
+from rentlens.models.trees import forest_training
 from rentlens.models.trees.blocks import TrainingBlocks
-from rentlens.models.trees.boosting import BoostedRegressor, Boosting, Tree
+from rentlens.models.trees.boosting import BoostedRegressor
+from rentlens.models.trees.boosting_training import Boosting
+from rentlens.models.trees.ensemble import Tree
 from rentlens.models.trees.forest import Forest, ForestRegressor
 from rentlens.models.trees.shapley import add_tree_shares
 from rentlens.models.trees.splits import tree_keys
+from rentlens.operators.bins import Lines
 from rentlens.operators.features import PREPARED
 from rentlens.settings import RULE_KEY
 from rentlens.sources.store import Store
 from rentlens.sources.tables import read_table
-from tests.brute_force import errors, tree_outputs
+from tests.brute_force import best_first_leaves, errors, tree_outputs
+from tests.comparison import plan_of
 
 SHORT_ROBUST = replace(MODELS["gradient_boosting"].settings, trees=40)
 
@@ -43,7 +48,8 @@ def binned_training_rows(regressor, data) -> tuple[np.ndarray, np.ndarray]:
     rows = training.selectExpr(PREPARED.slots, PREPARED.values, "log1p(rent)").collect()
     slots, values, log_rents = map(np.array, zip(*rows))
     [bins] = regressor.bins
-    return bins.by_feature(bins.cells(slots, values))[: bins.width], log_rents
+    lines = Lines(bins, bins.cells(slots, values))
+    return np.array([lines[feature] for feature in range(bins.width)]), log_rents
 
 
 @pytest.fixture(scope="module")
@@ -76,10 +82,24 @@ def test_trunk_and_branches_make_the_tree_that_brute_force_finds(data, request):
         assert np.log1p(got) == approx(tree_outputs(lines, log_rents, depth, min_leaf), abs=1e-4)
 
 
-def test_boosting_one_tree_at_a_time_matches_brute_force(one_fit):
-    settings = Boosting(
-        trees=5, max_depth=2, min_leaf_rows=5, l1=0.5, l2=3.0, learning_rate=0.5, step_per_pass=0
-    )
+def test_below_a_trunk_of_fixed_depth_forks_give_the_same_forest(one_fit, cramped_fit, monkeypatch):
+    monkeypatch.setattr(forest_training, "TRUNK_DEPTH", 2)
+    forest = [Forest(trees=2, max_depth=4, split_feature_share=0.6)]
+    whole, forked = (ForestRegressor.fit(data, forest) for data in (one_fit, cramped_fit))
+    assert forked.fork_levels > 1 and [len(shape) for shape in forked.trunks[0][0]] == [3, 3]
+    assert rents(forked, cramped_fit, "test") == approx(rents(whole, one_fit, "test"))
+    assert forked.gains(0, 0) == approx(whole.gains(0, 0))
+
+
+def test_the_number_of_cuts_is_a_setting_that_holds_for_each_feature(one_fit):
+    names = one_fit.vocabularies[0].names
+    fine, coarse = (np.bincount(one_fit.bins(cuts)[0].features[1:]) for cuts in (256, 16))
+    assert coarse.max() <= 16 and 80 < fine.max() <= 256
+    assert all(coarse[slot] >= 12 for slot, name in enumerate(names) if "size" in name)
+
+
+def test_boosting_with_leaf_penalties_matches_brute_force(one_fit):
+    settings = Boosting(trees=5, max_depth=2, min_leaf_rows=5, l1=0.5, l2=3.0, learning_rate=0.5)
     regressor = BoostedRegressor.fit(one_fit, [settings])
     lines, log_rents = binned_training_rows(regressor, one_fit)
     outputs = np.full(len(log_rents), log_rents.mean())
@@ -88,12 +108,40 @@ def test_boosting_one_tree_at_a_time_matches_brute_force(one_fit):
     assert np.log1p(rents(regressor, one_fit, "train")[0]) == approx(outputs, abs=1e-4)
 
 
-def test_overlapping_trees_are_about_as_accurate_as_waiting_ones(one_fit, expected):
-    candidates = [SHORT_ROBUST, replace(SHORT_ROBUST, step_per_pass=0)]
-    actual = expected.rows(42, "test").rent
-    predicted = rents(BoostedRegressor.fit(one_fit, candidates), one_fit, "test")
-    overlapping, waiting = (errors(actual, line)["mae"] for line in predicted)
-    assert overlapping < 1.1 * waiting
+@pytest.mark.parametrize("limits", [{"max_depth": 2, "huber_quantile": 0.9}, {"max_leaves": 6}])
+def test_huber_loss_and_the_leaf_limit_match_brute_force(one_fit, limits):
+    settings = replace(Boosting(trees=4, max_depth=30, min_leaf_rows=5, learning_rate=0.5), **limits)
+    regressor = BoostedRegressor.fit(one_fit, [settings, replace(settings, trees=2)])
+    lines, log_rents = binned_training_rows(regressor, one_fit)
+    outputs = [np.full(len(log_rents), log_rents.mean())]
+    for _ in range(settings.trees):
+        residuals = log_rents - outputs[-1]
+        threshold = np.quantile(abs(residuals), settings.huber_quantile or 1, method="inverted_cdf")
+        pulls, step = residuals.clip(-threshold, threshold), np.zeros(len(residuals))
+        for rows in best_first_leaves(lines, pulls, settings):
+            step[rows] = pulls[rows].sum() / (pulls / residuals)[rows].sum()
+        outputs.append(outputs[-1] + 0.5 * step)
+    found = np.log1p(rents(regressor, one_fit, "train"))
+    assert found == approx(np.array([outputs[4], outputs[2]]), abs=1e-4)
+
+
+def test_all_boosted_members_are_scored_in_one_python_call(experiment):
+    data = Experiment(experiment.clean)
+    model = AveragedModel.fit(data, replace(MODELS["gradient_boosting"], settings=SHORT_ROBUST))
+    assert plan_of(model.price(data.clean)).count(") ArrowEvalPython") == 1
+    tests = model.test_predictions(data).where("seed = 43").select("listing_id", "predicted_rent")
+    priced = dict(model.price(data.clean).select("listing_id", "rent_43").collect())
+    assert priced.items() >= dict(tests.collect()).items()
+
+
+@pytest.mark.parametrize("key", ["ridge_regression", "decision_tree", "gradient_boosting"])
+def test_a_saved_model_of_plain_rent_predicts_rupees(key, one_fit, store):
+    AveragedModel.fit(one_fit, MODELS[key].fitted_to("none")).save(store)
+    loaded = AveragedModel.load(store, key)
+    tests = loaded.test_predictions(one_fit).select("actual_rent", "predicted_rent").toPandas()
+    assert loaded.spec.settings.target_transform == "none"
+    assert errors(tests.actual_rent, tests.predicted_rent)["r2"] > 0.5
+    assert MODELS[RULE_KEY].fitted_to("none") == MODELS[RULE_KEY]
 
 
 def test_huber_loss_resists_wild_training_rents(one_fit, expected):
@@ -117,8 +165,10 @@ def test_boosted_trees_keep_their_limits(one_fit):
     assert seen == approx(settings.row_share, abs=0.01)
 
 
-def test_losing_the_cached_blocks_changes_no_tree(one_fit, cramped_fit, monkeypatch):
-    undisturbed = BoostedRegressor.fit(one_fit, [SHORT_ROBUST])
+def test_passes_give_the_trees_of_one_task_despite_lost_blocks(one_fit, cramped_fit, monkeypatch):
+    # Enough passes for the blocks to be checkpointed on the way.
+    candidates = [replace(SHORT_ROBUST, trees=12), replace(MODELS["boost_leafy"].settings, trees=6)]
+    undisturbed = BoostedRegressor.fit(one_fit, candidates)
     total = TrainingBlocks.total
 
     def total_then_lose_everything(blocks, measure):
@@ -127,7 +177,7 @@ def test_losing_the_cached_blocks_changes_no_tree(one_fit, cramped_fit, monkeypa
         return sums
 
     monkeypatch.setattr(TrainingBlocks, "total", total_then_lose_everything)
-    assert BoostedRegressor.fit(cramped_fit, [SHORT_ROBUST]).models == undisturbed.models
+    assert BoostedRegressor.fit(cramped_fit, candidates).models == undisturbed.models
 
 
 def test_each_tree_of_a_forest_draws_its_own_resample():

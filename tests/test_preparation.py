@@ -9,13 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 from pytest import approx
 
-from rentlens.errors import (
-    DataMismatch,
-    IntegrityFailure,
-    InvalidInput,
-    MissingInput,
-    ModelTooLarge,
-)
+from rentlens.errors import DataMismatch, IntegrityFailure, InvalidInput, MissingInput
 from rentlens.experiment import NO_HOLDOUT, Experiment
 from rentlens.functions.literals import literal_table
 from rentlens.jobs import preparation
@@ -108,7 +102,8 @@ def test_swapped_rents_change_the_target_hash_only(spark):
     def digests(rents):
         rows = [(42, "train", *pair) for pair in enumerate(rents)]
         schema = "seed int, split_name string, listing_id bigint, rent bigint"
-        return integrity.fingerprint(literal_table(spark, rows, schema), {42: ["bhk"]}).first()
+        names = literal_table(spark, [(42, "bhk")], "seed int, feature string")
+        return integrity.fingerprint(literal_table(spark, rows, schema), names).first()
 
     first, second = digests([100, 200]), digests([200, 100])
     changed = {name for name in first.asDict() if first[name] != second[name]}
@@ -118,18 +113,14 @@ def test_swapped_rents_change_the_target_hash_only(spark):
 def test_a_level_needs_ten_rows_for_its_own_feature(spark):
     homes = [{"area_type": "Plot"}] * 9 + [{}] * 10 + [{"tenant_preferred": None}]
     rows = made_up.listings(spark, *homes).withColumn("fit", F.lit(0))
-    [vocabulary] = features.learn_vocabularies(features.category_counts(rows, ["fit"]), 1)
+    levels = features.level_features(features.category_counts(rows, ["fit"]))
+    [vocabulary] = features.collect_vocabularies(levels, 1)
+    named = features.feature_names(levels, 1).collect()
+    assert sorted(row.feature for row in named) == sorted(vocabulary.names)
     assert vocabulary.levels["area_type"] == ["Super Area"]
     assert vocabulary.pooled == ["area_type"]
 
 
-def test_free_text_in_a_category_is_refused(spark):
-    homes = made_up.listings(spark, *[{"city": f"Town {i}"} for i in range(1100)])
-    counts = features.category_counts(homes.withColumn("fit", F.lit(0)), ["fit"])
-    with pytest.raises(ModelTooLarge, match="1024 features"):
-        features.learn_vocabularies(counts, 1)
-
-
 def test_equal_rents_give_finite_encodings(spark):
     homes = [{"size_sqft": 800.0 + i, "area_locality": f"Ward {i % 3}"} for i in range(40)]
     data = Experiment(cleaning.clean(made_up.listings(spark, *homes)), [42])

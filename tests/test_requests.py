@@ -13,8 +13,11 @@ from rentlens.jobs import requests as request_jobs
 from rentlens.models.averaged import AveragedModel
 from rentlens.models.baselines import ConstantRegressor
 from rentlens.models.registry import MODELS
-from rentlens.operators import cleaning, estimates, markets, validation
+from rentlens.operators import cleaning, estimates, markets, messages, validation
+from rentlens.sources.payloads import decode_payloads
+from rentlens.sources.scratch import stage
 from tests import made_up
+from tests.comparison import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -104,7 +107,10 @@ def test_invalid_requests_are_quarantined_once_as_typed(spark, store, fields):
         assert request_jobs.check_requests(store, requests, fields).count() == 2
     [kept] = store.table(request_jobs.INVALID_REQUESTS).read().collect()
     assert (kept.request_id, kept.city, kept.bhk) == (9, " Nowhere", "2.5")
-    assert kept.problems == ["BHK must be a whole number.", "City must be one of: Ashpur, ASHPUR."]
+    assert kept.problems == [
+        "BHK must be a whole number. '2.5' was given.",
+        "City must be one of: Ashpur, ASHPUR. ' Nowhere' was given.",
+    ]
 
 
 def test_a_payload_must_be_exactly_one_object(spark, store, fields):
@@ -175,3 +181,45 @@ def test_comparison_verdicts_at_their_limits(either):
     pairs = literal_table(either, rows, "pair_id bigint, request_a bigint, request_b bigint")
     compared = estimates.compare_homes(pairs, priced).orderBy("pair_id")
     assert compared.select("verdict", "dearer").collect() == [*wanted.values()]
+
+
+def test_json_values_other_than_strings_keep_their_own_text(spark):
+    values = ["1.50", "1e2", "1e999", "-0", "7", "true", '[1.0, {"a" : "},:"}]']
+    payloads = [f'{{"Area Locality": 3.0, "x": [":"], "Area\\u0020Locality" : {v} }}' for v in values]
+    payloads += ['{"Area Locality": "1.5\\u0030"}', '{"Area Locality": null}']
+    decoded = decode_payloads(literal_table(spark, zip(payloads), "payload string"))
+    assert [row.area_locality for row in decoded.collect()] == [*values, "1.50", None]
+
+
+def test_messages_name_the_bad_value_and_the_trained_range(validated, fields, listings):
+    requests = validated(
+        {"bhk": " three "},
+        {"size_sqft": "2,500.5", "furnishing_status": " ", "area_locality": "Nowhere"},
+        {"bhk": "4", "size_sqft": "300"},
+    )
+    warned = validation.with_warnings(requests, fields, markets.locality_directory(listings))
+    found = {row.problem: row for row in messages.request_messages(warned, fields).collect()}
+    assert found["bhk:not_number"][2:] == (
+        *("error", " three ", None, None, None),
+        "BHK must be a number. ' three ' was given.",
+    )
+    too_large, defaulted = found["size_sqft:out_of_range"], found["furnishing_status:defaulted"]
+    assert too_large[2:7] == ("warning", "2,500.5", None, 300, 2000)
+    assert too_large.message.endswith("It is 2500.5, and they range from 300 to 2000.")
+    assert defaulted[3:5] == (None, made_up.HOME["furnishing_status"])
+    assert defaulted.assumed_choice in defaulted.message
+    assert found["area_locality:unknown"].message.endswith("'Nowhere' was given for Ashpur.")
+    assert found["size_sqft:cramped"].message.endswith("It has 300 square feet for 4 BHK.")
+
+
+def test_a_shortened_list_of_choices_says_how_many_are_left_out(spark):
+    towns = made_up.listings(spark, *[{"city": f"Town {number:02d}"} for number in range(23)])
+    sentence = messages.plain_words(Fields.of(cleaning.clean(towns)))["city:unknown"]
+    assert sentence.endswith("Town 18, Town 19, and 3 more.")
+
+
+def test_no_what_if_variant_is_shuffled(validated, fields):
+    plan = plan_of(estimates.what_if(stage(validated({})), constant_model(1.0, 2.0, 3.0), fields))
+    after_the_variants = plan[: plan.index("+- Exchange")]
+    assert plan.count("+- Exchange") + plan.count(":- Exchange") == 1
+    assert "Window" in after_the_variants and after_the_variants.count("Generate") == 4

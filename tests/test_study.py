@@ -12,8 +12,10 @@ from rentlens.errors import DataMismatch, InvalidInput, MissingInput, StageFaile
 from rentlens.input_schema import InputSchema
 from rentlens.jobs import final_model, study
 from rentlens.jobs.requests import Estimator
+from rentlens.jobs.results import own_results
 from rentlens.models.averaged import AveragedModel
 from rentlens.models.registry import MODELS
+from rentlens.models.trees.forest import ForestRegressor
 from rentlens.settings import RULE_KEY, SCORES
 from rentlens.sources.store import Store
 from rentlens.sources.tables import read_table
@@ -111,6 +113,22 @@ def test_a_study_checks_its_arguments_first_and_stops_at_a_failing_stage(spark,
     assert not Path(store.folder.path).exists()
 
 
+def test_a_failure_is_blamed_on_its_own_model_and_not_its_family(store, made_up_dir, monkeypatch):
+    fit = ForestRegressor.fit
+
+    def fit_single_trees_only(data, candidates):
+        if any(settings.trees > 1 for settings in candidates):
+            raise MemoryError("a failure that is made up for the test")
+        return fit(data, candidates)
+
+    monkeypatch.setattr(ForestRegressor, "fit", fit_single_trees_only)
+    listings = read_table(store.spark, made_up_dir, "listings")
+    with pytest.raises(StageFailed, match="Stage 'random_forest' failed"):
+        study.run_study(store, listings, only=["decision_tree", "random_forest"])
+    assert own_results(store).first().model_key == "decision_tree"
+    assert AveragedModel.load(store, "decision_tree").spec == MODELS["decision_tree"]
+
+
 def test_a_new_study_starts_empty_and_leaves_the_last_one(spark, store):
     earlier = study.new_study(store)
     earlier.table("results").add(spark.range(1))
