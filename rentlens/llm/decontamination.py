@@ -189,8 +189,8 @@ def _overlaps(
         F.collect_set(F.struct("start", "end")).alias("hits"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    ordered = found.withColumns({f"{end}s": F.sort_array(f"hits.{end}") for end in ("start", "end")})
-    spans = _disjoint_spans(F.col("starts"), F.col("ends")).alias("spans")
+    ordered = found.withColumns({side: F.sort_array(f"hits.{side}") for side in ("start", "end")})
+    spans = _disjoint_spans(F.col("start"), F.col("end")).alias("spans")
     return scanned.drop("probes"), ordered.select("row_key", spans, "item_ids")
 
 

@@ -89,10 +89,9 @@ class TokenWeights:
         """For each page, the lines that its best stretch touches, less any furniture in it."""
         weight = cache(self.weight)
         for page in pages:
-            tokens = page.tokens
-            scores = (weight(_context(each, page.marks_article)) * _count(each) for each in tokens)
-            stretch = best_stretch(scores)
-            touched = range(tokens[stretch[0]].line, tokens[stretch[-1]].line + 1) if stretch else ()
+            tokens, marked = page.tokens, page.marks_article
+            stretch = best_stretch(weight(_context(each, marked)) * _count(each) for each in tokens)
+            touched = {tokens[index].line for index in stretch}
             yield "\n".join(text for line, text in page.lines().items() if line in touched)
 
 

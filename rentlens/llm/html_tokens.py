@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from operator import attrgetter
 from typing import NamedTuple
 
 
@@ -204,7 +205,7 @@ def _mark_article(elements: list[Element]) -> bool:
     root, *others = elements
     for role in ("article", "main"):
         marked = (element for element in others if element.role == role and element.prose)
-        best = max(marked, key=lambda element: (element.holds_headline, element.prose), default=None)
+        best = max(marked, key=attrgetter("holds_headline", "prose"), default=None)
         if best and (best.holds_headline or 3 * best.prose >= root.prose):
             for element in others:
                 element.in_article = element is best or element.parent.in_article

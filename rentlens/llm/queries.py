@@ -40,7 +40,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in ten-word passages of the benchmark."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(documents, benchmark).select(
         "doc_id",

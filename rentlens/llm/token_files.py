@@ -197,7 +197,9 @@ def _requests(manifest: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(lists.agg(F.collect_set("doc_id").alias("wanted")), manifest, ["file"], "inner")
 
 
-def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None
+) -> DataFrame:
     """``doc_id``, ``ids`` and ``start``, the number of ids before them in the whole corpus.
 
     With ``wanted``, a table of ``doc_id``, only those documents are returned, and only their

@@ -50,7 +50,7 @@ def _byte_alphabet() -> list[str]:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``merges`` gives the rank and the resulting id of a pair of ids, ``pieces`` each id's bytes."""
+    """``merges`` gives the rank and result of a pair of ids, and ``pieces`` each id's bytes."""
 
     byte_ids: list[int]
     merges: dict[tuple[int, int], tuple[int, int]]
@@ -105,7 +105,7 @@ class Vocabulary:
 
     def merge_all(self, words: pa.Array) -> Ragged:
         merged = [
-            self._merge_remembered(word) if len(word) <= LONGEST_REMEMBERED_WORD else self.merge(word)
+            (self._merge_remembered if len(word) <= LONGEST_REMEMBERED_WORD else self.merge)(word)
             for word in words.to_numpy(zero_copy_only=False)
         ]
         return Ragged.of_sequences(merged, np.int32)

@@ -43,9 +43,10 @@ def _record_id(page_id: str) -> Column:
 
 def _plan_records(pages: DataFrame, least_revisit_bytes: int) -> DataFrame:
     """One row per record to write. Only digests are grouped, so a hot payload costs nothing."""
-    payload = F.coalesce("html", F.lit("")).cast("binary")
     payloads = pages.select(
-        F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload.alias("payload")
+        F.col("page_id").cast("long"),
+        F.make_valid_utf8("url").alias("url"),
+        F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumns({"size": F.length("payload"), "digest": F.sha2("payload", 256)})
     large = payloads.where(F.col("size") >= least_revisit_bytes).groupBy("digest")
     firsts = large.agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))

@@ -90,7 +90,7 @@ def test_other_kinds_of_tokenizer_are_refused():
 def test_the_query_matches_the_library_and_encodes_once(spark, data_dir, library):
     def digests(doc_id: int, text: str) -> tuple:
         ids = np.array(library.encode(text).ids, "<u4")
-        return doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode()))
+        return doc_id, len(ids), *(hashlib.sha256(raw).hexdigest() for raw in (ids, text.encode()))
 
     result = queries.encoded_documents(spark, data_dir)
     assert result._jdf.queryExecution().optimizedPlan().toString().count("bpe_encode(") == 1

@@ -25,7 +25,8 @@ def text_of(source: random.Random, is_good: bool) -> str:
 
 
 def crawl(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string, url string"))
+    schema = "doc_id long, text string, url string"
+    return with_clashing_columns(spark.createDataFrame(rows, schema))
 
 
 def labels(spark, rows):
@@ -72,7 +73,7 @@ def test_site_posteriors_beat_a_weak_classifier_and_shrink_sparse_hosts(either):
         for column in ("evidence", "score")
     )
     assert by_both > by_text + 0.025
-    assert [row.score for row in found[-20:]] == pytest.approx([row.evidence for row in found[-20:]])
+    assert all(row.score == pytest.approx(row.evidence) for row in found[-20:])
 
 
 def test_sites_that_do_not_differ_do_not_count(spark):

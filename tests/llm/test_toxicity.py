@@ -75,7 +75,7 @@ def test_the_query_never_sees_held_out_labels(spark, data_dir, tmp_path):
     pq.write_table(pa.table({"doc_id": list(marks), "toxic": flipped}), tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(f"{data_dir}/documents.parquet"), tmp_path / "documents.parquet")
     rows, others = (
-        sorted(queries.document_toxicity(spark, folder).collect()) for folder in (data_dir, tmp_path)
+        sorted(queries.document_toxicity(spark, path).collect()) for path in (data_dir, tmp_path)
     )
     assert [row.score for row in rows] == pytest.approx([row.score for row in others], abs=1e-6)
     assert all(row.held_out == is_held_out(row.doc_id) for row in rows)

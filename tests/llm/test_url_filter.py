@@ -20,7 +20,8 @@ GLOBS = strategies.lists(strategies.sampled_from(list(SYMBOLS)), max_size=6)
 URLS = [
     *(None, "", "a.net/x", "://", "http://net/", "http://a.net", "http://a.net?x=/", "x://anet/"),
     *("HTTP://WWW.Example.NET/en/1#/", "http://example.net/EN/", "http://badexample.net/en/"),
-    *("http://a.com/b.net/", "http://example.com/de", "http://x.example.com/de/?u=http://a.org/fr/"),
+    *("http://a.com/b.net/", "http://example.com/de"),
+    "http://x.example.com/de/?u=http://a.org/fr/",
     *("http://É.org/fr/\n", "http://a.net:80/", "http://" + "a." * 5000 + "org/fr/" + "x" * 5000),
 ]
 

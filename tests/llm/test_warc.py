@@ -75,7 +75,8 @@ def test_retried_and_failed_attempts_leave_one_whole_file(tmp_path):
 def test_round_trip_with_revisits_and_odd_rows(either, tmp_path):
     hot, small, long = "é" * 50, "x" * 99, "long page " * 500_000
     rows = [(n, f"http://a/{n}", hot) for n in (*range(10, 90), 10, None)]
-    rows += [(1, None, None), (2, "a\r\n\r\nb", ""), (3, "u", small), (4, "u", small), (5, "", long)]
+    rows += [(1, None, None), (2, "a\r\n\r\nb", "")]
+    rows += [(3, "u", small), (4, "u", small), (5, "", long)]
     folder = tmp_path / "new archives"
     files = warc.write_archives(pages(either, rows), folder).collect()
     assert {file.file for file in files} == {path.name for path in folder.iterdir()}
