@@ -86,7 +86,7 @@ class _Grower:
     bins: Broadcast
     keys: list[list[int]]
 
-    def whole_trees(self, jobs: Sequence[Sequence[tuple]], job: int, block: Block) -> Iterator[tuple]:
+    def whole_trees(self, jobs: Sequence[tuple], job: int, block: Block) -> Iterator[tuple]:
         """Grow each tree once, and cut it to the depth of each candidate that shares it."""
         residuals, bins = packed(block.residuals), self.bins.value[block.fit]
         for number, sharing in jobs[job]:
@@ -169,8 +169,8 @@ class _Grower:
             right = self.bins.value[tree[0]].reach(cells, np.arange(len(cells)), chunk["fork"])
             sizes = chunk["n_rows"] - chunk["right_rows"], chunk["right_rows"]
             sides = [
-                (*tree, 2 * path + side, sizes[side], cells[rows].tobytes(), tallies[rows].tobytes())
-                for side, rows in enumerate((~right, right))
+                (*tree, child, size, cells[rows].tobytes(), tallies[rows].tobytes())
+                for child, size, rows in zip((2 * path, 2 * path + 1), sizes, (~right, right))
                 if rows.any()
             ]
             yield batch_of(sides, _PARCELS)
@@ -243,7 +243,8 @@ def _grow_wave(blocks: TrainingBlocks, grower: _Grower, wave: Sequence[TreeId])
         forks = nodes[-1].where("fork IS NOT NULL").select(*BRANCH_KEYS, "fork", "right_rows")
         forked = lookup(chunks.drop("histogram"), forks, BRANCH_KEYS, "inner")
         parcels = forked.mapInArrow(grower.divide, from_arrow_schema(_PARCELS))
-        largest = forked.selectExpr("max(greatest(right_rows, n_rows - right_rows))").first()[0] or 0
+        larger_side = F.greatest("right_rows", F.col("n_rows") - F.col("right_rows"))
+        largest = forked.agg(F.max(larger_side)).first()[0] or 0
         levels += 1
     nodes.append(per_node(parcels, grower.branch, _NODES))
     shapes = {tree: trunk.shape for tree, trunk in trunks.items()}

@@ -117,7 +117,7 @@ class Vocabulary:
         return [*names, LOCALITY_FEATURE]
 
     def slot_lookups(self) -> dict[str, dict]:
-        """For each field's slot column, the slots of the known values and the slot of all others."""
+        """For each field's slot column, the slots of its known values and that of all others."""
         slot = {name: number for number, name in enumerate(self.names)}
         lookups = {
             f"{field}_slot": {
@@ -253,5 +253,6 @@ def one_hot_levels(rows: DataFrame) -> DataFrame:
     )
     own = F.when(F.expr(f"n_train >= {MIN_LEVEL_ROWS}"), F.expr("field_name || '=' || level_name"))
     rare = levels.where(f"n_train BETWEEN 1 AND {MIN_LEVEL_ROWS - 1}")
-    is_pooled = F.array_contains(rare.agg(F.collect_set("field_name")).scalar(), F.col("field_name"))
+    pooled = rare.agg(F.collect_set("field_name")).scalar()
+    is_pooled = F.array_contains(pooled, F.col("field_name"))
     return levels.withColumn("feature", own.when(is_pooled, F.expr("field_name || '_infrequent'")))

@@ -5,7 +5,7 @@ joins with, so results that are read more than once are staged here and not cach
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -56,9 +56,18 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(outer)
 
 
+def _written(rows: DataFrame, table: Location) -> DataFrame:
+    rows.write.parquet(table.path)
+    return table.spark.read.schema(rows.schema).parquet(table.path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return that table."""
-    spark = rows.sparkSession
-    path = scratch_location(spark, "table").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_location(rows.sparkSession, "table"))
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and remove every table that it staged on the way."""
+    table = scratch_location(spark, "table")
+    with short_lived_scratch(spark):
+        return _written(build(), table)

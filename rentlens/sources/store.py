@@ -105,7 +105,8 @@ class Table:
         return self.merge(rows) if self.merge and len(entry["parts"]) > 1 else rows
 
     def _read_keys(self, entry: dict, keys: DataFrame) -> DataFrame:
-        wanted = {f"bucket={bucket}" for bucket in keys.agg(F.collect_set(self._bucket())).first()[0]}
+        [buckets] = keys.agg(F.collect_set(self._bucket())).first()
+        wanted = {f"bucket={bucket}" for bucket in buckets}
         folders = [
             f"{part}/{name}"
             for part in entry["parts"]

@@ -110,7 +110,7 @@ def test_boosting_with_leaf_penalties_matches_brute_force(one_fit):
 
 @pytest.mark.parametrize("limits", [{"max_depth": 2, "huber_quantile": 0.9}, {"max_leaves": 6}])
 def test_huber_loss_and_the_leaf_limit_match_brute_force(one_fit, limits):
-    settings = replace(Boosting(trees=4, max_depth=30, min_leaf_rows=5, learning_rate=0.5), **limits)
+    settings = Boosting(trees=4, min_leaf_rows=5, learning_rate=0.5, **{"max_depth": 30} | limits)
     regressor = BoostedRegressor.fit(one_fit, [settings, replace(settings, trees=2)])
     lines, log_rents = binned_training_rows(regressor, one_fit)
     outputs = [np.full(len(log_rents), log_rents.mean())]

@@ -84,7 +84,8 @@ def test_cross_validation_can_keep_another_candidate_than_the_test_rows(spark):
 
 def test_a_rent_on_an_edge_is_in_the_higher_band_and_two_cities_are_worst(spark):
     predictions = [("A", 9_999, 9_998), ("B", 10_000, 10_003), (None, 100_000, 100_002)]
-    table = literal_table(spark, predictions, "city string, actual_rent long, predicted_rent double")
+    schema = "city string, actual_rent long, predicted_rent double"
+    table = literal_table(spark, predictions, schema)
     breakdown = metrics.with_worst_cities(metrics.error_breakdown(table, []), [])
     assert rows_of(breakdown, "group_value", "mae", "worst_city") == [
         ("(none)", 2, True),
@@ -98,10 +99,8 @@ def test_a_rent_on_an_edge_is_in_the_higher_band_and_two_cities_are_worst(spark)
 
 
 def test_a_likely_range_covers_its_ends(spark):
-    profile = [
-        {"band_no": n, "band_low": 1000 * n, "n_predictions": 30, "ratio_low": 0.8, "ratio_high": 1.3}
-        for n in range(5)
-    ]
+    band = {"n_predictions": 30, "ratio_low": 0.8, "ratio_high": 1.3}
+    profile = [band | {"band_no": n, "band_low": 1000 * n} for n in range(5)]
     rents = [(actual, 100) for actual in (79, 80, 130, 131, 140)]
     table = literal_table(spark, rents, "actual_rent long, predicted_rent double")
     profiled = table.withColumn("profile", constant(profile, ranges.PROFILE_TYPE))
@@ -126,7 +125,8 @@ def test_each_rent_is_tried_against_the_budget(spark):
 def test_overlap_counts_each_listing_under_its_two_roles(spark):
     roles = [(1, 1, "test", True), (2, 1, "test", True), (3, 1, "train", False)]
     roles += [(1, 2, "train", True), (2, 2, "val", True), (3, 2, "test", True)]
-    verdicts = literal_table(spark, roles, "listing_id int, seed int, split_name string, kept boolean")
+    schema = "listing_id int, seed int, split_name string, kept boolean"
+    verdicts = literal_table(spark, roles, schema)
     found = splitting.overlap(verdicts, [1, 2]).where("n_listings > 0")
     assert rows_of(found, "role_a", "role_b", "share_of_a") == [
         ("dropped", "test", 1),

@@ -185,7 +185,8 @@ def test_comparison_verdicts_at_their_limits(either):
 
 def test_json_values_other_than_strings_keep_their_own_text(spark):
     values = ["1.50", "1e2", "1e999", "-0", "7", "true", '[1.0, {"a" : "},:"}]']
-    payloads = [f'{{"Area Locality": 3.0, "x": [":"], "Area\\u0020Locality" : {v} }}' for v in values]
+    start = '{"Area Locality": 3.0, "x": [":"], "Area\\u0020Locality" : '
+    payloads = [start + value + " }" for value in values]
     payloads += ['{"Area Locality": "1.5\\u0030"}', '{"Area Locality": null}']
     decoded = decode_payloads(literal_table(spark, zip(payloads), "payload string"))
     assert [row.area_locality for row in decoded.collect()] == [*values, "1.50", None]
