@@ -4,12 +4,14 @@ Every stage takes a session, the documents that the stage before it kept, and th
 tables. The classifiers learn from all labelled documents in that folder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.llm import bpe, decontamination, near_duplicates, quality, toxicity
 from rentlens.llm.queries import document_site
 from rentlens.llm.vocabulary import read_tokenizer
-from rentlens.sources.scratch import stage
+from rentlens.sources.scratch import stage_result
 from rentlens.sources.tables import read_table
 
 
@@ -61,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+        docs = stage_result(spark, partial(step, spark, docs, sf_dir))
     return docs
