@@ -114,8 +114,10 @@ class HammingIndex:
     ) -> "HammingIndex":
         """An index with about that many ``buckets`` per table, or fewer if recall demands it."""
         random = np.random.default_rng(0)
-        quantiser = Quantiser.fit(sample, random)
-        anchors, turned = _probe_pairs(sample, threshold, random)
+        # The rotation moves its own rows away from the cuts, so recall is measured on other rows.
+        fitted, held_out = np.array_split(sample, 2)
+        quantiser = Quantiser.fit(fitted, random)
+        anchors, turned = _probe_pairs(held_out if len(held_out) else fitted, threshold, random)
         differences = quantiser.codes(anchors) ^ quantiser.codes(turned)
         distances = np.bitwise_count(differences).sum(axis=1)
         radius = math.ceil(np.quantile(distances, 1 - (1 - recall) / 10))
