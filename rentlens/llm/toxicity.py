@@ -30,7 +30,7 @@ from rentlens.sources.scratch import stage
 
 TOXIC_FROM = 0.3
 
-_GRAM_SIZES = range(4, 7)
+_GRAM_SIZES = range(3, 7)
 _BUCKET_BITS = 22
 _PENALTY = 1.0
 _UNTRAINED_LOG_ODDS = -3.0
