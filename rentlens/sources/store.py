@@ -27,29 +27,26 @@ PARTS_PER_REWRITE = 16
 
 BUCKETS = 16
 
-# The last version seen of each journal. It only says where to start looking.
-_seen_versions: dict[str, int] = {}
 
-
-@dataclass(frozen=True)
+@dataclass
 class Journal:
     """Numbered JSON entries, of which the last is current, and the data that they point to."""
 
     folder: Location
+    _seen: int = 0
 
     def _file(self, version: int) -> Location:
         return self.folder / f"log/{version:010d}.json"
 
     def version(self) -> int:
         """The number of the current entry, or 0 if there is none. The log is listed only once."""
-        version = _seen_versions.get(self.folder.path, 0)
-        if version and self._file(version).exists():
-            while self._file(version + 1).exists():
-                version += 1
-        else:
+        if not self._seen:
             names = filter(re.compile(r"\d+\.json").fullmatch, (self.folder / "log").names())
-            version = max((int(name.removesuffix(".json")) for name in names), default=0)
-        _seen_versions[self.folder.path] = version
+            self._seen = max((int(name.removesuffix(".json")) for name in names), default=0)
+        version = self._seen
+        while self._file(version + 1).exists():
+            version += 1
+        self._seen = version
         return version
 
     def entry(self, version: int | None = None) -> dict | None:
@@ -150,6 +147,8 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Location(spark, str(path))
+        # Kept so that a stream, which adds to its tables in every batch, never lists a log again.
+        self._table_journals: dict[str, Journal] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -165,7 +164,8 @@ class Store:
         merge: Callable[[DataFrame], DataFrame] | None = None,
         bucket_key: str | None = None,
     ) -> Table:
-        return Table(name, self.journal(f"tables/{name}"), merge, bucket_key)
+        journal = self._table_journals.setdefault(name, self.journal(f"tables/{name}"))
+        return Table(name, journal, merge, bucket_key)
 
     def write_report(self, name: str, rows: DataFrame) -> None:
         """Write UTF-8 CSV files, each with a header and the byte-order mark spreadsheets need."""
