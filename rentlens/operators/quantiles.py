@@ -52,7 +52,7 @@ def subset_quantiles(
     values = rows.selectExpr(
         *keys,
         f"double({value}) AS _value",
-        *[f"{condition} AS _in_{i}" for i, condition in enumerate(subsets)],
+        *[f"int(({condition}) IS TRUE) AS _weight_{i}" for i, condition in enumerate(subsets)],
     ).where("_value IS NOT NULL")
     if not has_small_sources(values):
         values = settle(values)
@@ -83,6 +83,13 @@ def medians(rows: DataFrame, keys: Sequence[str], values: Mapping[str, str]) ->
     return found.groupBy(*keys).agg(F.expr("max(n) AS n"), *columns)
 
 
+def counted_medians(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """The median, as ``name``, of values whose rows have been reduced to a ``count`` already."""
+    values = counts.selectExpr(*keys, f"double({value}) AS _value", "count AS _weight_0")
+    found = _picked(values.where("_value IS NOT NULL"), keys, ["_value"], MEDIAN, 1)
+    return found.selectExpr(*keys, f"quantiles[0] AS {name}")
+
+
 def _brackets(grouped: DataFrame, fractions: Sequence[Fraction]) -> DataFrame:
     """For each large ``_group``, ``_lows`` and ``_highs`` that should enclose its quantiles."""
     reaches = _REACH_BY_SAMPLE_ROWS
@@ -135,7 +142,7 @@ def _picked(
 ) -> DataFrame:
     subsets = range(n_subsets)
     tallies = values.groupBy(*keys, *order).agg(
-        *[F.expr(f"count_if(_in_{i}) AS _copies_{i}") for i in subsets]
+        *[F.expr(f"sum(_weight_{i}) AS _copies_{i}") for i in subsets]
     )
     ranked = running(
         tallies,

@@ -89,12 +89,14 @@ def approx_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rent_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rents in equal-width and in logarithmic bins, which shows why models learn log rent."""
-    return exploration.rent_histograms(read_table(spark, data_dir, "listings"))
+    counted = exploration.rent_counts(read_table(spark, data_dir, "listings"))
+    return exploration.rent_histograms(counted)
 
 
 def rent_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities ranked by median raw rent."""
-    return exploration.rent_by_city(read_table(spark, data_dir, "listings"))
+    counted = exploration.rent_counts(read_table(spark, data_dir, "listings"))
+    return exploration.rent_by_city(counted)
 
 
 def log_rent_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

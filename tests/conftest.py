@@ -78,11 +78,11 @@ def run_queries(spark: SparkSession) -> Iterator[Callable]:
     """Starts named queries side by side, and gives a function that waits for one's result."""
     pool = ThreadPoolExecutor(4)
 
-    def run(name: str, folder: str) -> pa.Table:
-        return named_queries()[name](spark, folder).toArrow()
+    def run(name: str, folder: str, session: SparkSession) -> pa.Table:
+        return named_queries()[name](session, folder).toArrow()
 
-    def start(names: list[str], folder: str) -> Callable[[str], pa.Table]:
-        started = {name: pool.submit(run, name, folder) for name in names}
+    def start(names: list[str], folder: str, session: SparkSession = spark) -> Callable:
+        started = {name: pool.submit(run, name, folder, session) for name in names}
         return lambda name: started[name].result()
 
     yield start

@@ -77,16 +77,18 @@ def test_nan_is_missing_but_infinity_is_a_value(spark):
 
 def test_equal_rents_have_no_skew_no_correlation_and_one_full_bin(spark):
     same = listings(spark, {"bhk": 1}, {"bhk": 2}, {"bhk": 3})
-    assert exploration.headline(same, same).first().rent_skew == 0
+    counted = exploration.rent_counts(same)
+    assert exploration.headline(same, same, counted).first().rent_skew == 0
     assert {row.correlation for row in exploration.log_rent_correlations(same).collect()} == {None}
-    full = exploration.rent_histograms(same).where("n_listings > 0")
+    full = exploration.rent_histograms(counted).where("n_listings > 0")
     assert sorted(full.select("bin_no", "n_listings").collect()) == [(58, 3), (79, 3)]
 
 
 def test_an_empty_table_can_be_explored(spark):
     empty = listings(spark)
-    assert exploration.headline(empty, empty).collect() == [(0, 0, 0, 0, *[None] * 5)]
-    assert exploration.rent_histograms(empty).isEmpty()
+    counted = exploration.rent_counts(empty)
+    assert exploration.headline(empty, empty, counted).collect() == [(0, 0, 0, 0, *[None] * 5)]
+    assert exploration.rent_histograms(counted).isEmpty()
     assert markets.city_ranking(cleaning.clean(empty), 850).isEmpty()
 
 

@@ -136,7 +136,7 @@ def test_overlap_counts_each_listing_under_its_two_roles(spark):
 
 
 def test_cities_rank_by_their_medians(listings):
-    by_rent = exploration.rent_by_city(listings)
+    by_rent = exploration.rent_by_city(exploration.rent_counts(listings))
     assert rows_of(by_rent, "*") == [("A", 2, 4, 20_000, 35_000), ("B", 1, 2, 40_000, 40_000)]
     by_rate = markets.city_ranking(listings, 500)
     assert rows_of(by_rate, "*") == [("A", 2, 4, 20, 10_000, 2), ("B", 1, 2, 40, 20_000, 2)]
