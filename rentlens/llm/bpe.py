@@ -6,6 +6,7 @@ exactly, so the ids never depend on the lexicon: they are those of the tokenizer
 ``add_special_tokens=False``.
 """
 
+import hashlib
 from collections.abc import Mapping
 from contextvars import Context
 from dataclasses import dataclass
@@ -62,6 +63,10 @@ def _frequent_words(
     return {word: tuple(own.tolist()) for word, own in zip(table["word"].to_numpy(), ids)}
 
 
+def _sha256(sequences: Ragged) -> pa.Array:
+    return pa.array([hashlib.sha256(sequence).hexdigest() for sequence in sequences], pa.string())
+
+
 def _distribute(spark: SparkSession, lexicon: Transducer) -> str:
     """Give every executor a local copy of the lexicon, and return its file name."""
     # Executors that join later fetch the file too, so it must outlast any scratch block.
@@ -114,6 +119,26 @@ class BpeCodec:
 
         return bpe_decode(ids)
 
+    def digests(self, ids: Column | str) -> Column:
+        """A struct of ``n_tokens``, the SHA-256 of the ids as little-endian 32-bit integers, and
+        that of their decoded text, which is the original's unless the ids have lost something.
+
+        Applied straight to ``encode``, it runs in the same worker and the ids never leave it.
+        """
+
+        @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+        def bpe_digests(id_lists: pa.Array) -> pa.Array:
+            lists = Ragged.of_lists(id_lists)
+            texts = Ragged.of_bytes(self.vocabulary.value.decode(id_lists))
+            fields = {
+                "n_tokens": lists.lengths,
+                "ids_sha256": _sha256(lists.with_values(lists.values.astype("<u4"))),
+                "decoded_sha256": _sha256(texts),
+            }
+            return pa.record_batch(fields).to_struct_array()
+
+        return bpe_digests(ids)
+
 
 def encode_documents(documents: DataFrame, codec: BpeCodec) -> DataFrame:
     """``doc_id`` and ``ids`` for each row of ``documents``.
@@ -135,15 +160,3 @@ def packed_ids(spark: SparkSession, ids: Column | str) -> Column:
         return lists.with_values(lists.values.astype("<u4")).to_binaries()
 
     return pack(ids)
-
-
-def with_digests(encoded: DataFrame, codec: BpeCodec) -> DataFrame:
-    """Add ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` to rows with ``ids``. The last equals
-    the SHA-256 of the original text, which proves that the ids lose nothing."""
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(packed_ids(encoded.sparkSession, "ids"), 256),
-            "decoded_sha256": F.sha2(codec.decode("ids"), 256),
-        }
-    )

@@ -75,7 +75,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and digest its ids and its decoded text."""
     documents = read_table(spark, data_dir, "documents")
     codec = bpe.BpeCodec.for_corpus(documents, read_tokenizer())
-    return bpe.with_digests(bpe.encode_documents(documents, codec), codec).drop("ids")
+    digests = codec.digests(codec.encode("text")).alias("digests")
+    return documents.select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
