@@ -171,8 +171,8 @@ class _Reader:
 def _settle_furniture(elements: list[Element]) -> None:
     """Pass furniture down to its descendants, except where the mark is on a mere wrapper.
 
-    A wrapper is the body, or holds the main element, or is no header and holds the headline and
-    most of the words. The headings in an article's own header are no furniture either.
+    A wrapper is the body, or holds the main element, or holds the headline and is an article or
+    else has most of the words. Of an article's own header, the headings are no furniture.
     """
     root, *others = elements
     own_words = [element.words for element in elements]
@@ -184,7 +184,8 @@ def _settle_furniture(elements: list[Element]) -> None:
         element.parent.holds_main |= element.holds_main
     for element in others:
         parent = element.parent
-        holds_story = element.holds_headline and 2 * element.words > root.words
+        is_central = element.role == "article" or 2 * element.words > root.words
+        holds_story = element.holds_headline and is_central
         wraps = element.holds_main or (holds_story and element.name != "header")
         is_title = (
             element.name in HEADINGS

@@ -62,10 +62,11 @@ def test_the_first_of_tied_stretches_wins():
         ("<div class='post has-sidebar'><p>shown<p hidden>not<p style='display: none'>no", "shown"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e", "a\nb\nc\nd\ne"),
         (f"<footer>{LONG}</footer><div class=cookieNotice>{LONG}", ""),
+        (f"<article class=comments-open><h1>Hi</h1></article><aside>{LONG}</aside>", "Hi"),
         ("<p>cut <a href='x", "cut"),
         ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
     ],
-    ids=range(14),
+    ids=range(15),
 )
 def test_hand_made_pages(html, expected):
     assert main_text(html) == expected
