@@ -1,8 +1,10 @@
 """A toxicity classifier on character n-grams that are scaled by naive Bayes log-count ratios.
 
-Following Wang and Manning (2012), a feature is the presence of an n-gram times the log of how much
-likelier it is in toxic than in clean texts, and a linear model is fitted on those features.
-Character n-grams need no tokenizer, and carry a word's stem over to its other forms.
+Following Wang and Manning (2012), a feature is the count of an n-gram times the log of how much
+likelier it is in toxic than in clean texts, and a linear model is fitted on those features. A count
+saturates at three: a stem that recurs in a text stands out from chance, but a line repeated a
+thousand times weighs no more. Character n-grams need no tokenizer, and carry a word's stem over to
+its other forms.
 
 Only n-grams that are significantly more common in toxic texts become features. So the score rests
 on evidence of abuse, and no amount of harmless text around an insult can outweigh it.
@@ -23,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from rentlens.llm.logistic import LinearModel, fit_logistic, with_labels
-from rentlens.llm.ragged import Ragged, offsets_of, sorted_distinct
+from rentlens.llm.ragged import Ragged, offsets_of
 from rentlens.llm.rows import whole_text
 from rentlens.llm.tasks import map_batches, prepare_tasks
 from rentlens.sources.scratch import stage
@@ -32,13 +34,14 @@ TOXIC_FROM = 0.3
 
 _GRAM_SIZES = range(3, 7)
 _BUCKET_BITS = 22
+_SATURATION = 3
 _PENALTY = 1.0
 _UNTRAINED_LOG_ODDS = -3.0
 
-# A feature is at least twice as likely in toxic texts, with a G statistic that chance reaches
-# about once in ten thousand.
+# A feature is at least twice as likely in toxic texts, with a G statistic that chance rarely
+# reaches even though n-grams come in bursts.
 _LEAST_RATIO = math.log(2)
-_LEAST_SIGNIFICANCE = 15
+_LEAST_SIGNIFICANCE = 25
 
 # The odd 32-bit prime nearest to 2^32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -65,6 +68,12 @@ def _gram_buckets(texts: pa.Array) -> Iterator[np.ndarray]:
         yield np.concatenate(found) >> (32 - _BUCKET_BITS)
 
 
+def _counted(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of one text, and their saturated counts."""
+    distinct, counts = np.unique(buckets, return_counts=True)
+    return distinct, np.minimum(counts, _SATURATION)
+
+
 @dataclass(frozen=True)
 class GramFeatures:
     """The buckets that are features, in rising order, and their log-count ratios."""
@@ -78,23 +87,22 @@ class GramFeatures:
         flags[self.buckets] = True
         return flags
 
-    def present_in(self, texts: pa.Array) -> Ragged:
-        """The positions of the features that occur in each text."""
-        found = [
-            sorted_distinct(buckets[self._is_feature.take(buckets)])
-            for buckets in _gram_buckets(texts)
-        ]
-        positions = np.searchsorted(self.buckets, np.concatenate([self.buckets[:0], *found]))
-        return Ragged(positions.astype(np.int32), offsets_of(list(map(len, found))))
+    def scaled(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """The positions of the features that occur in each text, and their values."""
+        found = [_counted(grams[self._is_feature.take(grams)]) for grams in _gram_buckets(texts)]
+        buckets, counts = map(np.concatenate, zip(_counted(self.buckets[:0]), *found))
+        positions = np.searchsorted(self.buckets, buckets).astype(np.int32)
+        offsets = offsets_of([len(distinct) for distinct, _ in found])
+        return Ragged(positions, offsets), counts * self.ratios[positions]
 
     def vectors(self, texts: pa.Array) -> pa.Array:
         """The scaled features of each text, as MLlib's sparse vectors."""
-        present = self.present_in(texts)
+        present, values = self.scaled(texts)
         parts = [
             np.zeros(len(texts), np.int8),
             np.full(len(texts), len(self.buckets), np.int32),
             present.to_lists(),
-            present.with_values(self.ratios[present.values]).to_lists(),
+            present.with_values(values).to_lists(),
         ]
         vector_type = to_arrow_type(VectorUDT())
         return pa.StructArray.from_arrays(parts, vector_type.names).cast(vector_type)
@@ -106,18 +114,19 @@ class ToxicityModel:
     linear: LinearModel
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        present = self.features.present_in(texts)
-        evidence = (self.features.ratios * self.linear.weights)[present.values]
+        present, values = self.features.scaled(texts)
+        evidence = values * self.linear.weights[present.values]
         log_odds = self.linear.intercept + np.bincount(present.owners(), evidence, len(texts))
         return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and toxic texts of one task each bucket occurs."""
+    """Each bucket's counts, summed over the clean and over the toxic texts of one task."""
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
     for batch in batches:
         for label, buckets in zip(batch["label"].to_pylist(), _gram_buckets(batch["text"])):
-            counts[label][sorted_distinct(buckets)] += 1
+            distinct, uses = _counted(buckets)
+            counts[label][distinct] += uses
     seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
