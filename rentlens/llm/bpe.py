@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from contextvars import Context
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 from rentlens.llm.pretokens import encode_by_word, split_words
 from rentlens.llm.ragged import Ragged
 from rentlens.llm.rows import whole_text
-from rentlens.llm.tasks import map_batches, prepare_tasks
+from rentlens.llm.tasks import map_batches
 from rentlens.llm.transducer import Transducer
 from rentlens.llm.vocabulary import LONGEST_REMEMBERED_WORD, Vocabulary
-from rentlens.sources.scratch import scratch_location
+from rentlens.sources.scratch import scratch_location, stage
+
+_CLASSES_PER_OCTAVE = 16
 
 
 @lru_cache(4)
@@ -55,8 +58,13 @@ def _frequent_words(
         return {"word": batch["word"], "ids": vocabulary.value.merge_all(batch["word"]).to_lists()}
 
     counts = map_batches(texts, count, "word binary, uses long")
-    repeated = counts.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 1")
-    frequent = repeated.orderBy(F.desc("uses"), "word").limit(max_words).select("word")
+    totals = counts.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 1")
+    # A cut between frequency classes bounds the words without sorting them in one task.
+    classed = stage(totals.selectExpr("word", f"floor({_CLASSES_PER_OCTAVE} * log2(uses)) AS rank"))
+    sizes = sorted(classed.groupBy("rank").count().collect(), reverse=True)
+    reached = accumulate(size for _, size in sizes)
+    taken = [rank for (rank, _), total in zip(sizes, reached) if total <= max_words]
+    frequent = classed.where(F.col("rank").isin(taken)).select("word")
     spread = frequent.repartition(texts.sparkSession.sparkContext.defaultParallelism)
     table = map_batches(spread, merge, "word binary, ids array<int>").toArrow()
     ids = Ragged.of_lists(table["ids"].combine_chunks())
@@ -89,8 +97,8 @@ class BpeCodec:
     ) -> "BpeCodec":
         """A codec for the ``tokenizer`` definition that is fastest on texts like ``documents``.
 
-        Words are counted over every ``text``. The ``lexicon_words`` most frequent ones, in byte
-        order where counts tie, bound what is compiled and sent to the executors.
+        Words are counted over every ``text``. At most ``lexicon_words`` of the most frequent ones
+        are compiled and sent to the executors; words that tie for the last places are left out.
         """
         spark = documents.sparkSession
         vocabulary = spark.sparkContext.broadcast(Vocabulary.parse(tokenizer))
@@ -148,15 +156,3 @@ def encode_documents(documents: DataFrame, codec: BpeCodec) -> DataFrame:
     other. Other columns are ignored, and no rows give no rows.
     """
     return documents.select("doc_id", codec.encode("text").alias("ids"))
-
-
-def packed_ids(spark: SparkSession, ids: Column | str) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, ready for a digest."""
-    prepare_tasks(spark)
-
-    @F.arrow_udf("binary")
-    def pack(id_lists: pa.Array) -> pa.Array:
-        lists = Ragged.of_lists(id_lists)
-        return lists.with_values(lists.values.astype("<u4")).to_binaries()
-
-    return pack(ids)
