@@ -43,8 +43,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with digests of them and of their decoding. Null has no ids."""
     codec = bpe.BpeCodec.for_corpus(docs, read_tokenizer())
-    encoded = bpe.encode_documents(docs, codec).withColumn("digests", codec.digests("ids"))
-    return encoded.select("doc_id", "ids", "digests.*")
+    encoded = codec.digests(codec.encode("text"), with_ids=True).alias("encoded")
+    return docs.select("doc_id", encoded).select("doc_id", "encoded.*")
 
 
 STAGES = [

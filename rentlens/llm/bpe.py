@@ -127,14 +127,16 @@ class BpeCodec:
 
         return bpe_decode(ids)
 
-    def digests(self, ids: Column | str) -> Column:
+    def digests(self, ids: Column | str, with_ids: bool = False) -> Column:
         """A struct of ``n_tokens``, the SHA-256 of the ids as little-endian 32-bit integers, and
         that of their decoded text, which is the original's unless the ids have lost something.
 
-        Applied straight to ``encode``, it runs in the same worker and the ids never leave it.
+        Applied straight to ``encode``, it runs in the same worker, so a task needs only one. The
+        ids leave that worker, as a further field, only ``with_ids``.
         """
+        schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
-        @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+        @F.arrow_udf(f"{schema}, ids array<int>" if with_ids else schema)
         def bpe_digests(id_lists: pa.Array) -> pa.Array:
             lists = Ragged.of_lists(id_lists)
             texts = Ragged.of_bytes(self.vocabulary.value.decode(id_lists))
@@ -143,6 +145,8 @@ class BpeCodec:
                 "ids_sha256": _sha256(lists.with_values(lists.values.astype("<u4"))),
                 "decoded_sha256": _sha256(texts),
             }
+            if with_ids:
+                fields["ids"] = id_lists
             return pa.record_batch(fields).to_struct_array()
 
         return bpe_digests(ids)
