@@ -118,11 +118,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's token ids to seekable files, read them back and digest them."""
     folder = scratch_location(spark, "tokens").path
-    ids = token_files.token_ids(spark, read_tokenizer(), "text", END_OF_DOCUMENT)
-    token_files.write_token_files(read_table(spark, data_dir, "documents"), ids, folder)
+    encoder = token_files.TextEncoder(read_tokenizer(), END_OF_DOCUMENT)
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, encoder)
     return token_files.read_token_files(spark, folder).select(
         "doc_id",
         "start",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.crc32(bpe.packed_ids(spark, "ids")).alias("ids_crc32"),
+        token_files.ids_crc32(spark, "ids").alias("ids_crc32"),
     )

@@ -5,8 +5,8 @@ makes the folder readable: it lists each file's range of ids and the tokens that
 """
 
 import json
+import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
 from functools import cached_property, partial
 from itertools import chain
 
@@ -35,14 +35,19 @@ _REMEMBERED_WORDS = 1 << 19
 _IDS_PER_REQUEST = 1 << 16
 
 
-@dataclass
-class _LibraryEncoder:
-    """The tokenizers library, asked once per word where words do not influence each other."""
+class TextEncoder:
+    """Gives a text the ids that the tokenizers library does under any tokenizer ``definition``,
+    without its added special tokens, followed by ``end_id``.
 
-    definition: str
-    specials: list[bytes]
-    by_word: bool
-    _known: dict[bytes, bytes] = field(default_factory=dict)
+    Where words do not influence each other, the library is asked once per word and not per text.
+    """
+
+    def __init__(self, definition: str, end_id: int):
+        settings = json.loads(definition)
+        self.definition, self.end_id = definition, end_id
+        self._specials = [token["content"].encode() for token in settings["added_tokens"]]
+        self._by_word = splits_into_plain_words(settings)
+        self._known: dict[bytes, bytes] = {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -69,46 +74,31 @@ class _LibraryEncoder:
         return Ragged(as_bytes.values.view(np.int32), as_bytes.offsets // 4)
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if self.by_word:
-            return encode_by_word(texts, self.specials, self._encode_words)
-        return self._encode_each(texts.to_pylist())
-
-
-def token_ids(spark: SparkSession, tokenizer: str, text: Column | str, end_id: int) -> Column:
-    """The ids that the tokenizers library gives the whole text under any ``tokenizer`` definition,
-    without its added special tokens, followed by ``end_id``. Null reads as empty."""
-    prepare_tasks(spark)
-    settings = json.loads(tokenizer)
-    specials = [token["content"].encode() for token in settings["added_tokens"]]
-    encoder = _LibraryEncoder(tokenizer, specials, splits_into_plain_words(settings))
-    shared = spark.sparkContext.broadcast(encoder)
-
-    @F.arrow_udf("array<int>")
-    def tokenize(texts: pa.Array) -> pa.Array:
-        ids = shared.value.encode(texts)
-        ended = np.insert(ids.values, ids.offsets[1:], end_id)
-        return Ragged(ended, ids.offsets + np.arange(len(ids) + 1)).to_lists()
-
-    return tokenize(whole_text(text))
+        if self._by_word:
+            ids = encode_by_word(texts, self._specials, self._encode_words)
+        else:
+            ids = self._encode_each(texts.to_pylist())
+        ended = np.insert(ids.values, ids.offsets[1:], self.end_id)
+        return Ragged(ended, ids.offsets + np.arange(len(ids) + 1))
 
 
 def write_token_files(
     documents: DataFrame,
-    ids: Column,
     folder: str,
+    encoder: TextEncoder | None = None,
     id_bytes: int = 2,
     frame_tokens: int = 1 << 15,
     files: int | None = None,
 ) -> None:
-    """Write the ``ids`` of each row of ``documents`` into a new or empty ``folder``.
+    """Write each row of ``documents`` into a new or empty ``folder``: its ``doc_id``, and either
+    its ``ids`` or, with an ``encoder``, those of its ``text``.
 
-    ``ids`` is a stored array or an expression such as ``token_ids``. It is evaluated after the
-    rows are in order, so a text is tokenized once and its ids are never shuffled. An id takes
+    Texts are encoded by the task that writes them, so their ids never travel. An id takes
     ``id_bytes``, 2 or 4, and one that is null or does not fit stops the job. Smaller frames make
     single documents cheaper to fetch and the files larger. Spark chooses the number of ``files``
     unless it is given.
 
-    A document of any length stays in one frame, and a null array is an empty document. Rows with
+    A document of any length stays in one frame, and null ids or text are empty. Rows with
     a null ``doc_id`` come first, and rows that tie on it are all written, in an order fixed by
     their content. Other columns are ignored, and no rows give an empty manifest.
     """
@@ -117,10 +107,12 @@ def write_token_files(
     spark = documents.sparkSession
     prepare_tasks(spark)
     target = task_files.empty_folder(spark, folder).path
+    shared = encoder and spark.sparkContext.broadcast(encoder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of = shared.value.encode if shared else Ragged.of_lists
         rows = chain.from_iterable(
-            zip(batch["doc_id"].to_pylist(), Ragged.of_lists(batch["ids"])) for batch in batches
+            zip(batch["doc_id"].to_pylist(), ids_of(batch["content"])) for batch in batches
         )
         if (first := next(rows, None)) is None:
             return
@@ -137,10 +129,11 @@ def write_token_files(
         columns = {key: pa.array([number], pa.int64()) for key, number in numbers.items()}
         yield pa.record_batch({"file": [name]} | columns)
 
-    content = [name for name in ("text", "ids") if name in documents.columns]
-    order = [F.col("doc_id").cast("long"), F.xxhash64(F.lit(0), *content)]
-    ranges = documents.repartitionByRange(*([files] if files else []), *order)
-    ordered = ranges.sortWithinPartitions(*order).select(order[0], ids.alias("ids"))
+    content = whole_text("text") if encoder else F.col("ids")
+    rows = documents.select(F.col("doc_id").cast("long"), content.alias("content"))
+    order = ["doc_id", F.xxhash64("content")]
+    ranges = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
+    ordered = ranges.sortWithinPartitions(*order)
     # This window has one row for each task of the step before, and none for documents.
     earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum("n_tokens").over(earlier_files), F.lit(0))
@@ -213,3 +206,15 @@ def read_token_files(
     requests = manifest if wanted is None else _requests(manifest, wanted)
     spread = requests.repartition(max(manifest.count(), 1))
     return spread.mapInArrow(partial(_read_requests, source), _DOCUMENTS)
+
+
+def ids_crc32(spark: SparkSession, ids: Column | str) -> Column:
+    """The CRC-32 of the ids as little-endian unsigned 32-bit integers."""
+    prepare_tasks(spark)
+
+    @F.arrow_udf("long")
+    def checksum(id_lists: pa.Array) -> pa.Array:
+        lists = Ragged.of_lists(id_lists)
+        return pa.array(map(zlib.crc32, lists.with_values(lists.values.astype("<u4"))), pa.int64())
+
+    return checksum(ids)

@@ -5,15 +5,15 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rentlens.errors import DataMismatch, InvalidInput, MissingInput
 from rentlens.llm import queries
 from rentlens.llm.seekable import SeekableFile, write_documents
-from rentlens.llm.token_files import read_token_files, token_ids, write_token_files
+from rentlens.llm.token_files import TextEncoder, read_token_files, write_token_files
 from rentlens.llm.vocabulary import read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
 
@@ -72,8 +72,8 @@ def test_round_trip_of_odd_rows_in_order_of_id(spark, definition, library, tmp_p
     texts = [*ODD_TEXTS, *(" ".join(prose(source, size)) for size in (60_000, *range(40)))]
     rows = [*zip(source.sample(range(-99, 99), 50), texts), (None, "no id"), (None, None)]
     rows += [(500, "twice")] * 2 + [(500, f"tied {n}") for n in range(30)]
-    ids = token_ids(spark, definition, "text", 2)
-    write_token_files(documents(spark, rows), ids, tmp_path, frame_tokens=50, files=6)
+    encoder = TextEncoder(definition, 2)
+    write_token_files(documents(spark, rows), tmp_path, encoder, frame_tokens=50, files=6)
     assert len(list(tmp_path.glob("*.tokens.zst"))) == 6
 
     found = read_token_files(spark, tmp_path).orderBy("start").collect()
@@ -88,17 +88,23 @@ def test_round_trip_of_odd_rows_in_order_of_id(spark, definition, library, tmp_p
     assert some == [row for row in found if row.doc_id in asked[:2]]
 
 
-def test_a_tokenizer_with_a_normalizer_sees_whole_texts(spark):
+def test_a_tokenizer_with_a_normalizer_sees_whole_texts():
     other, text = read_tokenizer("word_bpe_49k.json"), "It's  TWO words"
-    (found,) = documents(spark, [(1, text)]).select(token_ids(spark, other, "text", 7)).first()
+    (found,) = TextEncoder(other, 7).encode(pa.array([text])).to_lists().to_pylist()
     assert found == [*Tokenizer.from_str(other).encode(text, add_special_tokens=False).ids, 7]
 
 
+def test_ids_from_elsewhere_are_stored_as_they_are(spark, tmp_path):
+    rows = spark.createDataFrame([(2, [70_000, 1]), (1, None)], "doc_id long, ids array<int>")
+    write_token_files(rows, tmp_path, id_bytes=4)
+    assert sorted(read_token_files(spark, tmp_path).collect()) == [(1, 0, []), (2, 0, [70_000, 1])]
+
+
 def test_a_folder_is_readable_once_it_has_a_manifest_even_without_documents(spark, tmp_path):
     with pytest.raises(MissingInput):
         read_token_files(spark, tmp_path)
     empty = spark.createDataFrame([], "doc_id long, ids array<int>")
-    write_token_files(empty, F.col("ids"), tmp_path)
+    write_token_files(empty, tmp_path)
     assert read_token_files(spark, tmp_path).isEmpty()
     assert read_token_files(spark, tmp_path, documents(spark, [(1, "")])).isEmpty()
 
