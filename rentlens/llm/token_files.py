@@ -20,10 +20,11 @@ from rentlens.errors import InvalidInput
 from rentlens.llm import task_files
 from rentlens.llm.pretokens import encode_by_word
 from rentlens.llm.ragged import Ragged
+from rentlens.llm.recent_words import RecentWords
 from rentlens.llm.rows import whole_text
 from rentlens.llm.seekable import SeekableFile, write_documents
 from rentlens.llm.tasks import BATCH_BYTES, prepare_tasks
-from rentlens.llm.vocabulary import LONGEST_REMEMBERED_WORD, splits_into_plain_words
+from rentlens.llm.vocabulary import spellings, splits_into_plain_words
 from rentlens.operators.skew import lookup
 from rentlens.sources.files import Location
 from rentlens.sources.tables import require_path
@@ -31,7 +32,6 @@ from rentlens.sources.tables import require_path
 _MANIFEST = "manifest"
 _FILES = "file string, first_id long, last_id long, n_documents long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, ids array<int>"
-_REMEMBERED_WORDS = 1 << 19
 _IDS_PER_REQUEST = 1 << 16
 
 
@@ -45,9 +45,8 @@ class TextEncoder:
     def __init__(self, definition: str, end_id: int):
         settings = json.loads(definition)
         self.definition, self.end_id = definition, end_id
-        self._specials = [token["content"].encode() for token in settings["added_tokens"]]
+        self._specials = {each["content"].encode(): each["id"] for each in settings["added_tokens"]}
         self._by_word = splits_into_plain_words(settings)
-        self._known: dict[bytes, bytes] = {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -60,22 +59,24 @@ class TextEncoder:
         encode = partial(self._tokenizer.encode, add_special_tokens=False)
         return Ragged.of_sequences([encode(text).ids for text in texts], np.int32)
 
-    def _encode_words(self, distinct: pa.Array) -> Ragged:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False)
-        packed = list(map(self._known.get, words))
-        new = [index for index, ids in enumerate(packed) if ids is None]
-        for index, ids in zip(new, self._encode_each(word.decode() for word in words[new])):
-            packed[index] = ids.tobytes()
-            if len(words[index]) <= LONGEST_REMEMBERED_WORD:
-                self._known[words[index]] = packed[index]
-        as_bytes = Ragged.of_bytes(pa.array(packed, pa.binary()))
-        return Ragged(as_bytes.values.view(np.int32), as_bytes.offsets // 4)
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """The words are split already, so they go straight to the library's model."""
+        tokenize = self._tokenizer.model.tokenize
+        specials = pa.array(list(self._specials), pa.binary())
+        special_ids = dict(zip(spellings(specials), self._specials.values()))
+        ids = [
+            [special_ids[word]] if word in special_ids else [token.id for token in tokenize(word)]
+            for word in spellings(words)
+        ]
+        return Ragged.of_sequences(ids, np.int32)
+
+    @cached_property
+    def _recent_words(self) -> RecentWords:
+        return RecentWords(self._encode_words)
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._by_word:
-            ids = encode_by_word(texts, self._specials, self._encode_words)
+            ids = encode_by_word(texts, list(self._specials), self._recent_words.encode)
         else:
             ids = self._encode_each(texts.to_pylist())
         ended = np.insert(ids.values, ids.offsets[1:], self.end_id)

@@ -3,7 +3,7 @@
 import heapq
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import pairwise
@@ -48,6 +48,13 @@ def _byte_alphabet() -> list[str]:
     return [chr(byte) if is_printable[byte] else next(spare) for byte in range(256)]
 
 
+def spellings(words: pa.Array) -> Iterator[str]:
+    """Each word's bytes in the letters that a byte-level vocabulary uses for them."""
+    data = Ragged.of_bytes(words)
+    letters = np.array(_byte_alphabet(), "<U1")[data.values].tobytes().decode("utf-32-le")
+    return (letters[start:end] for start, end in pairwise(data.offsets.tolist()))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """``merges`` gives the rank and result of a pair of ids, and ``pieces`` each id's bytes."""

@@ -8,16 +8,20 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
 
 from rentlens.errors import DataMismatch, InvalidInput, MissingInput
 from rentlens.llm import queries
+from rentlens.llm.ragged import Ragged
+from rentlens.llm.recent_words import RecentWords
 from rentlens.llm.seekable import SeekableFile, write_documents
 from rentlens.llm.token_files import TextEncoder, read_token_files, write_token_files
 from rentlens.llm.vocabulary import read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
 
 ID_LISTS = [np.random.default_rng(n).integers(50_000, size=n % 7 * 100) for n in range(200)]
+PIECES = strategies.text() | strategies.sampled_from(["<|endoftext|>", " word", "'s", "  ", "\n"])
 
 
 class CountingStream(io.BytesIO):
@@ -88,6 +92,32 @@ def test_round_trip_of_odd_rows_in_order_of_id(spark, definition, library, tmp_p
     assert some == [row for row in found if row.doc_id in asked[:2]]
 
 
+@pytest.fixture(scope="module")
+def encoder(definition) -> TextEncoder:
+    return TextEncoder(definition, 2)
+
+
+@settings(deadline=None)
+@given(strategies.lists(strategies.lists(PIECES).map("".join), max_size=4))
+def test_any_texts_get_the_ids_of_the_library_whatever_came_before(encoder, library, texts):
+    found = encoder.encode(pa.array(texts, pa.string())).to_lists().to_pylist()
+    assert found == [[*library.encode(text).ids, 2] for text in texts]
+
+
+def test_short_words_are_remembered_until_newer_ones_need_their_place():
+    asked, long = [], b"x" * 100
+
+    def encode_words(words: pa.Array) -> Ragged:
+        asked.append(words.to_pylist())
+        return Ragged.of_sequences(asked[-1], np.int32)
+
+    recent = RecentWords(encode_words, capacity=3)
+    for words in ([b"a", b"bb", long], [b"c", b"a"], [], [long, b"d"], [b"bb", b"a", b"d"]):
+        found = recent.encode(pa.array(words, pa.binary()))
+        assert [bytes(ids.tolist()) for ids in found] == words
+    assert asked == [[b"a", b"bb", long], [b"c"], [], [long, b"d"], [b"bb"]]
+
+
 def test_a_tokenizer_with_a_normalizer_sees_whole_texts():
     other, text = read_tokenizer("word_bpe_49k.json"), "It's  TWO words"
     (found,) = TextEncoder(other, 7).encode(pa.array([text])).to_lists().to_pylist()
