@@ -120,9 +120,4 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_location(spark, "tokens").path
     encoder = token_files.TextEncoder(read_tokenizer(), END_OF_DOCUMENT)
     token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, encoder)
-    return token_files.read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        token_files.ids_crc32(spark, "ids").alias("ids_crc32"),
-    )
+    return token_files.audit_token_files(spark, folder)

@@ -13,12 +13,12 @@ from rentlens.llm.vocabulary import LONGEST_REMEMBERED_WORD
 class RecentWords:
     """Remembers up to ``capacity`` short words in flat arrays. The longest unused go first."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], Ragged], capacity: int = 1 << 19):
-        self._encode_words, self._capacity = encode_words, capacity
+    def __init__(self, capacity: int = 1 << 19):
+        self._capacity = capacity
         self._words = pa.array([], pa.binary())
         self._ids = Ragged.of_sequences([], np.int32)
 
-    def encode(self, words: pa.Array) -> Ragged:
+    def encode(self, words: pa.Array, encode_new: Callable[[pa.Array], Ragged]) -> Ragged:
         """The ids of distinct ``words``. Only those that are not remembered are encoded."""
         places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         is_used = places >= 0
@@ -28,7 +28,7 @@ class RecentWords:
         new = words.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(new))
         known = pa.concat_arrays([self._words, new])
-        ids = self._ids.followed_by(self._encode_words(new))
+        ids = self._ids.followed_by(encode_new(new))
 
         is_short = pc.binary_length(words).to_numpy() <= LONGEST_REMEMBERED_WORD
         kept = np.concatenate([rows[is_short], np.flatnonzero(~is_used)])[: self._capacity]

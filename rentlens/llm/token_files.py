@@ -6,7 +6,7 @@ makes the folder readable: it lists each file's range of ids and the tokens that
 
 import json
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
 from itertools import chain
 
@@ -32,6 +32,7 @@ from rentlens.sources.tables import require_path
 _MANIFEST = "manifest"
 _FILES = "file string, first_id long, last_id long, n_documents long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, ids array<int>"
+_DIGESTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 _IDS_PER_REQUEST = 1 << 16
 
 
@@ -47,6 +48,7 @@ class TextEncoder:
         self.definition, self.end_id = definition, end_id
         self._specials = {each["content"].encode(): each["id"] for each in settings["added_tokens"]}
         self._by_word = splits_into_plain_words(settings)
+        self._recent_words = RecentWords()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -70,13 +72,10 @@ class TextEncoder:
         ]
         return Ragged.of_sequences(ids, np.int32)
 
-    @cached_property
-    def _recent_words(self) -> RecentWords:
-        return RecentWords(self._encode_words)
-
     def encode(self, texts: pa.Array) -> Ragged:
         if self._by_word:
-            ids = encode_by_word(texts, list(self._specials), self._recent_words.encode)
+            encode_words = partial(self._recent_words.encode, encode_new=self._encode_words)
+            ids = encode_by_word(texts, list(self._specials), encode_words)
         else:
             ids = self._encode_each(texts.to_pylist())
         ended = np.insert(ids.values, ids.offsets[1:], self.end_id)
@@ -191,6 +190,18 @@ def _requests(manifest: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(lists.agg(F.collect_set("doc_id").alias("wanted")), manifest, ["file"], "inner")
 
 
+def _plan_reading(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None
+) -> tuple[DataFrame, Callable]:
+    """Requests for files, spread over tasks, and the function that answers a task's batches."""
+    prepare_tasks(spark)
+    source = Location(spark, str(folder)).qualified().path
+    path = require_path(spark, f"{source}/{_MANIFEST}", "the manifest of the token files")
+    manifest = spark.read.schema(f"{_FILES}, start long").parquet(path)
+    requests = manifest if wanted is None else _requests(manifest, wanted)
+    return requests.repartition(max(manifest.count(), 1)), partial(_read_requests, source)
+
+
 def read_token_files(
     spark: SparkSession, folder: str, wanted: DataFrame | None = None
 ) -> DataFrame:
@@ -200,22 +211,28 @@ def read_token_files(
     frames are fetched and unpacked. Null, repeated and unknown ids in it are ignored. Every frame
     that is read is checked, and a damaged one stops the job.
     """
-    prepare_tasks(spark)
-    source = Location(spark, str(folder)).qualified().path
-    path = require_path(spark, f"{source}/{_MANIFEST}", "the manifest of the token files")
-    manifest = spark.read.schema(f"{_FILES}, start long").parquet(path)
-    requests = manifest if wanted is None else _requests(manifest, wanted)
-    spread = requests.repartition(max(manifest.count(), 1))
-    return spread.mapInArrow(partial(_read_requests, source), _DOCUMENTS)
-
+    requests, read = _plan_reading(spark, folder, wanted)
+    return requests.mapInArrow(read, _DOCUMENTS)
+
+
+def _digested(documents: pa.RecordBatch) -> pa.RecordBatch:
+    ids = Ragged.of_lists(documents["ids"])
+    checksums = map(zlib.crc32, ids.with_values(ids.values.astype("<u4")))
+    return pa.record_batch(
+        {
+            "doc_id": documents["doc_id"],
+            "start": documents["start"],
+            "n_tokens": ids.lengths,
+            "ids_crc32": pa.array(checksums, pa.int64()),
+        }
+    )
 
-def ids_crc32(spark: SparkSession, ids: Column | str) -> Column:
-    """The CRC-32 of the ids as little-endian unsigned 32-bit integers."""
-    prepare_tasks(spark)
 
-    @F.arrow_udf("long")
-    def checksum(id_lists: pa.Array) -> pa.Array:
-        lists = Ragged.of_lists(id_lists)
-        return pa.array(map(zlib.crc32, lists.with_values(lists.values.astype("<u4"))), pa.int64())
+def audit_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every document like ``read_token_files``, and digest its ids in the reading task.
 
-    return checksum(ids)
+    Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, the CRC-32 of the ids as
+    little-endian unsigned 32-bit integers, which is 0 for no ids.
+    """
+    requests, read = _plan_reading(spark, folder)
+    return requests.mapInArrow(lambda batches: map(_digested, read(batches)), _DIGESTS)

@@ -16,7 +16,12 @@ from rentlens.llm import queries
 from rentlens.llm.ragged import Ragged
 from rentlens.llm.recent_words import RecentWords
 from rentlens.llm.seekable import SeekableFile, write_documents
-from rentlens.llm.token_files import TextEncoder, read_token_files, write_token_files
+from rentlens.llm.token_files import (
+    TextEncoder,
+    audit_token_files,
+    read_token_files,
+    write_token_files,
+)
 from rentlens.llm.vocabulary import read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
 
@@ -85,6 +90,8 @@ def test_round_trip_of_odd_rows_in_order_of_id(spark, definition, library, tmp_p
     assert Counter((row.doc_id, *row.ids) for row in found) == expected
     assert [row.doc_id for row in found[2:]] == sorted(n for n, _ in rows if n is not None)
     assert [row.start for row in found] == [0, *accumulate(len(row.ids) for row in found[:-1])]
+    digests = [(n, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for n, start, ids in found]
+    assert audit_token_files(spark, tmp_path).orderBy("start").collect() == digests
 
     asked = [rows[3][0], 500, 500, 777, None]
     wanted = spark.createDataFrame([(doc_id,) for doc_id in asked], "doc_id long")
@@ -111,9 +118,9 @@ def test_short_words_are_remembered_until_newer_ones_need_their_place():
         asked.append(words.to_pylist())
         return Ragged.of_sequences(asked[-1], np.int32)
 
-    recent = RecentWords(encode_words, capacity=3)
+    recent = RecentWords(capacity=3)
     for words in ([b"a", b"bb", long], [b"c", b"a"], [], [long, b"d"], [b"bb", b"a", b"d"]):
-        found = recent.encode(pa.array(words, pa.binary()))
+        found = recent.encode(pa.array(words, pa.binary()), encode_words)
         assert [bytes(ids.tolist()) for ids in found] == words
     assert asked == [[b"a", b"bb", long], [b"c"], [], [long, b"d"], [b"bb"]]
 
@@ -136,6 +143,7 @@ def test_a_folder_is_readable_once_it_has_a_manifest_even_without_documents(spar
     empty = spark.createDataFrame([], "doc_id long, ids array<int>")
     write_token_files(empty, tmp_path)
     assert read_token_files(spark, tmp_path).isEmpty()
+    assert audit_token_files(spark, tmp_path).isEmpty()
     assert read_token_files(spark, tmp_path, documents(spark, [(1, "")])).isEmpty()
 
 
