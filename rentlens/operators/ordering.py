@@ -37,23 +37,25 @@ def running(
     sums: Measures | None = None,
     maxima: Measures | None = None,
     totals: Measures | None = None,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Add ``sums`` and ``maxima`` up to and including each row, and ``totals`` over its group.
 
-    ``order`` must tell the rows of a group apart. Null keys form a group like any other.
+    ``order`` must tell the rows of a group apart. Null keys form a group like any other. A caller
+    that has measured the groups, and found that each fits one task, says so by ``small_groups``.
     """
     measures = (sums or {}, maxima or {}, totals or {})
-    if has_small_sources(rows):
+    if small_groups or has_small_sources(rows):
         return _within_groups(rows, keys, order, *measures)
 
     rows, limit = settle(rows), max_group_rows(rows.sparkSession)
     sizes = rows.groupBy(group_hash(keys).alias("_group")).agg(F.expr("count(*) AS _rows"))
-    large = sizes.where(f"_rows > {limit}")
+    large = stage(sizes.where(f"_rows > {limit}"))
     [[large_rows]] = large.agg(F.sum("_rows")).collect()
     if not large_rows:
         return _within_groups(rows, keys, order, *measures)
 
-    marked = lookup(rows.withColumn("_group", group_hash(keys)), stage(large), ["_group"])
+    marked = lookup(rows.withColumn("_group", group_hash(keys)), large, ["_group"])
     in_small, in_large = (
         marked.where(f"_rows IS {test}").select(*rows.columns) for test in ("NULL", "NOT NULL")
     )

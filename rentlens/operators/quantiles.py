@@ -56,7 +56,12 @@ def subset_quantiles(
     ).where("_value IS NOT NULL")
     if not has_small_sources(values):
         values = settle(values)
-        bracketed = _bracketed(values, keys, fractions)
+        grouped = values.withColumn("_group", group_hash(keys))
+        brackets = stage(_brackets(grouped, fractions))
+        if brackets.isEmpty():
+            found = _picked(values, keys, ["_value"], fractions, len(subsets), small_groups=True)
+            return stage(found)
+        bracketed = _bracketed(grouped, brackets, fractions)
         found = stage(_picked(bracketed, keys, ["_zone", "_value"], fractions, len(subsets)))
         # If the sample has misled, a quantile comes out null, and all values are ordered after all.
         if found.where("exists(quantiles, found -> found IS NULL)").isEmpty():
@@ -91,8 +96,10 @@ def counted_medians(counts: DataFrame, keys: Sequence[str], value: str, name: st
 
 
 def _brackets(grouped: DataFrame, fractions: Sequence[Fraction]) -> DataFrame:
-    """For each large ``_group``, ``_lows`` and ``_highs`` that should enclose its quantiles."""
-    reaches = _REACH_BY_SAMPLE_ROWS
+    """Each ``_group`` that a sample shows to be too large for one task, with ``_lows`` and
+    ``_highs`` that should enclose its quantiles. They are null if its sample is too small."""
+    reaches, limit = _REACH_BY_SAMPLE_ROWS, max_group_rows(grouped.sparkSession)
+    sampled = min(*reaches, limit)
     wanted = {p + side * reach for p in fractions for reach in reaches.values() for side in (-1, 1)}
     shares = sorted(share for share in wanted if 0 < share < 1)
 
@@ -109,23 +116,22 @@ def _brackets(grouped: DataFrame, fractions: Sequence[Fraction]) -> DataFrame:
         return f"CASE {' '.join(cases)} END"
 
     return (
-        grouped.sample(min(min(reaches) / max_group_rows(grouped.sparkSession), 1.0), seed=0)
+        grouped.sample(sampled / limit, seed=0)
         .groupBy("_group")
         .agg(F.count("*").alias("_rows"), F.percentile_approx("_value", shares).alias("_sketched"))
-        .where(f"_rows >= {min(reaches)}")
+        .where(f"_rows >= {sampled}")
         .selectExpr("_group", f"{edges(-1)} AS _lows", f"{edges(1)} AS _highs")
     )
 
 
-def _bracketed(values: DataFrame, keys: Sequence[str], fractions: Sequence[Fraction]) -> DataFrame:
+def _bracketed(grouped: DataFrame, brackets: DataFrame, fractions: Sequence[Fraction]) -> DataFrame:
     """Blank each ``_value`` of a large group that lies in no bracket around a wanted quantile.
 
     ``_zone`` counts the bracket edges that a value has passed, so the blanks keep their place.
     """
-    grouped = values.withColumn("_group", group_hash(keys))
     entered = count_true(f"_value >= _lows[{j}]" for j in range(len(fractions)))
     left = count_true(f"_value > _highs[{j}]" for j in range(len(fractions)))
-    return lookup(grouped, stage(_brackets(grouped, fractions)), ["_group"]).withColumns(
+    return lookup(grouped, brackets, ["_group"]).withColumns(
         {
             "_zone": F.expr(f"{entered} + {left}"),
             "_value": F.expr(f"if({entered} = {left}, NULL, _value)"),
@@ -139,6 +145,7 @@ def _picked(
     order: Sequence[str],
     fractions: Sequence[Fraction],
     n_subsets: int,
+    small_groups: bool = False,
 ) -> DataFrame:
     subsets = range(n_subsets)
     tallies = values.groupBy(*keys, *order).agg(
@@ -150,6 +157,7 @@ def _picked(
         order,
         sums={f"_seen_{i}": f"_copies_{i}" for i in subsets},
         totals={f"_n_{i}": f"_copies_{i}" for i in subsets},
+        small_groups=small_groups,
     )
 
     def found(i: int) -> str:

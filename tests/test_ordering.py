@@ -97,6 +97,13 @@ def test_brackets_change_no_quantile_even_if_the_sample_misleads(cramped, subset
         assert row.quantiles == approx(np.quantile(amounts, [*map(float, fractions)]), rel=1e-12)
 
 
+def test_groups_that_the_sample_shows_to_be_small_are_not_measured_again(cramped, monkeypatch):
+    monkeypatch.setattr("rentlens.operators.ordering.settle", lambda _: pytest.fail("measured"))
+    rows = cramped.range(900).selectExpr("id % 100 AS key", "id AS amount")
+    found = quantiles(rows, ["key"], "amount", [Fraction(1, 2)]).collect()
+    assert sorted(found) == [(key, 9, [key + 400.0]) for key in range(100)]
+
+
 def test_medians_skip_nulls_and_an_empty_table_has_none(spark):
     rows = literal_table(spark, [(1, None), (2, 10), (4, None), (10, 20)], "a int, b int")
     assert medians(rows, [], {"a": "a", "b": "b"}).collect() == [(4, 3.0, 15.0)]
