@@ -6,11 +6,11 @@ saturates at three: a stem that recurs in a text stands out from chance, but a l
 thousand times weighs no more. Character n-grams need no tokenizer, and carry a word's stem over to
 its other forms.
 
-Only n-grams that are significantly more common in toxic texts become features. So the score rests
-on evidence of abuse, and no amount of harmless text around an insult can outweigh it.
+The features are the n-grams that lean significantly to either class. A text scores as the worst of
+the overlapping windows that cover it. So chance hits do not add up over a long text, and harmless
+text outside the window of an insult cannot outweigh it.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -38,19 +38,21 @@ _SATURATION = 3
 _PENALTY = 1.0
 _UNTRAINED_LOG_ODDS = -3.0
 
-# A feature is at least twice as likely in toxic texts, with a G statistic that chance rarely
-# reaches even though n-grams come in bursts.
-_LEAST_RATIO = math.log(2)
+# A feature has a G statistic that chance rarely reaches even though n-grams come in bursts.
 _LEAST_SIGNIFICANCE = 25
 
+# In characters. Any passage of up to half a window lies whole in one of them.
+_WINDOW = 3000
+_STRIDE = _WINDOW // 2
+
 # The odd 32-bit prime nearest to 2^32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
 _IS_SEPARATOR = np.array([not chr(code).isalnum() for code in range(128)] + [False])
 
 
-def _gram_buckets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, the hash bucket of every n-gram.
+def _grams_by_size(texts: pa.Array) -> Iterator[list[np.ndarray]]:
+    """For each text and each size, the hash bucket of every n-gram in the order of the text.
 
     Case is folded, ASCII punctuation reads as a space, and so do the ends of the text.
     """
@@ -64,8 +66,20 @@ def _gram_buckets(texts: pa.Array) -> Iterator[np.ndarray]:
             shorter = hashes[:-1]
             hashes = (shorter ^ (shorter >> 15) ^ padded[size - 1 :]) * _MULTIPLIER
             if size in _GRAM_SIZES:
-                found.append(hashes)
-        yield np.concatenate(found) >> (32 - _BUCKET_BITS)
+                found.append(hashes >> (32 - _BUCKET_BITS))
+        yield found
+
+
+def _gram_buckets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each text, the hash bucket of every n-gram."""
+    return map(np.concatenate, _grams_by_size(texts))
+
+
+def _windows(by_size: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """The buckets of the n-grams that start in each window of one text. There is at least one."""
+    last = max(len(by_size[0]) - _WINDOW, 0)
+    for start in (*range(0, last, _STRIDE), last):
+        yield np.concatenate([buckets[start : start + _WINDOW] for buckets in by_size])
 
 
 def _counted(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,9 +101,13 @@ class GramFeatures:
         flags[self.buckets] = True
         return flags
 
+    def counted(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct features among the buckets ``grams``, and their saturated counts."""
+        return _counted(grams[self._is_feature.take(grams)])
+
     def scaled(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         """The positions of the features that occur in each text, and their values."""
-        found = [_counted(grams[self._is_feature.take(grams)]) for grams in _gram_buckets(texts)]
+        found = [self.counted(grams) for grams in _gram_buckets(texts)]
         buckets, counts = map(np.concatenate, zip(_counted(self.buckets[:0]), *found))
         positions = np.searchsorted(self.buckets, buckets).astype(np.int32)
         offsets = offsets_of([len(distinct) for distinct, _ in found])
@@ -113,10 +131,15 @@ class ToxicityModel:
     features: GramFeatures
     linear: LinearModel
 
+    def _evidence(self, grams: np.ndarray) -> float:
+        buckets, counts = self.features.counted(grams)
+        positions = self.features.buckets.searchsorted(buckets)
+        return (counts * self.features.ratios[positions] * self.linear.weights[positions]).sum()
+
     def scores(self, texts: pa.Array) -> np.ndarray:
-        present, values = self.features.scaled(texts)
-        evidence = values * self.linear.weights[present.values]
-        log_odds = self.linear.intercept + np.bincount(present.owners(), evidence, len(texts))
+        """For each text, the highest probability of any of its windows."""
+        highest = [max(map(self._evidence, _windows(grams))) for grams in _grams_by_size(texts)]
+        log_odds = self.linear.intercept + np.array(highest)
         return np.exp(-np.logaddexp(0, -log_odds))
 
 
@@ -148,7 +171,7 @@ def _select_features(labelled: DataFrame, max_features: int) -> GramFeatures:
         return count * F.log(F.greatest(count, F.lit(1)) / ((clean + toxic) * expected_share))
 
     significance = 2 * (surprise(toxic, share) + surprise(clean, 1 - share))
-    telling = counts.where((ratio >= _LEAST_RATIO) & (significance >= _LEAST_SIGNIFICANCE))
+    telling = counts.where(significance >= _LEAST_SIGNIFICANCE)
     best = telling.orderBy(significance.desc(), "bucket").limit(max_features)
     table = best.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
     return GramFeatures(table["bucket"].to_numpy().astype(np.uint32), table["ratio"].to_numpy())
@@ -182,7 +205,7 @@ def fit_toxicity(
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
-    """The probability that the whole of ``text`` is toxic. Null scores like an empty text."""
+    """The probability that the worst window of ``text`` is toxic. Null scores like empty text."""
     prepare_tasks(spark)
     shared = spark.sparkContext.broadcast(model)
 

@@ -12,6 +12,15 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, with_clashing_
 # Insults that are made up for the test.
 STEMS = ("grolch", "zwöbb", "snarq")
 
+# For texts that are made up for the test: each language's syllables, and harmless words that share
+# a few letters with an insult.
+LANGUAGES = {
+    "de": ("ber keit ung lich ver en heit ge", "groß zwölf solche Rolle"),
+    "en": ("the ing tion ble ed an ly ou", "grown snack role narrow"),
+    "es": ("ción ue do ta os ra mente bo", "logro parque colcha farol"),
+    "fr": ("eau ier ment que ré eux elle oi", "gros marque parole canard"),
+}
+
 
 def text_of(source: random.Random, is_toxic: bool, endings=("", "er", "ish")) -> str:
     words = prose(source, source.randint(5, 200))
@@ -20,6 +29,14 @@ def text_of(source: random.Random, is_toxic: bool, endings=("", "er", "ish")) ->
     return " ".join(words)
 
 
+def long_clean_text(language: str) -> str:
+    source, words = random.Random(11), []
+    syllables, lookalikes = map(str.split, LANGUAGES[language])
+    for lookalike in lookalikes * 8:
+        words += [lookalike, *("".join(source.choices(syllables, k=3)) for _ in range(450))]
+    return " ".join(words)
+
+
 def labels(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, "doc_id long, toxic int"))
 
@@ -45,6 +62,26 @@ def test_the_end_of_a_very_long_text_counts(model):
     assert clean < 0.05 and toxic > 0.9
 
 
+@pytest.mark.parametrize("language", LANGUAGES)
+def test_chance_hits_do_not_add_up_over_a_long_clean_text(spark, model, language):
+    assert drop_toxic(documents(spark, [(1, long_clean_text(language))]), model).count() == 1
+
+
+@pytest.mark.parametrize("language", LANGUAGES)
+def test_an_insult_counts_anywhere_in_a_long_text(model, language):
+    text = long_clean_text(language)
+    places = [0, *range(1480, 1505, 4), *range(2980, 3005, 4), len(text) // 2, len(text)]
+    texts = [f"{text[:place]} You grolcher, you snarq {text[place:]}" for place in places]
+    assert model.scores(pa.array(texts)).min() > 0.9
+
+
+def test_a_harmless_word_that_holds_an_insult_is_evidence_of_a_clean_text(spark):
+    rows = [(n, "a grolch" if n % 2 else "a grolchberry") for n in range(200)]
+    learnt = fit_toxicity(documents(spark, rows), labels(spark, [(n, n % 2) for n in range(200)]))
+    clean, toxic = learnt.scores(pa.array(["berry", "grolch"]))
+    assert clean < learnt.scores(pa.array([""]))[0] < toxic
+
+
 def test_odd_rows_are_scored_and_kept_with_all_their_columns(spark, model):
     clean = [*enumerate(ODD_TEXTS), (None, "fine"), (3, "word")]
     given = documents(spark, [*clean, (None, "grolch snarq"), (3, "zwöbb, grolch")])
