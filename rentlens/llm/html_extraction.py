@@ -4,6 +4,10 @@ After Pasternack and Roth (2009): every word of a page scores above zero and eve
 the article is the contiguous stretch with the highest total, which one linear scan finds. Both
 kinds of weight come from labelled pages. A word scores the rate at which words in its context are
 content, and a tag the log of the rate at which such tags lie inside the content.
+
+A page's own article markup supplies labels, and is no part of a context: the weights would only
+learn to repeat it, and a story that continues outside the marked element would be lost. It also
+tilts the priors, which decide only for contexts that the labelled pages hardly show.
 """
 
 import math
@@ -20,36 +24,40 @@ from rentlens.llm.html_tokens import LAYOUT, LISTS, PROSE, Page, Token, read_pag
 from rentlens.llm.rows import bounded_sample, whole_text
 from rentlens.llm.tasks import map_batches, prepare_tasks
 
-# Whether the token is a word, its zone and its element. The zone is 'inside' or 'outside' the
-# article that the page marks, or 'unmarked'. There are a few hundred contexts at most.
-Context = tuple[bool, str, str]
+# Whether the token is a word, and its element. There are about a hundred contexts at most.
+Context = tuple[bool, str]
 
 # What is assumed of a context before any label is seen, as a rate of content. It counts as
 # ``_PRIOR_TOKENS`` labelled tokens.
 _PRIOR_TOKENS = 4
 _WORD_PRIORS = {"furniture": 0.01, "link": 0.1} | dict.fromkeys(PROSE, 0.9)
 _TAG_PRIORS = (
-    {"furniture": 0.1, "link": 0.6} | dict.fromkeys(LISTS, 0.7) | dict.fromkeys(LAYOUT, 0.2)
+    {"furniture": 0.1, "inset": 0.1, "link": 0.6}
+    | dict.fromkeys(LISTS, 0.7)
+    | dict.fromkeys(LAYOUT, 0.2)
 )
 _TAG_SCALE = 2.0
 _NAMED = PROSE | LISTS | LAYOUT
 
 
-def _context(token: Token, marks_article: bool) -> Context:
+def _context(token: Token) -> Context:
     element, is_word = token.element, bool(token.text)
-    zone = "unmarked" if not marks_article else "inside" if element.in_article else "outside"
+    if element.is_inset and not is_word:
+        return is_word, "inset"
     if element.is_furniture or element.is_link:
-        return is_word, zone, "furniture" if element.is_furniture else "link"
+        return is_word, "furniture" if element.is_furniture else "link"
     name = element.block.name if is_word else element.name
-    return is_word, zone, name if name in _NAMED else "other"
+    return is_word, name if name in _NAMED else "other"
 
 
-def _prior(context: Context) -> float:
-    is_word, zone, name = context
-    if zone == "outside":
-        return 0.01
-    if zone == "inside" and not (is_word and name == "furniture"):
+def _prior(context: Context, in_article: bool | None) -> float:
+    """``in_article`` is None on a page that marks no article. Outside a marked one, only loose
+    words, in no paragraph or list, are presumed not to be content."""
+    is_word, name = context
+    if in_article and not (is_word and name == "furniture"):
         return 0.99
+    if in_article is False and is_word and name in LAYOUT:
+        return 0.01
     return _WORD_PRIORS.get(name, 0.6) if is_word else _TAG_PRIORS.get(name, 0.9)
 
 
@@ -80,9 +88,9 @@ class TokenWeights:
 
     counts: dict[Context, tuple[int, int]] = field(default_factory=dict)
 
-    def weight(self, context: Context) -> float:
+    def weight(self, context: Context, in_article: bool | None = None) -> float:
         content, total = self.counts.get(context, (0, 0))
-        rate = (content + _PRIOR_TOKENS * _prior(context)) / (total + _PRIOR_TOKENS)
+        rate = (content + _PRIOR_TOKENS * _prior(context, in_article)) / (total + _PRIOR_TOKENS)
         return rate if context[0] else _TAG_SCALE * math.log(rate)
 
     def main_texts(self, pages: Iterable[Page]) -> Iterator[str]:
@@ -90,14 +98,17 @@ class TokenWeights:
         weight = cache(self.weight)
         for page in pages:
             tokens, marked = page.tokens, page.marks_article
-            stretch = best_stretch(weight(_context(each, marked)) * _count(each) for each in tokens)
+            stretch = best_stretch(
+                weight(_context(each), each.element.in_article if marked else None) * _count(each)
+                for each in tokens
+            )
             touched = {tokens[index].line for index in stretch}
             yield "\n".join(text for line, text in page.lines().items() if line in touched)
 
 
 def _labelled_tokens(page: Page, main_text: str) -> Iterator[tuple[Token, bool]]:
     """Each token, and whether it is content. A tag is, if it lies between words of the main text
-    or belongs to a block of it."""
+    or belongs to a block of it, or to an article element that holds such a block."""
     wanted = {" ".join(line.split()) for line in main_text.split("\n")}
     lines = {line for line, text in page.lines().items() if text in wanted}
     words = {
@@ -106,6 +117,7 @@ def _labelled_tokens(page: Page, main_text: str) -> Iterator[tuple[Token, bool]]
         if token.words and token.line in lines and not token.element.is_furniture
     }
     blocks, between = set(words.values()), range(min(words, default=0), max(words, default=0))
+    blocks |= {block.parent for block in blocks if block.parent and block.parent.role == "article"}
     for index, token in enumerate(page.tokens):
         is_content_tag = index in between or token.element.block in blocks
         yield token, index in words if token.text else is_content_tag
@@ -116,11 +128,10 @@ def _count_contexts(batch: pa.RecordBatch) -> dict:
     for html, main_text in zip(batch["html"].to_pylist(), batch["main_text"].to_pylist()):
         page = read_page(html)
         for token, is_content in _labelled_tokens(page, main_text):
-            # A page that marks its article also teaches how to read pages that do not.
-            for context in {_context(token, page.marks_article), _context(token, False)}:
-                content[context] += _count(token) * is_content
-                total[context] += _count(token)
-    context_type = pa.struct({"is_word": pa.bool_(), "zone": pa.string(), "name": pa.string()})
+            context = _context(token)
+            content[context] += _count(token) * is_content
+            total[context] += _count(token)
+    context_type = pa.struct({"is_word": pa.bool_(), "name": pa.string()})
     return {
         "context": pa.array(list(total), context_type),
         "content": pa.array([content[context] for context in total], pa.int64()),
@@ -135,7 +146,7 @@ def fit_weights(labelled_pages: DataFrame) -> TokenWeights:
     """
     labelled = labelled_pages.where("main_text IS NOT NULL")
     texts = labelled.select(*(whole_text(name).alias(name) for name in ("html", "main_text")))
-    schema = "context struct<is_word boolean, zone string, name string>, content long, total long"
+    schema = "context struct<is_word boolean, name string>, content long, total long"
     counts = map_batches(texts, _count_contexts, schema).groupBy("context").sum("content", "total")
     return TokenWeights({tuple(context): tuple(sums) for context, *sums in counts.collect()})
 

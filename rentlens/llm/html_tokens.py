@@ -66,6 +66,7 @@ class Element:
     role: str = ""
     is_link: bool = False
     is_furniture: bool = False
+    is_inset: bool = False
     in_article: bool = False
     holds_headline: bool = False
     holds_main: bool = False
@@ -201,6 +202,18 @@ def _settle_furniture(elements: list[Element]) -> None:
             element.parent.prose += element.prose
 
 
+def _mark_insets(elements: list[Element]) -> None:
+    """Flag the furniture that stands between two blocks of text with the same parent."""
+    waiting: dict[Element, list[Element]] = {}
+    for element in elements[1:]:
+        if element.is_furniture and element.parent in waiting:
+            waiting[element.parent].append(element)
+        elif element.prose and element.name not in LAYOUT:
+            for inset in waiting.get(element.parent, ()):
+                inset.is_inset = True
+            waiting[element.parent] = []
+
+
 def _mark_article(elements: list[Element]) -> bool:
     """Flag the element that the page itself calls its article, unless that is only a teaser."""
     root, *others = elements
@@ -233,4 +246,5 @@ def read_page(html: str) -> Page:
     if position < len(html):
         reader.text(html[position:])
     _settle_furniture(reader.elements)
+    _mark_insets(reader.elements)
     return Page(reader.tokens, _mark_article(reader.elements))

@@ -88,6 +88,30 @@ def test_weights_from_labelled_pages_beat_the_priors_on_held_out_pages(spark):
     assert sum(main_text(html) == text for html, text in held_out) < 50
 
 
+@pytest.mark.parametrize("rest", ["<article>{}</article>", "{}", "<div>{}</div>"])
+def test_a_story_that_continues_outside_its_first_article_is_kept_whole(spark, rest):
+    # Pages that are made up for the test. In every tenth, the story outruns its first article.
+    source, rows, stories = random.Random(7), [], {}
+    for number in range(100):
+        title, *blocks = (" ".join(prose(source, words)) for words in (3, 8, 30, 40))
+        lead, *body = (f"<p>{block}</p>" for block in blocks)
+        ending = "{}</article>" if number % 10 else "</article>" + rest
+        story = f"<article><h1>{title}</h1>{lead}" + ending.format("".join(body))
+        rows.append((number, "u", f"<nav>{LONG}</nav>{story}<footer>{LONG}</footer>"))
+        stories[number] = "\n".join([title, *blocks])
+    given_pages = pages(spark, rows)
+    found = extract_main_text(given_pages, fit_weights(label_by_markup(given_pages))).collect()
+    assert {row.page_id: row.text for row in found} == stories
+    assert {number: main_text(html) for number, _, html in rows} == stories
+
+
+def test_an_article_keeps_parts_that_no_labelled_page_has(spark):
+    page = f"<nav>menu</nav><article><p>{LONG}</p>{{}}</article><footer>legal</footer>"
+    weights = fit_weights(label_by_markup(pages(spark, [(1, "u", page.format(""))] * 50)))
+    for ending in ("<div class=ad>buy</div><p>end", "<ul><li>a<li>end</ul>", "<p><a>end</a>"):
+        assert main_text(page.format(ending), weights).endswith("\nend")
+
+
 def test_odd_rows_and_very_long_pages(spark):
     long = "<article>" + "<p>some words</p>" * 30_000
     rows = [(1, None, None), (2, "u", ""), (3, "u", long), *[(None, "u", "<p>twice")] * 2]
