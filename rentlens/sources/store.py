@@ -9,6 +9,7 @@ import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,6 +73,13 @@ class Journal:
         paths = [(self.folder / part).path for part in pointer["parts"]]
         return reader.parquet(*paths, recursiveFileLookup=True)
 
+    def read_buckets(self, pointer: dict, buckets: list[int]) -> DataFrame:
+        """The rows of some ``buckets``. Each part is a partitioned table, which Spark prunes."""
+        schema = StructType.fromJson(pointer["schema"]).add("bucket", "integer")
+        reader = self.folder.spark.read.schema(schema)
+        parts = [reader.parquet((self.folder / part).path) for part in pointer["parts"]]
+        return reduce(DataFrame.union, parts).where(F.col("bucket").isin(buckets)).drop("bucket")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -103,14 +111,7 @@ class Table:
 
     def _read_keys(self, entry: dict, keys: DataFrame) -> DataFrame:
         [buckets] = keys.agg(F.collect_set(self._bucket())).first()
-        wanted = {f"bucket={bucket}" for bucket in buckets}
-        folders = [
-            f"{part}/{name}"
-            for part in entry["parts"]
-            for name in wanted.intersection((self.journal.folder / part).names())
-        ]
-        rows = self.journal.read_rows({**entry, "parts": folders})
-        return rows.join(keys, self.bucket_key, "left_semi")
+        return self.journal.read_buckets(entry, buckets).join(keys, self.bucket_key, "left_semi")
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``, creating the table if need be. A batch that it has already is skipped."""

@@ -1,6 +1,7 @@
 """Feeds, stores and scratch tables. All CSV lines, broken ones too, are made up for the tests."""
 
 import datetime as dt
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -103,10 +104,26 @@ def test_the_rows_of_a_key_are_read_from_its_bucket_alone(spark, store):
         table.add(spark.range(200))
     found = table.read(spark.range(7, 8))
     assert found.collect() == [(7,), (7,)] and table.read().count() == 400
-    assert len(found.inputFiles()) * store_module.BUCKETS == len(table.read().inputFiles())
+    files = set(table.read().inputFiles())
+    own = {name for [name] in table.read().where("id = 7").select(F.input_file_name()).collect()}
+    assert len(own) * store_module.BUCKETS == len(files)
+    # Damage that is made up for the test: opening a file of any other bucket now fails.
+    for name in files - own:
+        Path(name.removeprefix("file://")).write_bytes(b"not a Parquet file")
+    assert table.read(spark.range(7, 8)).collect() == [(7,), (7,)]
     assert table.read(spark.range(0)).isEmpty()
 
 
+def test_spark_prunes_the_buckets_even_beside_an_empty_part(spark, store, capsys):
+    table = store.table("numbers", bucket_key="id")
+    for rows in (200, 0):
+        table.add(spark.range(rows))
+    found = table.read(spark.range(7, 9))
+    found.explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket", capsys.readouterr().out)
+    assert sorted(found.collect()) == [(7,), (8,)]
+
+
 def test_merge_inserts_each_new_home_once(either, tmp_path):
     store = store_module.Store(either, tmp_path)
     listing_jobs.start_clean_table(store, made_up.listings(either, {"city": None}, {}))
