@@ -12,7 +12,7 @@ from rentlens.operators.skew import broadcast_if_small
 from rentlens.sources.scratch import stage
 
 _ROWS_PER_TASK = 20_000
-_MOST_PASSES = 60
+MOST_STEPS = 60
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,11 @@ def with_labels(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     return rows.join(broadcast_if_small(agreed), "doc_id")
 
 
+def prior_model(width: int, total: int, positive: int) -> LinearModel:
+    """The model that gives every row the smoothed share of label 1."""
+    return LinearModel(np.zeros(width), math.log((positive + 0.5) / (total - positive + 0.5)))
+
+
 def fit_logistic(examples: DataFrame, width: int, penalty: float) -> LinearModel:
     """Minimise the summed log loss plus ``penalty`` times half the squared weights.
 
@@ -44,9 +49,9 @@ def fit_logistic(examples: DataFrame, width: int, penalty: float) -> LinearModel
     examples = stage(examples.select("label", "features"))
     total, positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not width or positive in (0, total):
-        return LinearModel(np.zeros(width), math.log((positive + 0.5) / (total - positive + 0.5)))
+        return prior_model(width, total, positive)
     learner = LogisticRegression(
-        regParam=penalty / total, standardization=False, maxIter=_MOST_PASSES, family="binomial"
+        regParam=penalty / total, standardization=False, maxIter=MOST_STEPS, family="binomial"
     )
     model = learner.fit(examples.coalesce(math.ceil(total / _ROWS_PER_TASK)))
     return LinearModel(model.coefficients.toArray(), model.intercept)

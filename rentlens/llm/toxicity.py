@@ -18,15 +18,13 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from rentlens.llm.logistic import LinearModel, fit_logistic, with_labels
-from rentlens.llm.ragged import Ragged, offsets_of
+from rentlens.llm.logistic import LinearModel, with_labels
+from rentlens.llm.ragged import Ragged
 from rentlens.llm.rows import whole_text
+from rentlens.llm.sparse_logistic import fit_counts, packed_counts
 from rentlens.llm.tasks import map_batches, prepare_tasks
 from rentlens.sources.scratch import stage
 
@@ -56,11 +54,11 @@ def _grams_by_size(texts: pa.Array) -> Iterator[list[np.ndarray]]:
 
     Case is folded, ASCII punctuation reads as a space, and so do the ends of the text.
     """
-    characters = Ragged.of_code_points(pc.utf8_lower(texts))
-    is_separator = _IS_SEPARATOR.take(characters.values, mode="clip")
     edge = np.array([_SPACE], np.uint32)
-    for text in characters.with_values(np.where(is_separator, edge, characters.values)):
-        padded = np.concatenate([edge, text, edge])
+    for encoded in Ragged.of_bytes(pc.utf8_lower(texts)):
+        text = np.frombuffer(encoded.tobytes().decode().encode("utf-32-le"), "<u4")
+        spaced = np.where(_IS_SEPARATOR.take(text, mode="clip"), edge, text)
+        padded = np.concatenate([edge, spaced, edge])
         hashes, found = padded * _MULTIPLIER, []
         for size in range(2, _GRAM_SIZES.stop):
             shorter = hashes[:-1]
@@ -101,29 +99,15 @@ class GramFeatures:
         flags[self.buckets] = True
         return flags
 
+    @cached_property
+    def _positions(self) -> np.ndarray:
+        positions = np.zeros(1 << _BUCKET_BITS, np.min_scalar_type(len(self.buckets)))
+        positions[self.buckets] = np.arange(len(self.buckets))
+        return positions
+
     def counted(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct features among the buckets ``grams``, and their saturated counts."""
-        return _counted(grams[self._is_feature.take(grams)])
-
-    def scaled(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """The positions of the features that occur in each text, and their values."""
-        found = [self.counted(grams) for grams in _gram_buckets(texts)]
-        buckets, counts = map(np.concatenate, zip(_counted(self.buckets[:0]), *found))
-        positions = np.searchsorted(self.buckets, buckets).astype(np.int32)
-        offsets = offsets_of([len(distinct) for distinct, _ in found])
-        return Ragged(positions, offsets), counts * self.ratios[positions]
-
-    def vectors(self, texts: pa.Array) -> pa.Array:
-        """The scaled features of each text, as MLlib's sparse vectors."""
-        present, values = self.scaled(texts)
-        parts = [
-            np.zeros(len(texts), np.int8),
-            np.full(len(texts), len(self.buckets), np.int32),
-            present.to_lists(),
-            present.with_values(values).to_lists(),
-        ]
-        vector_type = to_arrow_type(VectorUDT())
-        return pa.StructArray.from_arrays(parts, vector_type.names).cast(vector_type)
+        """The positions of the features among the buckets ``grams``, and their saturated counts."""
+        return _counted(self._positions.take(grams[self._is_feature.take(grams)]))
 
 
 @dataclass(frozen=True)
@@ -132,8 +116,7 @@ class ToxicityModel:
     linear: LinearModel
 
     def _evidence(self, grams: np.ndarray) -> float:
-        buckets, counts = self.features.counted(grams)
-        positions = self.features.buckets.searchsorted(buckets)
+        positions, counts = self.features.counted(grams)
         return (counts * self.features.ratios[positions] * self.linear.weights[positions]).sum()
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -197,11 +180,11 @@ def fit_toxicity(
     shared = spark.sparkContext.broadcast(features)
 
     def kernel(batch: pa.RecordBatch) -> dict:
-        return {"label": batch["label"], "features": shared.value.vectors(batch["text"])}
+        found = map(shared.value.counted, _gram_buckets(batch["text"]))
+        return {"label": batch["label"], **packed_counts(found, len(shared.value.buckets))}
 
-    schema = StructType().add("label", "integer").add("features", VectorUDT())
-    examples = map_batches(labelled, kernel, schema)
-    return ToxicityModel(features, fit_logistic(examples, len(features.buckets), _PENALTY))
+    examples = map_batches(labelled, kernel, "label int, gaps binary, counts binary")
+    return ToxicityModel(features, fit_counts(examples, features.ratios, _PENALTY))
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:

@@ -56,14 +56,14 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(outer)
 
 
-def _written(rows: DataFrame, table: Location) -> DataFrame:
-    rows.write.parquet(table.path)
+def _written(rows: DataFrame, table: Location, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(table.path, compression=compression)
     return table.spark.read.schema(rows.schema).parquet(table.path)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return that table."""
-    return _written(rows, scratch_location(rows.sparkSession, "table"))
+    return _written(rows, scratch_location(rows.sparkSession, "table"), compression)
 
 
 def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

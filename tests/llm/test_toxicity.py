@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from rentlens.llm import queries
+from rentlens.llm import logistic, queries, sparse_logistic
 from rentlens.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, with_clashing_columns
 
@@ -117,3 +117,15 @@ def test_the_query_never_sees_held_out_labels(spark, data_dir, tmp_path):
     assert [row.score for row in rows] == pytest.approx([row.score for row in others], abs=1e-6)
     assert all(row.held_out == is_held_out(row.doc_id) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
+
+
+def test_many_examples_are_streamed_and_give_the_scores_of_cached_ones(spark, cramped, monkeypatch):
+    source = random.Random(12)
+    rows = [(n, text_of(source, n % 4 == 0)) for n in range(200)] + [(201, None)]
+    marks = [(n, int(n % 4 == 0 or n % 45 == 0)) for n, _ in rows]
+    texts = pa.array([text or "" for _, text in rows])
+    cached = fit_toxicity(documents(spark, rows), labels(spark, marks), max_features=5)
+    monkeypatch.delattr(logistic, "LogisticRegression")
+    monkeypatch.setattr(sparse_logistic, "_FAN_IN", 1)
+    streamed = fit_toxicity(documents(cramped, rows), labels(cramped, marks), max_features=5)
+    assert streamed.scores(texts) == pytest.approx(cached.scores(texts), abs=1e-3)
