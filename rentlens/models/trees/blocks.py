@@ -31,6 +31,7 @@ from rentlens.session import concurrently, ship_package
 BLOCK_ROWS = 1 << 15
 MAX_PARTITION_ROWS = 64 * BLOCK_ROWS
 MIN_PARTITION_ROWS = 8192
+_BLOCKS_PER_CACHED_BLOCK = 4
 
 # One pass asks for about this many tallies at most; further trees wait for a later pass.
 MAX_TALLIES_PER_PASS = 4_000_000
@@ -74,11 +75,12 @@ class Block(NamedTuple):
     """Some training rows of one fit.
 
     ``residuals`` is the target less what the model predicts so far, at first the fit's mean. A
-    ticket is a digest of seed and listing, from which every tree draws its sample.
+    ticket is a digest of seed and listing, from which every tree draws its sample. A cached block
+    has no ``cells``: its ``bundles`` say the same in a sixth of the bytes.
     """
 
     fit: int
-    cells: np.ndarray
+    cells: np.ndarray | None
     residuals: np.ndarray
     tickets: np.ndarray
     bundles: Bundles
@@ -174,7 +176,7 @@ class TrainingBlocks:
         )
 
     def __enter__(self) -> Self:
-        self._keep(self.packed.rdd.map(lambda row: Block.unpack(*row)))
+        self._keep(self.packed.rdd.mapPartitions(_cached_blocks))
         return self
 
     def __exit__(self, *error) -> None:
@@ -182,7 +184,7 @@ class TrainingBlocks:
             blocks.unpersist()
 
     def _keep(self, blocks: RDD) -> None:
-        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block. The change is carried out by the next pass."""
@@ -200,6 +202,21 @@ class TrainingBlocks:
         return sums
 
 
+def _cached_blocks(rows: Iterable[tuple]) -> Iterator[Block]:
+    """Join packed blocks of the same fit, as every block costs a histogram in every pass."""
+    waiting = defaultdict(list)
+
+    def block(fit: int) -> Block:
+        return Block.unpack(fit, *map(b"".join, zip(*waiting.pop(fit))))._replace(cells=None)
+
+    for fit, *columns in rows:
+        waiting[fit].append(columns)
+        n_rows = sum(len(unpack_cells(cells)) for cells, *_ in waiting[fit])
+        if n_rows >= _BLOCKS_PER_CACHED_BLOCK * BLOCK_ROWS:
+            yield block(fit)
+    yield from map(block, list(waiting))
+
+
 def _add(sums: Sums, more: Sums) -> Sums:
     for key, arrays in more.items():
         sums[key] = [a + b for a, b in zip(sums[key], arrays)] if key in sums else arrays

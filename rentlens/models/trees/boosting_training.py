@@ -19,9 +19,16 @@ from pyspark import Broadcast
 
 from rentlens.models.trees.blocks import MAX_TALLIES_PER_PASS, Block, Sums, TrainingBlocks
 from rentlens.models.trees.ensemble import Ensemble, Tree, pack_leaves, tree_sum
-from rentlens.models.trees.growth import GrowingTree, Shape, advance, rows_by_leaf, tally
+from rentlens.models.trees.growth import (
+    GrowingTree,
+    Shape,
+    advance,
+    drawn_by_leaf,
+    rows_by_leaf,
+    tally,
+)
 from rentlens.models.trees.splits import TreeSettings, tree_keys
-from rentlens.models.trees.tallies import QUANTUM, packed, quantised
+from rentlens.models.trees.tallies import QUANTUM, BundledLines, packed, quantised
 from rentlens.operators.bins import Bins, Lines
 
 # The cached residuals are brought up to date after this many passes. In between, tasks subtract
@@ -57,9 +64,8 @@ class _Question(NamedTuple):
 class _Sample:
     """One tree's sample of a block's rows, divided among the leaves as the tree grows."""
 
-    def __init__(self, block: Block, lines: Lines, residuals: np.ndarray, drawn: np.ndarray):
-        self.block, self.lines, self.residuals = block, lines, residuals
-        self.members = [np.flatnonzero(drawn)]
+    def __init__(self, block: Block, lines: Lines, residuals: np.ndarray, members: list):
+        self.block, self.lines, self.residuals, self.members = block, lines, residuals, members
         self.pulls = None
 
     def answer(self, question: _Question) -> list[np.ndarray]:
@@ -83,34 +89,76 @@ class _Sample:
         return [np.array([weights.take(rows).sum() for rows in self.members])]
 
 
-def _huber_threshold(key: int, quantile: float) -> Generator[_Question, list, float]:
-    """The exact quantile of the sample's absolute residuals, found digit by digit."""
+def _huber_threshold(key: int, quantile: float, guess: float) -> Generator[_Question, list, float]:
+    """The exact quantile of the sample's absolute residuals.
+
+    It is sought around a finite ``guess``, and only if it lies elsewhere, digit by digit.
+    """
+
+    def digit(least: int, step: int) -> Generator[_Question, list, int]:
+        [counts] = yield _Question(key, (), _Sample.spread, (least, step))
+        return int(counts.cumsum().searchsorted(quantile * counts.sum()))
+
+    if guess < math.inf:
+        least = round(guess / QUANTUM) - _BASE // 2
+        if 0 < (found := (yield from digit(least, 1))) < _BASE - 1:
+            return max(least + found, 1) * QUANTUM
     quanta = 0
     for step in (_BASE, 1):
-        [counts] = yield _Question(key, (), _Sample.spread, (quanta, step))
-        quanta += step * int(counts.cumsum().searchsorted(quantile * counts.sum()))
+        quanta += step * (yield from digit(quanta, step))
     return max(quanta, 1) * QUANTUM
 
 
 class _Booster:
-    """One fit and candidate in training: its finished ``trees``, and its next ``question``."""
+    """One fit and candidate in training: its finished ``trees``, and its next ``question``.
 
-    def __init__(self, settings: Boosting, bins: Bins, seed: int):
-        self.settings, self.bins, self.trees = settings, bins, []
+    One that ``looks_ahead`` asks fewer and larger questions under a limit on leaves: each also
+    covers the splits that are still waiting for their turn.
+    """
+
+    def __init__(self, settings: Boosting, bins: Bins, seed: int, looks_ahead: bool = False):
+        self.settings, self.bins, self.looks_ahead, self.trees = settings, bins, looks_ahead, []
         self._steps = self._boost(seed)
         self.question: _Question | None = next(self._steps)
 
     def take(self, answer: list[np.ndarray]) -> None:
         self.question = self._steps.send(answer)
 
+    def _histograms(
+        self, tree: GrowingTree, known: dict[int, np.ndarray], threshold: float
+    ) -> Generator[_Question, list, np.ndarray]:
+        """The counts and the sums of the open leaves. ``known`` keeps those of nodes by path.
+
+        Of two siblings only the smaller is tallied. The other has the rest of their parent's rows.
+        """
+        paths = [tree.paths[leaf] for leaf in tree.open_leaves]
+        if not tree.shape:
+            answer = yield _Question(tree.key, (), _Sample.histograms, (threshold, [0]))
+            known[paths[0]] = np.concatenate(answer)
+        elif parents := {path // 2 for path in paths if path not in known}:
+            waiting = tree.offers if self.looks_ahead else []
+            offers = [offer for offer in waiting if 2 * tree.paths[offer[1]] not in known]
+            parents |= {tree.paths[offer[1]] for offer in offers}
+            ahead = tree.with_splits(offers)
+            sizes = {path: (ahead.counts[leaf], leaf) for leaf, path in enumerate(ahead.paths)}
+            leaves = [min(sizes[2 * parent], sizes[2 * parent + 1])[1] for parent in parents]
+            answer = yield _Question(tree.key, ahead.shape, _Sample.histograms, (threshold, leaves))
+            for leaf, tallied in zip(leaves, np.stack(answer, 1)):
+                path = ahead.paths[leaf]
+                known[path], known[path ^ 1] = tallied, known.pop(path // 2) - tallied
+        return np.stack([known[path] for path in paths], 1)
+
     def _boost(self, seed: int) -> Generator[_Question | None, list, None]:
         settings, quantile = self.settings, self.settings.huber_quantile
+        threshold = guess = math.inf
         for key in tree_keys(seed, settings.trees):
-            tree = GrowingTree(key)
+            tree, known = GrowingTree(key), {}
             ask = partial(_Question, key, tree.shape)
-            threshold = (yield from _huber_threshold(key, quantile)) if quantile else math.inf
+            if quantile:
+                found = yield from _huber_threshold(key, quantile, guess)
+                threshold, guess = found, (2 * found - threshold if self.trees else found)
             while tree.open_leaves:
-                counts, sums = yield ask(_Sample.histograms, (threshold, tree.open_leaves))
+                counts, sums = yield from self._histograms(tree, known, threshold)
                 advance([tree], counts, sums, self.bins, settings, settings.least_to_split)
             # A leaf takes its weighted mean residual: one reweighting step on the Huber loss.
             [weights] = (yield ask(_Sample.weights, (threshold,))) if quantile else [tree.counts]
@@ -123,11 +171,12 @@ class _Booster:
 
 
 def _boost_whole_fit(settings: Boosting, bins: Bins, seed: int, block: Block) -> list[Tree]:
-    booster, lines = _Booster(settings, bins, seed), Lines(bins, block.cells)
+    booster, lines = _Booster(settings, bins, seed), BundledLines(bins, block.bundles)
     residuals = block.residuals
     while booster.question:
         key = booster.question.key
-        sample = _Sample(block, lines, residuals, settings.copies(block.tickets, key))
+        drawn = np.flatnonzero(settings.copies(block.tickets, key))
+        sample = _Sample(block, lines, residuals, [drawn])
         while booster.question and booster.question.key == key:
             booster.take(sample.answer(booster.question))
         residuals = residuals - tree_sum(lines, booster.trees[-1:])
@@ -155,17 +204,18 @@ def _residuals(block: Block, lines: Lines, candidate: int, newest: list[Tree]) -
 
 
 def _answer(bins: Broadcast, orders: dict[tuple[int, int], tuple], block: Block) -> Sums:
-    lines, answers = Lines(bins.value[block.fit], block.cells), {}
+    lines, answers = BundledLines(bins.value[block.fit], block.bundles), {}
     for (fit, candidate), (settings, newest, question) in orders.items():
         if fit == block.fit:
             residuals = _residuals(block, lines, candidate, newest)
-            sample = _Sample(block, lines, residuals, settings.copies(block.tickets, question.key))
+            drawn = settings.copies(block.tickets, question.key)
+            sample = _Sample(block, lines, residuals, drawn_by_leaf(lines, drawn, question.shape))
             answers[fit, candidate] = sample.answer(question)
     return answers
 
 
 def _subtract(bins: Broadcast, newest: Broadcast, block: Block) -> Block:
-    lines = Lines(bins.value[block.fit], block.cells)
+    lines = BundledLines(bins.value[block.fit], block.bundles)
     residuals = [
         _residuals(block, lines, candidate, trees)
         for (fit, candidate), trees in newest.value.items()
@@ -178,7 +228,7 @@ def _boost_in_passes(
     blocks: TrainingBlocks, candidates: Sequence[Boosting]
 ) -> dict[tuple[int, int], bytes]:
     boosters = {
-        (fit, candidate): _Booster(settings, blocks.bins[fit], blocks.seeds[fit])
+        (fit, candidate): _Booster(settings, blocks.bins[fit], blocks.seeds[fit], looks_ahead=True)
         for candidate, settings in enumerate(candidates)
         for fit, target in enumerate(blocks.targets)
         if target.n_rows

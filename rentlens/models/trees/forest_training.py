@@ -31,7 +31,7 @@ from rentlens.models.trees.blocks import (
 from rentlens.models.trees.branches import BRANCH_KEYS, ROOT, branch_schema, grow_levels, stored
 from rentlens.models.trees.growth import GrowingTree, Outline, Shape, advance, rows_by_leaf, tally
 from rentlens.models.trees.splits import TreeSettings, tree_keys
-from rentlens.models.trees.tallies import added_up, packed, unpacked
+from rentlens.models.trees.tallies import BundledLines, added_up, packed, unpacked
 from rentlens.operators.bins import CELL, Lines
 from rentlens.operators.skew import lookup
 from rentlens.sources.scratch import stage
@@ -111,7 +111,7 @@ class _Grower:
         return packed(block.residuals) * copies, members
 
     def tally_trunks(self, outlines: dict[TreeId, Outline], block: Block) -> Sums:
-        lines, sums = Lines(self.bins.value[block.fit], block.cells), {}
+        lines, sums = BundledLines(self.bins.value[block.fit], block.bundles), {}
         for tree, (shape, leaves) in outlines.items():
             if tree[0] == block.fit:
                 tallies, members = self._members(block, lines, tree, shape)

@@ -5,6 +5,7 @@ splits are chosen from the totals. Only histograms leave the executors, never ro
 """
 
 from collections.abc import Sequence
+from copy import deepcopy
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -56,6 +57,13 @@ class GrowingTree:
             if settings.max_leaves and self.open_leaves:
                 return
 
+    def with_splits(self, offers: Sequence[tuple]) -> "GrowingTree":
+        """The tree as it would be with these offers taken."""
+        ahead = deepcopy(self) if offers else self
+        for offer in offers:
+            ahead._split(*offer)
+        return ahead
+
     def _split(
         self, gain: float, leaf: int, feature: int, cell: int, count: float, total: float
     ) -> tuple[int, int]:
@@ -95,6 +103,14 @@ def leaf_numbers(lines: Lines, shape: Shape) -> np.ndarray:
     return leaves
 
 
+def drawn_by_leaf(lines: Lines, drawn: np.ndarray, shape: Shape) -> list[np.ndarray]:
+    """Divide the rows that ``drawn`` marks among the leaves of a tree."""
+    if len(shape) > _MASKED_SPLITS:
+        return rows_by_leaf(lines, [np.flatnonzero(drawn)], shape)
+    leaves = leaf_numbers(lines, shape)
+    return [np.flatnonzero(drawn & (leaves == leaf)) for leaf in range(len(shape) + 1)]
+
+
 def tally(
     block: Block, members: Sequence[np.ndarray], targets: np.ndarray, bins: Bins
 ) -> list[np.ndarray]:

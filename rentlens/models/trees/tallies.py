@@ -10,6 +10,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
+from rentlens.operators.bins import Bins, Lines
 from rentlens.operators.features import RELATED_PAIRS
 
 QUANTUM = 2.0**-16
@@ -72,7 +73,17 @@ class Bundles(NamedTuple):
         order = np.concatenate(members).argsort()
         occupied, starts = np.unique(np.concatenate(members)[order], return_index=True)
         sources = np.concatenate(owners)[order]
-        return cls(np.array(codes), n_codes, occupied, starts, sources)
+        narrow = np.min_scalar_type(n_codes)
+        return cls(np.array(codes, narrow), n_codes, occupied, starts, sources.astype(narrow))
+
+    def line(self, column: int, first: int, end: int) -> np.ndarray:
+        """Each row's cell in that column if it lies from ``first`` up to ``end``, and else 0."""
+        low, high = self.cells.searchsorted([first, end])
+        bounds = np.append(self.starts, len(self.sources))[low : high + 1]
+        by_code = np.zeros(self.n_codes, np.min_scalar_type(end))
+        by_code[self.sources[bounds[0] : bounds[-1]]] = self.cells[low:high].repeat(np.diff(bounds))
+        [bundle] = (number for number, columns in enumerate(RELATED_PAIRS) if column in columns)
+        return by_code.take(self.codes[bundle])
 
     def tally(self, members: Sequence[np.ndarray], tallies: np.ndarray) -> np.ndarray:
         """Add up the packed tallies by code, for each list of rows in ``members``."""
@@ -80,7 +91,7 @@ class Bundles(NamedTuple):
         for own, rows in zip(totals, members):
             amounts = tallies.take(rows)
             for codes in self.codes:
-                np.add.at(own, codes.take(rows), amounts)
+                np.add.at(own, codes.take(rows).astype(np.intp), amounts)
         return totals
 
     def by_cell(self, by_code: np.ndarray, n_cells: int) -> np.ndarray:
@@ -89,3 +100,15 @@ class Bundles(NamedTuple):
         totals[:, self.cells] = np.add.reduceat(by_code.take(self.sources, 1), self.starts, 1)
         totals[:, 0] = by_code.sum(1) // len(self.codes)
         return totals
+
+
+class BundledLines(Lines):
+    """``Lines`` that are read from the codes of bundles, so that the cells need not be kept."""
+
+    def __init__(self, bins: Bins, bundles: Bundles):
+        super().__init__(bins, bundles.codes.T)
+        self.bundles = bundles
+
+    def _line(self, first: int, end: int) -> np.ndarray:
+        [column] = self.bins.places(self.cells, end - 1)
+        return self.bundles.line(column, first, end)

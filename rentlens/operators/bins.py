@@ -92,10 +92,13 @@ class Lines:
             if len(self._kept) == _KEPT_LINES:
                 self._kept.clear()
             first, end = self.bins.features.searchsorted([feature, feature + 1])
-            held = self.cells[:, self.bins.places(self.cells, end - 1)]
-            self._kept[feature] = np.where((held >= first) & (held < end), held, 0).max(axis=1)
+            self._kept[feature] = self._line(first, end)
         return self._kept[feature]
 
+    def _line(self, first: int, end: int) -> np.ndarray:
+        held = self.cells[:, self.bins.places(self.cells, end - 1)]
+        return np.where((held >= first) & (held < end), held, 0).max(axis=1)
+
 
 def learn_bins(training: DataFrame, vocabularies: Sequence[Vocabulary], cuts: int) -> list[Bins]:
     """Give each feature of every fit at most ``cuts`` cells, chosen from its training rows."""
