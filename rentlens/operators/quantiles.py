@@ -57,14 +57,24 @@ def subset_quantiles(
     if not has_small_sources(values):
         values = settle(values)
         grouped = values.withColumn("_group", group_hash(keys))
-        brackets = stage(_brackets(grouped, fractions))
+        sampled = stage(_brackets(grouped, fractions))
+        brackets = sampled.where("_is_large")
+
+        def of_small_groups(rows: DataFrame) -> DataFrame:
+            # Their values are mostly distinct, so counting them first would only add a shuffle.
+            dealt = rows.repartition(*keys) if keys else rows
+            return stage(_picked(dealt, keys, ["_value"], fractions, len(subsets), True))
+
         if brackets.isEmpty():
-            found = _picked(values, keys, ["_value"], fractions, len(subsets), small_groups=True)
-            return stage(found)
+            return of_small_groups(values)
         bracketed = _bracketed(grouped, brackets, fractions)
-        found = stage(_picked(bracketed, keys, ["_zone", "_value"], fractions, len(subsets)))
+        is_mixed = not sampled.where("NOT _is_large").isEmpty()
+        large = bracketed.where("_is_large") if is_mixed else bracketed
+        found = stage(_picked(large, keys, ["_zone", "_value"], fractions, len(subsets)))
         # If the sample has misled, a quantile comes out null, and all values are ordered after all.
         if found.where("exists(quantiles, found -> found IS NULL)").isEmpty():
+            if is_mixed:
+                return found.unionByName(of_small_groups(bracketed.where("_is_large IS NULL")))
             return found
     return _picked(values, keys, ["_value"], fractions, len(subsets))
 
@@ -96,7 +106,7 @@ def counted_medians(counts: DataFrame, keys: Sequence[str], value: str, name: st
 
 
 def _brackets(grouped: DataFrame, fractions: Sequence[Fraction]) -> DataFrame:
-    """Each ``_group`` that a sample shows to be too large for one task, with ``_lows`` and
+    """Each ``_group`` of a sample, whether it ``_is_large`` for one task, and the ``_lows`` and
     ``_highs`` that should enclose its quantiles. They are null if its sample is too small."""
     reaches, limit = _REACH_BY_SAMPLE_ROWS, max_group_rows(grouped.sparkSession)
     sampled = min(*reaches, limit)
@@ -119,8 +129,12 @@ def _brackets(grouped: DataFrame, fractions: Sequence[Fraction]) -> DataFrame:
         grouped.sample(sampled / limit, seed=0)
         .groupBy("_group")
         .agg(F.count("*").alias("_rows"), F.percentile_approx("_value", shares).alias("_sketched"))
-        .where(f"_rows >= {sampled}")
-        .selectExpr("_group", f"{edges(-1)} AS _lows", f"{edges(1)} AS _highs")
+        .selectExpr(
+            "_group",
+            f"_rows >= {sampled} AS _is_large",
+            f"{edges(-1)} AS _lows",
+            f"{edges(1)} AS _highs",
+        )
     )
 
 

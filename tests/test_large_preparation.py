@@ -2,7 +2,10 @@
 
 import re
 
+import pytest
+
 from rentlens.experiment import FULL_AND_FOLD_FITS, Experiment
+from rentlens.operators import quantiles
 from rentlens.operators.ordering import with_shuffled_position
 from rentlens.operators.skew import settle
 from rentlens.sources.tables import read_table
@@ -33,3 +36,15 @@ def test_a_union_of_stored_tables_is_not_stored_again(cramped, made_up_dir):
     listings = read_table(cramped, made_up_dir, "listings")
     both = listings.where("bhk = 1").union(listings.where("bhk = 2"))
     assert settle(both) is both
+
+
+def test_small_groups_beside_a_large_one_are_shuffled_once(cramped, made_up_dir, monkeypatch):
+    stage, plans = quantiles.stage, []
+    monkeypatch.setattr(quantiles, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    rows = read_table(cramped, made_up_dir, "listings").selectExpr(
+        "if(listing_id % 2 = 0, NULL, listing_id % 200) AS key", "listing_id % 97 AS amount"
+    )
+    found = quantiles.medians(rows, ["key"], {"middle": "amount"}).select("key", "middle")
+    expected = rows.groupBy("key").agg({"amount": "median"})
+    assert dict(found.collect()) == pytest.approx(dict(expected.collect()))
+    assert plans[-1].count("hashpartitioning(key#") == 1
