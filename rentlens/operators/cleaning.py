@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rentlens.functions.floors import with_floors
 from rentlens.functions.numbers import is_positive
 from rentlens.functions.text import locality_key, normalised_locality, stripped
+from rentlens.operators.skew import reduce_by_key
 from rentlens.settings import MAX_RATE
 from rentlens.sources.tables import LISTING_FIELDS, require_columns
 
@@ -71,7 +72,8 @@ def with_derived_columns(tidied: DataFrame) -> DataFrame:
 
 def clean(listings: DataFrame) -> DataFrame:
     """Apply all five rules. Cleaning the result again changes nothing."""
-    return with_derived_columns(first_postings(postings(listings)).drop("n_postings"))
+    homes = reduce_by_key(postings(listings), HOME_COLUMNS, first_postings)
+    return with_derived_columns(homes.drop("n_postings"))
 
 
 def audit_log(listings: DataFrame, cleaned: DataFrame) -> DataFrame:
