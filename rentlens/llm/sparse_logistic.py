@@ -126,15 +126,15 @@ def fit_counts(examples: DataFrame, scales: np.ndarray, penalty: float) -> Linea
     cache, MLlib fits them.
     """
     examples, width = stage(examples, compression="zstd"), len(scales)
+    total, positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    prior = prior_model(width, total, positive)
+    if not width or positive in (0, total):
+        return prior
     if has_small_sources(examples):
         schema = StructType().add("label", "integer").add("features", VectorUDT())
         vectors = map_batches(examples, partial(_vectors, scales), schema)
         return fit_logistic(vectors, width, penalty)
 
-    total, positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    prior = prior_model(width, total, positive)
-    if not width or positive in (0, total):
-        return prior
     prepare_tasks(examples.sparkSession)
     tasks = examples.sparkSession.sparkContext.defaultParallelism
 
