@@ -5,10 +5,11 @@ a query for every one would cost more than the work. A fit that is small enough
 is handed to tasks whole.
 """
 
+import gc
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import starmap
 from typing import NamedTuple, Self
 
@@ -189,7 +190,7 @@ class TrainingBlocks:
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block. The change is carried out by the next pass."""
-        self._keep(self._cached[-1].map(change))
+        self._keep(self._cached[-1].map(partial(_on_block, change)))
         self._updates += 1
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             self._cached[-1].checkpoint()
@@ -197,7 +198,7 @@ class TrainingBlocks:
     def total(self, measure: Callable[[Block], Sums]) -> Sums:
         """One pass: measure every block and add up the results."""
         depth = math.ceil(math.log(self.partitions, _FAN_IN))
-        sums = self._cached[-1].map(measure).treeReduce(_add, depth)
+        sums = self._cached[-1].map(partial(_on_block, measure)).treeReduce(_add, depth)
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
         return sums
@@ -226,6 +227,19 @@ def _cached_blocks(rows: Iterable[tuple]) -> Iterator[Block]:
         yield Block(fit, None, residuals, tickets, Bundles.of(cells))
 
 
+@cache
+def _freeze_imports() -> None:
+    """A reused Python worker collects garbage after every task, and walking the imported modules
+    takes longer than a pass. Once for each worker, they are put out of the collector's sight."""
+    gc.collect()
+    gc.freeze()
+
+
+def _on_block[T](step: Callable[[Block], T], block: Block) -> T:
+    _freeze_imports()
+    return step(block)
+
+
 def _add(sums: Sums, more: Sums) -> Sums:
     for key, arrays in more.items():
         sums[key] = [a + b for a, b in zip(sums[key], arrays)] if key in sums else arrays

@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable, Generator, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
@@ -19,17 +19,10 @@ from pyspark import Broadcast
 
 from rentlens.models.trees.blocks import MAX_TALLIES_PER_PASS, Block, Sums, TrainingBlocks
 from rentlens.models.trees.ensemble import Ensemble, Tree, pack_leaves, tree_sum
-from rentlens.models.trees.growth import (
-    GrowingTree,
-    Shape,
-    advance,
-    drawn_by_leaf,
-    rows_by_leaf,
-    tally,
-)
+from rentlens.models.trees.growth import GrowingTree, Shape, advance, drawn_by_leaf, rows_by_leaf
 from rentlens.models.trees.splits import TreeSettings, tree_keys
-from rentlens.models.trees.tallies import QUANTUM, BundledLines, packed, quantised
-from rentlens.operators.bins import Bins, Lines
+from rentlens.models.trees.tallies import QUANTUM, BundledLines, packed, quantised, unpacked
+from rentlens.operators.bins import Bins
 
 # The cached residuals are brought up to date after this many passes. In between, tasks subtract
 # the newest trees as they go.
@@ -53,40 +46,49 @@ class Boosting(TreeSettings):
 
 
 class _Question(NamedTuple):
-    """A method of ``_Sample`` and its arguments, for the tree with that key and shape."""
+    """A method of ``_Sample`` and its arguments, for leaves of the tree with that key and shape."""
 
     key: int
     shape: Shape
+    leaves: Sequence[int]
     method: Callable
     arguments: tuple
 
 
 class _Sample:
-    """One tree's sample of a block's rows, divided among the leaves as the tree grows."""
+    """The rows of a block that a tree has drawn into some of its leaves, leaf after leaf.
 
-    def __init__(self, block: Block, lines: Lines, residuals: np.ndarray, members: list):
-        self.block, self.lines, self.residuals, self.members = block, lines, residuals, members
-        self.pulls = None
+    Only these rows have the ``newest`` trees taken off their residuals.
+    """
+
+    def __init__(
+        self, lines: BundledLines, residuals: np.ndarray, members: list, newest: Sequence[Tree] = ()
+    ):
+        rows = np.concatenate(members)
+        self.bounds = [0, *accumulate(map(len, members))]
+        self.bundles, self.n_cells = lines.bundles.take(rows), len(lines.bins.features)
+        self.residuals = residuals.take(rows)
+        if newest:
+            self.residuals -= tree_sum(BundledLines(lines.bins, self.bundles), newest)
 
     def answer(self, question: _Question) -> list[np.ndarray]:
-        self.members = rows_by_leaf(self.lines, self.members, question.shape)
         return question.method(self, *question.arguments)
 
     def spread(self, least: int, step: int) -> list[np.ndarray]:
         """The absolute residuals counted in steps from ``least``; the end steps take all beyond."""
-        quanta = np.rint(np.abs(self.residuals.take(self.members[0])) / QUANTUM).astype(np.intp)
+        quanta = np.rint(np.abs(self.residuals) / QUANTUM).astype(np.intp)
         return [np.bincount(((quanta - least) // step).clip(0, _BASE - 1), minlength=_BASE)]
 
-    def histograms(self, threshold: float, leaves: Sequence[int]) -> list[np.ndarray]:
-        if self.pulls is None:
-            self.pulls = packed(self.residuals.clip(-threshold, threshold))
-        members = [self.members[leaf] for leaf in leaves]
-        return tally(self.block, members, self.pulls, self.lines.bins)
+    def histograms(self, threshold: float) -> list[np.ndarray]:
+        """Each leaf's counts and sums by cell."""
+        pulls = packed(self.residuals.clip(-threshold, threshold))
+        by_code = self.bundles.tally_runs(self.bounds, pulls)
+        return [*unpacked(self.bundles.by_cell(by_code, self.n_cells))]
 
     def weights(self, threshold: float) -> list[np.ndarray]:
         """Each leaf's sum of the weights that turn squared loss into Huber loss."""
         weights = quantised(1 / np.maximum(np.abs(self.residuals) / threshold, 1))
-        return [np.array([weights.take(rows).sum() for rows in self.members])]
+        return [np.array([own.sum() for own in np.split(weights, self.bounds[1:-1])])]
 
 
 def _huber_threshold(key: int, quantile: float, guess: float) -> Generator[_Question, list, float]:
@@ -96,7 +98,7 @@ def _huber_threshold(key: int, quantile: float, guess: float) -> Generator[_Ques
     """
 
     def digit(least: int, step: int) -> Generator[_Question, list, int]:
-        [counts] = yield _Question(key, (), _Sample.spread, (least, step))
+        [counts] = yield _Question(key, (), [0], _Sample.spread, (least, step))
         return int(counts.cumsum().searchsorted(quantile * counts.sum()))
 
     if guess < math.inf:
@@ -133,7 +135,7 @@ class _Booster:
         """
         paths = [tree.paths[leaf] for leaf in tree.open_leaves]
         if not tree.shape:
-            answer = yield _Question(tree.key, (), _Sample.histograms, (threshold, [0]))
+            answer = yield _Question(tree.key, (), [0], _Sample.histograms, (threshold,))
             known[paths[0]] = np.concatenate(answer)
         elif parents := {path // 2 for path in paths if path not in known}:
             waiting = tree.offers if self.looks_ahead else []
@@ -141,9 +143,9 @@ class _Booster:
             parents |= {tree.paths[offer[1]] for offer in offers}
             ahead = tree.with_splits(offers)
             sizes = {path: (ahead.counts[leaf], leaf) for leaf, path in enumerate(ahead.paths)}
-            leaves = [min(sizes[2 * parent], sizes[2 * parent + 1])[1] for parent in parents]
-            answer = yield _Question(tree.key, ahead.shape, _Sample.histograms, (threshold, leaves))
-            for leaf, tallied in zip(leaves, np.stack(answer, 1)):
+            asked = [min(sizes[2 * parent], sizes[2 * parent + 1])[1] for parent in parents]
+            answer = yield _Question(tree.key, ahead.shape, asked, _Sample.histograms, (threshold,))
+            for leaf, tallied in zip(asked, np.stack(answer, 1)):
                 path = ahead.paths[leaf]
                 known[path], known[path ^ 1] = tallied, known.pop(path // 2) - tallied
         return np.stack([known[path] for path in paths], 1)
@@ -153,7 +155,6 @@ class _Booster:
         threshold = guess = math.inf
         for key in tree_keys(seed, settings.trees):
             tree, known = GrowingTree(key), {}
-            ask = partial(_Question, key, tree.shape)
             if quantile:
                 found = yield from _huber_threshold(key, quantile, guess)
                 threshold, guess = found, (2 * found - threshold if self.trees else found)
@@ -161,6 +162,7 @@ class _Booster:
                 counts, sums = yield from self._histograms(tree, known, threshold)
                 advance([tree], counts, sums, self.bins, settings, settings.least_to_split)
             # A leaf takes its weighted mean residual: one reweighting step on the Huber loss.
+            ask = partial(_Question, key, tree.shape, range(len(tree.paths)))
             [weights] = (yield ask(_Sample.weights, (threshold,))) if quantile else [tree.counts]
             divisors = np.maximum(np.add(weights, settings.l2), QUANTUM)
             values = settings.learning_rate * settings.shrunk(np.array(tree.sums)) / divisors
@@ -175,10 +177,11 @@ def _boost_whole_fit(settings: Boosting, bins: Bins, seed: int, block: Block) ->
     residuals = block.residuals
     while booster.question:
         key = booster.question.key
-        drawn = np.flatnonzero(settings.copies(block.tickets, key))
-        sample = _Sample(block, lines, residuals, [drawn])
-        while booster.question and booster.question.key == key:
-            booster.take(sample.answer(booster.question))
+        members = [np.flatnonzero(settings.copies(block.tickets, key))]
+        while (question := booster.question) and question.key == key:
+            members = rows_by_leaf(lines, members, question.shape)
+            sample = _Sample(lines, residuals, [members[leaf] for leaf in question.leaves])
+            booster.take(sample.answer(question))
         residuals = residuals - tree_sum(lines, booster.trees[-1:])
     return booster.trees
 
@@ -197,19 +200,18 @@ def _boost_in_tasks(
     return {(row["fit"], row["candidate"]): row["leaves"] for row in found}
 
 
-def _residuals(block: Block, lines: Lines, candidate: int, newest: list[Tree]) -> np.ndarray:
+def _residuals(block: Block, candidate: int) -> np.ndarray:
     """Candidates share one line of residuals until the first update gives each its own."""
-    cached = block.residuals if block.residuals.ndim == 1 else block.residuals[candidate]
-    return cached - tree_sum(lines, newest)
+    return block.residuals if block.residuals.ndim == 1 else block.residuals[candidate]
 
 
 def _answer(bins: Broadcast, orders: dict[tuple[int, int], tuple], block: Block) -> Sums:
     lines, answers = BundledLines(bins.value[block.fit], block.bundles), {}
     for (fit, candidate), (settings, newest, question) in orders.items():
         if fit == block.fit:
-            residuals = _residuals(block, lines, candidate, newest)
             drawn = settings.copies(block.tickets, question.key)
-            sample = _Sample(block, lines, residuals, drawn_by_leaf(lines, drawn, question.shape))
+            members = drawn_by_leaf(lines, drawn, question.shape, question.leaves)
+            sample = _Sample(lines, _residuals(block, candidate), members, newest)
             answers[fit, candidate] = sample.answer(question)
     return answers
 
@@ -217,7 +219,7 @@ def _answer(bins: Broadcast, orders: dict[tuple[int, int], tuple], block: Block)
 def _subtract(bins: Broadcast, newest: Broadcast, block: Block) -> Block:
     lines = BundledLines(bins.value[block.fit], block.bundles)
     residuals = [
-        _residuals(block, lines, candidate, trees)
+        _residuals(block, candidate) - tree_sum(lines, trees)
         for (fit, candidate), trees in newest.value.items()
         if fit == block.fit
     ]

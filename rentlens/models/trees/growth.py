@@ -103,12 +103,15 @@ def leaf_numbers(lines: Lines, shape: Shape) -> np.ndarray:
     return leaves
 
 
-def drawn_by_leaf(lines: Lines, drawn: np.ndarray, shape: Shape) -> list[np.ndarray]:
-    """Divide the rows that ``drawn`` marks among the leaves of a tree."""
+def drawn_by_leaf(
+    lines: Lines, drawn: np.ndarray, shape: Shape, wanted: Sequence[int]
+) -> list[np.ndarray]:
+    """The rows that ``drawn`` marks in each of the ``wanted`` leaves of a tree."""
     if len(shape) > _MASKED_SPLITS:
-        return rows_by_leaf(lines, [np.flatnonzero(drawn)], shape)
+        members = rows_by_leaf(lines, [np.flatnonzero(drawn)], shape)
+        return [members[leaf] for leaf in wanted]
     leaves = leaf_numbers(lines, shape)
-    return [np.flatnonzero(drawn & (leaves == leaf)) for leaf in range(len(shape) + 1)]
+    return [np.flatnonzero(drawn & (leaves == leaf)) for leaf in wanted]
 
 
 def tally(

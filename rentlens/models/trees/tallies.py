@@ -6,6 +6,7 @@ order nor the partitioning of the rows can change a tree, and a count and a sum
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -76,6 +77,10 @@ class Bundles(NamedTuple):
         narrow = np.min_scalar_type(n_codes)
         return cls(np.array(codes, narrow), n_codes, occupied, starts, sources.astype(narrow))
 
+    def take(self, rows: np.ndarray) -> Self:
+        """Some of the rows, with codes that serve as indices without being converted each time."""
+        return self._replace(codes=self.codes.take(rows, 1).astype(np.intp))
+
     def line(self, column: int, first: int, end: int) -> np.ndarray:
         """Each row's cell in that column if it lies from ``first`` up to ``end``, and else 0."""
         low, high = self.cells.searchsorted([first, end])
@@ -94,6 +99,14 @@ class Bundles(NamedTuple):
                 np.add.at(own, codes.take(rows).astype(np.intp), amounts)
         return totals
 
+    def tally_runs(self, bounds: Sequence[int], tallies: np.ndarray) -> np.ndarray:
+        """Add up the packed tallies by code, for each run of rows between two ``bounds``."""
+        totals = np.zeros((len(bounds) - 1, self.n_codes), np.int64)
+        for own, (start, end) in zip(totals, pairwise(bounds)):
+            for codes in self.codes:
+                np.add.at(own, codes[start:end], tallies[start:end])
+        return totals
+
     def by_cell(self, by_code: np.ndarray, n_cells: int) -> np.ndarray:
         """Turn tallies by code into tallies by cell. Cell 0 gets the total of all rows."""
         totals = np.zeros((len(by_code), n_cells), np.int64)

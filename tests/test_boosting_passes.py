@@ -1,5 +1,6 @@
 """What boosting costs when a fit is too large for one task."""
 
+import gc
 import pickle
 from dataclasses import replace
 
@@ -31,3 +32,11 @@ def test_few_passes_give_the_trees_of_one_task(one_fit, key, passes_per_tree):
     blocks.total = lambda measure: passes.append(measure) or total(measure)
     assert boosting_training.boost(blocks, [settings]) == in_one_task
     assert len(passes) <= passes_per_tree * settings.trees
+
+
+def test_the_collector_does_not_walk_a_workers_modules_after_each_pass(one_fit):
+    def watched(block):
+        return {"modules": [sum(found is np for found in gc.get_objects())]}
+
+    with TrainingBlocks(one_fit, [MODELS["boost_depth3"].settings]) as blocks:
+        assert blocks.total(watched) == {"modules": [0]}
