@@ -40,3 +40,21 @@ def test_the_collector_does_not_walk_a_workers_modules_after_each_pass(one_fit):
 
     with TrainingBlocks(one_fit, [MODELS["boost_depth3"].settings]) as blocks:
         assert blocks.total(watched) == {"modules": [0]}
+
+
+def test_huber_weights_need_no_pass_of_their_own_and_outlast_a_checkpoint(one_fit, monkeypatch):
+    monkeypatch.setattr("rentlens.models.trees.blocks._UPDATES_PER_CHECKPOINT", 1)
+    robust = MODELS["gradient_boosting"].settings
+    settings = replace(robust, trees=3, min_leaf_rows=2, row_share=1.0, learning_rate=0.01)
+    blocks, checkpointed = TrainingBlocks(one_fit, [settings]), []
+    in_one_task, total = boosting_training.boost(blocks, [settings]), blocks.total
+
+    def total_then_lose_everything(measure):
+        sums = total(measure)
+        checkpointed.append(blocks._cached[-1].isCheckpointed())
+        blocks.__exit__()
+        return sums
+
+    blocks.fit_one_task, blocks.total = False, total_then_lose_everything
+    assert boosting_training.boost(blocks, [settings]) == in_one_task
+    assert len(checkpointed) == 1 + (1 + settings.max_depth) * settings.trees and any(checkpointed)
