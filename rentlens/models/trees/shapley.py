@@ -1,5 +1,6 @@
 """Exact path-dependent Shapley values of boosted trees (Lundberg et al., 2018)."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -14,6 +15,12 @@ from rentlens.operators.bins import Lines, binned_by_fit
 from rentlens.operators.features import PREPARED
 from rentlens.session import ship_package
 
+# A tree with up to this many splits has its shares worked out once, for every way to pass them.
+_TABULATED_SPLITS = 8
+
+# The contributions of each feature that a tree splits on.
+Shares = dict[int, np.ndarray]
+
 
 def boosted_shares(
     spark: SparkSession, regressor: BoostedRegressor, member: int
@@ -22,15 +29,15 @@ def boosted_shares(
     ship_package(spark)
     ensemble, bins = regressor.models[member][0], regressor.bins
     trees = [tree for tree in ensemble.trees if any(tree.counts)]
-    shared = spark.sparkContext.broadcast(trees)
+    shared = spark.sparkContext.broadcast([(tree, share_table(tree)) for tree in trees])
 
     @F.arrow_udf("array<double>")
     def shares(fits: pa.Array, slots: pa.Array, values: pa.Array) -> pa.Array:
         totals = np.zeros((bins[member].width, len(fits)))
         for _, _, cells in binned_by_fit(fits, slots, values, bins):
             lines = Lines(bins[member], cells)
-            for tree in shared.value:
-                add_tree_shares(totals, lines, tree)
+            for tree, table in shared.value:
+                add_tree_shares(totals, lines, tree, table)
         offsets = np.arange(0, totals.size + 1, len(totals), np.int32)
         return pa.ListArray.from_arrays(offsets, totals.T.ravel())
 
@@ -48,8 +55,32 @@ def _merged_upwards(shape: Shape, per_leaf: Sequence[float]) -> Iterator[tuple[i
         below[leaf] = below[leaf] + below[number + 1]
 
 
-def add_tree_shares(totals: np.ndarray, lines: Lines, tree: Tree) -> None:
-    """Add one tree's Shapley values to ``totals``, which has a line per feature.
+def share_table(tree: Tree) -> Shares | None:
+    """A small tree's shares by pattern, in which bit i is set if a row goes right at split i."""
+    if len(tree.shape) > _TABULATED_SPLITS:
+        return None
+    patterns = np.arange(1 << len(tree.shape))
+    return _shares(tree, [patterns >> number & 1 == 1 for number in range(len(tree.shape))])
+
+
+def add_tree_shares(
+    totals: np.ndarray, lines: Lines, tree: Tree, table: Shares | None = None
+) -> None:
+    """Add one tree's Shapley values to ``totals``, which has a line per feature. They are looked up
+    in its ``share_table``, if it has one."""
+    turns = [lines[feature] >= cell for _, feature, cell in tree.shape]
+    if table:
+        bits = [goes_right.view(np.uint8) << number for number, goes_right in enumerate(turns)]
+        patterns = sum(bits).astype(np.intp)
+        found = {feature: shares.take(patterns) for feature, shares in table.items()}
+    else:
+        found = _shares(tree, turns)
+    for feature, shares in found.items():
+        totals[feature] += shares
+
+
+def _shares(tree: Tree, turns: Sequence[np.ndarray]) -> Shares:
+    """The Shapley values of rows, given whether they would go right at each split.
 
     A leaf is reached with the product of one factor per feature on its path: whether the row
     passes, if the feature is known, and otherwise the share of training rows that do. The Shapley
@@ -57,17 +88,18 @@ def add_tree_shares(totals: np.ndarray, lines: Lines, tree: Tree) -> None:
     """
     sides = {number: counts for number, *counts in _merged_upwards(tree.shape, tree.counts)}
     paths: list[dict] = [{}]
-    for number, (leaf, feature, cell) in enumerate(tree.shape):
+    for number, (leaf, feature, _) in enumerate(tree.shape):
         passes, share = paths[leaf].get(feature, (True, 1.0))
-        goes_right, right_share = lines[feature] >= cell, sides[number][1] / sum(sides[number])
+        goes_right, right_share = turns[number], sides[number][1] / sum(sides[number])
         paths.append({**paths[leaf], feature: (passes & goes_right, share * right_share)})
         paths[leaf][feature] = (passes & ~goes_right, share * (1 - right_share))
 
     points, weights = np.polynomial.legendre.leggauss(max(map(len, paths)) // 2 + 1)
-    known = (points[:, None] + 1) / 2
+    known, found = (points[:, None] + 1) / 2, defaultdict(float)
     for path, value in zip(paths, tree.values):
         factors = {f: known * passes + (1 - known) * share for f, (passes, share) in path.items()}
         product = np.prod(list(factors.values()), axis=0)
         for feature, (passes, share) in path.items():
             integral = weights @ (product / factors[feature]) / 2
-            totals[feature] += value * (passes - share) * integral
+            found[feature] += value * (passes - share) * integral
+    return dict(found)
