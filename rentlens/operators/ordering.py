@@ -43,10 +43,12 @@ def running(
     """Add ``sums`` and ``maxima`` up to and including each row, and ``totals`` over its group.
 
     ``order`` must tell the rows of a group apart. Null keys form a group like any other. A caller
-    that has measured the groups, and found that each fits one task, says so by ``small_groups``.
+    that has measured the groups, and dealt each whole to one task, says so by ``small_groups``.
     """
     measures = (sums or {}, maxima or {}, totals or {})
-    if small_groups or has_small_sources(rows):
+    if small_groups:
+        return rows.withColumns(_accumulated(keys, order, *measures))
+    if has_small_sources(rows):
         return _within_groups(rows, keys, order, *measures)
 
     rows, limit = settle(rows), max_group_rows(rows.sparkSession)

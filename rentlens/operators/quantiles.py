@@ -6,6 +6,7 @@ the group needs. Of a large group, only the values near a wanted quantile are or
 sample shows roughly where those lie, and all others are merely counted (Floyd and Rivest, 1975).
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -25,6 +26,9 @@ ENDS_AND_MEDIAN = (Fraction(0), Fraction(1, 2), Fraction(1))
 # size of the group's sample. Each is six standard errors.
 _REACH_BY_SAMPLE_ROWS = {(3 * parts) ** 2: 1 / parts for parts in (16, 64, 256, 1024)}
 
+# A task takes small groups with about this many rows in all.
+_SMALL_GROUP_ROWS_PER_TASK = 500_000
+
 
 def quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[Fraction]
@@ -55,20 +59,24 @@ def subset_quantiles(
         *[f"int(({condition}) IS TRUE) AS _weight_{i}" for i, condition in enumerate(subsets)],
     ).where("_value IS NOT NULL")
     if not has_small_sources(values):
-        values = settle(values)
+        spark, values = rows.sparkSession, settle(values)
         grouped = values.withColumn("_group", group_hash(keys))
         sampled = stage(_brackets(grouped, fractions))
-        brackets = sampled.where("_is_large")
+        brackets = sampled.where("_is_large").drop("_rows")
+        seen = dict(sampled.groupBy("_is_large").sum("_rows").collect())
+        small_rows = seen.get(False, 0) * max(max_group_rows(spark) / min(_REACH_BY_SAMPLE_ROWS), 1)
+        needed = math.ceil(small_rows / _SMALL_GROUP_ROWS_PER_TASK)
+        tasks = max(needed, spark.sparkContext.defaultParallelism)
 
         def of_small_groups(rows: DataFrame) -> DataFrame:
             # Their values are mostly distinct, so counting them first would only add a shuffle.
-            dealt = rows.repartition(*keys) if keys else rows
+            dealt = rows.repartition(tasks, *keys) if keys else rows
             return stage(_picked(dealt, keys, ["_value"], fractions, len(subsets), True))
 
-        if brackets.isEmpty():
+        if True not in seen:
             return of_small_groups(values)
         bracketed = _bracketed(grouped, brackets, fractions)
-        is_mixed = not sampled.where("NOT _is_large").isEmpty()
+        is_mixed = False in seen
         large = bracketed.where("_is_large") if is_mixed else bracketed
         found = stage(_picked(large, keys, ["_zone", "_value"], fractions, len(subsets)))
         # If the sample has misled, a quantile comes out null, and all values are ordered after all.
@@ -106,8 +114,9 @@ def counted_medians(counts: DataFrame, keys: Sequence[str], value: str, name: st
 
 
 def _brackets(grouped: DataFrame, fractions: Sequence[Fraction]) -> DataFrame:
-    """Each ``_group`` of a sample, whether it ``_is_large`` for one task, and the ``_lows`` and
-    ``_highs`` that should enclose its quantiles. They are null if its sample is too small."""
+    """Each ``_group`` of a sample with its ``_rows`` there, whether it ``_is_large`` for one task,
+    and the ``_lows`` and ``_highs`` that should enclose its quantiles. They are null if its sample
+    is too small."""
     reaches, limit = _REACH_BY_SAMPLE_ROWS, max_group_rows(grouped.sparkSession)
     sampled = min(*reaches, limit)
     wanted = {p + side * reach for p in fractions for reach in reaches.values() for side in (-1, 1)}
@@ -131,6 +140,7 @@ def _brackets(grouped: DataFrame, fractions: Sequence[Fraction]) -> DataFrame:
         .agg(F.count("*").alias("_rows"), F.percentile_approx("_value", shares).alias("_sketched"))
         .selectExpr(
             "_group",
+            "_rows",
             f"_rows >= {sampled} AS _is_large",
             f"{edges(-1)} AS _lows",
             f"{edges(1)} AS _highs",

@@ -48,3 +48,15 @@ def test_small_groups_beside_a_large_one_are_shuffled_once(cramped, made_up_dir,
     expected = rows.groupBy("key").agg({"amount": "median"})
     assert dict(found.collect()) == pytest.approx(dict(expected.collect()))
     assert plans[-1].count("hashpartitioning(key#") == 1
+
+
+def test_the_tasks_for_small_groups_follow_their_rows(cramped, monkeypatch):
+    stage, plans = quantiles.stage, []
+    monkeypatch.setattr(quantiles, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    monkeypatch.setattr(quantiles, "_SMALL_GROUP_ROWS_PER_TASK", 30)
+    tasks = cramped.sparkContext.defaultParallelism + 3
+    rows = cramped.range(30 * tasks).selectExpr("id div 3 AS key", "id")
+    found = quantiles.medians(rows, ["key"], {"middle": "id"}).select("key", "middle")
+    assert dict(found.collect()) == {key: 3 * key + 1 for key in range(10 * tasks)}
+    assert f", {tasks}), REPARTITION_BY_NUM" in plans[-1]
+    assert plans[-1].count("hashpartitioning(key#") == 1
