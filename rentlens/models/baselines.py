@@ -12,6 +12,7 @@ from rentlens.functions.literals import constant
 from rentlens.models.base import Regressor
 from rentlens.operators.encoding import by_fit
 from rentlens.operators.features import PREPARED, FeatureVector
+from rentlens.operators.localities import lookup_locality
 from rentlens.operators.quantiles import MEDIAN
 from rentlens.operators.skew import lookup
 from rentlens.settings import MIN_LOCALITY_ROWS
@@ -95,12 +96,13 @@ class RuleRegressor(Regressor):
         return cls(rates, [overall.get(fit) for fit in range(len(data.fits))], min_listings)
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        def joined(rows: DataFrame, level: str, key: str, **numbers: str) -> DataFrame:
+        def table(level: str, key: str, **numbers: str) -> DataFrame:
             rates = self.rates.where(f"rate_level = '{level}'").withColumnRenamed("rate_key", key)
-            return lookup(rows, by_fit(rates, [key], len(self.overall_rates), **numbers), [key])
+            return by_fit(rates, [key], len(self.overall_rates), **numbers)
 
-        rows = joined(rows, "locality", "locality_key", _sizes="n_train", _rates="median_rate")
-        rows = joined(rows, "city", "city", _city_rates="median_rate")
+        localities = table("locality", "locality_key", _sizes="n_train", _rates="median_rate")
+        cities = table("city", "city", _city_rates="median_rate")
+        rows = lookup(lookup_locality(rows, localities), cities, ["city"])
         return rows.withColumn("_overall_rates", constant(self.overall_rates, "array<double>"))
 
     def predict(self, rows: DataFrame, vector: FeatureVector = PREPARED) -> DataFrame:

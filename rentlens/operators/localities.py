@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rentlens.operators.skew import has_small_sources, lookup, tasks_and_hot_keys
 from rentlens.operators.splitting import with_folds
 from rentlens.settings import FOLDS
-from rentlens.sources.scratch import stage_bucketed
+from rentlens.sources.scratch import stage, stage_bucketed
 
 _KEY = ["locality_key"]
 _SALTED_KEY = [*_KEY, "_salt"]
@@ -75,3 +75,12 @@ def with_locality_value(stored: DataFrame, reduce: Reduce, name: str) -> DataFra
     joined = stored.join(gathered.hint("shuffle_hash"), _SALTED_KEY, "left")
     both = lookup(joined, spread.withColumnRenamed(name, "_of_spread"), _KEY)
     return both.withColumn(name, F.coalesce(name, "_of_spread")).drop("_of_spread", "_salt")
+
+
+def lookup_locality(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """``lookup`` by ``locality_key``. Rows that are stored by locality stay in their buckets."""
+    if "_salt" not in rows.columns or has_small_sources(rows):
+        return lookup(rows, table, _KEY)
+    salted = stage(table.withColumn("_salt", F.lit(0)))
+    gathered = rows.where("_salt = 0").join(salted.hint("shuffle_hash"), _SALTED_KEY, "left")
+    return gathered.unionByName(lookup(rows.where("_salt > 0"), salted.drop("_salt"), _KEY))
