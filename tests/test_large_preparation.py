@@ -5,6 +5,7 @@ import re
 import pytest
 
 from rentlens.experiment import FULL_AND_FOLD_FITS, Experiment
+from rentlens.jobs.preparation import load_training_data, prepare_training_data
 from rentlens.operators import quantiles
 from rentlens.operators.ordering import with_shuffled_position
 from rentlens.operators.skew import settle
@@ -60,3 +61,12 @@ def test_the_tasks_for_small_groups_follow_their_rows(cramped, monkeypatch):
     assert dict(found.collect()) == {key: 3 * key + 1 for key in range(10 * tasks)}
     assert f", {tasks}), REPARTITION_BY_NUM" in plans[-1]
     assert plans[-1].count("hashpartitioning(key#") == 1
+
+
+def test_training_data_is_stored_without_its_zeros(spark, made_up_dir, store):
+    rows, names = prepare_training_data(store, read_table(spark, made_up_dir, "listings"), 42)
+    assert "features" not in spark.read.parquet(*rows.inputFiles()).columns
+    assert "array_repeat" not in plan_of(rows.select("listing_id", "log_size"))
+    loaded = load_training_data(store, 42)[0].collect()
+    assert {len(row.features) for row in loaded} == {len(names)}
+    assert all(row.features[names.index("log_size")] == row.log_size for row in loaded)
