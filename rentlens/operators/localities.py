@@ -1,7 +1,7 @@
 """Storing split listings by locality, so that learning from localities moves no listing again.
 
-A locality's rows lie in one bucket, under the ``_salt`` 0. Those of a locality that is too large
-for one task, and those without a locality, are spread over all buckets under other salts.
+A locality's rows lie in one bucket, in ``_lane`` 0. Those of a locality that is too large
+for one task, and those without a locality, are spread over all buckets in other lanes.
 """
 
 from collections.abc import Callable
@@ -15,7 +15,7 @@ from rentlens.settings import FOLDS
 from rentlens.sources.scratch import stage, stage_bucketed
 
 _KEY = ["locality_key"]
-_SALTED_KEY = [*_KEY, "_salt"]
+_SALTED_KEY = [*_KEY, "_lane"]
 
 _SALTS_PER_BUCKET = 8
 _SMALL_TABLE_BUCKETS = 4
@@ -38,7 +38,7 @@ def store_with_folds(rows: DataFrame, clean: DataFrame) -> DataFrame:
         is_spread = is_spread if is_hot is None else is_spread | is_hot
         buckets = min(tasks, _MAX_BUCKETS)
     salt = F.expr(f"1 + pmod(hash(listing_id), {_SALTS_PER_BUCKET * buckets})")
-    salted = rows.withColumn("_salt", F.when(is_spread, salt).otherwise(0))
+    salted = rows.withColumn("_lane", F.when(is_spread, salt).otherwise(0))
     addressed = salted.withColumn("_bucket", F.pmod(F.hash(*_SALTED_KEY), F.lit(buckets)))
 
     address = ["listing_id", "seed", "_bucket"]
@@ -58,14 +58,14 @@ def store_with_folds(rows: DataFrame, clean: DataFrame) -> DataFrame:
 
 def _reduced(stored: DataFrame, reduce: Reduce) -> tuple[DataFrame, DataFrame]:
     """The results of the localities that lie in one bucket, and of those that are spread."""
-    spread = stored.where("_salt > 0 AND locality_key IS NOT NULL")
-    return reduce(stored.where("_salt = 0"), _SALTED_KEY), reduce(spread, _KEY)
+    spread = stored.where("_lane > 0 AND locality_key IS NOT NULL")
+    return reduce(stored.where("_lane = 0"), _SALTED_KEY), reduce(spread, _KEY)
 
 
 def per_locality(stored: DataFrame, reduce: Reduce) -> DataFrame:
     """What ``reduce`` makes of the stored rows of each locality."""
     gathered, spread = _reduced(stored, reduce)
-    return gathered.drop("_salt").unionByName(spread)
+    return gathered.drop("_lane").unionByName(spread)
 
 
 def with_locality_value(stored: DataFrame, reduce: Reduce, name: str) -> DataFrame:
@@ -74,13 +74,13 @@ def with_locality_value(stored: DataFrame, reduce: Reduce, name: str) -> DataFra
     gathered, spread = _reduced(stored, reduce)
     joined = stored.join(gathered.hint("shuffle_hash"), _SALTED_KEY, "left")
     both = lookup(joined, spread.withColumnRenamed(name, "_of_spread"), _KEY)
-    return both.withColumn(name, F.coalesce(name, "_of_spread")).drop("_of_spread", "_salt")
+    return both.withColumn(name, F.coalesce(name, "_of_spread")).drop("_of_spread", "_lane")
 
 
 def lookup_locality(rows: DataFrame, table: DataFrame) -> DataFrame:
     """``lookup`` by ``locality_key``. Rows that are stored by locality stay in their buckets."""
-    if "_salt" not in rows.columns or has_small_sources(rows):
+    if "_lane" not in rows.columns or has_small_sources(rows):
         return lookup(rows, table, _KEY)
-    salted = stage(table.withColumn("_salt", F.lit(0)))
-    gathered = rows.where("_salt = 0").join(salted.hint("shuffle_hash"), _SALTED_KEY, "left")
-    return gathered.unionByName(lookup(rows.where("_salt > 0"), salted.drop("_salt"), _KEY))
+    salted = stage(table.withColumn("_lane", F.lit(0)))
+    gathered = rows.where("_lane = 0").join(salted.hint("shuffle_hash"), _SALTED_KEY, "left")
+    return gathered.unionByName(lookup(rows.where("_lane > 0"), salted.drop("_lane"), _KEY))
