@@ -1,12 +1,18 @@
 """The rule of thumb is scored without shuffling the listings of ordinary localities."""
 
 from rentlens.experiment import FULL_AND_FOLD_FITS, Experiment
+from rentlens.models import baselines
 from rentlens.models.baselines import RuleRegressor
 from rentlens.sources.scratch import stage
 from tests.comparison import assert_same_rows, plan_of
 
 
-def test_rates_go_to_the_buckets_of_their_localities(experiment, cramped):
+def test_rates_go_to_the_buckets_of_their_localities(experiment, cramped, monkeypatch):
+    lookup, plans = baselines.lookup, []
+    monkeypatch.setattr(
+        baselines, "lookup", lambda rows, *by: plans.append(plan_of(rows)) or lookup(rows, *by)
+    )
+
     def attached(data):
         rates = data.clean.groupBy("locality_key").max("rent").toDF("rate_key", "median_rate")
         rates = rates.selectExpr("*", "0 AS fit", "'locality' AS rate_level", "3 AS n_train")
@@ -17,5 +23,5 @@ def test_rates_go_to_the_buckets_of_their_localities(experiment, cramped):
     large = Experiment(clean, holdouts=FULL_AND_FOLD_FITS)
     large.splits = cramped.read.parquet(*stage(experiment.splits).inputFiles())
     found = attached(large)
-    assert "Bucketed: true" in plan_of(found)
+    assert "Bucketed: true" in plans[0]
     assert_same_rows(found.toArrow(), attached(experiment).toArrow())
