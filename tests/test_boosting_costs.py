@@ -2,10 +2,14 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from rentlens.models.registry import MODELS
 from rentlens.models.trees.boosting_training import _boost_in_passes
+from rentlens.models.trees.growth import leaf_numbers
+from rentlens.models.trees.tallies import BundledLines
+from rentlens.operators.bins import Lines
 from tests.local_blocks import LocalBlocks
 
 
@@ -15,3 +19,14 @@ def test_a_chain_of_splits_takes_few_passes_and_gives_the_same_trees(quantile):
     settings = replace(leafy, trees=10, tree_feature_share=1.0, huber_quantile=quantile)
     assert _boost_in_passes(blocks, [settings]) == blocks.in_one_task([settings])
     assert len(blocks.bytes_by_pass) <= 6 * settings.trees
+
+
+@pytest.mark.parametrize("n_splits", [2, 7, 8, 31, 63])
+def test_leaves_are_found_without_a_line_for_each_feature(n_splits):
+    blocks, random = LocalBlocks(), np.random.default_rng(n_splits)
+    [bins] = blocks.bins
+    cells = random.integers(1, len(bins.features), n_splits).tolist()
+    shape = [(int(random.integers(n + 1)), bins.features[c], c) for n, c in enumerate(cells)]
+    bundled, plain = BundledLines(bins, blocks.first.bundles), Lines(bins, blocks.first.cells)
+    assert np.array_equal(leaf_numbers(bundled, shape), leaf_numbers(plain, shape))
+    assert not bundled._kept
