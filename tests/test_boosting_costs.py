@@ -30,3 +30,10 @@ def test_leaves_are_found_without_a_line_for_each_feature(n_splits):
     bundled, plain = BundledLines(bins, blocks.first.bundles), Lines(bins, blocks.first.cells)
     assert np.array_equal(leaf_numbers(bundled, shape), leaf_numbers(plain, shape))
     assert not bundled._kept
+
+
+def test_the_residuals_of_finished_models_are_not_carried_on():
+    shallow, blocks = MODELS["boost_depth3"].settings, LocalBlocks()
+    candidates = [replace(shallow, trees=trees, learning_rate=1 / trees) for trees in (2, 9, 3, 4)]
+    assert _boost_in_passes(blocks, candidates) == blocks.in_one_task(candidates)
+    assert blocks.bytes_by_pass[-1] < 1.01 * blocks.bytes_by_pass[0]
