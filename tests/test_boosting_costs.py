@@ -37,3 +37,13 @@ def test_the_residuals_of_finished_models_are_not_carried_on():
     candidates = [replace(shallow, trees=trees, learning_rate=1 / trees) for trees in (2, 9, 3, 4)]
     assert _boost_in_passes(blocks, candidates) == blocks.in_one_task(candidates)
     assert blocks.bytes_by_pass[-1] < 1.01 * blocks.bytes_by_pass[0]
+
+
+def test_cached_rows_do_not_grow_with_the_number_of_candidates():
+    def most_bytes(n_candidates):
+        stumps, blocks = replace(MODELS["boost_depth3"].settings, max_depth=1), LocalBlocks()
+        candidates = [replace(stumps, trees=7, l2=float(l2)) for l2 in range(n_candidates)]
+        assert _boost_in_passes(blocks, candidates) == blocks.in_one_task(candidates)
+        return max(blocks.bytes_by_pass)
+
+    assert most_bytes(60) < 1.01 * most_bytes(20)
