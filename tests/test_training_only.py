@@ -42,3 +42,7 @@ def test_training_rows_are_prepared_alike_without_the_others(one_fit):
 
 def test_diagnostics_leave_the_test_rows_to_the_saved_model(stored_splits):
     assert stored_splits("final_model_diagnostics") == {"train"}
+
+
+def test_a_price_grid_prepares_no_held_out_row(stored_splits):
+    assert stored_splits("quick_estimate_grid") == {"train"}
