@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from rentlens.functions.targets import PLAIN_RENT
+from rentlens.models.registry import MODELS
 from rentlens.models.trees.blocks import TrainingBlocks, unpack_rows
 from rentlens.models.trees.forest import Forest
 from tests.test_large_preparation import shuffled_columns
@@ -15,3 +17,13 @@ def test_rows_are_binned_before_they_are_shuffled_and_none_is_lost(experiment):
         assert len(cells) == len(residuals) == len(tickets)
         sizes[fit] += len(cells)
     assert sizes == {fit: target.n_rows for fit, target in enumerate(blocks.targets)}
+
+
+def test_models_with_one_target_share_their_binned_rows(one_fit):
+    def files(spec):
+        return set(TrainingBlocks(one_fit, [spec.settings]).packed.inputFiles())
+
+    forest, boosted = MODELS["random_forest"], MODELS["gradient_boosting"]
+    assert files(forest) == files(boosted)
+    assert files(forest).isdisjoint(one_fit.prepared.inputFiles())
+    assert files(forest).isdisjoint(files(boosted.fitted_to(PLAIN_RENT)))
