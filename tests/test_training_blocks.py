@@ -6,6 +6,7 @@ from rentlens.functions.targets import PLAIN_RENT
 from rentlens.models.registry import MODELS
 from rentlens.models.trees.blocks import TrainingBlocks, unpack_rows
 from rentlens.models.trees.forest import Forest
+from rentlens.sources.files import Location
 from tests.test_large_preparation import shuffled_columns
 
 
@@ -27,3 +28,18 @@ def test_models_with_one_target_share_their_binned_rows(one_fit):
     assert files(forest) == files(boosted)
     assert files(forest).isdisjoint(one_fit.prepared.inputFiles())
     assert files(forest).isdisjoint(files(boosted.fitted_to(PLAIN_RENT)))
+
+
+def test_only_the_latest_checkpoint_is_kept_and_it_rebuilds_lost_blocks(one_fit, monkeypatch):
+    def summed(block):
+        return {"residuals": [block.residuals.sum()]}
+
+    monkeypatch.setattr("rentlens.models.trees.blocks._UPDATES_PER_CHECKPOINT", 1)
+    with TrainingBlocks(one_fit, [Forest(trees=1)]) as blocks:
+        [start], folders = blocks.total(summed)["residuals"], []
+        for updates in range(1, 4):
+            blocks.update(lambda block: block._replace(residuals=block.residuals + 1))
+            assert blocks.total(summed)["residuals"] == [start + updates * blocks.targets[0].n_rows]
+            folders.append(Location(one_fit.spark, blocks._cached[-1].getCheckpointFile()))
+            blocks._cached[-1].unpersist(blocking=True)
+    assert [folder.exists() for folder in folders] == [False, False, True]
