@@ -51,7 +51,7 @@ class Experiment:
     is learned per fit, cross-validation refits the preprocessing along with the model.
 
     An experiment that is ``training_only`` prepares no validation or test row. That is enough to
-    fit models, which then prepare the homes that they price themselves.
+    fit models, which then prepare the homes that they price themselves, and to score folds.
     """
 
     def __init__(
@@ -65,7 +65,7 @@ class Experiment:
         self.clean = clean
         self.seeds = tuple(seeds)
         self.holdouts = tuple(sorted(holdouts))
-        self.training_only = training_only
+        self.training_only = training_only or NO_HOLDOUT not in self.holdouts
         self.fits = [Fit(seed, holdout) for holdout in self.holdouts for seed in self.seeds]
         self.target_transform: TargetTransform = LOG_RENT
         self._shared: dict[Hashable, object] = {}

@@ -46,3 +46,7 @@ def test_diagnostics_leave_the_test_rows_to_the_saved_model(stored_splits):
 
 def test_a_price_grid_prepares_no_held_out_row(stored_splits):
     assert stored_splits("quick_estimate_grid") == {"train"}
+
+
+def test_cross_validation_prepares_no_held_out_row(stored_splits):
+    assert stored_splits("cross_validate_ridge") == {"train"}
