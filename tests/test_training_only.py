@@ -50,3 +50,7 @@ def test_a_price_grid_prepares_no_held_out_row(stored_splits):
 
 def test_cross_validation_prepares_no_held_out_row(stored_splits):
     assert stored_splits("cross_validate_ridge") == {"train"}
+
+
+def test_pricing_new_listings_prepares_no_held_out_row(stored_splits):
+    assert stored_splits("score_unpriced_listings") == {"train"}
