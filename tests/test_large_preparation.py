@@ -5,7 +5,7 @@ import re
 import pytest
 
 from rentlens.experiment import FULL_AND_FOLD_FITS, Experiment
-from rentlens.jobs.preparation import load_training_data, prepare_training_data
+from rentlens.jobs.preparation import fingerprint, load_training_data, prepare_training_data
 from rentlens.operators import quantiles
 from rentlens.operators.ordering import with_shuffled_position
 from rentlens.operators.skew import settle
@@ -70,3 +70,12 @@ def test_training_data_is_stored_without_its_zeros(spark, made_up_dir, store):
     loaded = load_training_data(store, 42)[0].collect()
     assert {len(row.features) for row in loaded} == {len(names)}
     assert all(row.features[names.index("log_size")] == row.log_size for row in loaded)
+
+
+def test_a_fingerprint_stores_no_encoded_rows_and_is_that_of_stored_ones(experiment):
+    data = experiment.of_first_seed()
+    direct = fingerprint(data)
+    assert set(direct.inputFiles()) >= set(data.by_locality.inputFiles())
+    stored = set(data.prepared.inputFiles())
+    assert set((later := fingerprint(data)).inputFiles()) == stored
+    assert_same_rows(direct.toArrow(), later.toArrow())
