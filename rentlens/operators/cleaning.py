@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from rentlens.functions.floors import with_floors
 from rentlens.functions.numbers import is_positive
 from rentlens.functions.text import locality_key, normalised_locality, stripped
-from rentlens.operators.skew import reduce_by_key
-from rentlens.settings import MAX_RATE
+from rentlens.operators.shorthand import CODE, Shorthand
+from rentlens.operators.skew import has_small_sources, reduce_by_key, settle
+from rentlens.settings import CATEGORY_FIELDS, MAX_RATE
 from rentlens.sources.tables import LISTING_FIELDS, require_columns
 
 # Two postings that agree in all of these describe the same home.
@@ -51,18 +52,30 @@ def postings(listings: DataFrame) -> DataFrame:
     return tidy_text(sound.selectExpr("listing_id", *LISTING_FIELDS, "1L AS n_postings"))
 
 
-def first_postings(rows: DataFrame) -> DataFrame:
+def first_postings(rows: DataFrame, *more_keys: str) -> DataFrame:
     """Keep each home's lowest ``listing_id`` and add up its ``n_postings``.
 
     This is an aggregation and not a window, so a home that is posted over and over shrinks to one
     row per task before the shuffle. It can be applied again to a union of its own results.
     """
-    firsts = rows.groupBy(*HOME_COLUMNS).agg(
+    firsts = rows.groupBy(*HOME_COLUMNS, *more_keys).agg(
         F.expr("min(listing_id) AS listing_id"),
         F.expr("min_by(posted_on, listing_id) AS posted_on"),
         F.expr("sum(n_postings) AS n_postings"),
     )
-    return firsts.select("listing_id", *LISTING_FIELDS, "n_postings")
+    return firsts.select("listing_id", *LISTING_FIELDS, "n_postings", *more_keys)
+
+
+def _homes(rows: DataFrame) -> DataFrame:
+    """``first_postings``. A large table is shuffled and compared with shortened categories."""
+    if rows.isStreaming or has_small_sources(rows):
+        return first_postings(rows)
+    rows = settle(rows)
+    shorthand = Shorthand.of(rows, CATEGORY_FIELDS)
+    firsts = reduce_by_key(
+        shorthand.shortened(rows), [*HOME_COLUMNS, CODE], lambda dealt: first_postings(dealt, CODE)
+    )
+    return shorthand.restored(firsts)
 
 
 def with_derived_columns(tidied: DataFrame) -> DataFrame:
@@ -72,8 +85,7 @@ def with_derived_columns(tidied: DataFrame) -> DataFrame:
 
 def clean(listings: DataFrame) -> DataFrame:
     """Apply all five rules. Cleaning the result again changes nothing."""
-    homes = reduce_by_key(postings(listings), HOME_COLUMNS, first_postings)
-    return with_derived_columns(homes.drop("n_postings"))
+    return with_derived_columns(_homes(postings(listings)).drop("n_postings"))
 
 
 def audit_log(listings: DataFrame, cleaned: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlens.functions.barriers import once
 from rentlens.sources.scratch import stage
 
 # Session settings: the largest table that is broadcast, and the most rows of one group that a
@@ -123,8 +124,9 @@ def reduce_by_key(
     tasks, is_hot = tasks_and_hot_keys(rows, keys)
     if is_hot is None:
         return reduce(rows.repartition(tasks, *keys))
-    spread = rows.where(~is_hot).repartition(tasks, *keys)
-    return reduce(spread).unionByName(reduce(rows.where(is_hot)))
+    marked = rows.withColumn("_is_hot", is_hot).withColumn("_is_hot", F.expr(once("_is_hot")))
+    spread, hot = (marked.where(test).drop("_is_hot") for test in ("NOT _is_hot", "_is_hot"))
+    return reduce(spread.repartition(tasks, *keys)).unionByName(reduce(hot))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

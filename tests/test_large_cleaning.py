@@ -2,7 +2,9 @@
 
 import re
 
-from rentlens.operators import cleaning, skew
+from pyspark.sql import functions as F
+
+from rentlens.operators import cleaning, shorthand, skew
 from rentlens.sources.scratch import stage
 from rentlens.sources.tables import read_table
 from tests.comparison import assert_same_rows, plan_of
@@ -25,3 +27,18 @@ def test_a_home_that_is_posted_over_and_over_is_thinned_apart(spark, cramped, ma
     large = cleaned(cramped)
     assert "Union" in plan_of(large)
     assert_same_rows(large.toArrow(), cleaned(spark).toArrow())
+
+
+def test_common_categories_are_shuffled_as_a_number_and_rare_ones_whole(
+    spark, cramped, made_up_dir
+):
+    def cleaned(session):
+        listings = read_table(session, made_up_dir, "listings")
+        city = "CASE listing_id % 9 WHEN 0 THEN NULL WHEN 1 THEN '' ELSE 'é' || listing_id % 40 END"
+        elsewhere = listings.withColumn("city", F.expr(city))
+        both = listings.unionByName(elsewhere.withColumn("listing_id", -F.col("listing_id") - 1))
+        return cleaning.clean(both)
+
+    large = cleaned(cramped)
+    assert re.search(rf"{shorthand.CODE}#\d+L, \d+\), REPARTITION_BY_NUM", plan_of(large))
+    assert_same_rows(large.toArrow(), cleaned(spark).toArrow())
