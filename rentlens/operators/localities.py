@@ -21,6 +21,11 @@ _SALTS_PER_BUCKET = 8
 _SMALL_TABLE_BUCKETS = 4
 _MAX_BUCKETS = 100_000
 
+# A row travels with the place of its split here, counted from 1, as its ``_mark``. Higher marks
+# stand for positions.
+_SPLITS = "array('train', 'val', 'test')"
+_FIRST_POSITION = 4
+
 # Aggregates stored rows within the given key columns, which it keeps.
 Reduce = Callable[[DataFrame, list[str]], DataFrame]
 
@@ -44,14 +49,21 @@ def store_with_folds(rows: DataFrame, clean: DataFrame) -> DataFrame:
     address = ["listing_id", "seed", "_bucket"]
     folds = with_folds(addressed.where("split_name = 'train'").select(address), buckets)
     # Both a row's fold and its inner folds repeat after this many positions.
-    positions = folds.selectExpr(*address, f"int(position % {FOLDS**2}) AS position")
+    mark = f"int({_FIRST_POSITION} + position % {FOLDS**2}) AS _mark"
+    positions = folds.selectExpr(*address, mark)
+    # A listing's rows now differ only in two leading numbers, and no text shifts between them.
+    others = [name for name in salted.columns if name not in ("seed", "split_name")]
+    split = f"int(array_position({_SPLITS}, split_name)) AS _mark"
+    marked = addressed.selectExpr("seed", split, *others, "_bucket")
+    position = F.expr(f"max(if(_mark >= {_FIRST_POSITION}, _mark - {_FIRST_POSITION}, NULL))")
     # A join would deal both sides by listing, and the rows would have to move again.
     placed = (
-        addressed.unionByName(positions, allowMissingColumns=True)
+        marked.unionByName(positions, allowMissingColumns=True)
         .repartitionById(buckets, "_bucket")
-        .withColumn("position", F.max("position").over(Window.partitionBy(address)))
-        .where("split_name IS NOT NULL")
-        .selectExpr("* EXCEPT (_bucket)", f"position % {FOLDS} AS fold_no")
+        .withColumn("position", position.over(Window.partitionBy(address)))
+        .where(f"_mark < {_FIRST_POSITION}")
+        .selectExpr("seed", f"element_at({_SPLITS}, _mark) AS split_name", *others, "position")
+        .selectExpr("*", f"position % {FOLDS} AS fold_no")
     )
     return stage_bucketed(placed, buckets, _SALTED_KEY, [*_KEY, "listing_id", "seed"])
 

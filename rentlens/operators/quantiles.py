@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.numbers import count_true
 from rentlens.operators.ordering import running
-from rentlens.operators.skew import group_hash, has_small_sources, lookup, max_group_rows, settle
+from rentlens.operators.skew import (
+    BROADCAST_JOIN,
+    group_hash,
+    has_small_sources,
+    lookup,
+    max_group_rows,
+    settle,
+)
 from rentlens.sources.scratch import stage
 
 MEDIAN = (Fraction(1, 2),)
@@ -59,7 +66,7 @@ def subset_quantiles(
         *[f"int(({condition}) IS TRUE) AS _weight_{i}" for i, condition in enumerate(subsets)],
     ).where("_value IS NOT NULL")
     if not has_small_sources(values):
-        spark, values = rows.sparkSession, settle(values)
+        spark, values = rows.sparkSession, settle(values, BROADCAST_JOIN)
         grouped = values.withColumn("_group", group_hash(keys))
         sampled = stage(_brackets(grouped, fractions))
         brackets = sampled.where("_is_large").drop("_rows")

@@ -22,6 +22,8 @@ _SALTS_PER_PARTITION = 8
 
 _AGGREGATED_ROWS_PER_TASK = 200_000
 
+BROADCAST_JOIN = "BroadcastJoin"
+
 
 def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
@@ -56,16 +58,19 @@ def _is_scan(rows: DataFrame, *steps: str) -> bool:
     plans = [rows._jdf.queryExecution().optimizedPlan()]
     while plans:
         plan = plans.pop()
-        if plan.nodeName() not in (*steps, "LogicalRelation"):
+        step = plan.nodeName()
+        if step == "Join" and "broadcast" in plan.hint().toString():
+            step = BROADCAST_JOIN
+        if step not in (*steps, "LogicalRelation"):
             return False
         children = plan.children()
         plans += [children.apply(i) for i in range(children.size())]
     return True
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, *cheap_steps: str) -> DataFrame:
     """Make ``rows`` cheap to read again: stage them, unless they are small or need no shuffle."""
-    steps = "Project", "Filter", "Generate", "Expand", "Union"
+    steps = "Project", "Filter", "Generate", "Expand", "Union", *cheap_steps
     return rows if has_small_sources(rows) or _is_scan(rows, *steps) else stage(rows)
 
 

@@ -8,7 +8,7 @@ from rentlens.experiment import FULL_AND_FOLD_FITS, Experiment
 from rentlens.jobs.preparation import fingerprint, load_training_data, prepare_training_data
 from rentlens.operators import quantiles
 from rentlens.operators.ordering import with_shuffled_position
-from rentlens.operators.skew import settle
+from rentlens.operators.skew import BROADCAST_JOIN, settle
 from rentlens.sources.tables import read_table
 from tests.comparison import assert_same_rows, plan_of
 
@@ -79,3 +79,11 @@ def test_a_fingerprint_stores_no_encoded_rows_and_is_that_of_stored_ones(experim
     stored = set(data.prepared.inputFiles())
     assert set((later := fingerprint(data)).inputFiles()) == stored
     assert_same_rows(direct.toArrow(), later.toArrow())
+
+
+def test_a_broadcast_join_can_be_read_again_but_a_shuffled_one_is_stored(cramped, made_up_dir):
+    listings = read_table(cramped, made_up_dir, "listings")
+    rents, sizes = listings.select("listing_id", "rent"), listings.select("listing_id", "size_sqft")
+    broadcast, shuffled = (rents.join(sizes.hint(h), "listing_id") for h in ("broadcast", "merge"))
+    assert settle(broadcast, BROADCAST_JOIN) is broadcast
+    assert settle(shuffled, BROADCAST_JOIN) is not shuffled

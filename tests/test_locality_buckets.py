@@ -50,3 +50,12 @@ def test_a_hot_locality_is_spread_and_encoded_alike(experiment, spark, cramped):
 
     assert_same_rows(encoded(large), encoded(small))
     assert_same_rows(large.encoding_table.toArrow(), small.encoding_table.toArrow())
+
+
+def test_rows_travel_without_the_name_of_their_split_and_get_it_back(experiment, monkeypatch):
+    columns = ["seed", "listing_id", "split_name"]
+    tables = experiment.by_locality, experiment.kept
+    assert_same_rows(*(table.select(columns).toArrow() for table in tables))
+    monkeypatch.setattr(localities, "stage_bucketed", lambda rows, *layout: rows)
+    moved = shuffles(localities.store_with_folds(experiment.kept, experiment.clean))
+    assert moved and not any("split_name" in names for names in moved)
