@@ -1,8 +1,14 @@
 """The rule of thumb is scored without shuffling the listings of ordinary localities."""
 
+from pyspark.sql import functions as F
+
 from rentlens.experiment import FULL_AND_FOLD_FITS, Experiment
+from rentlens.jobs.preparation import seed_identities
+from rentlens.jobs.training import data_for
 from rentlens.models import baselines
 from rentlens.models.baselines import RuleRegressor
+from rentlens.models.registry import MODELS
+from rentlens.operators import localities
 from rentlens.sources.scratch import stage
 from tests.comparison import assert_same_rows, plan_of
 
@@ -25,3 +31,31 @@ def test_rates_go_to_the_buckets_of_their_localities(experiment, cramped, monkey
     found = attached(large)
     assert "Bucketed: true" in plans[0]
     assert_same_rows(found.toArrow(), attached(experiment).toArrow())
+
+
+def test_locality_medians_are_taken_in_their_buckets(experiment, cramped):
+    key = F.expr("CASE listing_id % 4 WHEN 0 THEN 'A | x' WHEN 1 THEN NULL ELSE locality_key END")
+    clean, splits = (
+        cramped.read.parquet(*stage(rows.withColumn("locality_key", key)).inputFiles())
+        for rows in (experiment.clean, experiment.splits.where("seed = 42"))
+    )
+    large = Experiment(clean, [42], (-1, 3))
+    large.splits = splits
+    found = baselines._median_rates(large).where("rate_level = 'locality'")
+    assert "Bucketed: true" in plan_of(found) and "Exchange" not in plan_of(found)
+    training = large.per_fit(large.training).where("split_name = 'train' AND locality_key > ''")
+    expected = training.groupBy("fit", F.col("locality_key").alias("rate_key")).agg(
+        F.expr("count(*) AS n"), F.expr("median(rent / size_sqft) AS rate")
+    )
+    medians = found.selectExpr("fit", "rate_key", "n", "quantiles[0] AS rate")
+    assert_same_rows(medians.toArrow(), expected.toArrow())
+
+
+def test_constant_models_get_the_same_folds_without_storing_localities(experiment, monkeypatch):
+    identities = seed_identities(experiment)
+    monkeypatch.delattr(localities, "store_with_folds")
+    narrow = data_for(experiment, [MODELS["baseline_mean"], MODELS["baseline_median"]])
+    assert seed_identities(narrow) == identities
+    assert "locality_key" not in narrow.rows.columns
+    assert_same_rows(narrow.rows.toArrow(), experiment.rows.select(narrow.rows.columns).toArrow())
+    assert data_for(experiment, list(MODELS.values())) is experiment
