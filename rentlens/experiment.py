@@ -203,7 +203,9 @@ class Experiment:
     ) -> DataFrame:
         """Exact quantiles over the training rows of each ``fit``, from one sort per seed."""
         subsets = ["true" if fold == NO_HOLDOUT else f"fold_no != {fold}" for fold in self.holdouts]
-        found = subset_quantiles(training, ["seed", *keys], value, fractions, subsets, gathered)
+        found = subset_quantiles(
+            training, ["seed", *keys], value, fractions, subsets, gathered, repeated_by="seed"
+        )
         return found.selectExpr(f"{self._fit_number('subset')} AS fit", "* EXCEPT (subset)")
 
     @shared_property

@@ -56,11 +56,13 @@ def subset_quantiles(
     fractions: Sequence[Fraction],
     subsets: Sequence[str],
     gathered: bool = False,
+    repeated_by: str | None = None,
 ) -> DataFrame:
     """``quantiles`` of the rows that meet each SQL condition in ``subsets``, numbered ``subset``.
 
     The subsets may overlap. They share one sort, with a running count for each. A caller whose
     groups are all small, and stored in buckets by their keys, says that they are ``gathered``.
+    Rows that are ``repeated_by`` one of the keys are shuffled side by side, where they compress.
     """
     values = rows.selectExpr(
         *keys,
@@ -81,7 +83,8 @@ def subset_quantiles(
 
         def of_small_groups(rows: DataFrame) -> DataFrame:
             # Their values are mostly distinct, so counting them first would only add a shuffle.
-            dealt = rows.repartition(tasks, *keys) if keys else rows
+            address = [key for key in keys if key != repeated_by] or keys
+            dealt = rows.repartition(tasks, *address) if keys else rows
             return stage(_picked(dealt, keys, ["_value"], fractions, len(subsets), True))
 
         if True not in seen:
@@ -113,7 +116,9 @@ def medians(rows: DataFrame, keys: Sequence[str], values: Mapping[str, str]) ->
         F.expr(f"max(if(_measure = {measure}, quantiles[0], NULL)) AS {name}")
         for measure, name in enumerate(values)
     ]
-    found = quantiles(stacked, [*keys, "_measure"], "_amount", MEDIAN)
+    found = subset_quantiles(
+        stacked, [*keys, "_measure"], "_amount", MEDIAN, ["true"], repeated_by="_measure"
+    )
     return found.groupBy(*keys).agg(F.expr("max(n) AS n"), *columns)
 
 

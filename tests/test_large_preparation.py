@@ -87,3 +87,12 @@ def test_a_broadcast_join_can_be_read_again_but_a_shuffled_one_is_stored(cramped
     broadcast, shuffled = (rents.join(sizes.hint(h), "listing_id") for h in ("broadcast", "merge"))
     assert settle(broadcast, BROADCAST_JOIN) is broadcast
     assert settle(shuffled, BROADCAST_JOIN) is not shuffled
+
+
+def test_the_measures_of_a_row_are_shuffled_side_by_side(cramped, monkeypatch):
+    stage, plans = quantiles.stage, []
+    monkeypatch.setattr(quantiles, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    rows = cramped.range(90).selectExpr("id div 3 AS key", "id")
+    found = quantiles.medians(rows, ["key"], {"up": "id", "down": "-id"})
+    assert sorted(found.collect()) == [(key, 3, 3 * key + 1, -3 * key - 1) for key in range(30)]
+    assert re.search(r"hashpartitioning\(key#\d+L, \d+\), REPARTITION_BY_NUM", plans[-1])
