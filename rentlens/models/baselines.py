@@ -70,10 +70,11 @@ def _median_rates(data: Experiment) -> DataFrame:
     rate = "rent / size_sqft"
 
     def of_markets(training: DataFrame) -> DataFrame:
-        markets = training.selectExpr(
+        levels = "explode(array('overall', 'city', 'locality'))"
+        markets = training.selectExpr("*", f"{levels} AS rate_level").selectExpr(
             "*",
-            """stack(3, 'overall', '*', 'city', city, 'locality', locality_key)
-               AS (rate_level, rate_key)""",
+            """CASE rate_level WHEN 'locality' THEN locality_key
+                               WHEN 'city' THEN city ELSE '*' END AS rate_key""",
         ).where("rate_key IS NOT NULL")
         return data.quantiles_per_fit(markets, ["rate_level", "rate_key"], rate, MEDIAN)
 

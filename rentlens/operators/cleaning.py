@@ -45,11 +45,15 @@ def with_failed_rule(rows: DataFrame) -> DataFrame:
     )
 
 
-def postings(listings: DataFrame) -> DataFrame:
-    """The valid and plausible rows with tidied text, re-listings included."""
+def _sound(listings: DataFrame) -> DataFrame:
     require_columns(listings, ["listing_id", *LISTING_FIELDS], "listings")
     sound = listings.where(f"{_IS_VALID} AND {_IS_PLAUSIBLE}")
-    return tidy_text(sound.selectExpr("listing_id", *LISTING_FIELDS, "1L AS n_postings"))
+    return sound.selectExpr("listing_id", *LISTING_FIELDS, "1L AS n_postings")
+
+
+def postings(listings: DataFrame) -> DataFrame:
+    """The valid and plausible rows with tidied text, re-listings included."""
+    return tidy_text(_sound(listings))
 
 
 def first_postings(rows: DataFrame, *more_keys: str) -> DataFrame:
@@ -66,14 +70,18 @@ def first_postings(rows: DataFrame, *more_keys: str) -> DataFrame:
     return firsts.select("listing_id", *LISTING_FIELDS, "n_postings", *more_keys)
 
 
-def _homes(rows: DataFrame) -> DataFrame:
-    """``first_postings``. A large table is shuffled and compared with shortened categories."""
-    if rows.isStreaming or has_small_sources(rows):
-        return first_postings(rows)
-    rows = settle(rows)
-    shorthand = Shorthand.of(rows, CATEGORY_FIELDS)
+def _homes(sound: DataFrame) -> DataFrame:
+    """The ``first_postings`` among rows whose text is still to be tidied. A large table is shuffled
+    and compared with shortened categories."""
+    if sound.isStreaming or has_small_sources(sound):
+        return first_postings(tidy_text(sound))
+    sound = settle(sound)
+    shorthand = Shorthand.of(tidy_text(sound), CATEGORY_FIELDS)
     firsts = reduce_by_key(
-        shorthand.shortened(rows), [*HOME_COLUMNS, CODE], lambda dealt: first_postings(dealt, CODE)
+        sound,
+        [*HOME_COLUMNS, CODE],
+        lambda dealt: first_postings(dealt, CODE),
+        prepare=lambda rows: shorthand.shortened(tidy_text(rows)),
     )
     return shorthand.restored(firsts)
 
@@ -85,7 +93,7 @@ def with_derived_columns(tidied: DataFrame) -> DataFrame:
 
 def clean(listings: DataFrame) -> DataFrame:
     """Apply all five rules. Cleaning the result again changes nothing."""
-    return with_derived_columns(_homes(postings(listings)).drop("n_postings"))
+    return with_derived_columns(_homes(_sound(listings)).drop("n_postings"))
 
 
 def audit_log(listings: DataFrame, cleaned: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ _AGGREGATED_ROWS_PER_TASK = 200_000
 
 BROADCAST_JOIN = "BroadcastJoin"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
@@ -100,13 +102,19 @@ def _hot_slots(rows: DataFrame, keys: Sequence[str], partitions: int) -> DataFra
     return counts.where(f"count > {sampled}").groupBy(_slot(keys)).agg(salts.alias("_salts"))
 
 
-def tasks_and_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, Column | None]:
-    """By a sample: how many tasks of a fixed size ``rows`` fill, and a test for the keys that have
-    too many rows for one, if there are any."""
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def tasks_and_hot_keys(
+    rows: DataFrame, keys: Sequence[str], prepare: Step = _unchanged
+) -> tuple[int, Column | None]:
+    """By a sample: how many tasks of a fixed size ``prepare(rows)`` fill, and a test for the keys
+    that have too many rows for one, if there are any. Only the sampled rows are prepared."""
     spark = rows.sparkSession
     limit = max_group_rows(spark)
     sampled = min(_SAMPLED_ROWS_PER_TASK, limit)
-    counts = rows.select(*keys).sample(sampled / limit, seed=0).groupBy(_slot(keys)).count()
+    counts = prepare(rows.sample(sampled / limit, seed=0)).groupBy(_slot(keys)).count()
     hot_slots = F.expr(f"collect_list(_slot) FILTER (WHERE count > {sampled})")
     [(seen, hot)] = counts.agg(F.expr("coalesce(sum(count), 0)"), hot_slots).collect()
     needed = math.ceil(seen * limit / sampled / _AGGREGATED_ROWS_PER_TASK)
@@ -115,18 +123,22 @@ def tasks_and_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, Colum
 
 
 def reduce_by_key(
-    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, keys: Sequence[str], reduce: Step, prepare: Step = _unchanged
 ) -> DataFrame:
     """``reduce(rows)``, for aggregations within ``keys`` that mostly have few rows each.
 
     Aggregating such rows before the shuffle saves little, and holds a whole input split in memory
     or spills it. So they are shuffled first, to tasks of a fixed size. Only the keys that a sample
     shows to be hot are reduced where they lie; the sample never changes the result.
+
+    Costly work on single rows that has to come first is given as ``prepare``, so that drawing the
+    sample does not pay for it on every row.
     """
     if rows.isStreaming or has_small_sources(rows):
-        return reduce(rows)
+        return reduce(prepare(rows))
     rows = settle(rows)
-    tasks, is_hot = tasks_and_hot_keys(rows, keys)
+    tasks, is_hot = tasks_and_hot_keys(rows, keys, prepare)
+    rows = prepare(rows)
     if is_hot is None:
         return reduce(rows.repartition(tasks, *keys))
     marked = rows.withColumn("_is_hot", is_hot).withColumn("_is_hot", F.expr(once("_is_hot")))

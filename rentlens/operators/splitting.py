@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from rentlens.functions.barriers import once
 from rentlens.functions.literals import constant, literal_table
 from rentlens.functions.numbers import count_true
-from rentlens.operators.ordering import with_rank, with_shuffled_position
+from rentlens.operators.ordering import running, with_shuffled_position
 from rentlens.operators.quantiles import QUARTILES, quantiles
-from rentlens.operators.skew import lookup
+from rentlens.operators.skew import lookup, max_group_rows
 from rentlens.settings import (
     FAR_OUT_WIDTH,
     FOLDS,
@@ -84,6 +84,11 @@ def with_digest_prefixes(clean: DataFrame, seeds: Sequence[int]) -> DataFrame:
     )
 
 
+def _per_seed(rows: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """Repeat the rows once per ``seed``. Unlike ``stack``, this builds no object for a row."""
+    return rows.select(F.explode(constant(list(seeds), "array<int>")).alias("seed"), "*")
+
+
 def stratified_split(clean: DataFrame, seeds: Sequence[int]) -> DataFrame:
     """Repeat the listings once per ``seed``, each with its ``rent_bin`` and ``split_name``.
 
@@ -93,8 +98,9 @@ def stratified_split(clean: DataFrame, seeds: Sequence[int]) -> DataFrame:
     """
     binned = _with_rent_bin(with_digest_prefixes(clean, seeds), rent_edges(clean))
     columns = [f"`{name}`" for name in binned.columns if not name.startswith("_prefix_")]
-    prefixes = ", ".join(f"{seed}, `_prefix_{seed}`" for seed in seeds)
-    rows = binned.selectExpr(f"stack({len(seeds)}, {prefixes}) AS (seed, prefix)", *columns)
+    prefixes = " ".join(f"WHEN {seed} THEN `_prefix_{seed}`" for seed in seeds)
+    prefix = f"CASE seed {prefixes} END AS prefix"
+    rows = _per_seed(binned, seeds).selectExpr("seed", prefix, *columns)
     cuts = constant(_cuts(rows, seeds), f"array<array<array<{_CUT_TYPE}>>>")
 
     def is_past(cut: str) -> str:
@@ -131,7 +137,9 @@ def _cuts(rows: DataFrame, seeds: Sequence[int]) -> list[list[list[dict]]]:
         f"{_digest('seed')} AS digest",
         "listing_id",
     ).where(F.col("chunk").isin({chunk for chunk, _ in wanted.values()}))
-    ranked = with_rank(near, ["chunk"], ["digest", "listing_id"], "rank", "bigint")
+    are_small = max((size for *_, size in counts), default=0) <= max_group_rows(rows.sparkSession)
+    order = ["digest", "listing_id"]
+    ranked = running(near, ["chunk"], order, sums={"rank": "1"}, small_groups=are_small)
     candidates = ranked.where(F.col("rank").isin({rank for _, rank in wanted.values()})).collect()
     found = {(row.chunk, row.rank): row.asDict() for row in candidates}
     return [
@@ -148,8 +156,7 @@ def stable_split(clean: DataFrame, seeds: Sequence[int]) -> DataFrame:
     draw = f"pmod(xxhash64(seed, listing_id), {TEST_SHARE.denominator})"
     split_name = f"""CASE WHEN {draw} < {TEST_SHARE.numerator} THEN 'test'
                           WHEN {draw} < {2 * TEST_SHARE.numerator} THEN 'val' ELSE 'train' END"""
-    per_seed = clean.select(F.explode(constant(list(seeds), "array<int>")).alias("seed"), "*")
-    return per_seed.withColumn("split_name", F.expr(split_name))
+    return _per_seed(clean, seeds).withColumn("split_name", F.expr(split_name))
 
 
 def tukey_fences(quartiles: Sequence[float], width: float) -> tuple[float, float]:
