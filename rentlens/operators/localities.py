@@ -4,18 +4,19 @@ A locality's rows lie in one bucket, in ``_lane`` 0. Those of a locality that is
 for one task, and those without a locality, are spread over all buckets in other lanes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlens.operators.skew import has_small_sources, lookup, tasks_and_hot_keys
-from rentlens.operators.splitting import with_folds
+from rentlens.operators.skew import Step, has_small_sources, lookup, tasks_and_hot_keys
+from rentlens.operators.splitting import seed_number, with_folds
 from rentlens.settings import FOLDS
 from rentlens.sources.scratch import COMPACT, stage, stage_bucketed
 
 _KEY = ["locality_key"]
 _SALTED_KEY = [*_KEY, "_lane"]
+_ADDRESS = ["listing_id", "seed", "_bucket"]
 
 _SALTS_PER_BUCKET = 8
 _SMALL_TABLE_BUCKETS = 4
@@ -30,42 +31,86 @@ _FIRST_POSITION = 4
 Reduce = Callable[[DataFrame, list[str]], DataFrame]
 
 
-def store_with_folds(rows: DataFrame, clean: DataFrame) -> DataFrame:
-    """Store each seed's ``rows`` of the ``clean`` listings, with ``position`` and ``fold_no`` for
-    those that are trained on.
-
-    Folds are dealt on the ids alone. The other columns are shuffled once, with a listing's rows for
-    all seeds side by side, where they compress to little more than one.
-    """
+def _layout(clean: DataFrame) -> tuple[Step, int]:
+    """A step that gives listings their ``_lane`` and ``_bucket``, and the number of buckets."""
     is_spread, buckets = F.isnull("locality_key"), _SMALL_TABLE_BUCKETS
     if not has_small_sources(clean):
         tasks, is_hot = tasks_and_hot_keys(clean, _KEY)
         is_spread = is_spread if is_hot is None else is_spread | is_hot
         buckets = min(tasks, _MAX_BUCKETS)
     salt = F.expr(f"1 + pmod(hash(listing_id), {_SALTS_PER_BUCKET * buckets})")
-    salted = rows.withColumn("_lane", F.when(is_spread, salt).otherwise(0))
-    addressed = salted.withColumn("_bucket", F.pmod(F.hash(*_SALTED_KEY), F.lit(buckets)))
 
-    address = ["listing_id", "seed", "_bucket"]
-    folds = with_folds(addressed.where("split_name = 'train'").select(address), buckets)
+    def with_address(rows: DataFrame) -> DataFrame:
+        salted = rows.withColumn("_lane", F.when(is_spread, salt).otherwise(0))
+        return salted.withColumn("_bucket", F.pmod(F.hash(*_SALTED_KEY), F.lit(buckets)))
+
+    return with_address, buckets
+
+
+def _positions(addressed: DataFrame, buckets: int) -> DataFrame:
+    """The ``_ADDRESS`` of each training row, with its position as a ``_mark``."""
+    folds = with_folds(addressed.where("split_name = 'train'").select(_ADDRESS), buckets)
     # Both a row's fold and its inner folds repeat after this many positions.
-    mark = f"int({_FIRST_POSITION} + position % {FOLDS**2}) AS _mark"
-    positions = folds.selectExpr(*address, mark)
+    return folds.selectExpr(*_ADDRESS, f"int({_FIRST_POSITION} + position % {FOLDS**2}) AS _mark")
+
+
+def _stored(placed: DataFrame, buckets: int) -> DataFrame:
+    folded = placed.selectExpr("*", f"position % {FOLDS} AS fold_no")
+    return stage_bucketed(folded, buckets, _SALTED_KEY, [*_KEY, "listing_id", "seed"])
+
+
+def store_with_folds(rows: DataFrame, clean: DataFrame) -> DataFrame:
+    """Store each seed's ``rows`` of the ``clean`` listings, with ``position`` and ``fold_no`` for
+    those that are trained on.
+
+    Folds are dealt on the ids alone. The other columns are shuffled once, with a listing's rows for
+    all seeds side by side, where they compress to little more than one.
+    """
+    with_address, buckets = _layout(clean)
+    addressed = with_address(rows)
     # A listing's rows now differ only in two leading numbers, and no text shifts between them.
-    others = [name for name in salted.columns if name not in ("seed", "split_name")]
+    others = [name for name in addressed.columns if name not in ("seed", "split_name", "_bucket")]
     split = f"int(array_position({_SPLITS}, split_name)) AS _mark"
     marked = addressed.selectExpr("seed", split, *others, "_bucket")
     position = F.expr(f"max(if(_mark >= {_FIRST_POSITION}, _mark - {_FIRST_POSITION}, NULL))")
     # A join would deal both sides by listing, and the rows would have to move again.
     placed = (
-        marked.unionByName(positions, allowMissingColumns=True)
+        marked.unionByName(_positions(addressed, buckets), allowMissingColumns=True)
         .repartitionById(buckets, "_bucket")
-        .withColumn("position", position.over(Window.partitionBy(address)))
+        .withColumn("position", position.over(Window.partitionBy(_ADDRESS)))
         .where(f"_mark < {_FIRST_POSITION}")
         .selectExpr("seed", f"element_at({_SPLITS}, _mark) AS split_name", *others, "position")
-        .selectExpr("*", f"position % {FOLDS} AS fold_no")
     )
-    return stage_bucketed(placed, buckets, _SALTED_KEY, [*_KEY, "listing_id", "seed"])
+    return _stored(placed, buckets)
+
+
+def store_listings_once(
+    rows: DataFrame, clean: DataFrame, seeds: Sequence[int], repeat: Step
+) -> DataFrame:
+    """``store_with_folds`` for ``rows`` that hold nearly every listing under each of the ``seeds``.
+
+    ``repeat`` makes those rows from the listings, and does so only once they are in their buckets.
+    A task that sent them for every seed would hold a multiple of its input, and spill it.
+    """
+    with_address, buckets = _layout(clean)
+    columns = [name for name in rows.columns if name not in ("seed", "split_name")]
+    # Seed and position travel as one number, which compresses better than two.
+    mark = f"(_mark - {_FIRST_POSITION}) * {len(seeds)} + {seed_number(seeds)} AS _mark"
+    positions = _positions(with_address(rows), buckets).selectExpr(mark, "listing_id", "_bucket")
+    of_listing = Window.partitionBy("listing_id", "_bucket")
+    per_seed = [
+        F.expr(f"max(if(_mark % {len(seeds)} = {i}, int(_mark div {len(seeds)}), NULL))")
+        for i in range(len(seeds))
+    ]
+    listings = (
+        positions.unionByName(with_address(clean.select(columns)), allowMissingColumns=True)
+        .repartitionById(buckets, "_bucket")
+        .withColumn("_positions", F.array(*[position.over(of_listing) for position in per_seed]))
+        .where("_mark IS NULL")
+    )
+    position = f"_positions[{seed_number(seeds)}] AS position"
+    placed = repeat(listings).selectExpr("seed", "split_name", *columns, "_lane", position)
+    return _stored(placed, buckets)
 
 
 def _reduced(stored: DataFrame, reduce: Reduce) -> tuple[DataFrame, DataFrame]:

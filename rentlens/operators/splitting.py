@@ -19,7 +19,7 @@ from rentlens.functions.literals import constant, literal_table
 from rentlens.functions.numbers import count_true
 from rentlens.operators.ordering import running, with_shuffled_position
 from rentlens.operators.quantiles import QUARTILES, quantiles
-from rentlens.operators.skew import lookup, max_group_rows
+from rentlens.operators.skew import Step, lookup, max_group_rows
 from rentlens.settings import (
     FAR_OUT_WIDTH,
     FOLDS,
@@ -90,27 +90,40 @@ def _per_seed(rows: DataFrame, seeds: Sequence[int]) -> DataFrame:
 
 
 def stratified_split(clean: DataFrame, seeds: Sequence[int]) -> DataFrame:
-    """Repeat the listings once per ``seed``, each with its ``rent_bin`` and ``split_name``.
+    """Repeat the listings once per ``seed``, each with its ``rent_bin`` and ``split_name``."""
+    return learn_stratified_split(clean, seeds)(clean)
+
+
+def learn_stratified_split(clean: DataFrame, seeds: Sequence[int]) -> Step:
+    """The ``stratified_split`` of ``clean``, as a step for any table of those listings.
 
     Every bin is ordered by digest and cut into test, validation and training rows. Only the
     listings at the two cuts are looked for. Every row then compares itself with those, so the
     listings are neither sorted nor shuffled.
     """
-    binned = _with_rent_bin(with_digest_prefixes(clean, seeds), rent_edges(clean))
-    columns = [f"`{name}`" for name in binned.columns if not name.startswith("_prefix_")]
-    prefixes = " ".join(f"WHEN {seed} THEN `_prefix_{seed}`" for seed in seeds)
-    prefix = f"CASE seed {prefixes} END AS prefix"
-    rows = _per_seed(binned, seeds).selectExpr("seed", prefix, *columns)
-    cuts = constant(_cuts(rows, seeds), f"array<array<array<{_CUT_TYPE}>>>")
+    edges = rent_edges(clean)
+
+    def repeated(listings: DataFrame) -> DataFrame:
+        binned = _with_rent_bin(with_digest_prefixes(listings, seeds), edges)
+        columns = [f"`{name}`" for name in binned.columns if not name.startswith("_prefix_")]
+        prefixes = " ".join(f"WHEN {seed} THEN `_prefix_{seed}`" for seed in seeds)
+        prefix = f"CASE seed {prefixes} END AS prefix"
+        return _per_seed(binned, seeds).selectExpr("seed", prefix, *columns)
 
     def is_past(cut: str) -> str:
         return f"""if(prefix != {cut}.prefix, prefix > {cut}.prefix,
                       ({_digest("seed")}, listing_id) > ({cut}.digest, {cut}.listing_id))"""
 
-    with_cuts = rows.withColumn("_cuts", cuts[F.expr(seed_number(seeds))][F.expr("rent_bin")])
+    cuts = constant(_cuts(repeated(clean), seeds), f"array<array<array<{_CUT_TYPE}>>>")
+    own_cuts = cuts[F.expr(seed_number(seeds))][F.expr("rent_bin")]
     split_name = f"""CASE WHEN {is_past("_cuts[1]")} THEN 'train'
                           WHEN {is_past("_cuts[0]")} THEN 'val' ELSE 'test' END"""
-    return with_cuts.selectExpr("seed", *columns, f"{once(split_name)} AS split_name")
+
+    def split(listings: DataFrame) -> DataFrame:
+        with_cuts = repeated(listings).withColumn("_cuts", own_cuts)
+        return with_cuts.selectExpr("* EXCEPT (prefix, _cuts)", f"{once(split_name)} AS split_name")
+
+    return split
 
 
 def _cuts(rows: DataFrame, seeds: Sequence[int]) -> list[list[list[dict]]]:

@@ -59,3 +59,16 @@ def test_rows_travel_without_the_name_of_their_split_and_get_it_back(experiment,
     monkeypatch.setattr(localities, "stage_bucketed", lambda rows, *layout: rows)
     moved = shuffles(localities.store_with_folds(experiment.kept, experiment.clean))
     assert moved and not any("split_name" in names for names in moved)
+
+
+def test_a_listing_is_repeated_for_the_seeds_only_after_it_has_moved(experiment, monkeypatch):
+    monkeypatch.setattr(localities, "stage_bucketed", lambda rows, *layout: rows)
+    [wide] = [names for names in shuffles(Experiment(experiment.clean).folded) if "rent" in names]
+    assert "seed" not in wide
+
+
+def test_listings_that_move_once_are_stored_alike_even_if_ids_repeat(experiment):
+    twins = experiment.clean.where("listing_id % 5 = 0").withColumn("bhk", F.expr("bhk + 100"))
+    data = Experiment(stage(experiment.clean.unionByName(twins)), [44, 42])
+    per_seed = localities.store_with_folds(data.kept, data.clean)
+    assert_same_rows(data.by_locality.toArrow(), per_seed.toArrow())
